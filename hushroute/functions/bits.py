@@ -32,8 +32,9 @@ def one_hot_masks(width: int) -> list[str]:
 
 
 def one_hot(position: Column, width: int) -> Column:
-    """The string of ``width`` bits whose only 1 stands at ``position``."""
-    return F.element_at(F.lit(one_hot_masks(width)), position)
+    """The string of ``width`` bits whose only 1 stands at ``position``; null for a null one."""
+    # In ANSI mode, element_at on a literal array answers a null index with the last element.
+    return F.get(F.lit(one_hot_masks(width)), position - 1)
 
 
 def ones_per_position(column: str, width: int) -> Column:

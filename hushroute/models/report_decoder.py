@@ -1,7 +1,7 @@
 """An attacker with labelled history: guess the true start zone of new reports.
 
-Three kinds of evidence are multiplied per zone: how often the sender has been there, whether the
-zone's start bit is set, and whether the set end bits are usual destinations from there.
+Three kinds of evidence are multiplied per zone: how often the sender has started there, whether
+the zone's start bit is set, and whether the set end bits are usual destinations from there.
 """
 
 from __future__ import annotations
@@ -15,12 +15,7 @@ from hushroute.models.profiles import as_matrix, zone_tallies
 from hushroute.operators.blocks import bit_matrix
 from hushroute.operators.lookups import skewed_left_join
 from hushroute.operators.reports import PAIR
-from hushroute.operators.routes import (
-    ROUTE,
-    labelled_route_counts,
-    route_matrix,
-    smoothed_transitions,
-)
+from hushroute.operators.routes import labelled_route_counts, route_matrix, smoothed_transitions
 from hushroute.settings import Mechanism
 from hushroute.zones import Zones
 
@@ -30,12 +25,12 @@ def predict_start_zones(
     reports: DataFrame,
     zones: Zones,
     mechanism: Mechanism,
-    prior_endpoints: float = 8.0,
+    prior_trips: float = 4.0,
     habit_power: float = 1.5,
 ) -> DataFrame:
     """Add ``predicted_zone`` to usable reports. Only ``history`` needs true zones.
 
-    A sender's habits are smoothed with ``prior_endpoints`` endpoints of the whole fleet, which
+    A sender's habits are smoothed with ``prior_trips`` trips of the whole fleet, which
     is all that an unknown sender gets. A ``habit_power`` above 1 asks for clear evidence before
     the bits overrule a habit.
     """
@@ -47,13 +42,12 @@ def predict_start_zones(
 
     @F.arrow_udf("int")
     def likeliest(tally: pa.Array, noise_start: pa.Array, noise_end: pa.Array) -> pa.Array:
-        habit = (as_matrix(tally, width) + prior_endpoints * fleet_starts) ** habit_power
+        habit = (as_matrix(tally, width) + prior_trips * fleet_starts) ** habit_power
         start_bits = np.where(bit_matrix(noise_start), odds_ratio, 1.0)
         end_bits = np.where(bit_matrix(noise_end), odds_ratio, 1.0) @ transitions.T
         return pa.array(by_code[(habit * start_bits * end_bits)[:, by_code].argmax(axis=1)] + 1)
 
-    endpoints = history.select("taxi_id", F.explode(F.array(*ROUTE)).alias("zone"))
-    habits = zone_tallies(endpoints, "zone", zones, F.lit(1)).drop("total")
+    habits = zone_tallies(history, "start_zone", zones, F.lit(1)).drop("total")
     tally = F.coalesce("tally", F.array_repeat(F.lit(0).cast("long"), width))
     return skewed_left_join(reports, habits, "taxi_id").select(
         *reports.columns, zones.code_at(likeliest(tally, *PAIR)).alias("predicted_zone")

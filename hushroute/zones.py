@@ -67,7 +67,7 @@ class Zones:
 
     def code_at(self, position: Column) -> Column:
         """The code at a place in the list, from 1."""
-        return F.element_at(F.lit(list(self.codes)), position.cast("int"))
+        return F.get(F.lit(list(self.codes)), position.cast("int") - 1)
 
     def mask(self, column: str) -> Column:
         """The code as a one-hot bit string; null for an unlisted code."""
