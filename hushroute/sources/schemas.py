@@ -23,5 +23,4 @@ NOISE_STAGE = """
 LIKELIHOOD_STAGE = """
     noise_start string, origin_start string, noise_end string, origin_end string, prob double
 """
-RELEASE_STAGE = "noise_start string, noise_end string"
 RESULT = "origin_start string, origin_end string, origin_prob double, noise_prob double"

@@ -16,6 +16,8 @@ STAGE_FORMATS = ("parquet", "orc", "json", "csv")
 _SETTINGS_FILE = "_stage.json"
 
 _CSV_DIALECT = {
+    "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
