@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hushroute.functions.bits import is_set, one_hot
 from hushroute.functions.response import odds_ratio, unset_likelihood
-from hushroute.operators.reports import PAIR, SIDES, distinct_reports, with_mechanism
-from hushroute.session import task_count
+from hushroute.operators.reports import SIDES, distinct_reports, with_mechanism
+from hushroute.session import spread
 from hushroute.settings import Mechanism
 
 LIKELIHOOD_COLUMNS = ("noise_start", "origin_start", "noise_end", "origin_end", "prob")
@@ -48,9 +48,8 @@ def route_likelihoods(expanded: DataFrame) -> DataFrame:
 
 def likelihood_table(reports: DataFrame, width: int, mechanism: Mechanism) -> DataFrame:
     """The likelihood of every distinct pair among usable reports under every candidate route."""
-    pairs = distinct_reports(reports).repartition(task_count(reports.sparkSession), *PAIR)
-    expanded = expand_reports(with_mechanism(pairs, mechanism), width)
-    return route_likelihoods(expanded).select(*LIKELIHOOD_COLUMNS)
+    pairs = with_mechanism(spread(distinct_reports(reports)), mechanism)
+    return route_likelihoods(expand_reports(pairs, width)).select(*LIKELIHOOD_COLUMNS)
 
 
 def summarize_likelihoods(likelihoods: DataFrame) -> DataFrame:

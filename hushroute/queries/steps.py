@@ -17,6 +17,7 @@ from hushroute.operators.reports import (
 from hushroute.operators.routes import MASKED_ROUTE, ROUTE, labelled_route_counts
 from hushroute.operators.trips import encode_trips
 from hushroute.queries.inputs import NARROW, WIDE, Inputs
+from hushroute.session import spread
 from hushroute.settings import StopRule
 
 
@@ -38,7 +39,7 @@ def endpoint_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_deliveries(inputs.table("device_reports"), inputs.table("campaigns"))
     strings = reported_endpoints(usable, "campaign_id", *RATES).drop("side").distinct()
     zone_code = inputs.zones.code_at(F.col("zone_pos")).alias("zone_code")
-    scored = likelihood.endpoint_likelihoods(strings)
+    scored = likelihood.endpoint_likelihoods(spread(strings))
     return scored.select("campaign_id", "bits", zone_code, "likelihood")
 
 

@@ -65,14 +65,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that does much work on few bytes.
-
-    Adaptive execution sizes tasks by their input and would merge such a step into one task.
-    """
+    """Enough partitions to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal rows out evenly before a step that makes much of each one.
+
+    Adaptive execution sizes tasks by their input, and would give such a step far too few.
+    """
+    return table.repartition(task_count(table.sparkSession))
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="hushroute-")
