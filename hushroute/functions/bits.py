@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hushroute.functions.literals import text_array
+
 
 def is_binary(column: str) -> Column:
     """Whether the text holds nothing but ASCII 0 and 1; a trailing line feed fails too."""
@@ -33,8 +35,7 @@ def one_hot_masks(width: int) -> list[str]:
 
 def one_hot(position: Column, width: int) -> Column:
     """The string of ``width`` bits whose only 1 stands at ``position``; null for a null one."""
-    # In ANSI mode, element_at on a literal array answers a null index with the last element.
-    return F.get(F.lit(one_hot_masks(width)), position - 1)
+    return F.get(text_array(one_hot_masks(width)), position - 1)
 
 
 def ones_per_position(column: str, width: int) -> Column:

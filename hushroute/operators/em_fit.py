@@ -19,18 +19,17 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hushroute.bounded import broadcast_if_small, local_table
 from hushroute.operators.blocks import BLOCK_PAIRS, WIDTHS, Block, merge_blocks, pack_histogram
-from hushroute.session import checkpointed, task_count
+from hushroute.session import cached, checkpointed, task_count
 from hushroute.settings import StopRule
 
 log = logging.getLogger(__name__)
@@ -98,23 +97,17 @@ class RouteFitter:
         in ``deltas``. When scoring, ``scores`` holds the log-likelihood of the ``scored``
         reports at the start and after each step.
         """
-        sizes = self._blocks.groupBy("fit", *WIDTHS).agg(F.sum("pairs").alias("pairs"))
-        large = sizes.where(F.col("pairs") > self._task_pairs)
-        starts = self._starts(start)
-        most_routes = large.agg(F.max(F.col("start_width") * F.col("end_width"))).first()[0]
-
-        small_blocks, results = self._blocks, []
-        if most_routes is not None:
-            small_blocks = small_blocks.join(broadcast_if_small(large.select("fit")), "fit", "anti")
-            waiting = large.join(starts, "fit", "left").toLocalIterator()
-            while wave := list(islice(waiting, max(1, _MAX_VALUES_PER_PASS // most_routes))):
-                fits = [
-                    _Fit.begin(row.fit, (row.start_width, row.end_width), row.start, stop)
-                    for row in wave
-                ]
-                results.append(self._fit_in_passes(fits))
-        results.append(self._fit_in_tasks(small_blocks, starts, stop))
-
+        sizes = self._blocks.groupBy("fit", *WIDTHS).agg(
+            F.sum("pairs").alias("pairs"), F.count("*").alias("blocks")
+        )
+        large, starts = sizes.where(F.col("pairs") > self._task_pairs), self._starts(start)
+        waves = _waves(large.join(starts, "fit", "left").toLocalIterator())
+        results = [self._fit_in_passes(wave, stop) for wave in waves]
+
+        small = self._blocks
+        if results:
+            small = small.join(broadcast_if_small(large.select("fit")), "fit", "anti")
+        results.append(self._fit_in_tasks(small, starts, stop))
         fitted = reduce(DataFrame.unionByName, results)
         return fitted.withColumn("fit", F.from_json("fit", self._key_schema)).select(
             "fit.*", *fitted.columns[1:]
@@ -152,21 +145,35 @@ class RouteFitter:
             .applyInArrow(run, _FIT_SCHEMA)
         )
 
-    def _fit_in_passes(self, fits: list[_Fit]) -> DataFrame:
+    def _fit_in_passes(self, wave: list[Row], stop: StopRule) -> DataFrame:
         """Step several large fits together, with one pass over their blocks per step."""
-        keys = local_table(self._spark, [(fit.key,) for fit in fits], "fit string")
-        blocks = self._blocks.join(F.broadcast(keys), "fit", "semi").persist()
-        partitions = self._blocks.rdd.getNumPartitions()
-        try:
+        fits = [_Fit.begin(row.fit, (row.start_width, row.end_width), row.start, stop) for row in wave]
+        reduce_first = sum(row.blocks * _routes(row) for row in wave) > _MAX_VALUES_PER_PASS
+        with cached(self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:
-                for fit, sums in zip(active, _sum_expectations(blocks, partitions, active)):
+                for fit, sums in zip(active, _sum_expectations(blocks, active, reduce_first)):
                     fit.advance(sums)
-                log.debug("step %d of %d fit(s) done", len(active[0].deltas), len(active))
-        finally:
-            blocks.unpersist()
+                log.info("pass %d over %d large fits done", len(active[0].scores), len(active))
         return local_table(self._spark, [fit.as_row(self._scoring) for fit in fits], _FIT_SCHEMA)
 
 
+def _routes(fit: Row) -> int:
+    return fit.start_width * fit.end_width
+
+
+def _waves(fits: Iterable[Row]) -> Iterator[list[Row]]:
+    """Group fits so that the weights sent out in one pass stay bounded."""
+    wave, values = [], 0
+    for fit in fits:
+        wave.append(fit)
+        values += _routes(fit)
+        if values >= _MAX_VALUES_PER_PASS:
+            yield wave
+            wave, values = [], 0
+    if wave:
+        yield wave
+
+
 @dataclass
 class _Fit:
     """The progress of one fit. Its size depends on the zones, not on the reports."""
@@ -237,8 +244,11 @@ def _expectations(block: Block, theta: np.ndarray) -> np.ndarray:
     return np.append(theta * support, [block.counts[0].sum(), scored, score])
 
 
-def _sum_expectations(blocks: DataFrame, partitions: int, fits: list[_Fit]) -> Iterable[np.ndarray]:
-    """One pass: add up ``_expectations`` over all blocks, for each of the fits."""
+def _sum_expectations(blocks: DataFrame, fits: list[_Fit], reduce_first: bool) -> list[np.ndarray]:
+    """One pass: add up ``_expectations`` over all blocks, for each of the fits.
+
+    With ``reduce_first``, the tasks' sums are too many to collect and are added by a shuffle.
+    """
     bounds = np.cumsum([0, *(fit.theta.size + len(_TOTALS) for fit in fits)]).tolist()
     targets = {fit.key: (fit.theta, slice(*bounds[i : i + 2])) for i, fit in enumerate(fits)}
 
@@ -253,7 +263,7 @@ def _sum_expectations(blocks: DataFrame, partitions: int, fits: list[_Fit]) -> I
         yield pa.record_batch({"cell": used, "value": sums[used]})
 
     partial = blocks.mapInArrow(add_up, "cell bigint, value double")
-    if partitions * bounds[-1] > _MAX_VALUES_PER_PASS:
+    if reduce_first:
         partial = partial.groupBy("cell").agg(F.sum("value").alias("value"))
     collected = partial.toArrow()
     total = np.bincount(collected["cell"].to_numpy(), collected["value"].to_numpy(), bounds[-1])

@@ -108,7 +108,7 @@ def reported_endpoints(reports: DataFrame, *columns: str) -> DataFrame:
 class ReportProfile:
     """The width of a table of reports, and how many rows do and do not have it."""
 
-    width: int | None
+    width: int
     usable: int
     rejected: int
 
@@ -116,7 +116,7 @@ class ReportProfile:
 def profile_reports(reports: DataFrame, width: int | None = None) -> ReportProfile:
     """Count usable rows in one pass.
 
-    Unless given, the width is the commonest string length; the shorter wins a tie.
+    Unless given, the width is the commonest positive string length; the shorter wins a tie.
     """
     if width is not None:
         usable, rows = reports.agg(F.count_if(is_usable(width)), F.count("*")).first()
@@ -133,7 +133,7 @@ def profile_reports(reports: DataFrame, width: int | None = None) -> ReportProfi
         F.max_by("width", popularity), F.max_by("usable", popularity), F.sum("strings")
     ).first()
     usable, rows = (usable_strings or 0) // len(PAIR), (strings or 0) // len(PAIR)
-    return ReportProfile(width, usable, rows - usable)
+    return ReportProfile(width or 1, usable, rows - usable)
 
 
 def report_summary(deliveries: DataFrame, campaigns: DataFrame) -> DataFrame:

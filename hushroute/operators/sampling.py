@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushroute.functions.draws import uniform
-from hushroute.operators.trips import TRIP_COLUMNS, TRIP_KEY
-from hushroute.session import checkpointed
+from hushroute.operators.trips import TRIP_COLUMNS, TRIP_KEY, extract_trips, trips_per_taxi
+from hushroute.zones import Zones
 
 
 def is_sampled_taxi(rate: float, seed: int = 0) -> Column:
@@ -20,7 +20,7 @@ def is_sampled_taxi(rate: float, seed: int = 0) -> Column:
     return F.col("taxi_id").isNotNull() & (uniform("taxi_id", F.lit(seed)) < rate)
 
 
-def cap_trips_per_taxi(trips: DataFrame, cap: int, seed: int = 0) -> DataFrame:
+def cap_trips_per_taxi(visits: DataFrame, zones: Zones, cap: int, seed: int = 0) -> DataFrame:
     """Keep ``cap`` trips of each taxi, or all if fewer, uniformly without replacement.
 
     ``weight`` is the number of the taxi's trips that a kept one stands for. Spark applies the
@@ -28,12 +28,10 @@ def cap_trips_per_taxi(trips: DataFrame, cap: int, seed: int = 0) -> DataFrame:
     """
     if cap < 1:
         raise ValueError(f"the cap must be at least 1, not {cap}")
-    drawn = checkpointed(
-        trips.select(*TRIP_COLUMNS, F.xxhash64(*TRIP_KEY, F.lit(seed)).alias("draw"))
-    )
+    drawn = extract_trips(visits, zones).withColumn("draw", F.xxhash64(*TRIP_KEY, F.lit(seed)))
     place = F.row_number().over(Window.partitionBy("taxi_id").orderBy("draw"))
     kept = drawn.withColumn("place", place).where(F.col("place") <= cap)
-    weight = F.col("count") / F.least("count", F.lit(cap))
-    return kept.join(drawn.groupBy("taxi_id").count(), "taxi_id").select(
+    weight = F.col("trips") / F.least("trips", F.lit(cap))
+    return kept.join(trips_per_taxi(visits, zones), "taxi_id").select(
         *TRIP_COLUMNS, weight.alias("weight")
     )

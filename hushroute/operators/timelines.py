@@ -94,7 +94,7 @@ def measure_skew(
 class Timelines:
     """Each entity's rows in ascending order, nulls first. Rows without an entity are left out.
 
-    Besides the entity and order columns, ``rows`` has:
+    Besides the input columns, ``rows`` has:
 
     * ``copies``: how many identical input rows the row stands for.
     * ``first_copy``: the number of the first of them, counting identical rows from 1.
@@ -112,8 +112,11 @@ class Timelines:
     def of(
         cls, rows: DataFrame, entity: str, order: Sequence[str], skew: Skew | None = None
     ) -> Timelines:
-        """Arrange the entity and order columns of ``rows``; measures the skew unless given."""
-        rows = rows.select(entity, *order).where(F.col(entity).isNotNull())
+        """Arrange ``rows``, measuring their skew unless it is given.
+
+        Rows that agree in entity and order must agree in any other columns too.
+        """
+        rows = rows.where(F.col(entity).isNotNull())
         skew = skew or measure_skew(rows, entity, order)
         ordinary = rows.where(~F.col(entity).isin(*skew.busy)) if skew.busy else rows
         arranged = ordinary.withColumns(
@@ -124,9 +127,9 @@ class Timelines:
             }
         )
         if skew.busy:
-            folded = rows.where(F.col(entity).isin(*skew.busy)).groupBy(entity, *order).count()
+            folded = rows.where(F.col(entity).isin(*skew.busy)).groupBy(*rows.columns).count()
             sectioned = _with_section(folded, entity, order, skew.cuts)
-            arranged = arranged.unionByName(_set_repeats_apart(sectioned, entity, order))
+            arranged = arranged.unionByName(_set_repeats_apart(sectioned, order))
 
         window = _section_window(entity, order)
         among_equals = F.row_number().over(window) - F.rank().over(window) + 1
@@ -219,7 +222,7 @@ def _with_section(
     return rows.drop("cuts")
 
 
-def _set_repeats_apart(folded: DataFrame, entity: str, order: Sequence[str]) -> DataFrame:
+def _set_repeats_apart(folded: DataFrame, order: Sequence[str]) -> DataFrame:
     """Keep the last copy of each row in its timeline, and scatter the others in bundles.
 
     Bundles grow with the square root of the count, so that neither their number nor their size
@@ -234,8 +237,7 @@ def _set_repeats_apart(folded: DataFrame, entity: str, order: Sequence[str]) ->
     first_copy = (bundle - 1) * size + 1
     scattered = -1 - F.pmod(F.hash(*order, bundle), F.lit(_REPEAT_SECTIONS))
     return bundles.select(
-        entity,
-        *order,
+        *folded.drop("section", "count").columns,
         F.when(is_repeat, scattered).otherwise(F.col("section")).alias("section"),
         F.when(is_repeat, F.least(size, count - first_copy)).otherwise(1).alias("copies"),
         F.when(is_repeat, first_copy).otherwise(count).alias("first_copy"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hushroute.functions.clock import has_time
 from hushroute.operators.routes import ROUTE
+from hushroute.operators.trips import last_visit_has_time
 from hushroute.zones import Zones
 
 # Sketches of 2**13 registers have a standard error of about 1%.
@@ -17,11 +18,7 @@ _SKETCH_PRECISION = 13
 
 def visit_fates(visits: DataFrame, zones: Zones) -> DataFrame:
     """Account for every raw visit: it starts a ``trip``, or is lost for the first reason of
-    ``no_zone``, ``outside_zones``, ``no_taxi``, ``no_time`` and ``last_visit``.
-
-    This needs no sort. Nulls come first in a timeline, so a taxi's last visit has a time
-    exactly when some visit on its latest day has one.
-    """
+    ``no_zone``, ``outside_zones``, ``no_taxi``, ``no_time`` and ``last_visit``."""
     losses = {
         "no_zone": F.col("dest").isNull(),
         "outside_zones": ~zones.contains("dest"),
@@ -35,7 +32,7 @@ def visit_fates(visits: DataFrame, zones: Zones) -> DataFrame:
             *[F.count_if(condition).alias(fate) for fate, condition in losses.items()],
             F.count_if(in_timeline & ~has_time()).alias("no_time"),
             F.count_if(in_timeline & has_time()).alias("timed"),
-            (F.max("day_no") == F.max(F.when(has_time(), F.col("day_no")))).alias("ends_timed"),
+            last_visit_has_time().alias("ends_timed"),
         )
     )
     last_visits = F.count_if(in_timeline & F.col("ends_timed"))

@@ -81,6 +81,25 @@ def extract_trips(visits: DataFrame, zones: Zones) -> DataFrame:
     return unfold(weighted_trips(visits, zones), "trips")
 
 
+def last_visit_has_time() -> Column:
+    """Aggregate over a taxi's visits: whether its last one has a time; null if none has.
+
+    Nulls sort first, so that is so exactly when some visit on its latest day has a time.
+    """
+    return F.max("day_no") == F.max(F.when(has_time(), F.col("day_no")))
+
+
+def trips_per_taxi(visits: DataFrame, zones: Zones) -> DataFrame:
+    """How many ``trips`` each taxi makes, which takes no sort."""
+    last = F.when(last_visit_has_time(), 1).otherwise(0)
+    return (
+        listed_visits(visits, zones)
+        .where(F.col("taxi_id").isNotNull())
+        .groupBy("taxi_id")
+        .agg((F.count_if(has_time()) - last).alias("trips"))
+    )
+
+
 def trips_with_gaps(visits: DataFrame, zones: Zones) -> DataFrame:
     """Weighted trips with the half hours between their two visits."""
     return complete_trips(next_stop_and_gap(listed_visits(visits, zones)))

@@ -1,40 +1,39 @@
 """Keep route counts current as visits are delivered, however late they come.
 
-A new visit replaces the trip between its two neighbours by two trips. So the change in counts
-is the trips with the delivery minus the trips without it, over any set of stored visits that
-includes those neighbours; all other trips cancel. A neighbour lies on the same day as the new
-visit, or is the first or last visit of another day. Only such visits are sorted again.
+A late visit replaces the trip between its two neighbours by two trips, so earlier visits must be
+remembered. They are kept as one short array per taxi and day, which stops growing once the taxi
+has been everywhere at every time. A delivery changes the counts by the trips of the days it adds
+to, minus the trips those days had before, and likewise for the trips that link a taxi's days.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushroute.functions.clock import SLOTS_PER_DAY, has_time
 from hushroute.operators.routes import ROUTE, route_probabilities
 from hushroute.operators.timelines import Timelines, measure_skew
-from hushroute.operators.trips import VISIT_ORDER, listed_visits
-from hushroute.sources.batch_tables import BatchLog
+from hushroute.operators.trips import listed_visits
+from hushroute.sources.batch_tables import BatchLog, UpsertTable
 from hushroute.zones import Zones
 
 log = logging.getLogger(__name__)
 
-_VISITS = """
-    taxi_id string, day_no int, time_slot int, start_zone string,
-    copies bigint, taxi_day bigint, is_edge boolean
-"""
+# Slots out of range fall into further ``part``s of 48, which bounds an array whatever the input.
+_DAY = ("taxi_id", "day_no", "part")
+_DAYS = "taxi_id string, day_no int, part int, visits array<int>"
 _COUNTS = "start_zone string, end_zone string, trips bigint, trips_change bigint, prob double"
 
 
 class RouteLedger:
-    """The distinct visits of each delivery, and the route table after each."""
+    """The distinct visits of each taxi's days, and the route table after each delivery."""
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
-        self._zones = zones
-        self._visits = BatchLog(spark, f"{folder}/visits", _VISITS)
+        self._zones = zones.by_code()
+        self._days = UpsertTable(spark, f"{folder}/days", _DAYS, _merge_days)
         self._counts = BatchLog(spark, f"{folder}/routes", _COUNTS)
 
     def apply(self, delivery: int, visits: DataFrame) -> None:
@@ -45,24 +44,24 @@ class RouteLedger:
             return
         if finished and delivery < finished[-1]:
             raise ValueError(f"delivery {delivery} cannot follow delivery {finished[-1]}")
-        self._visits.append(delivery, _fold(listed_visits(visits, self._zones)))
-
-        changes = _trip_changes(self._visits.read([*finished, delivery]), delivery)
-        before = self._counts.read(finished[-1:]).where(F.col("trips") > 0).select(*ROUTE, "trips")
-        after = (
-            changes.withColumn("trips_change", F.col("trips"))
-            .unionByName(before.withColumn("trips_change", F.lit(0)))
-            .groupBy(*ROUTE)
-            .agg(F.sum("trips").alias("trips"), F.sum("trips_change").alias("trips_change"))
-            .where((F.col("trips") != 0) | (F.col("trips_change") != 0))
+        if cut_short := set(self._days.batches()[-1:]) - {*finished, delivery}:
+            raise ValueError(f"delivery {cut_short.pop()} was cut short and must be applied first")
+
+        placed = (
+            listed_visits(visits, self._zones)
+            .where(F.col("taxi_id").isNotNull())
+            .withColumn("zone", self._zones.position("start_zone") - 1)
         )
-        self._counts.append(delivery, route_probabilities(after.coalesce(1)))
+        self._days.upsert(delivery, _as_days(placed, len(self._zones)))
+        moves = _changed_moves(self._days.unmerged(delivery), delivery, len(self._zones))
+        counts = _updated_counts(self._counts.latest(), _trip_changes(placed, moves), self._zones)
+        self._counts.append(delivery, counts)
 
     def catch_up(self, visits: DataFrame, at_most: int | None = None) -> None:
         """Apply the unfinished deliveries of a table by ascending ``batch_no``, one at a time."""
         finished = set(self._counts.batches())
-        numbers = visits.select("batch_no").distinct().orderBy("batch_no").toLocalIterator()
-        pending = [number for (number,) in numbers if number not in finished]
+        numbers = visits.select("batch_no").distinct().toLocalIterator()
+        pending = sorted(number for (number,) in numbers if number not in finished)
         for delivery in pending[:at_most]:
             self.apply(delivery, visits.where(F.col("batch_no") == delivery))
 
@@ -75,51 +74,83 @@ class RouteLedger:
 
     def current(self) -> DataFrame:
         """The routes that now have trips, with ``trips`` and ``prob``."""
-        latest = self._counts.read(self._counts.batches()[-1:])
-        return latest.where(F.col("trips") > 0).select(*ROUTE, "trips", "prob")
+        return self._counts.latest().where(F.col("trips") > 0).select(*ROUTE, "trips", "prob")
+
+
+def _as_days(visits: DataFrame, width: int) -> DataFrame:
+    """Each day's distinct visits as numbers ``slot * width + zone``, which sort in trip order."""
+    part = F.floor(F.col("time_slot") / SLOTS_PER_DAY).cast("int")
+    slot = F.coalesce(F.pmod("time_slot", F.lit(SLOTS_PER_DAY)), F.lit(0))
+    return visits.groupBy("taxi_id", "day_no", part.alias("part")).agg(
+        F.collect_set(slot * width + F.col("zone")).alias("visits")
+    )
+
+
+def _merge_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_DAY).agg(_sorted_union(F.col("visits")).alias("visits"))
 
 
-def _fold(visits: DataFrame) -> DataFrame:
-    """Count identical visits, and mark the first and last of each taxi's day as edges.
+def _sorted_union(arrays: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
-    Slots out of range form further days of 48 slots, which bounds the window whatever the input.
+
+def _changed_moves(stored: DataFrame, delivery: int, width: int) -> DataFrame:
+    """Moves from a distinct timed visit to the next: ``sign`` -1 before the delivery, 1 after.
+
+    A taxi's last visit has a ``start`` but no ``end``. Moves that cannot have changed are left out.
     """
-    day = ["taxi_id", "day_no", F.floor(F.col("time_slot") / SLOTS_PER_DAY)]
-    in_order = Window.partitionBy(*day).orderBy("time_slot", "start_zone")
-    neighbours = F.lag("copies").over(in_order) + F.lead("copies").over(in_order)
+    is_new = F.col("batch") == delivery
+    days = (
+        stored.join(stored.where(is_new).select("taxi_id"), "taxi_id", "semi")
+        .groupBy(*_DAY)
+        .agg(
+            _sorted_union(F.when(~is_new, F.col("visits"))).alias("before"),
+            _sorted_union(F.col("visits")).alias("after"),
+        )
+    )
+    taxi, *order = _DAY
+    timelines = Timelines.of(days, taxi, order, measure_skew(stored, taxi, order))
+
+    versions = []
+    for version, sign in (("before", -1), ("after", 1)):
+        timelines = timelines.with_column("opening", F.get(version, 0))
+        timelines = timelines.with_next("opening", f"next_{version}")
+        has_grown = F.size("after") > F.size("before")
+        starts = F.when(has_grown, F.col(version)).otherwise(F.slice(version, -1, 1))
+        ends = F.slice(F.array_append(starts, F.col(f"next_{version}")), 2, F.size(starts))
+        moves = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+        versions.append(F.struct(F.lit(sign).alias("sign"), moves.alias("moves")))
     return (
-        visits.where(F.col("taxi_id").isNotNull())
-        .groupBy("taxi_id", *VISIT_ORDER)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"taxi_day": F.xxhash64(*day), "is_edge": neighbours.isNull()})
+        timelines.rows.where(has_time("day_no", "part"))
+        .select(F.inline(F.array(*versions)))
+        .select("sign", F.inline("moves"))
+        .withColumns({side: F.col(side) % width for side in ("start", "end")})
     )
 
 
-def _trip_changes(stored: DataFrame, delivery: int) -> DataFrame:
-    """Signed ``trips`` per route that sum to the change which the delivery makes."""
-    stored = stored.withColumn("is_new", F.col("batch") == delivery)
-    new, old = stored.where("is_new"), stored.where("NOT is_new")
-    # Two days that share a hash only bring in visits that are not needed, which does no harm.
-    nearby = new.unionByName(old.where("is_edge").join(new.where("is_edge"), "taxi_id", "semi"))
-    nearby = nearby.unionByName(
-        old.where("NOT is_edge").join(new.where("is_edge"), "taxi_day", "semi")
-    )
+def _trip_changes(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """Signed trips ``(start, end, trips)`` that sum to the change which a delivery makes.
 
-    order = [*VISIT_ORDER, "is_new"]
-    linked = (
-        Timelines.of(nearby, "taxi_id", order, measure_skew(stored, "taxi_id", order))
-        .with_column("old_zone", F.when(~F.col("is_new"), F.col("start_zone")))
-        .with_next("start_zone", "end_now")
-        .with_next("old_zone", "end_before")
-        .rows.where(has_time())
-    )
-    gained = F.struct(F.col("end_now").alias("end_zone"), F.col("copies").alias("trips"))
-    lost = F.struct(
-        F.when(~F.col("is_new"), F.col("end_before")).alias("end_zone"),
-        (-F.col("copies")).alias("trips"),
+    Every delivered visit is first counted as a self-loop, which is right for a repeated one.
+    For each distinct visit, that self-loop is then exchanged for the move to the next visit.
+    """
+    loops = visits.where(has_time()).selectExpr("zone AS start", "zone AS end", "1 AS trips")
+    exchanges = moves.selectExpr("start", "stack(2, start, -sign, end, sign) AS (end, trips)")
+    return loops.unionByName(exchanges.where(F.col("end").isNotNull()))
+
+
+def _updated_counts(counts: DataFrame, changes: DataFrame, zones: Zones) -> DataFrame:
+    """The routes that have trips now or had some before the changes."""
+    named = changes.select(
+        zones.code_at(F.col("start") + 1).alias("start_zone"),
+        zones.code_at(F.col("end") + 1).alias("end_zone"),
+        "trips",
+        F.col("trips").alias("trips_change"),
     )
-    moves = linked.select("start_zone", F.inline(F.array(gained, lost)))
-    repeats = new.where(has_time() & (F.col("copies") > 1)).select(
-        "start_zone", F.col("start_zone").alias("end_zone"), (F.col("copies") - 1).alias("trips")
+    updated = (
+        named.unionByName(counts.select(*ROUTE, "trips", F.lit(0).alias("trips_change")))
+        .groupBy(*ROUTE)
+        .agg(F.sum("trips").alias("trips"), F.sum("trips_change").alias("trips_change"))
+        .where("trips != 0 OR trips_change != 0")
     )
-    return moves.where(F.col("end_zone").isNotNull()).unionByName(repeats)
+    return route_probabilities(updated)

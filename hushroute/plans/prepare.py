@@ -91,8 +91,8 @@ def read_usable_reports(
 ) -> tuple[DataFrame, ReportProfile]:
     """A noise stage's usable rows and its profile; the number of rejected rows is logged.
 
-    A stage without usable rows is refused. So is one noted as made with other bit probabilities
-    than ``mechanism`` has, because its likelihoods would be silently wrong.
+    A stage noted as made with other bit probabilities than ``mechanism`` has is refused, because
+    its likelihoods would be silently wrong.
     """
     reports = read_stage(spark, noise_path, schemas.NOISE_STAGE, fmt)
     noted = stage_settings(spark, noise_path) or {}
@@ -100,8 +100,6 @@ def read_usable_reports(
         if not math.isclose(noted.get(name, rate), rate):
             raise ValueError(f"{noise_path} was noised with {name}={noted[name]}, not {rate}")
     profile = profile_reports(reports, width)
-    if not profile.usable:
-        raise ValueError(f"the stage {noise_path} has no usable reports")
     log.info(
         "%s: width %d, %d usable reports, %d rows rejected",
         noise_path,

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from hushroute.bounded import collect_at_most
 from hushroute.functions.bits import one_hot_masks
@@ -19,7 +18,12 @@ from hushroute.operators.em_fit import fit_routes
 from hushroute.operators.em_steps import iterate_steps, normalize_estimate, uniform_prior
 from hushroute.operators.estimates import route_estimates, start_from
 from hushroute.operators.evaluation import compare_with_truth
-from hushroute.operators.reports import profile_reports, report_histogram, with_mechanism
+from hushroute.operators.reports import (
+    ReportProfile,
+    profile_reports,
+    report_histogram,
+    with_mechanism,
+)
 from hushroute.operators.routes import MASKED_ROUTE, ROUTE
 from hushroute.plans.prepare import read_usable_reports
 from hushroute.session import checkpointed
@@ -47,6 +51,7 @@ def recover_routes(
     mechanism.require_signal()
     origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt)
     reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt)
+    _require_reports(profile, noise_path)
     masks = one_hot_masks(profile.width)
     prior = np.zeros((profile.width, profile.width))
     for start, end in _checked_routes(origin, origin_path, masks):
@@ -78,6 +83,7 @@ def recover_routes_from_likelihoods(
     origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt)
     likelihoods = read_stage(spark, likelihood_path, schemas.LIKELIHOOD_STAGE, fmt)
     reports, profile = read_usable_reports(spark, noise_path, None, fmt)
+    _require_reports(profile, noise_path)
     width = profile.width
     _checked_routes(origin, origin_path, one_hot_masks(width))
     stored = profile_reports(likelihoods, width)
@@ -92,6 +98,11 @@ def recover_routes_from_likelihoods(
     return _export(estimate, origin, result_path, width)
 
 
+def _require_reports(profile: ReportProfile, path: str) -> None:
+    if not profile.usable:
+        raise ValueError(f"the stage {path} has no usable reports")
+
+
 def _checked_routes(origin: DataFrame, path: str, masks: Sequence[str]) -> list[Row]:
     routes = collect_at_most(origin.select(*MASKED_ROUTE), MAX_ROUTES, "origin stage")
     if not routes:

@@ -53,11 +53,14 @@ class Study:
         if through not in STAGES:
             raise ValueError(f"the stage must be one of {STAGES}, not {through!r}")
         self._claim_folder(spark)
+        made = set()
         for stage in STAGES[: STAGES.index(through) + 1]:
-            if stage_settings(spark, self.path(stage)) is not None:
-                log.info("keeping the finished %s stage", stage)
-            else:
+            is_stale = stage == "likelihood" and "noise" in made
+            if is_stale or stage_settings(spark, self.path(stage)) is None:
                 self._make(spark, stage)
+                made.add(stage)
+            else:
+                log.info("keeping the finished %s stage", stage)
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Finish the stages, then recover the routes, export them and return the export."""

@@ -21,6 +21,7 @@ NARROW, WIDE = 5, 15
 STUDY_MECHANISM = Mechanism(epsilon=1.0, p=0.5)
 _NOISE_TABLES = {NARROW: "noisy_trips", WIDE: "noisy_trips_wide"}
 
+STUDY_SIZES = (NARROW, WIDE, 25)
 UNTIL_CONVERGED = StopRule(max_steps=100, threshold=0.001)
 HUNDRED_STEPS = StopRule.exactly(100)
 

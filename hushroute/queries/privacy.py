@@ -35,7 +35,7 @@ def anonymous_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 20 random trips per taxi, weighted so that route totals stay unbiased."""
     inputs = Inputs(spark, data_dir)
-    return cap_trips_per_taxi(extract_trips(inputs.table("taxi_visits"), inputs.zones), cap=20)
+    return cap_trips_per_taxi(inputs.table("taxi_visits"), inputs.zones, cap=20)
 
 
 def report_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

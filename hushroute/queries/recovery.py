@@ -10,17 +10,18 @@ from hushroute.operators import bootstrap, em_steps, estimates, evaluation, mome
 from hushroute.operators.reports import RATES, report_histogram
 from hushroute.operators.routes import ROUTE, top_routes
 from hushroute.plans import sweeps
+from hushroute.plans.breakdowns import store_campaign_routes
 from hushroute.queries.inputs import (
     HUNDRED_STEPS,
     NARROW,
     STUDY_MECHANISM,
+    STUDY_SIZES,
     UNTIL_CONVERGED,
     WIDE,
     Inputs,
 )
 from hushroute.session import scratch_folder
 from hushroute.settings import Mechanism
-from hushroute.sources.stages import overwrite_partitions
 
 _CAMPAIGN = ["campaign_id"]
 
@@ -56,11 +57,9 @@ def em_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def em_fit_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fit per campaign, each stopping when it has converged, stored in a folder of its own."""
-    inputs = Inputs(spark, data_dir)
-    histogram = report_histogram(inputs.device_reports(), [*_CAMPAIGN, *RATES])
-    estimate = estimates.estimate_routes(histogram, inputs.zones, UNTIL_CONVERGED, _CAMPAIGN)
-    result = estimate.select(*_CAMPAIGN, *ROUTE, "theta", "iterations", "converged")
-    return overwrite_partitions(result, scratch_folder(spark, "campaign-routes"), _CAMPAIGN)
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "campaign-routes")
+    deliveries, campaigns = inputs.table("device_reports"), inputs.table("campaigns")
+    return store_campaign_routes(deliveries, campaigns, path, inputs.zones, UNTIL_CONVERGED)
 
 
 def em_fit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +154,9 @@ def epsilon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noise and recover studies of 5, 15 and 25 zones three times each, and report their error."""
     inputs = Inputs(spark, data_dir)
-    visits, sizes = inputs.table("taxi_visits"), (NARROW, WIDE, 25)
+    visits = inputs.table("taxi_visits")
     return sweeps.zone_count_sweep(
-        visits, inputs.zones, sizes, STUDY_MECHANISM, HUNDRED_STEPS, runs=3
+        visits, inputs.zones, STUDY_SIZES, STUDY_MECHANISM, HUNDRED_STEPS, runs=3
     )
 
 

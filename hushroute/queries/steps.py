@@ -52,13 +52,9 @@ def expand_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likelihood tables of all 5-zone campaigns, each under its own settings."""
-    inputs = Inputs(spark, data_dir)
-    campaigns = inputs.table("campaigns").where(F.col("dest_size") == NARROW)
-    usable = usable_deliveries(inputs.table("device_reports"), campaigns)
-    pairs = usable.select("campaign_id", *RATES, *PAIR).distinct()
-    table = likelihood.route_likelihoods(likelihood.expand_reports(pairs, NARROW))
-    return table.select("campaign_id", *likelihood.LIKELIHOOD_COLUMNS)
+    """Each noisy pair of the 5-zone study with its count and its likelihood under each route."""
+    table = likelihood.route_likelihoods(expand_reports(spark, data_dir))
+    return table.select(*PAIR, *MASKED_ROUTE, "reports", "prob")
 
 
 def em_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +62,8 @@ def em_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     zones = inputs.zones.first(NARROW)
     weights = encode_trips(prior_weights(inputs.table("route_priors"), zones), zones)
-    histogram = report_histogram(inputs.study_reports(NARROW), RATES)
-    table = likelihood.route_likelihoods(likelihood.expand_reports(histogram, NARROW))
-    return em_steps.em_posterior(table, weights).select(*PAIR, *ROUTE, "reports", "posterior")
+    posteriors = em_steps.em_posterior(route_likelihoods(spark, data_dir), weights)
+    return posteriors.select(*PAIR, *ROUTE, "reports", "posterior")
 
 
 def em_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,16 +41,9 @@ SELECT noise_start, noise_end, origin_start, origin_end, reports, start_likeliho
 FROM likelihoods
 """
 
-CAMPAIGN_LIKELIHOODS = f"""
-WITH {CAMPAIGN_REPORTS},
-pairs AS (
-    SELECT DISTINCT campaign_id, p, q, noise_start, noise_end
-    FROM accepted_reports WHERE dest_size = 5
-)
-SELECT campaign_id, noise_start, origin_start, noise_end, origin_end,
-    {likelihood("noise_start", "start_pos", "p", "q")}
-    * {likelihood("noise_end", "end_pos", "p", "q")} AS prob
-FROM (SELECT *, {masks(5)} FROM {per_route("pairs", 5)})
+PAIR_LIKELIHOODS = f"""
+WITH {likelihoods(5)}
+SELECT noise_start, noise_end, origin_start, origin_end, reports, prob FROM likelihoods
 """
 
 POSTERIORS = f"""

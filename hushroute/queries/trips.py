@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hushroute.operators import paths, routes, sampling, trip_audits, trips
+from hushroute.operators import paths, routes, trip_audits, trips
 from hushroute.operators.routes import MASKED_ROUTE, ROUTE
 from hushroute.operators.timelines import unfold
 from hushroute.operators.trips import TRIP_COLUMNS
+from hushroute.plans.breakdowns import store_routes_by_size
 from hushroute.plans.incremental import RouteLedger
-from hushroute.queries.inputs import NARROW, WIDE, Inputs
+from hushroute.plans.samples import store_taxi_samples
+from hushroute.queries.inputs import STUDY_SIZES, WIDE, Inputs
 from hushroute.session import scratch_folder
-from hushroute.sources.stages import overwrite_partitions, write_stage
 
 
 def project_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +94,8 @@ def transition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_routes_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route probabilities of studies of 5, 15 and 25 zones, stored in a folder per size."""
-    inputs, size = Inputs(spark, data_dir), ["dest_size"]
-    sized = trips.trips_by_zone_count(inputs.table("taxi_visits"), inputs.zones, (NARROW, WIDE, 25))
-    shares = routes.route_probabilities(routes.route_counts(sized, size), size)
-    return overwrite_partitions(shares, scratch_folder(spark, "routes-by-size"), size)
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "routes-by-size")
+    return store_routes_by_size(inputs.table("taxi_visits"), path, inputs.zones, STUDY_SIZES)
 
 
 def direct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,12 +176,4 @@ def approx_taxis_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store nested 10% and 1% samples of whole taxis, and list every taxi's membership."""
     visits, folder = Inputs(spark, data_dir).table("taxi_visits"), scratch_folder(spark, "samples")
-    in_small, in_large = sampling.is_sampled_taxi(0.01), sampling.is_sampled_taxi(0.1)
-    large = write_stage(visits.where(in_large), f"{folder}/large", settings={"rate": 0.1})
-    write_stage(large.where(in_small), f"{folder}/small", settings={"rate": 0.01})
-    return (
-        visits.where(F.col("taxi_id").isNotNull())
-        .groupBy("taxi_id")
-        .agg(F.count("*").alias("visits"))
-        .withColumns({"in_small": in_small, "in_large": in_large})
-    )
+    return store_taxi_samples(visits, folder, {"small": 0.01, "large": 0.1})

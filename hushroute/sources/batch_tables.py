@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,21 +50,26 @@ class BatchLog:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their ``batch``."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        if not folders:
+        batches = self.batches() if batches is None else batches
+        if not batches:
             return local_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders).select(*self._columns, "batch")
+        return reader.parquet(*map(self._folder, batches)).select(*self._columns, "batch")
+
+    def latest(self) -> DataFrame:
+        """The rows of the last finished batch, for a log in which each batch is a whole table."""
+        return self.read(self.batches()[-1:]).drop("batch")
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch={batch}"
 
 
 class UpsertTable:
-    """A table with one row per key, where a batch stores only the rows that it changes.
+    """A table with one row per key, where a batch stores only its own rows.
 
-    The first batch in every ``snapshot_every`` stores all rows, so reading merges a bounded
-    number of folders, and folders before the last two snapshots may be expired.
+    ``merge`` turns the rows of several batches into one row per key; see ``newest_per``. The
+    first batch in every ``snapshot_every`` stores the merged table, so reading touches a bounded
+    number of folders, and those before the last two snapshots may be expired.
     """
 
     def __init__(
@@ -72,32 +77,49 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 16,
     ) -> None:
         self._log = BatchLog(spark, path, schema)
-        self._key = list(key)
+        self._merge = merge
         self._snapshot_every = snapshot_every
 
+    def batches(self) -> list[int]:
+        """The numbers of the batches that have been taken in, ascending."""
+        return self._log.batches()
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which are unique in the key; once per batch number."""
+        """Take in ``rows``, which are unique in the key; once per batch number."""
         earlier = self._since_snapshot(before=batch)
         if earlier and self._era(earlier[-1]) != self._era(batch):
-            rows = self.read(before=batch).join(rows, self._key, "anti").unionByName(rows)
+            stored = self._log.read(earlier)
+            numbered = rows.withColumn("batch", F.lit(batch)).select(*stored.columns)
+            rows = self._merge(stored.unionByName(numbered))
         self._log.append(batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before a batch, which is what a replay needs."""
         batches = self._since_snapshot(before)
         rows = self._log.read(batches)
-        if len(batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("batch", "_age")
+        return (self._merge(rows) if len(batches) > 1 else rows).drop("batch")
+
+    def unmerged(self, batch: int) -> DataFrame:
+        """The rows that ``batch`` stored and those they are merged with, each with its number."""
+        return self._log.read([*self._since_snapshot(before=batch), batch])
 
     def _era(self, batch: int) -> int:
         return batch // self._snapshot_every
 
     def _since_snapshot(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self._log.batches() if before is None or batch < before]
+        batches = [batch for batch in self.batches() if before is None or batch < before]
         return [batch for batch in batches if self._era(batch) == self._era(batches[-1])]
+
+
+def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The ``merge`` under which a batch's row replaces the earlier row of its key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    return merge

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hushroute.functions.response import report_cost
 from hushroute.operators.reports import with_campaign
 from hushroute.session import cached, task_count
-from hushroute.sources.batch_tables import BatchLog, UpsertTable
+from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.streaming.job import StreamJob
 from hushroute.streaming.reports import first_deliveries
 
@@ -30,7 +30,7 @@ class BudgetAlerts(StreamJob):
         super().__init__(spark, folder)
         self._campaigns = campaigns
         self._allowance = allowance
-        self._balances = UpsertTable(spark, f"{folder}/balances", _BALANCE, key=["taxi_id"])
+        self._balances = UpsertTable(spark, f"{folder}/balances", _BALANCE, newest_per("taxi_id"))
         self._alerts = BatchLog(spark, f"{folder}/alerts", _BALANCE)
 
     def alerts(self) -> DataFrame:

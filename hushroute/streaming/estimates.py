@@ -21,7 +21,7 @@ from hushroute.operators.reports import (
 from hushroute.operators.routes import ROUTE, top_routes
 from hushroute.session import cached
 from hushroute.settings import StopRule
-from hushroute.sources.batch_tables import BatchLog, UpsertTable
+from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.streaming.job import StreamJob
 from hushroute.streaming.reports import LiveHistogram, first_deliveries
 from hushroute.zones import Zones
@@ -57,7 +57,7 @@ class LiveTopRoutes(LiveHistogram):
 
     def ranking(self) -> DataFrame:
         """The latest ranking. A new one replaces it only once it is complete."""
-        return self._rankings.read(self._rankings.batches()[-1:]).drop("batch")
+        return self._rankings.latest()
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         super()._store(changed, batch)
@@ -99,7 +99,7 @@ class OnlineRoutes(StreamJob):
             f"{folder}/estimates",
             "campaign_id bigint, start_width int, end_width int, as_of timestamp, "
             "reports bigint, effective_reports double, theta array<double>",
-            key=_CAMPAIGN,
+            newest_per(*_CAMPAIGN),
         )
 
     def estimates(self) -> DataFrame:

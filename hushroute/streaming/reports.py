@@ -23,7 +23,7 @@ from hushroute.operators.reports import (
 )
 from hushroute.session import cached
 from hushroute.sources import schemas
-from hushroute.sources.batch_tables import BatchLog, UpsertTable
+from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.streaming.job import StreamJob
 from hushroute.zones import Zones
 
@@ -82,7 +82,7 @@ class LiveHistogram(StreamJob):
             spark,
             f"{folder}/histogram",
             "campaign_id bigint, noise_start string, noise_end string, reports bigint",
-            key=["campaign_id", *PAIR],
+            newest_per("campaign_id", *PAIR),
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -124,7 +124,7 @@ class DailyDepartures(StreamJob):
             f"{folder}/estimates",
             "campaign_id bigint, sent_day date, zone_code string, "
             "reports bigint, ones bigint, departures double",
-            key=self._KEY,
+            newest_per(*self._KEY),
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hushroute.bounded import collect_at_most
 from hushroute.functions.bits import one_hot
+from hushroute.functions.literals import text_array
 
 # The bound behind every broadcast, collect and unpartitioned window over a route table:
 # such a table has at most MAX_ZONES squared rows, however many trips there are.
@@ -62,12 +63,12 @@ class Zones:
 
     def position(self, column: str) -> Column:
         """The code's place in the list, from 1; null for an unlisted code."""
-        place = F.array_position(F.lit(list(self.codes)), F.col(column)).cast("int")
+        place = F.array_position(text_array(self.codes), F.col(column)).cast("int")
         return F.nullif(place, F.lit(0))
 
     def code_at(self, position: Column) -> Column:
         """The code at a place in the list, from 1."""
-        return F.get(F.lit(list(self.codes)), position.cast("int") - 1)
+        return F.get(text_array(self.codes), position.cast("int") - 1)
 
     def mask(self, column: str) -> Column:
         """The code as a one-hot bit string; null for an unlisted code."""

@@ -110,7 +110,7 @@ class _Maker(random.Random):
         rows += [("only once", 1, 1, "1", CODES[0], "1", "1", "1")]
         rows += [("ends untimed", 1, 1, "1", CODES[0], "1", "1", "1")]
         rows += [("ends untimed", 2, None, "1", CODES[1], "1", "1", "1")]
-        delivered = [(*row, self.choice([-1, 2, 2, 7])) for row in rows]
+        delivered = [(*row, self.choice([-1, 2, 7, 40])) for row in rows]
         return [*delivered, (None, None, None, None, None, None, None, None, 3)]
 
     def lines(self) -> list[tuple]:

@@ -92,9 +92,9 @@ def test_a_release_keeps_neither_order_nor_secret(spark, tmp_path):
 
 def test_identical_trips_are_separate_candidates_for_the_cap(spark):
     nine_in_ten_alike = "IF(id % 100 < 90, 0, id % 100)"
-    trips = extract_trips(visits_of(spark, 30_000, "id DIV 100", nine_in_ten_alike, "'1111'"), ZONES)
-    kept = cap_trips_per_taxi(trips, cap=10).agg(F.count("*"), F.count_if(F.col("day_no") == 0))
-    total, alike = kept.first()
+    visits = visits_of(spark, 30_000, "id DIV 100", nine_in_ten_alike, "'1111'")
+    kept = cap_trips_per_taxi(visits, ZONES, cap=10)
+    total, alike = kept.agg(F.count("*"), F.count_if(F.col("day_no") == 0)).first()
     assert total == 3000
     assert_count_near(alike, [90 / 99] * total)
 

@@ -63,7 +63,7 @@ RESTATED = {
     steps.uniform_prior: steps_sql.UNIFORM_PRIOR,
     steps.endpoint_likelihoods: steps_sql.ENDPOINT_LIKELIHOODS,
     steps.expand_reports: steps_sql.EXPANDED_REPORTS,
-    steps.route_likelihoods: steps_sql.CAMPAIGN_LIKELIHOODS,
+    steps.route_likelihoods: steps_sql.PAIR_LIKELIHOODS,
     steps.em_posterior: steps_sql.POSTERIORS,
     steps.em_update: steps_sql.UPDATED_WEIGHTS,
     steps.em_step_size: steps_sql.FIRST_STEP_SIZE,

@@ -4,7 +4,7 @@ import pytest
 
 from hushroute.bounded import local_table
 from hushroute.sources import files, schemas, stages
-from hushroute.sources.batch_tables import BatchLog, UpsertTable
+from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.sources.visit_files import HEADER, read_visits_csv, restore_visit_files
 from tests.support import assert_same_rows
 
@@ -83,12 +83,13 @@ def test_a_batch_log_ignores_unfinished_batches_and_keeps_finished_ones(spark, t
 
 
 def test_upserts_keep_the_latest_row_per_key_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
+    schema = "key string, value int"
+    table = UpsertTable(spark, str(tmp_path), schema, newest_per("key"), snapshot_every=3)
     expected = {}
     for batch, keys in [(0, "ab"), (1, "b"), (4, "ac"), (5, ""), (6, "c")]:
         before = list(expected.items())
         expected.update(dict.fromkeys(keys, batch))
-        table.upsert(batch, local_table(spark, [(k, batch) for k in keys], "key string, value int"))
+        table.upsert(batch, local_table(spark, [(key, batch) for key in keys], schema))
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.read(before=batch), before)
 

@@ -11,7 +11,6 @@ from hushroute.bounded import local_table
 from hushroute.operators import timelines
 from hushroute.operators.lookups import skewed_left_join
 from hushroute.operators.timelines import Skew, Timelines, measure_skew, unfold
-from hushroute.plans import incremental
 from hushroute.queries import trips, trips_sql
 from tests.support import assert_same_rows, rows_of
 
@@ -130,7 +129,6 @@ def test_skewed_join_equals_a_left_join(spark, log_rows, busy_rows):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_queries_do_not_change_when_timelines_are_cut(spark, built_tables, monkeypatch, query, sql):
-    eager = partial(measure_skew, busy_rows=48, section_rows=8)
+    eager = partial(measure_skew, busy_rows=16, section_rows=4)
     monkeypatch.setattr(timelines, "measure_skew", eager)
-    monkeypatch.setattr(incremental, "measure_skew", eager)
     assert_same_rows(query(spark, built_tables.path), built_tables.rows(sql))
