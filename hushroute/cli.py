@@ -65,7 +65,8 @@ def _private_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _likelihood_table(spark: SparkSession, args: Namespace) -> None:
     """Store the likelihood of every noisy pair under every route."""
-    prepare.store_likelihood_table(spark, args.noise, args.likelihood, _mechanism(args), args.format)
+    paths = (args.noise, args.likelihood)
+    prepare.store_likelihood_table(spark, *paths, _mechanism(args), args.format)
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:

@@ -45,16 +45,17 @@ def cluster_taxis(
             F.transform("tally", lambda visits: visits / F.col("total")).alias("profile"),
         )
     )
-    centres = _refine(profiles, _first_centres(profiles, zones, clusters), clusters, tolerance, max_steps)
+    centres = _first_centres(profiles, zones, clusters)
+    centres = _refine(profiles, centres, clusters, tolerance, max_steps)
     assigned = profiles.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
     means = (
         assigned.groupBy("cluster_no")
         .agg(F.count("*").alias("taxis"), _mean_profile(len(zones)))
         .select("cluster_no", "taxis", F.posexplode("mean").alias("index", "share"))
-        .select("cluster_no", "taxis", zones.code_at(F.col("index") + 1).alias("zone_code"), "share")
+        .withColumn("zone_code", zones.code_at(F.col("index") + 1))
     )
-    write_stage(means, means_path)
+    write_stage(means.select("cluster_no", "taxis", "zone_code", "share"), means_path)
     return assigned.drop("profile")
 
 
@@ -94,8 +95,8 @@ def _refine(
         )
         if sum(g.moved for g in groups) <= tolerance * sum(g.taxis for g in groups):
             return centres if previous is None else previous
-        outliers = sorted((g.farthest for g in groups), reverse=True)
-        seeds = [o.profile for o in outliers if o.distance > _SAME_PROFILE][: clusters - len(groups)]
+        outliers = sorted((g.farthest for g in groups), reverse=True)[: clusters - len(groups)]
+        seeds = [outlier.profile for outlier in outliers if outlier.distance > _SAME_PROFILE]
         # Clusters can be compared between two steps only if none was added or lost.
         previous = centres if len(groups) == len(centres) and not seeds else None
         centres = np.array([group.mean for group in sorted(groups)] + seeds)

@@ -50,7 +50,8 @@ def bootstrap_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """Each route's fitted ``theta`` with its ``std_error`` and a percentile interval."""
-    fits = estimate_routes(resample_histogram(histogram, resamples, seed), zones, stop, ["resample"])
+    resampled = resample_histogram(histogram, resamples, seed)
+    fits = estimate_routes(resampled, zones, stop, ["resample"])
     refitted = F.when(F.col("resample") > 0, F.col("theta"))
     tail = (1 - confidence) / 2
     return fits.groupBy(*ROUTE).agg(

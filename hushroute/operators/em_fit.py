@@ -147,8 +147,9 @@ class RouteFitter:
 
     def _fit_in_passes(self, wave: list[Row], stop: StopRule) -> DataFrame:
         """Step several large fits together, with one pass over their blocks per step."""
-        fits = [_Fit.begin(row.fit, (row.start_width, row.end_width), row.start, stop) for row in wave]
-        reduce_first = sum(row.blocks * _routes(row) for row in wave) > _MAX_VALUES_PER_PASS
+        fits = [_Fit.begin(row.fit, _shape(row), row.start, stop) for row in wave]
+        partial_sums = sum(row.blocks * math.prod(_shape(row)) for row in wave)
+        reduce_first = partial_sums > _MAX_VALUES_PER_PASS
         with cached(self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:
                 for fit, sums in zip(active, _sum_expectations(blocks, active, reduce_first)):
@@ -157,8 +158,8 @@ class RouteFitter:
         return local_table(self._spark, [fit.as_row(self._scoring) for fit in fits], _FIT_SCHEMA)
 
 
-def _routes(fit: Row) -> int:
-    return fit.start_width * fit.end_width
+def _shape(fit: Row) -> tuple[int, int]:
+    return fit.start_width, fit.end_width
 
 
 def _waves(fits: Iterable[Row]) -> Iterator[list[Row]]:
@@ -166,7 +167,7 @@ def _waves(fits: Iterable[Row]) -> Iterator[list[Row]]:
     wave, values = [], 0
     for fit in fits:
         wave.append(fit)
-        values += _routes(fit)
+        values += math.prod(_shape(fit))
         if values >= _MAX_VALUES_PER_PASS:
             yield wave
             wave, values = [], 0

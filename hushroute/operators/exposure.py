@@ -119,11 +119,12 @@ def _likeliest_routes(
     ratio = reports["odds_ratio"].to_numpy()[:, None]
     starts, ends = (np.where(bit_matrix(reports[side]), ratio, 1.0) for side in PAIR)
     route_starts, route_ends = routes.T
+    priors = weights[route_starts, route_ends]
     winners, posteriors = [], []
     step = max(1, _POSTERIORS_PER_SLICE // len(routes))
     for first in range(0, reports.num_rows, step):
         rows = slice(first, first + step)
-        joint = starts[rows, route_starts] * ends[rows, route_ends] * weights[route_starts, route_ends]
+        joint = starts[rows, route_starts] * ends[rows, route_ends] * priors
         joint /= joint.sum(axis=1, keepdims=True)
         winners.append(joint.round(RANKING_DECIMALS).argmax(axis=1))
         posteriors.append(joint[np.arange(len(joint)), winners[-1]])

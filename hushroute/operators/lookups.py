@@ -16,7 +16,7 @@ def skewed_left_join(
     Rows of busy keys and rows without a key stay where they are and get their few lookup rows
     by broadcast; ``measure_skew`` bounds how many those are. Only the rest are shuffled.
     """
-    busy = measure_skew(rows, key, order=(), busy_rows=busy_rows).busy
-    stays = F.col(key).isNull() | F.col(key).isin(*busy)
-    in_place = rows.where(stays).join(F.broadcast(lookup.where(F.col(key).isin(*busy))), key, "left")
+    is_busy = F.col(key).isin(*measure_skew(rows, key, order=(), busy_rows=busy_rows).busy)
+    stays = F.col(key).isNull() | is_busy
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_busy)), key, "left")
     return rows.where(~stays).join(lookup, key, "left").unionByName(in_place)

@@ -107,7 +107,8 @@ def route_matrix(routes: DataFrame, zones: Zones, value: str) -> np.ndarray:
     """A route table's column as a start-by-end matrix in zone order; 0 for absent routes."""
     index = {code: place for place, code in enumerate(zones.codes)}
     matrix = np.zeros((len(zones), len(zones)))
-    for start, end, cell in collect_at_most(routes.select(*ROUTE, value), matrix.size, "route table"):
+    cells = collect_at_most(routes.select(*ROUTE, value), matrix.size, "route table")
+    for start, end, cell in cells:
         matrix[index[start], index[end]] = cell
     return matrix
 

@@ -20,6 +20,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hushroute.session import checkpointed
+
 # An entity left off the busy list is smaller than all those on it, so it holds at most about
 # 1/MAX_BUSY_ENTITIES of the rows.
 MAX_BUSY_ENTITIES = 4096
@@ -118,16 +120,15 @@ class Timelines:
         """
         rows = rows.where(F.col(entity).isNotNull())
         skew = skew or measure_skew(rows, entity, order)
-        ordinary = rows.where(~F.col(entity).isin(*skew.busy)) if skew.busy else rows
-        arranged = ordinary.withColumns(
-            {
-                "section": F.lit(0),
-                "copies": F.lit(1).cast("long"),
-                "first_copy": F.lit(None).cast("long"),
-            }
-        )
+        singles = {
+            "section": F.lit(0),
+            "copies": F.lit(1).cast("long"),
+            "first_copy": F.lit(None).cast("long"),
+        }
+        is_busy = F.col(entity).isin(*skew.busy)
+        arranged = rows.where(~is_busy).withColumns(singles)
         if skew.busy:
-            folded = rows.where(F.col(entity).isin(*skew.busy)).groupBy(*rows.columns).count()
+            folded = rows.where(is_busy).groupBy(*rows.columns).count()
             sectioned = _with_section(folded, entity, order, skew.cuts)
             arranged = arranged.unionByName(_set_repeats_apart(sectioned, order))
 
@@ -210,7 +211,10 @@ def _lead_ignoring_nulls(column: str, distance: int) -> Column:
 def _with_section(
     folded: DataFrame, entity: str, order: Sequence[str], cuts: DataFrame | None
 ) -> DataFrame:
-    """Number each row's section by a binary search among its entity's cuts."""
+    """Number each row's section by a binary search among its entity's cuts.
+
+    Every look-ahead reads cut timelines twice, so they are computed once and checkpointed.
+    """
     if cuts is None:
         return folded.withColumn("section", F.lit(0))
     rows = folded.join(F.broadcast(cuts), entity, "left")
@@ -219,7 +223,7 @@ def _with_section(
         further = F.col("section") + 2**power
         reached = F.try_element_at("cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn("section", F.when(reached, further).otherwise(F.col("section")))
-    return rows.drop("cuts")
+    return checkpointed(rows.drop("cuts"))
 
 
 def _set_repeats_apart(folded: DataFrame, order: Sequence[str]) -> DataFrame:

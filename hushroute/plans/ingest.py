@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from hushroute.bounded import broadcast_if_small
 from hushroute.functions.clock import is_valid_day, is_valid_slot
-from hushroute.session import cached
 from hushroute.sources import schemas
 from hushroute.sources.batch_tables import BatchLog
 from hushroute.sources.visit_files import read_visits_csv, visit_file_names
 from hushroute.zones import Zones
 
-ACCEPTED = "accepted"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
+_ROWS = f"{schemas.VISITS}, file_name string, status string, claimed_day int, table string"
+_LEDGER = "file_name string, status string, row_count bigint"
 
 
 def visit_status(zones: Zones) -> Column:
@@ -34,43 +36,52 @@ class VisitStore:
     Every load is a new batch, and a file's rows are those of the last load that included it.
     Loading a corrected file thus replaces all its rows at once, also on days where it no longer
     has any, and a load that fails midway changes nothing.
+
+    The two tables are the folders ``table=accepted`` and ``table=quarantine`` of a batch, so that
+    one pass over the files writes both.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        rows = f"{schemas.VISITS}, file_name string"
-        self._accepted = BatchLog(spark, f"{folder}/visits", rows, ["day_no"])
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{rows}, status string")
-        self._ledger = BatchLog(
-            spark, f"{folder}/ledger", "file_name string, status string, row_count bigint"
-        )
+        self._rows = BatchLog(spark, f"{folder}/rows", _ROWS, partition_by=["table", "day_no"])
+        self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER)
 
     def load(self, visits_path: str, zones: Zones) -> None:
         """Validate and store the CSV files at ``visits_path``."""
-        batch = max(self._accepted.batches(), default=-1) + 1
-        visits = read_visits_csv(self._spark, visits_path, with_file_name=True)
-        with cached(visits.withColumn("status", visit_status(zones))) as judged:
-            self._accepted.append(batch, judged.where(F.col("status") == ACCEPTED))
-            self._quarantine.append(batch, judged.where(F.col("status") != ACCEPTED))
-            counts = judged.groupBy("file_name", "status").agg(F.count("*").alias("row_count"))
-            # Each file also gets a row without a status, so that an emptied file is replaced too.
-            listed = visit_file_names(self._spark, visits_path)
-            self._ledger.append(batch, counts.unionByName(listed, allowMissingColumns=True))
+        batch = max(self._rows.batches(), default=-1) + 1
+        is_accepted = F.col("status") == ACCEPTED
+        judged = (
+            read_visits_csv(self._spark, visits_path, with_file_name=True)
+            .withColumn("status", visit_status(zones))
+            .withColumn("table", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE))
+            # A rejected row may claim any day, and must not get a folder for it.
+            .withColumn("claimed_day", F.when(~is_accepted, F.col("day_no")))
+            .withColumn("day_no", F.when(is_accepted, F.col("day_no")))
+        )
+        self._rows.append(batch, judged)
+
+        stored = self._rows.read([batch])
+        counts = stored.groupBy("file_name", "status").agg(F.count("*").alias("row_count"))
+        # Each file also gets a row without a status, so that an emptied file is replaced too.
+        listed = visit_file_names(self._spark, visits_path)
+        self._ledger.append(batch, counts.unionByName(listed, allowMissingColumns=True))
 
     def visits(self) -> DataFrame:
         """The accepted visits, with their ``file_name``."""
-        return self._current(self._accepted)
+        rows = self._rows.read().where(F.col("table") == ACCEPTED)
+        return self._current(rows.drop("table", "claimed_day", "status"))
 
     def quarantined(self) -> DataFrame:
         """All other rows, with their ``file_name`` and ``status``."""
-        return self._current(self._quarantine)
+        rows = self._rows.read().where(F.col("table") == QUARANTINE)
+        as_read = rows.withColumn("day_no", F.col("claimed_day"))
+        return self._current(as_read.drop("table", "claimed_day"))
 
     def accounts(self) -> DataFrame:
         """The ``row_count`` per file and status."""
-        return self._current(self._ledger).where(F.col("status").isNotNull())
+        return self._current(self._ledger.read().where(F.col("status").isNotNull()))
 
-    def _current(self, table: BatchLog) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         latest = self._ledger.read().groupBy("file_name").agg(F.max("batch").alias("batch"))
-        rows = table.read()
         current = rows.join(broadcast_if_small(latest), ["file_name", "batch"], "semi")
         return current.select(*rows.columns).drop("batch")

@@ -59,7 +59,8 @@ def store_private_reports(
     zones = zones.first(zone_count)
     check_format(fmt)
     with _parsed_visits(spark, visits_path, zones) as visits:
-        noised = perturb_trips(extract_trips(visits, zones), zones, mechanism, secret or new_secret())
+        trips = extract_trips(visits, zones)
+        noised = perturb_trips(trips, zones, mechanism, secret or new_secret())
         settings = {"zones": list(zones.codes), **mechanism.rates}
         return write_stage(noised.select(*TRIP_COLUMNS, *PAIR), noise_path, fmt, settings)
 

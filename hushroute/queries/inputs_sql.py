@@ -3,7 +3,9 @@
 The SQL follows the definitions literally, with none of the shortcuts that the library takes.
 """
 
-TAXI_ORDER = "PARTITION BY taxi_id ORDER BY day_no NULLS FIRST, time_slot NULLS FIRST, dest NULLS FIRST"
+TAXI_ORDER = """
+    PARTITION BY taxi_id ORDER BY day_no NULLS FIRST, time_slot NULLS FIRST, dest NULLS FIRST
+"""
 SLOT_OF_WEEK = """
     CASE WHEN day_no BETWEEN 1 AND 7 AND time_slot BETWEEN 0 AND 47 THEN 48 * day_no + time_slot END
 """

@@ -54,7 +54,8 @@ WITH {CAMPAIGN_REPORTS}
 SELECT taxi_id, count(*) AS reports,
     sum(len(regexp_extract_all(noise_start || noise_end, '1')))::BIGINT AS ones,
     sum(2 * (p + (dest_size - 1) * q)) AS expected_ones,
-    (ones - expected_ones) / sqrt(sum(2 * (p * (1 - p) + (dest_size - 1) * q * (1 - q)))) AS z_score,
+    (ones - expected_ones)
+        / sqrt(sum(2 * (p * (1 - p) + (dest_size - 1) * q * (1 - q)))) AS z_score,
     abs(z_score) > 5 AS flagged
 FROM accepted_reports WHERE taxi_id IS NOT NULL GROUP BY taxi_id
 """

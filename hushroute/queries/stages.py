@@ -55,11 +55,9 @@ def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable 5-zone reports as read back from each stage format, which must change nothing."""
     rows, folder = Inputs(spark, data_dir).study_rows(NARROW), scratch_folder(spark, "formats")
-    stored = [
-        stages.write_stage(rows, f"{folder}/{fmt}", fmt).select(F.lit(fmt).alias("file_format"), "*")
-        for fmt in stages.STAGE_FORMATS
-    ]
-    return reduce(DataFrame.unionByName, stored)
+    stored = {fmt: stages.write_stage(rows, f"{folder}/{fmt}", fmt) for fmt in stages.STAGE_FORMATS}
+    labelled = [table.select(F.lit(fmt).alias("file_format"), "*") for fmt, table in stored.items()]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +110,15 @@ def recover_routes_at_first_large_step(spark: SparkSession, data_dir: str) -> Da
     folder = _store_study(Inputs(spark, data_dir), NARROW)
     paths = [f"{folder}/{name}" for name in ("origin", "noise", "likelihood", "result")]
     prepare.store_likelihood_table(spark, *paths[1:3], STUDY_MECHANISM)
-    return recover.recover_routes_from_likelihoods(spark, *paths, StopRule(until="first_large_step"))
+    stop = StopRule(max_steps=100, threshold=0.001, until="first_large_step")
+    return recover.recover_routes_from_likelihoods(spark, *paths, stop)
 
 
 def route_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole 5-zone study from the raw files, in two sittings: up to the noise, then the rest."""
     inputs = Inputs(spark, data_dir)
-    folder = scratch_folder(spark, "study")
-    study = Study(inputs.visit_files(), folder, inputs.zones, NARROW, STUDY_MECHANISM, HUNDRED_STEPS)
+    visits_path, folder = inputs.visit_files(), scratch_folder(spark, "study")
+    study = Study(visits_path, folder, inputs.zones, NARROW, STUDY_MECHANISM, HUNDRED_STEPS)
     study.prepare(spark, through="noise")
     return study.run(spark)
 

@@ -12,7 +12,8 @@ from hushroute.queries.inputs_sql import (
 
 _POSTERIORS = """
 posteriors AS (
-    SELECT *, prior * prob / sum(prior * prob) OVER (PARTITION BY noise_start, noise_end) AS posterior
+    SELECT *,
+        prior * prob / sum(prior * prob) OVER (PARTITION BY noise_start, noise_end) AS posterior
     FROM likelihoods JOIN priors USING (start_pos, end_pos)
 )"""
 

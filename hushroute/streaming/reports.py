@@ -150,7 +150,8 @@ class DailyDepartures(StreamJob):
     def _count_bits(self, reports: DataFrame) -> DataFrame:
         ones = F.slice(ones_per_position("noise_start", len(self._zones)), 1, F.col("dest_size"))
         return (
-            reports.groupBy("campaign_id", "dest_size", *RATES, utc_date("sent_at").alias("sent_day"))
+            reports.withColumn("sent_day", utc_date("sent_at"))
+            .groupBy("campaign_id", "dest_size", *RATES, "sent_day")
             .agg(F.count("*").alias("reports"), ones.alias("by_zone"))
             .select("*", F.posexplode("by_zone").alias("index", "ones"))
             .withColumn("zone_code", self._zones.code_at(F.col("index") + 1))

@@ -23,7 +23,7 @@ def likelihood_matrix(reports: Iterable[Sequence]) -> np.ndarray:
     rows = []
     for start, end, *rates in reports:
         p, q = rates or STUDY_RATES
-        rows.append(np.outer(string_likelihoods(start, p, q), string_likelihoods(end, p, q)).ravel())
+        rows.append(np.kron(string_likelihoods(start, p, q), string_likelihoods(end, p, q)))
     return np.array(rows)
 
 

@@ -122,7 +122,8 @@ class _Maker(random.Random):
                 day = self.mostly(day, ["Mon", "3.0", " 3", "03", "+3", "4294967297", "３"])
                 fields = [str(value) for value in (taxi, day, slot, *rest, "1", "", "a\\", "")]
                 quoted = [f'"{f}"' if "," in f or self.random() < 0.1 else f for f in fields]
-                lines.append(self.mostly(",".join(quoted) + self.mostly("", ["x,y"]), _DAMAGED_LINES))
+                line = ",".join(quoted) + self.mostly("", ["x,y"])
+                lines.append(self.mostly(line, _DAMAGED_LINES))
             rows += [(name, number, line) for number, line in enumerate(lines, start=1)]
         self.shuffle(rows)
         return rows
@@ -134,7 +135,8 @@ class _Maker(random.Random):
             home = sum((taxi or "").encode()) % (width - 1)
             start, end = self.mostly(home, [self.place(width - 1)], 0.5), self.place(width)
             labels = (self.code(start), self.code(end))
-            rows.append((taxi, *self.time(), *labels, self.bits(start, width), self.bits(end, width)))
+            trip = (taxi, *self.time(), *labels)
+            rows.append((*trip, self.bits(start, width), self.bits(end, width)))
         return self.with_copies(rows)
 
     def device_reports(self) -> list[tuple]:

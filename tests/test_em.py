@@ -168,7 +168,8 @@ def test_recovery_finds_a_skewed_distribution_again(spark):
 def test_resamples_are_multinomial_and_of_the_original_size(histogram, branching):
     counts = np.zeros((2001, len(PAIRS)))
     columns = {pair[:2]: index for index, pair in enumerate(PAIRS)}
-    for *_, start, end, resample, reports in rows_of(resample_histogram(histogram, 2000, 1, branching)):
+    resampled = resample_histogram(histogram, 2000, seed=1, branching=branching)
+    for *_, start, end, resample, reports in rows_of(resampled):
         counts[resample, columns[start, end]] = reports
     original = np.array([pair[2] for pair in PAIRS])
     assert (counts[0] == original).all()

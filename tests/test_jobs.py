@@ -94,7 +94,8 @@ def test_recovery_logs_its_steps_and_refuses_stages_that_do_not_fit(spark, tmp_p
     result = str(tmp_path / "result")
 
     with caplog.at_level(logging.INFO, "hushroute"):
-        assert_same_rows(recover.recover_routes(spark, origin, noise, result), [("10", "01", 1.0, 1.0)])
+        recovered = recover.recover_routes(spark, origin, noise, result)
+    assert_same_rows(recovered, [("10", "01", 1.0, 1.0)])
     assert "width 2, threshold 0.001, at most 100 steps, 4 reports" in caplog.text
     assert "step 1: largest change 0.75" in caplog.text
     assert "converged after 2 steps" in caplog.text
@@ -181,12 +182,13 @@ def test_loading_a_file_again_replaces_all_its_rows(spark, tmp_path, monkeypatch
 
     visits = store.visits().select("file_name", "day_no", "dest")
     assert_same_rows(visits, [(odd_name, 2, B), ("b.csv", 1, A)])
-    assert_same_rows(store.quarantined().select("file_name", "status"), [("b.csv", "no_taxi")])
+    rejected = store.quarantined().select("file_name", "day_no", "status")
+    assert_same_rows(rejected, [("b.csv", 1, "no_taxi")])
     assert_same_rows(
         store.accounts(),
         [(odd_name, "accepted", 1), ("b.csv", "accepted", 1), ("b.csv", "no_taxi", 1)],
     )
-    assert list((tmp_path / "store" / "visits").glob("batch=1/day_no=2"))
+    assert (tmp_path / "store/rows/batch=1/table=accepted/day_no=2").is_dir()
 
 
 def test_a_late_visit_splits_a_trip_and_deliveries_count_once(spark, tmp_path):

@@ -175,7 +175,8 @@ def test_clusters_are_settled_and_tighter_than_favourite_zones(spark, data):
     taxis, totals, numbers = zip(*rows_of(models.taxi_clusters(spark, data.path)))
     assert sorted(zip(taxis, totals)) == sorted((taxi, c.total()) for taxi, c in visits.items())
     assert set(numbers) == set(range(8))
-    profiles = np.array([[visits[t][code] / visits[t].total() for code in data.codes] for t in taxis])
+    counts = np.array([[visits[taxi][code] for code in data.codes] for taxi in taxis])
+    profiles = counts / counts.sum(axis=1, keepdims=True)
 
     def distances_to_means(labels):
         means = [profiles[labels == label].mean(axis=0) for label in range(labels.max() + 1)]

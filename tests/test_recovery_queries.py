@@ -224,7 +224,8 @@ def test_fit_per_campaign(spark, data, campaigns):
     for (campaign, width), reports in campaigns.items():
         history = iterate(likelihood_matrix(reports), stops=is_settled(width))
         outcome = (len(history) - 1, last_change(history) < 0.001 / width**2)
-        expected += [(campaign, *row, *outcome) for row in per_route(data.codes[:width], history[-1])]
+        fitted = per_route(data.codes[:width], history[-1])
+        expected += [(campaign, *row, *outcome) for row in fitted]
     assert_same_rows(recovery.em_fit_campaigns(spark, data.path), expected)
 
 
@@ -244,7 +245,7 @@ def test_zone_shares(spark, data, campaigns):
     expected = []
     for (campaign, _), reports in campaigns.items():
         for index, side in enumerate(("start", "end")):
-            rows = [brute_force.string_likelihoods(report[index], *report[2:]) for report in reports]
+            rows = [brute_force.string_likelihoods(row[index], *row[2:]) for row in reports]
             shares = iterate(np.array(rows))[-1]
             expected += [(campaign, side, code, share) for code, share in zip(data.codes, shares)]
     assert_same_rows(recovery.em_zone_shares(spark, data.path), expected)

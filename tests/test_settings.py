@@ -22,7 +22,8 @@ def test_exact_rule_spends_what_it_states(epsilon, p):
 
 
 @pytest.mark.parametrize(
-    "epsilon, p", [(0, 0.5), (-1e9, 0.5), (1e9, 0.5), (math.nan, 0.5), (1, 0), (1, 1), (1, math.nan)]
+    "epsilon, p",
+    [(0, 0.5), (-1e9, 0.5), (1e9, 0.5), (math.nan, 0.5), (1, 0), (1, 1), (1, math.nan)],
 )
 def test_impossible_bit_probabilities_are_refused(epsilon, p):
     with pytest.raises(ValueError, match="strictly between"):

@@ -63,7 +63,7 @@ def test_a_crash_and_late_copies_change_nothing(spark, built_tables, tmp_path, m
     assert_same_rows(stored(job), built_tables.rows(sql))
 
 
-def test_routes_are_right_when_the_week_arrives_backwards(spark, built_tables, tmp_path, monkeypatch):
+def test_routes_survive_a_week_that_arrives_backwards(spark, built_tables, tmp_path, monkeypatch):
     inputs = Inputs(spark, built_tables.path)
     job = LiveRoutes(spark, str(tmp_path / "job"), inputs.zones)
     visits, late_in_week = inputs.table("taxi_visits"), (F.col("day_no") > 3).eqNullSafe(True)

@@ -99,6 +99,16 @@ def test_an_entity_with_a_third_of_the_rows_is_spread_out(spark, time):
     assert largest < 10_000
 
 
+def test_looking_ahead_does_not_recompute_a_cut_timeline(spark, capsys):
+    log = spark.range(60_000).selectExpr("greatest(id - 40000, 0) AS who", "id AS time")
+    skew = measure_skew(log, "who", ["time"], section_rows=1024)
+    linked = Timelines.of(log, "who", ["time"], skew).with_next("time", "next")
+    moves = linked.rows.agg(F.count("next"))
+    assert moves.collect()[0][0] == 40_000
+    moves.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Range (") == 1
+
+
 def test_an_empty_table_has_no_skew_and_no_rows(spark):
     empty = local_table(spark, [], "who string, time int, place string")
     assert measure_skew(empty, "who", ORDER) == Skew()

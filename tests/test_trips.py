@@ -63,7 +63,8 @@ def test_routes_are_numbered_in_the_text_order_of_their_masks(visits):
 
 
 def test_every_visit_has_one_fate(visits):
-    fates = {"no_zone": 1, "outside_zones": 1, "no_taxi": 2, "no_time": 2, "last_visit": 5, "trip": 5}
+    lost = {"no_zone": 1, "outside_zones": 1, "no_taxi": 2, "no_time": 2, "last_visit": 5}
+    fates = {**lost, "trip": 5}
     assert_same_rows(visit_fates(visits, ZONES), [(f, n, n / 16) for f, n in fates.items()])
 
 
