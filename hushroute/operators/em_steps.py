@@ -16,7 +16,7 @@ from hushroute.bounded import broadcast_if_small
 from hushroute.functions.bits import one_hot
 from hushroute.operators.reports import PAIR
 from hushroute.operators.routes import MASKED_ROUTE, share_of_total
-from hushroute.session import checkpointed
+from hushroute.session import cached, checkpointed, task_count
 from hushroute.settings import StopRule
 
 log = logging.getLogger(__name__)
@@ -79,17 +79,16 @@ def iterate_steps(
 
     Both large tables are kept partitioned by noisy pair, so a step shuffles only route totals.
     """
-    histogram = histogram.repartition(*PAIR).persist()
-    likelihoods = likelihoods.repartition(*PAIR).sortWithinPartitions(*PAIR).persist()
-    try:
+    partitions = task_count(histogram.sparkSession)
+    with (
+        cached(histogram.repartition(partitions, *PAIR)) as histogram,
+        cached(likelihoods.repartition(partitions, *PAIR).sortWithinPartitions(*PAIR)) as table,
+    ):
         for step in range(1, stop.max_steps + 1):
-            updated = checkpointed(em_update(histogram, em_posterior(likelihoods, weights)))
+            updated = checkpointed(em_update(histogram, em_posterior(table, weights)))
             change = em_step_size(weights, updated).first().step_size
             weights = updated
             log.info("step %d: largest change %.6g", step, change)
             if stop.stops(step, change, width**2):
                 break
-    finally:
-        histogram.unpersist()
-        likelihoods.unpersist()
     return weights

@@ -14,7 +14,8 @@ from hushroute.operators.likelihood import likelihood_table
 from hushroute.operators.perturb import perturb_trips
 from hushroute.operators.reports import PAIR, ReportProfile, profile_reports, usable_reports
 from hushroute.operators.routes import origin_table, route_counts
-from hushroute.operators.trips import TRIP_COLUMNS, extract_trips, weighted_trips
+from hushroute.operators.timelines import unfold
+from hushroute.operators.trips import TRIP_COLUMNS, weighted_trips
 from hushroute.settings import Mechanism
 from hushroute.sources import schemas
 from hushroute.sources.files import spooled
@@ -36,9 +37,8 @@ def store_true_routes(
     """Turn raw visit files into the origin stage: each travelled route's share of all trips."""
     zones = zones.first(zone_count)
     check_format(fmt)
-    with _parsed_visits(spark, visits_path, zones) as visits:
-        origin = origin_table(route_counts(weighted_trips(visits, zones)), zones)
-        return write_stage(origin, origin_path, fmt, {"zones": list(zones.codes)})
+    with trips_of_files(spark, visits_path, zones) as trips:
+        return write_origin_stage(trips, origin_path, zones, fmt)
 
 
 def store_private_reports(
@@ -58,11 +58,8 @@ def store_private_reports(
     """
     zones = zones.first(zone_count)
     check_format(fmt)
-    with _parsed_visits(spark, visits_path, zones) as visits:
-        trips = extract_trips(visits, zones)
-        noised = perturb_trips(trips, zones, mechanism, secret or new_secret())
-        settings = {"zones": list(zones.codes), **mechanism.rates}
-        return write_stage(noised.select(*TRIP_COLUMNS, *PAIR), noise_path, fmt, settings)
+    with trips_of_files(spark, visits_path, zones) as trips:
+        return write_noise_stage(trips, noise_path, zones, mechanism, fmt, secret)
 
 
 def store_likelihood_table(
@@ -112,8 +109,31 @@ def read_usable_reports(
 
 
 @contextmanager
-def _parsed_visits(spark: SparkSession, path: str, zones: Zones) -> Iterator[DataFrame]:
-    """Trip extraction scans its input up to three times; this way the CSV is parsed once."""
+def trips_of_files(spark: SparkSession, path: str, zones: Zones) -> Iterator[DataFrame]:
+    """The weighted trips of raw visit files, for use within the block.
+
+    Trip extraction scans its input up to three times, so the CSV is parsed once into a spool.
+    """
     visits = read_visits_csv(spark, path).where(zones.contains("dest"))
     with spooled(visits.select("taxi_id", "day_no", "time_slot", "dest")) as parsed:
-        yield parsed
+        yield weighted_trips(parsed, zones)
+
+
+def write_origin_stage(trips: DataFrame, path: str, zones: Zones, fmt: str) -> DataFrame:
+    """Overwrite the origin stage from weighted trips, and return the stored rows."""
+    origin = origin_table(route_counts(trips), zones)
+    return write_stage(origin, path, fmt, {"zones": list(zones.codes)})
+
+
+def write_noise_stage(
+    trips: DataFrame,
+    path: str,
+    zones: Zones,
+    mechanism: Mechanism,
+    fmt: str,
+    secret: str | None = None,
+) -> DataFrame:
+    """Overwrite the noise stage from weighted trips, and return the stored rows."""
+    noised = perturb_trips(unfold(trips, "trips"), zones, mechanism, secret or new_secret())
+    settings = {"zones": list(zones.codes), **mechanism.rates}
+    return write_stage(noised.select(*TRIP_COLUMNS, *PAIR), path, fmt, settings)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hushroute.plans.prepare import (
     store_likelihood_table,
-    store_private_reports,
-    store_true_routes,
+    trips_of_files,
+    write_noise_stage,
+    write_origin_stage,
 )
 from hushroute.plans.recover import recover_routes
 from hushroute.settings import Mechanism, StopRule
@@ -53,14 +54,14 @@ class Study:
         if through not in STAGES:
             raise ValueError(f"the stage must be one of {STAGES}, not {through!r}")
         self._claim_folder(spark)
-        made = set()
-        for stage in STAGES[: STAGES.index(through) + 1]:
-            is_stale = stage == "likelihood" and "noise" in made
-            if is_stale or stage_settings(spark, self.path(stage)) is None:
-                self._make(spark, stage)
-                made.add(stage)
-            else:
-                log.info("keeping the finished %s stage", stage)
+        wanted = STAGES[: STAGES.index(through) + 1]
+        missing = {stage for stage in wanted if stage_settings(spark, self.path(stage)) is None}
+        log.info("finished stages: %s", [stage for stage in wanted if stage not in missing])
+        if missing & {"origin", "noise"}:
+            self._store_trips(spark, missing)
+        if "likelihood" in wanted and missing & {"noise", "likelihood"}:
+            paths = (self.path("noise"), self.path("likelihood"))
+            store_likelihood_table(spark, *paths, self.mechanism, self.fmt, self.zone_count)
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Finish the stages, then recover the routes, export them and return the export."""
@@ -68,16 +69,14 @@ class Study:
         paths = [self.path(name) for name in ("origin", "noise", "result")]
         return recover_routes(spark, *paths, self.mechanism, self.stop, self.fmt)
 
-    def _make(self, spark: SparkSession, stage: str) -> None:
-        target = self.path(stage)
-        if stage == "likelihood":
-            store_likelihood_table(spark, self.path("noise"), target, self.mechanism, self.fmt)
-            return
-        source = (spark, self.visits_path, target, self.zones, self.zone_count)
-        if stage == "origin":
-            store_true_routes(*source, self.fmt)
-        else:
-            store_private_reports(*source, self.mechanism, self.fmt)
+    def _store_trips(self, spark: SparkSession, stages: set[str]) -> None:
+        """Extract the trips once for whichever of the origin and noise stages are asked for."""
+        zones = self.zones.first(self.zone_count)
+        with trips_of_files(spark, self.visits_path, zones) as found, files.spooled(found) as trips:
+            if "origin" in stages:
+                write_origin_stage(trips, self.path("origin"), zones, self.fmt)
+            if "noise" in stages:
+                write_noise_stage(trips, self.path("noise"), zones, self.mechanism, self.fmt)
 
     def _claim_folder(self, spark: SparkSession) -> None:
         parameters = {

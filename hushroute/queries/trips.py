@@ -125,10 +125,15 @@ def stationary_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route counts after each daily delivery, and how the delivery changed them."""
-    inputs = Inputs(spark, data_dir)
-    ledger = RouteLedger(spark, scratch_folder(spark, "route-ledger"), inputs.zones)
-    ledger.catch_up(inputs.table("taxi_visits"))
+    """The route counts after each daily delivery, and how the delivery changed them.
+
+    A first run stops after three deliveries, and a fresh one takes in the rest.
+    """
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "route-ledger")
+    visits = inputs.table("taxi_visits")
+    RouteLedger(spark, folder, inputs.zones).catch_up(visits, at_most=3)
+    ledger = RouteLedger(spark, folder, inputs.zones)
+    ledger.catch_up(visits)
     return ledger.history()
 
 

@@ -14,11 +14,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Without this, a stream that refits after every batch would keep all its checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving master and sizing to ``spark-submit`` or to ``settings``."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**_SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
@@ -31,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder()
 
@@ -65,9 +72,14 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough partitions to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """One partition per core, or the session's shuffle partitions if those are more.
+
+    Spark's default of 200 is meant for a cluster, so a single machine does not go by it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), cores)
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -78,6 +90,10 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(task_count(table.sparkSession))
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="hushroute-")

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hushroute.session import SHUFFLE_PARTITIONS_SETTING, task_count
+
 # Used where the session says nothing. No report is too late, so state is never dropped and has
 # to live on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -29,7 +31,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(task_count(self.spark))}
+        with _session_defaults(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -13,6 +13,7 @@ from hushroute.plans import prepare, recover
 from hushroute.plans.incremental import RouteLedger
 from hushroute.plans.ingest import VisitStore
 from hushroute.plans.resume import resume_recovery
+from hushroute.plans.samples import store_taxi_samples
 from hushroute.plans.study import Study
 from hushroute.sources import schemas
 from hushroute.sources.batch_tables import BatchLog
@@ -82,6 +83,23 @@ def test_the_likelihood_job_takes_the_commonest_width_and_counts_the_rest(spark,
     assert (table.count(), settings["width"], settings["rejected_rows"]) == (3 * 4, 2, 4)
 
 
+def test_a_noise_stage_needs_only_its_two_noisy_columns_and_may_be_empty(spark, tmp_path):
+    schema = "T_Link_ID string, noise_start string, noise_end string"
+    for name, pairs, rows in [("foreign", PAIRS, 3 * 4), ("empty", [], 0)]:
+        noise = str(tmp_path / name)
+        local_table(spark, [("T", *pair) for pair in pairs], schema).write.parquet(noise)
+        assert prepare.store_likelihood_table(spark, noise, f"{noise}-table").count() == rows
+
+
+def test_stored_samples_hold_all_visits_of_their_taxis_and_no_others(spark, tmp_path):
+    visits = spark.range(600).selectExpr("nullif(CAST(id % 200 AS string), '0') AS taxi_id")
+    taxis = store_taxi_samples(visits, str(tmp_path), {"few": 0.1, "all": 1.0}).collect()
+    assert 0 < sum(taxi.in_few for taxi in taxis) < sum(taxi.in_all for taxi in taxis) == 199
+    for name in ("few", "all"):
+        stored = spark.read.parquet(str(tmp_path / name)).groupBy("taxi_id").count()
+        assert_same_rows(stored, [(taxi.taxi_id, 3) for taxi in taxis if taxi[f"in_{name}"]])
+
+
 def test_recovery_logs_its_steps_and_refuses_stages_that_do_not_fit(spark, tmp_path, caplog):
     def stage(name, table, **settings):
         write_stage(table, str(tmp_path / name), settings=settings)
