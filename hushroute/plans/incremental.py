@@ -53,7 +53,8 @@ class RouteLedger:
             .withColumn("zone", self._zones.position("start_zone") - 1)
         )
         self._days.upsert(delivery, _as_days(placed, len(self._zones)))
-        moves = _changed_moves(self._days.unmerged(delivery), delivery, len(self._zones))
+        days = _touched_days(self._days.unmerged(delivery), delivery)
+        moves = _changed_moves(days, len(self._zones))
         counts = _updated_counts(self._counts.latest(), _trip_changes(placed, moves), self._zones)
         self._counts.append(delivery, counts)
 
@@ -94,28 +95,38 @@ def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
 
-def _changed_moves(stored: DataFrame, delivery: int, width: int) -> DataFrame:
-    """Moves from a distinct timed visit to the next: ``sign`` -1 before the delivery, 1 after.
+def _touched_days(stored: DataFrame, delivery: int) -> Timelines:
+    """All days of the delivery's taxis, with their visits ``before`` and ``after`` it.
 
-    A taxi's last visit has a ``start`` but no ``end``. Moves that cannot have changed are left out.
+    Busy taxis are taken without asking, since a join would bring all their days to one task.
     """
-    is_new = F.col("batch") == delivery
+    taxi, *order = _DAY
+    skew = measure_skew(stored, taxi, order)
+    is_new, is_busy = F.col("batch") == delivery, F.col(taxi).isin(*skew.busy)
+    others = stored.where(~is_busy)
     days = (
-        stored.join(stored.where(is_new).select("taxi_id"), "taxi_id", "semi")
+        others.join(others.where(is_new).select(taxi), taxi, "semi")
+        .unionByName(stored.where(is_busy))
         .groupBy(*_DAY)
         .agg(
             _sorted_union(F.when(~is_new, F.col("visits"))).alias("before"),
             _sorted_union(F.col("visits")).alias("after"),
         )
     )
-    taxi, *order = _DAY
-    timelines = Timelines.of(days, taxi, order, measure_skew(stored, taxi, order))
+    return Timelines.of(days, taxi, order, skew)
+
 
+def _changed_moves(timelines: Timelines, width: int) -> DataFrame:
+    """Moves from a distinct timed visit to the next: ``sign`` -1 before the delivery, 1 after.
+
+    A taxi's last visit has a ``start`` but no ``end``. Of a day that has not grown, only the
+    move out of it is listed.
+    """
+    has_grown = F.size("after") > F.size("before")
     versions = []
     for version, sign in (("before", -1), ("after", 1)):
         timelines = timelines.with_column("opening", F.get(version, 0))
         timelines = timelines.with_next("opening", f"next_{version}")
-        has_grown = F.size("after") > F.size("before")
         starts = F.when(has_grown, F.col(version)).otherwise(F.slice(version, -1, 1))
         ends = F.slice(F.array_append(starts, F.col(f"next_{version}")), 2, F.size(starts))
         moves = F.arrays_zip(starts.alias("start"), ends.alias("end"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushroute.bounded import broadcast_if_small
@@ -68,20 +68,27 @@ class VisitStore:
 
     def visits(self) -> DataFrame:
         """The accepted visits, with their ``file_name``."""
-        rows = self._rows.read().where(F.col("table") == ACCEPTED)
-        return self._current(rows.drop("table", "claimed_day", "status"))
+        rows = self._current(self._rows).where(F.col("table") == ACCEPTED)
+        return rows.drop("table", "claimed_day", "status")
 
     def quarantined(self) -> DataFrame:
         """All other rows, with their ``file_name`` and ``status``."""
-        rows = self._rows.read().where(F.col("table") == QUARANTINE)
-        as_read = rows.withColumn("day_no", F.col("claimed_day"))
-        return self._current(as_read.drop("table", "claimed_day"))
+        rows = self._current(self._rows).where(F.col("table") == QUARANTINE)
+        return rows.withColumn("day_no", F.col("claimed_day")).drop("table", "claimed_day")
 
     def accounts(self) -> DataFrame:
         """The ``row_count`` per file and status."""
-        return self._current(self._ledger.read().where(F.col("status").isNotNull()))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        latest = self._ledger.read().groupBy("file_name").agg(F.max("batch").alias("batch"))
-        current = rows.join(broadcast_if_small(latest), ["file_name", "batch"], "semi")
+        return self._current(self._ledger).where(F.col("status").isNotNull())
+
+    def _current(self, table: BatchLog) -> DataFrame:
+        """The rows of finished loads, less those of the few files that were loaded again."""
+        replaced = (
+            self._ledger.read()
+            .where(F.col("status").isNull())
+            .withColumn("latest", F.max("batch").over(Window.partitionBy("file_name")))
+            .where(F.col("batch") < F.col("latest"))
+            .select("file_name", "batch")
+        )
+        rows = table.read(self._ledger.batches())
+        current = rows.join(broadcast_if_small(replaced), replaced.columns, "anti")
         return current.select(*rows.columns).drop("batch")
