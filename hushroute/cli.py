@@ -1,4 +1,4 @@
-"""Command-line entry points of the batch jobs."""
+"""Command-line entry points of the batch jobs, the streaming jobs and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -6,18 +6,25 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hushroute.plans import prepare, recover
 from hushroute.plans.ingest import VisitStore
 from hushroute.plans.release import release_anonymous_reports
 from hushroute.plans.resume import resume_recovery
 from hushroute.plans.study import STAGES, Study
+from hushroute.queries.catalog import all_queries
 from hushroute.session import build_session
 from hushroute.settings import Q_RULES, STOP_CONDITIONS, Mechanism, StopRule
 from hushroute.sources import schemas
-from hushroute.sources.stages import STAGE_FORMATS, read_stage
+from hushroute.sources.stages import STAGE_FORMATS, read_stage, write_stage
+from hushroute.streaming.budget import BudgetAlerts
+from hushroute.streaming.estimates import LiveTopRoutes, OnlineRoutes
+from hushroute.streaming.job import StreamJob, read_inbox
+from hushroute.streaming.reports import DailyDepartures, LiveHistogram, ReportIntake
+from hushroute.streaming.visits import LiveRoutes, PrivateVisits
 from hushroute.zones import SEOUL_DISTRICTS, Zones
 
 _OPTIONS = {
@@ -42,11 +49,20 @@ _OPTIONS = {
     "threshold": {"type": float, "default": StopRule.threshold, "help": "size of a large step"},
     "until": {"choices": STOP_CONDITIONS, "default": StopRule.until, "help": "when to stop early"},
     "through": {"choices": STAGES, "help": "stop after this stage"},
+    "inbox": {"required": True, "help": "folder in which new Parquet files arrive"},
+    "every": {"help": 'keep running, with a batch at this interval, such as "5 minutes"'},
+    "campaigns": {"required": True, "help": "Parquet table of the campaigns' noise settings"},
+    "allowance": {"type": float, "default": 100.0, "help": "budget that a taxi may spend"},
+    "secret-file": {"required": True, "type": Path, "help": "local file with the noise secret"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
+    "data": {"required": True, "help": "folder of the input tables"},
     "format": {"choices": STAGE_FORMATS, "default": "parquet", "help": "format of the stages"},
 }
 _ZONE_OPTIONS = ("zones", "dest-size")
 _NOISE_OPTIONS = ("epsilon", "p", "q-rule")
 _STOP_OPTIONS = ("max-steps", "threshold", "until")
+_STREAM_OPTIONS = ("inbox", "output", "every")
+_REPORT_OPTIONS = (*_STREAM_OPTIONS, "campaigns")
 
 
 def _true_routes(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +125,53 @@ def _release(spark: SparkSession, args: Namespace) -> None:
     release_anonymous_reports(visits, args.output, zones, _mechanism(args), args.format)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Store the result of a ready-made query."""
+    write_stage(all_queries()[args.name](spark, args.data), args.output, args.format)
+
+
+def _stream_intake(spark: SparkSession, args: Namespace) -> None:
+    """Store arriving device reports once each, and quarantine the unusable ones."""
+    _follow(ReportIntake(spark, args.output, _campaigns(spark, args)), args)
+
+
+def _stream_histogram(spark: SparkSession, args: Namespace) -> None:
+    """Keep each campaign's counts of noisy pairs current."""
+    _follow(LiveHistogram(spark, args.output, _campaigns(spark, args)), args)
+
+
+def _stream_departures(spark: SparkSession, args: Namespace) -> None:
+    """Keep the estimated departures per day and zone current."""
+    _follow(DailyDepartures(spark, args.output, _campaigns(spark, args), Zones(args.zones)), args)
+
+
+def _stream_top_routes(spark: SparkSession, args: Namespace) -> None:
+    """Keep each campaign's ten busiest recovered routes current."""
+    _follow(LiveTopRoutes(spark, args.output, _campaigns(spark, args), Zones(args.zones)), args)
+
+
+def _stream_online_routes(spark: SparkSession, args: Namespace) -> None:
+    """Track each campaign's drifting routes, gradually forgetting old reports."""
+    _follow(OnlineRoutes(spark, args.output, _campaigns(spark, args), Zones(args.zones)), args)
+
+
+def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Store an alert when a taxi has spent more privacy budget than allowed."""
+    _follow(BudgetAlerts(spark, args.output, _campaigns(spark, args), args.allowance), args)
+
+
+def _stream_true_routes(spark: SparkSession, args: Namespace) -> None:
+    """Keep the true route table current as visits arrive."""
+    _follow(LiveRoutes(spark, args.output, Zones(args.zones)), args, schemas.DELIVERED_VISITS)
+
+
+def _stream_private_visits(spark: SparkSession, args: Namespace) -> None:
+    """Noise the zones of visits as they arrive."""
+    secret = args.secret_file.read_text().strip()
+    job = PrivateVisits(spark, args.output, Zones(args.zones), _mechanism(args), secret)
+    _follow(job, args, schemas.DELIVERED_VISITS)
+
+
 _JOBS = {
     "true-routes": (_true_routes, ("visits", "origin", *_ZONE_OPTIONS, "format")),
     "private-reports": (
@@ -131,6 +194,18 @@ _JOBS = {
     ),
     "ingest": (_ingest, ("visits", "store", "zones")),
     "release": (_release, ("store", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, "format")),
+    "query": (_query, ("name", "data", "output", "format")),
+    "stream-intake": (_stream_intake, _REPORT_OPTIONS),
+    "stream-histogram": (_stream_histogram, _REPORT_OPTIONS),
+    "stream-departures": (_stream_departures, (*_REPORT_OPTIONS, "zones")),
+    "stream-top-routes": (_stream_top_routes, (*_REPORT_OPTIONS, "zones")),
+    "stream-online-routes": (_stream_online_routes, (*_REPORT_OPTIONS, "zones")),
+    "stream-alerts": (_stream_alerts, (*_REPORT_OPTIONS, "allowance")),
+    "stream-true-routes": (_stream_true_routes, (*_STREAM_OPTIONS, "zones")),
+    "stream-private-visits": (
+        _stream_private_visits,
+        (*_STREAM_OPTIONS, "secret-file", "zones", *_NOISE_OPTIONS),
+    ),
 }
 
 
@@ -150,6 +225,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"hushroute {args.job}"), args)
 
 
+def _follow(job: StreamJob, args: Namespace, schema: str = schemas.DEVICE_REPORTS) -> None:
+    stream = read_inbox(job.spark, args.inbox, schema)
+    if args.every:
+        job.start(stream, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
+def _campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.CAMPAIGNS).parquet(args.campaigns)
+
+
 def _mechanism(args: Namespace) -> Mechanism:
     return Mechanism(args.epsilon, args.p, args.q_rule)
 

@@ -9,7 +9,7 @@ the odds ratio or 1 per zone and distinct pair, and ``n`` the pairs' counts, a w
 
 No likelihood table is needed, and the sum splits freely over blocks of pairs. A large fit takes
 one Spark pass over its cached blocks per step, in which only its weights travel. A fit that is
-counted to fill at most one block is not worth a pass per step, and is iterated within a task.
+counted to have at most ``MAX_TASK_PAIRS`` distinct pairs is iterated within a task instead.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hushroute.bounded import broadcast_if_small, local_table
-from hushroute.operators.blocks import BLOCK_PAIRS, WIDTHS, Block, merge_blocks, pack_histogram
+from hushroute.operators.blocks import WIDTHS, Block, merge_blocks, pack_histogram
 from hushroute.session import cached, checkpointed, task_count
 from hushroute.settings import StopRule
 
@@ -39,6 +39,10 @@ _FIT_SCHEMA = """
     theta array<double>, deltas array<double>, scored bigint, scores array<double>
 """
 
+# About 4 MB of blocks. A step over so few pairs takes less time than scheduling a pass does.
+# A study of up to nine zones stays within it, however many reports it has.
+MAX_TASK_PAIRS = 262_144
+
 # The most numbers that one pass sends to the tasks or collects from them.
 _MAX_VALUES_PER_PASS = 1_000_000
 
@@ -71,7 +75,7 @@ class RouteFitter:
         histogram: DataFrame,
         by: Sequence[str] = (),
         scored: str | None = None,
-        task_pairs: int = BLOCK_PAIRS,
+        task_pairs: int = MAX_TASK_PAIRS,
     ) -> None:
         self._spark = histogram.sparkSession
         self._by = list(by)
@@ -123,7 +127,7 @@ class RouteFitter:
         return start.select(self._key().alias("fit"), F.col("theta").alias("start"))
 
     def _fit_in_tasks(self, blocks: DataFrame, starts: DataFrame, stop: StopRule) -> DataFrame:
-        """Run fits of at most one block each, side by side."""
+        """Run small fits side by side, each from start to end within a task."""
         scoring = self._scoring
         schema = to_arrow_schema(StructType.fromDDL(_FIT_SCHEMA))
 

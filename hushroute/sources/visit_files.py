@@ -15,6 +15,9 @@ FIELDS = "taxi_id day_no time_slot weather dest cnt_on cnt_off cnt_emp unused".s
 RAW_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
 LINES_PER_PART = 4_000_000
 
+# One line with more fields than this fails the job, so it is set far above Spark's 20,480.
+_MAX_FIELDS = 1_000_000
+
 
 def read_visits_csv(spark: SparkSession, path: str, with_file_name: bool = False) -> DataFrame:
     """One row per data line of the files at ``path``; a damaged line becomes a row with nulls.
@@ -22,7 +25,7 @@ def read_visits_csv(spark: SparkSession, path: str, with_file_name: bool = False
     Blank lines and each file's first line are skipped. Fields are positional and untrimmed, and
     missing or empty ones are null. Day and slot are null unless they are plain 32-bit integers.
     """
-    raw = spark.read.csv(path, schema=RAW_SCHEMA, header=True, escape='"')
+    raw = spark.read.csv(path, schema=RAW_SCHEMA, header=True, escape='"', maxColumns=_MAX_FIELDS)
     typed = raw.withColumns({name: _plain_integer(name) for name in ("day_no", "time_slot")})
     return typed.select(*FIELDS[:-1], *([_file_name(raw)] if with_file_name else []))
 

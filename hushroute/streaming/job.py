@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from hushroute.session import SHUFFLE_PARTITIONS_SETTING, task_count
 
@@ -21,6 +22,11 @@ _STATE_DEFAULTS = {
 }
 
 
+def read_inbox(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere below a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 class StreamJob(ABC):
     """A job that can be stopped at any moment and restarted without losing or repeating rows."""
 

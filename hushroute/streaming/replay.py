@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushroute.sources import files
-from hushroute.streaming.job import StreamJob
+from hushroute.streaming.job import StreamJob, read_inbox
 
 _QUANTILE_ACCURACY = 1000
 
@@ -30,5 +30,4 @@ def replay(
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.publish(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
-            reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            job.catch_up(reader.parquet(inbox))
+            job.catch_up(read_inbox(spark, inbox, table.schema))

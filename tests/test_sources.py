@@ -49,6 +49,7 @@ def test_damaged_lines_keep_their_other_fields(spark, tmp_path):
         " B, 3,3.0,, 7002": (" B", None, None, None, " 7002", *nothing),
         '"C","-1",４,"a, b","",c\\': ("C", -1, None, "a, b", None, "c\\", *nothing),
         "D,2147483647,2147483648,1,2,3,4,5,6,7": ("D", 2147483647, None, "1", "2", "3", "4", "5"),
+        "wide" + ",1" * 30_000: ("wide", 1, 1, "1", "1", "1", "1", "1"),
         "# E;1;2": ("# E;1;2", *nothing),
         ",": nothing,
         HEADER: ("T_Link_ID", None, None, "Weather", "Dest", "CntOn", "CntOff", "CntEmp"),
