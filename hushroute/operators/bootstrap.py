@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hushroute.operators.estimates import estimate_routes
 from hushroute.operators.reports import PAIR, RATES
-from hushroute.operators.routes import ROUTE
+from hushroute.operators.routes import ROUTE, route_rank
 from hushroute.session import checkpointed
 from hushroute.settings import StopRule
 from hushroute.zones import Zones
@@ -50,18 +50,45 @@ def bootstrap_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """Each route's fitted ``theta`` with its ``std_error`` and a percentile interval."""
-    resampled = resample_histogram(histogram, resamples, seed)
-    fits = estimate_routes(resampled, zones, stop, ["resample"])
-    refitted = F.when(F.col("resample") > 0, F.col("theta"))
-    tail = (1 - confidence) / 2
+    fits, tail = _refits(histogram, zones, stop, resamples, seed), (1 - confidence) / 2
     return fits.groupBy(*ROUTE).agg(
-        F.max(F.when(F.col("resample") == 0, F.col("theta"))).alias("theta"),
-        F.stddev(refitted).alias("std_error"),
-        F.percentile(refitted, tail).alias("low"),
-        F.percentile(refitted, 1 - tail).alias("high"),
+        _in_original("theta"),
+        F.stddev(_in_resamples("theta")).alias("std_error"),
+        F.percentile(_in_resamples("theta"), tail).alias("low"),
+        F.percentile(_in_resamples("theta"), 1 - tail).alias("high"),
     )
 
 
+def rank_stability(
+    histogram: DataFrame, zones: Zones, stop: StopRule, k: int, resamples: int = 200, seed: int = 0
+) -> DataFrame:
+    """Each route's ``theta`` and ``route_rank``, with its ``mean_rank`` over the refits and the
+    ``top_share`` of them in which it is among the first ``k``."""
+    fits = _refits(histogram, zones, stop, resamples, seed)
+    ranked = fits.withColumn("route_rank", route_rank("theta", ["resample"]))
+    return ranked.groupBy(*ROUTE).agg(
+        _in_original("theta"),
+        _in_original("route_rank"),
+        F.avg(_in_resamples("route_rank")).alias("mean_rank"),
+        F.avg((_in_resamples("route_rank") <= k).cast("double")).alias("top_share"),
+    )
+
+
+def _refits(
+    histogram: DataFrame, zones: Zones, stop: StopRule, resamples: int, seed: int
+) -> DataFrame:
+    resampled = resample_histogram(histogram, resamples, seed)
+    return estimate_routes(resampled, zones, stop, ["resample"])
+
+
+def _in_original(column: str) -> Column:
+    return F.max(F.when(F.col("resample") == 0, F.col(column))).alias(column)
+
+
+def _in_resamples(column: str) -> Column:
+    return F.when(F.col("resample") > 0, F.col(column))
+
+
 def _with_draws(
     nodes: DataFrame, buckets: int, branching: int, resamples: int, seed: int
 ) -> DataFrame:

@@ -142,9 +142,10 @@ class RouteFitter:
                 fit.advance(sum(_expectations(block, fit.theta) for block in own))
             return pa.table([[value] for value in fit.as_row(scoring)], schema=schema)
 
+        # Spare partitions make it unlikely that two of a few long fits queue up in one task.
         return (
             blocks.unionByName(starts, allowMissingColumns=True)
-            .repartition(task_count(self._spark), "fit")
+            .repartition(4 * task_count(self._spark), "fit")
             .groupBy("fit")
             .applyInArrow(run, _FIT_SCHEMA)
         )

@@ -17,7 +17,7 @@ def is_sampled_taxi(rate: float, seed: int = 0) -> Column:
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"a sampling rate lies between 0 and 1, not at {rate}")
-    return F.col("taxi_id").isNotNull() & (uniform("taxi_id", F.lit(seed)) < rate)
+    return F.col("taxi_id").isNotNull() & (uniform("taxi_id", f"sample {seed}") < rate)
 
 
 def cap_trips_per_taxi(visits: DataFrame, zones: Zones, cap: int, seed: int = 0) -> DataFrame:

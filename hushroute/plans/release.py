@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hushroute.functions.draws import new_secret, secret_seed
+from hushroute.functions.draws import draw, new_secret, secret_seed
 from hushroute.operators.perturb import warn_if_understated, with_noisy_endpoints
 from hushroute.operators.reports import PAIR, with_mechanism
-from hushroute.operators.routes import ROUTE
 from hushroute.operators.trips import TRIP_KEY, extract_trips
 from hushroute.settings import Mechanism
 from hushroute.sources.stages import check_format, write_stage
@@ -20,17 +18,17 @@ def release_anonymous_reports(
 ) -> DataFrame:
     """Overwrite a table with one noisy pair per trip, and return the stored rows.
 
-    Trips are shuffled and sorted by a secret hash, so neither the file nor the row order tells
+    Trips are shuffled and sorted by a secret draw, so neither the file nor the row order tells
     taxi or time. The width and bit probabilities are noted beside the table; the secret is not.
     """
     check_format(fmt)
     warn_if_understated(mechanism)
     seed = secret_seed(visits.sparkSession, new_secret(), *TRIP_KEY)
+    trips = with_mechanism(extract_trips(visits, zones).withColumn("seed", seed), mechanism)
     mixed = (
-        extract_trips(visits, zones)
-        .select(*ROUTE, seed.alias("seed"))
-        .repartition("seed")
-        .sortWithinPartitions("seed")
+        with_noisy_endpoints(trips, zones)
+        .select(*PAIR, draw("seed", "order").alias("ticket"))
+        .repartition("ticket")
+        .sortWithinPartitions("ticket")
     )
-    noised = with_noisy_endpoints(with_mechanism(mixed, mechanism), zones, F.col("seed"))
-    return write_stage(noised.select(*PAIR), path, fmt, {"width": len(zones), **mechanism.rates})
+    return write_stage(mixed.select(*PAIR), path, fmt, {"width": len(zones), **mechanism.rates})

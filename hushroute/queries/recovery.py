@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushroute.functions.clock import is_in_week
-from hushroute.operators import bootstrap, em_steps, estimates, evaluation, moments
+from hushroute.operators import bootstrap, em_steps, estimates, evaluation, moments, screening
 from hushroute.operators.reports import RATES, report_histogram
 from hushroute.operators.routes import ROUTE, top_routes
 from hushroute.plans import sweeps
@@ -98,6 +98,20 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.bootstrap_intervals(histogram, inputs.zones, HUNDRED_STEPS, resamples=200)
 
 
+def top_route_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each 5-zone route is among the five busiest over 200 resamples."""
+    inputs = Inputs(spark, data_dir)
+    histogram = report_histogram(inputs.study_reports(NARROW), RATES)
+    return bootstrap.rank_stability(histogram, inputs.zones, HUNDRED_STEPS, k=5, resamples=200)
+
+
+def screened_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's routes as fitted with and without the reports of faulty devices."""
+    inputs = Inputs(spark, data_dir)
+    reports = inputs.device_reports("taxi_id")
+    return screening.screened_routes(reports, inputs.zones, HUNDRED_STEPS, _CAMPAIGN)
+
+
 def debiased_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, unbiased route probabilities with standard errors from a single pass."""
     inputs = Inputs(spark, data_dir)

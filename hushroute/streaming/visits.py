@@ -69,7 +69,8 @@ class PrivateVisits(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         complete = F.col("taxi_id").isNotNull() & has_time() & self._zones.contains("dest")
-        visits = with_mechanism(stream.where(complete), self._mechanism)
-        noised = with_noisy_zone(visits, "dest", "noise_zone", self._zones, self._seed)
+        seeded = stream.where(complete).withColumn("seed", self._seed)
+        visits = with_mechanism(seeded, self._mechanism)
+        noised = with_noisy_zone(visits, "dest", "noise_zone", self._zones)
         published = noised.select("taxi_id", "day_no", "time_slot", "batch_no", "noise_zone")
         return published.writeStream.format("parquet").option("path", self._output)

@@ -24,6 +24,7 @@ CAMPAIGNS = [
     (5, 1, 1.0, 0.7),
     (6, 3, 2.0, 0.5),
     (7, 10, 1.5, 0.5),
+    (8, 2, 1.0, 0.5),
 ]
 
 _TYPES = {
@@ -143,6 +144,8 @@ class _Maker(random.Random):
         day = timedelta(hours=24)
         delays = [day, -day, day + timedelta(microseconds=1), 3 * day, timedelta(hours=-9)]
         rows = [(0, 6, "single report", _MONDAY, _MONDAY, "010", "001")]
+        for number, (campaign, width) in enumerate([(2, 25), (8, 2)] * 4):
+            rows.append((5000 + number, campaign, "stuck", _MONDAY, _MONDAY, *["1" * width] * 2))
         for report_id in self.sample(range(1, 5000), 900):
             campaign, width, epsilon, p = self.choice(CAMPAIGNS[:5])
             received = _MONDAY + timedelta(hours=self.randint(0, 500))

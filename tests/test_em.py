@@ -150,6 +150,19 @@ def test_a_fit_is_the_same_wherever_it_runs(spark, monkeypatch, task_pairs, valu
         assert fit.scores == pytest.approx([np.log(likelihoods @ t).sum() for t in history])
 
 
+def test_a_large_fit_survives_the_loss_of_its_cached_blocks(spark, histogram, monkeypatch):
+    take_pass = em_fit._sum_expectations
+
+    def lose_cache_afterwards(*arguments):
+        sums = take_pass(*arguments)
+        spark.catalog.clearCache()
+        return sums
+
+    monkeypatch.setattr(em_fit, "_sum_expectations", lose_cache_afterwards)
+    (fit,) = RouteFitter(histogram, task_pairs=0).fit(StopRule.exactly(2)).collect()
+    assert fit.theta == pytest.approx(SECOND_STEP)
+
+
 def test_recovery_finds_a_skewed_distribution_again(spark):
     zones, mechanism = Zones().first(5), Mechanism(epsilon=2.0, p=0.75)
     trips = spark.range(200_000).select(

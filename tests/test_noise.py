@@ -32,14 +32,21 @@ def visits_of(spark, rows, taxi, day, dest):
     )
 
 
-@pytest.mark.parametrize("mechanism", [Mechanism(), Mechanism(3.0, 0.9, "exact")])
-def test_identical_trips_get_independent_noise_at_the_configured_rates(spark, mechanism):
-    copies = extract_trips(visits_of(spark, 200_001, "'A'", 1, "'1114'"), ZONES)
-    noised = perturb_trips(copies, ZONES, mechanism, SECRET)
-    rates = bit_rates(noised, ZONES, mechanism).collect()
-    assert [row.bit_total for row in rates] == [200_000] * 8
+@pytest.mark.parametrize(
+    "zones, mechanism",
+    [
+        (ZONES, Mechanism()),
+        (ZONES, Mechanism(3.0, 0.9, "exact")),
+        (Zones(tuple(str(code) for code in range(1100, 1135))), Mechanism()),
+    ],
+)
+def test_identical_trips_get_independent_noise_at_the_configured_rates(spark, zones, mechanism):
+    copies = extract_trips(visits_of(spark, 200_001, "'A'", 1, "'1114'"), zones)
+    noised = perturb_trips(copies, zones, mechanism, SECRET)
+    rates = bit_rates(noised, zones, mechanism).collect()
+    assert [row.bit_total for row in rates] == [200_000] * 2 * len(zones)
     assert max(abs(row.z_score) for row in rates) < 5
-    assert max(abs(row.z_score) for row in bit_correlations(noised, ZONES, mechanism).collect()) < 5
+    assert max(abs(row.z_score) for row in bit_correlations(noised, zones, mechanism).collect()) < 5
 
 
 def test_noise_depends_on_the_secret_but_not_on_partitioning(spark):

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pytest
 
-from hushroute.queries import inputs_sql, recovery, stages, streams
+from hushroute.queries import inputs_sql, privacy_sql, recovery, stages, streams
 from tests import brute_force
 from tests.brute_force import all_routes, iterate, likelihood_matrix, total_variation
 from tests.support import DataFolder, assert_same_rows
@@ -201,12 +201,29 @@ def test_holdout_selection(spark, data, wide):
     assert_same_rows(recovery.em_holdout_selection(spark, data.path), expected)
 
 
-def test_bootstrap_intervals_are_near_those_of_many_more_resamples(spark, data, narrow):
+@pytest.fixture(scope="module")
+def refits(narrow):
+    """The final weights for each of 2,000 resamples."""
     distinct, counts = np.unique(narrow.likelihoods, axis=0, return_counts=True)
     resamples = np.random.default_rng(1).multinomial(counts.sum(), counts / counts.sum(), 2000)
-    refits = np.full((len(resamples), 25), 1 / 25)
+    weights = np.full((len(resamples), 25), 1 / 25)
     for _ in range(100):
-        refits *= (resamples / (refits @ distinct.T)) @ distinct / counts.sum()
+        weights *= (resamples / (weights @ distinct.T)) @ distinct / counts.sum()
+    return weights
+
+
+def test_rank_stability_is_near_that_of_many_more_resamples(spark, data, narrow, refits):
+    ranks = (-refits).argsort(axis=1).argsort(axis=1) + 1
+    result = {row[:2]: row for row in recovery.top_route_stability(spark, data.path).collect()}
+    assert sum(row.top_share for row in result.values()) == pytest.approx(5)
+    for rank, index in enumerate(brute_force.top(narrow.history[-1], narrow.codes, 25), start=1):
+        row = result[all_routes(narrow.codes)[index]]
+        assert row.route_rank == rank
+        assert row.top_share == pytest.approx((ranks[:, index] <= 5).mean(), abs=0.2)
+        assert abs(row.mean_rank - ranks[:, index].mean()) <= 0.45 * ranks[:, index].std() + 0.02
+
+
+def test_bootstrap_intervals_are_near_those_of_many_more_resamples(spark, data, narrow, refits):
     lows, highs = np.percentile(refits, [2.5, 97.5], axis=0)
 
     result = {row[:2]: row for row in recovery.bootstrap_intervals(spark, data.path).collect()}
@@ -229,6 +246,25 @@ def test_fit_per_campaign(spark, data, campaigns):
     assert_same_rows(recovery.em_fit_campaigns(spark, data.path), expected)
 
 
+def test_screened_routes(spark, data, campaigns):
+    trusted = defaultdict(list)
+    for campaign, *report in data.rows(
+        f"""WITH {inputs_sql.CAMPAIGN_REPORTS}
+        SELECT campaign_id, noise_start, noise_end, p, q
+        FROM accepted_reports LEFT JOIN ({privacy_sql.DEVICE_BIT_SCORES}) USING (taxi_id)
+        WHERE flagged IS NOT TRUE"""
+    ):
+        trusted[campaign].append(report)
+    expected = []
+    for (campaign, width), reports in campaigns.items():
+        fits = [
+            iterate(likelihood_matrix(rows))[-1] if rows else [None] * width**2
+            for rows in (reports, trusted[campaign])
+        ]
+        expected += [(campaign, *row) for row in per_route(data.codes[:width], *fits)]
+    assert_same_rows(recovery.screened_routes(spark, data.path), expected)
+
+
 def test_pooled_fit(spark, data, campaigns):
     pools = defaultdict(list)
     for (_, width), reports in campaigns.items():
