@@ -155,7 +155,9 @@ class RouteFitter:
         fits = [_Fit.begin(row.fit, _shape(row), row.start, stop) for row in wave]
         partial_sums = sum(row.blocks * math.prod(_shape(row)) for row in wave)
         reduce_first = partial_sums > _MAX_VALUES_PER_PASS
-        with cached(self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))) as blocks:
+        own = self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))
+        # Every pass waits for its slowest task, so the blocks are dealt out evenly once.
+        with cached(own.repartitionByRange(task_count(self._spark), F.xxhash64("bits"))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:
                 for fit, sums in zip(active, _sum_expectations(blocks, active, reduce_first)):
                     fit.advance(sums)

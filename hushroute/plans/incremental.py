@@ -18,6 +18,7 @@ from hushroute.operators.routes import ROUTE, route_probabilities
 from hushroute.operators.timelines import Timelines, measure_skew
 from hushroute.operators.trips import listed_visits
 from hushroute.sources.batch_tables import BatchLog, UpsertTable
+from hushroute.sources.files import claim_folder
 from hushroute.zones import Zones
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ class RouteLedger:
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
         self._zones = zones.by_code()
+        claim_folder(spark, folder, {"zones": list(self._zones.codes)})
         self._days = UpsertTable(spark, f"{folder}/days", _DAYS, _merge_days)
         self._counts = BatchLog(spark, f"{folder}/routes", _COUNTS)
 

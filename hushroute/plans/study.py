@@ -53,7 +53,7 @@ class Study:
         """Make the unfinished stages up to and including ``through``."""
         if through not in STAGES:
             raise ValueError(f"the stage must be one of {STAGES}, not {through!r}")
-        self._claim_folder(spark)
+        files.claim_folder(spark, self.folder, self._parameters())
         wanted = STAGES[: STAGES.index(through) + 1]
         missing = {stage for stage in wanted if stage_settings(spark, self.path(stage)) is None}
         log.info("finished stages: %s", [stage for stage in wanted if stage not in missing])
@@ -78,16 +78,11 @@ class Study:
             if "noise" in stages:
                 write_noise_stage(trips, self.path("noise"), zones, self.mechanism, self.fmt)
 
-    def _claim_folder(self, spark: SparkSession) -> None:
-        parameters = {
+    def _parameters(self) -> dict:
+        """What the stages depend on. The stop rule is not part of it, and may change freely."""
+        return {
             "visits_path": self.visits_path,
             "zones": list(self.zones.first(self.zone_count).codes),
             "format": self.fmt,
             **self.mechanism.rates,
         }
-        record = f"{self.folder}/study.json"
-        recorded = files.read_json(spark, record)
-        if recorded is None:
-            files.write_json(spark, record, parameters)
-        elif recorded != parameters:
-            raise ValueError(f"{self.folder} holds a study with other parameters: {recorded}")

@@ -56,6 +56,16 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, parameters: dict) -> None:
+    """Note the parameters that a folder's contents depend on, and refuse other ones later."""
+    record = f"{folder}/_parameters.json"
+    recorded = read_json(spark, record)
+    if recorded is None:
+        write_json(spark, record, parameters)
+    elif recorded != parameters:
+        raise ValueError(f"{folder} was begun with other parameters: {recorded}")
+
+
 @contextmanager
 def spooled(table: DataFrame) -> Iterator[DataFrame]:
     """Hold a table that is costly to recompute as Parquet in a scratch folder of its own.

@@ -230,3 +230,19 @@ def test_a_late_visit_splits_a_trip_and_deliveries_count_once(spark, tmp_path):
     )
     with pytest.raises(ValueError, match="cannot follow"):
         ledger.apply(2, visits)
+    with pytest.raises(ValueError, match="other parameters"):
+        RouteLedger(spark, str(tmp_path), ZONES.first(3))
+
+
+def test_a_delivery_that_was_cut_short_cannot_be_skipped(spark, tmp_path):
+    schema = "taxi_id string, day_no int, time_slot int, dest string"
+    visits = local_table(spark, [("T", 1, 5, A), ("T", 1, 5, A), ("T", 3, 5, C)], schema)
+    ledger = RouteLedger(spark, str(tmp_path), ZONES)
+    ledger.apply(1, visits)
+    # As if the job had died just before it finished the route table.
+    (tmp_path / "routes" / "batch=1" / "_finished.json").unlink()
+
+    with pytest.raises(ValueError, match="delivery 1 was cut short"):
+        ledger.apply(2, visits)
+    ledger.apply(1, visits)
+    assert_same_rows(ledger.current(), [(A, A, 1, 0.5), (A, C, 1, 0.5)])
