@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -18,7 +17,7 @@ BUILT = "built"
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
-        default=f"{BUILT},sf0.001",
+        default=BUILT,
         help=f"folders under TEST_DATA_DIR to check the queries on; '{BUILT}' is made by the tests",
     )
 
@@ -36,8 +35,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # On tables this small, most of the time goes into building and compiling plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that a date taken in the session's zone would show.
             "spark.sql.session.timeZone": "Asia/Seoul",
         },
@@ -60,4 +62,4 @@ def built_tables(tmp_path_factory: pytest.TempPathFactory) -> DataFolder:
 def data(request: pytest.FixtureRequest, built_tables: DataFolder) -> DataFolder:
     if request.param == BUILT:
         return built_tables
-    return DataFolder(f"{os.environ['TEST_DATA_DIR']}/{request.param}")
+    return DataFolder.given(request.param)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
@@ -21,6 +22,11 @@ class DataFolder:
         for table in Path(path).glob("*.parquet"):
             self._database.read_parquet(str(table)).create_view(table.stem)
 
+    @classmethod
+    def given(cls, name: str) -> DataFolder:
+        """A folder under TEST_DATA_DIR."""
+        return cls(f"{os.environ['TEST_DATA_DIR']}/{name}")
+
     def rows(self, sql: str) -> list[tuple]:
         return self._database.sql(sql).fetchall()
 

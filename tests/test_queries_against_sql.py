@@ -16,7 +16,7 @@ from hushroute.queries import (
     trips,
     trips_sql,
 )
-from tests.support import assert_same_rows
+from tests.support import DataFolder, assert_same_rows
 
 RESTATED = {
     stages.read_visits_csv: stages_sql.RAW_VISITS,
@@ -82,3 +82,20 @@ def test_query_equals_its_sql(spark, data, query):
     result = query(spark, data.path)
     assert result.columns == data.columns(RESTATED[query])
     assert_same_rows(result, data.rows(RESTATED[query]))
+
+
+@pytest.mark.parametrize(
+    "folder, query",
+    [
+        ("sf0.001", stages.likelihood_table_wide),
+        ("sf0.001", steps.em_update),
+        ("sf0.01", stages.true_routes),
+        ("sf0.01", stages.likelihood_table),
+        ("sf0.01", streams.stream_budget_alerts),
+        ("sf0.1", trips.route_counts),
+        ("sf0.1", trips.top_paths),
+    ],
+)
+def test_main_queries_equal_their_sql_on_larger_tables(spark, folder, query):
+    tables = DataFolder.given(folder)
+    assert_same_rows(query(spark, tables.path), tables.rows(RESTATED[query]))
