@@ -22,6 +22,9 @@ from hushroute.llm.arrays import (
 # Small enough that a block's working arrays stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 
+# Typical of prose, with the space. It is used only to size partitions.
+BYTES_PER_WORD = 6
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
