@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushroute.llm.arrays import Ragged, bytes_of, offsets_of, owners_of
+from hushroute.llm.arrays import Ragged, offsets_of, owners_of
 from hushroute.llm.corpus import KEY
+from hushroute.llm.texts import Parts, TextBlock, block_slices
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+Unit = Callable[[TextBlock], Parts]
+
 
 def covered(starts: Column, ends: Column, depth: int = 1) -> Column:
     """The maximal ranges that lie within at least ``depth`` of the given ones, in order.
@@ -56,22 +61,43 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, s: sum_ + s.end - s.start)
 
 
-def without_spans(content: Column, spans: Column) -> Column:
-    """Bytes with sorted, disjoint ranges cut out. Rows without ranges stay in the JVM."""
+def without_spans(text: Column, spans: Column, unit: Unit | None = None) -> Column:
+    """A text's bytes with sorted, disjoint ranges cut out. Uncut texts stay in the JVM.
+
+    Ranges count bytes, or else a ``unit`` such as ``TextBlock.lines``. A unit takes the separator
+    after it along, or at the end of a text the one before it.
+    """
 
     @F.arrow_udf("binary")
-    def cut_out(contents: pa.Array, cuts: pa.Array) -> pa.Array:
-        data, offsets = bytes_of(contents)
-        cut_offsets = offsets_of(cuts.value_lengths().fill_null(0).to_numpy())
-        bases = offsets[owners_of(cut_offsets)]
-        starts, ends = (bases + bound.to_numpy() for bound in cuts.flatten().flatten())
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
-        kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        return Ragged(data[kept], offsets - offsets_of(ends - starts)[cut_offsets]).to_binary()
-
-    is_cut = F.size(spans) > 0
+    def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        blocks = block_slices(texts)
+        return pa.concat_arrays([_cut(TextBlock(texts[rows]), cuts[rows], unit) for rows in blocks])
+
+    content, is_cut = text.cast("binary"), F.size(spans) > 0
     return F.when(is_cut, cut_out(F.when(is_cut, content), spans)).otherwise(content)
 
 
+def _cut(block: TextBlock, cuts: pa.Array, unit: Unit | None) -> pa.Array:
+    cut_offsets = offsets_of(cuts.value_lengths().fill_null(0).to_numpy())
+    text = owners_of(cut_offsets)
+    first, stop = (bound.to_numpy() for bound in cuts.flatten().flatten())
+    if unit is None:
+        starts, ends = block.offsets[text] + first, block.offsets[text] + stop
+    else:
+        parts = unit(block)
+        base = parts.offsets[text]
+        is_tail = base + stop == parts.offsets[text + 1]
+        tail_starts = np.where(first > 0, parts.ends[base + first - 1], block.offsets[text])
+        starts = np.where(is_tail, tail_starts, parts.starts[base + first])
+        following = parts.starts.take(base + stop, mode="clip")
+        ends = np.where(is_tail, block.offsets[text + 1] - 1, following)
+
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
+    kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    kept[block.offsets[1:] - 1] = False
+    offsets = offsets_of(block.sizes) - offsets_of(ends - starts)[cut_offsets]
+    return Ragged(block.data[kept], offsets).to_binary()
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
