@@ -8,8 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushroute.llm import language, mixing, packing, quality, token_store
+from hushroute.llm import (
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    passages,
+    quality,
+    repeats,
+    token_store,
+)
 from hushroute.llm.arrays import Ragged
+from hushroute.llm.spans import total_length
 from hushroute.llm.tokens import tokenizer_file
 from hushroute.session import scratch_folder
 from hushroute.sources.tables import read_table
@@ -29,6 +40,41 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    return repeats.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        total_length(F.col("repeats")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 80 percent similarity of five-word shingles."""
+    linked = jaccard.with_components(_documents(spark, data_dir))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier one has."""
+    shortened = line_dedup.remove_shared_lines(_documents(spark, data_dir))
+    removed = total_length(F.col("removed_lines")).alias("n_removed_lines")
+    return shortened.select("doc_id", "text", removed, "removed_lines")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one nearly has."""
+    return passages.remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        total_length(F.col("shared_passages")).alias("n_shared_words"),
+        total_length(F.col("removed_passages")).alias("n_removed_words"),
+        "removed_passages",
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which a source's share goes by the square root of its characters."""
     docs = _documents(spark, data_dir)
