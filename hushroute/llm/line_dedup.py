@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hushroute.llm.arrays import Ragged
 from hushroute.llm.corpus import KEY, Store, attach, keyed_texts, scratch_tables
-from hushroute.llm.patience import common_blocks
+from hushroute.llm.patience import shared_blocks
 from hushroute.llm.spans import SPANS, merged_spans, or_no_spans, without_spans
 from hushroute.llm.texts import TextBlock
 from hushroute.session import checkpointed
@@ -23,9 +23,9 @@ def remove_shared_lines(docs: DataFrame, min_block_bytes: int = 40, rare_limit:
     patience diff with the earliest holder of each of its rare lines, which occur at most
     ``rare_limit`` times in the corpus. Frequent lines say little about two documents, so they call
     for an alignment only if those from one holder could make up a block by themselves. Thus a much
-    copied text is found too, and the pairs never outnumber the lines. Every aligned block of at
-    least ``min_block_bytes``, not counting white space around lines, goes from the later document;
-    shorter ones are taken for chance. All documents are judged as they came in.
+    copied text is found too, and the pairs never outnumber the lines. Every aligned or moved block
+    of at least ``min_block_bytes``, not counting white space around lines, goes from the later
+    document; shorter ones are taken for chance. All documents are judged as they came in.
 
     Adds ``removed_lines``, the deleted ranges of line numbers from 0. Every row is kept: a whole
     copy becomes empty, and null and empty texts stay as they are. Texts of any length are aligned
@@ -39,7 +39,7 @@ def remove_shared_lines(docs: DataFrame, min_block_bytes: int = 40, rare_limit:
         found = [
             [
                 {"start": start, "end": start + length}
-                for start, _, length in common_blocks(ours, theirs)
+                for start, _, length in shared_blocks(ours, theirs)
                 if sum(sizes[start : start + length]) >= min_block_bytes
             ]
             for ours, sizes, theirs in zip(_lists(hashes), _lists(weights), _lists(earlier))

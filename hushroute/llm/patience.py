@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+# The start on the left, the start on the right, and the length.
+Block = tuple[int, int, int]
 
-def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int]]:
-    """The aligned runs of equal items, in order, as (start in left, start in right, length)."""
-    blocks: list[tuple[int, int, int]] = []
+
+def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[Block]:
+    """The aligned runs of equal items, in order."""
+    blocks: list[Block] = []
     for i, j in sorted(_matches(left, right)):
         if blocks and (i - blocks[-1][2], j - blocks[-1][2]) == blocks[-1][:2]:
             blocks[-1] = (*blocks[-1][:2], blocks[-1][2] + 1)
@@ -17,6 +20,28 @@ def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[tuple[int,
     return blocks
 
 
+def shared_blocks(left: Sequence[int], right: Sequence[int]) -> Iterator[Block]:
+    """The ``common_blocks``, and between them the blocks that were moved or repeated.
+
+    An alignment keeps the order and uses each item once, so it leaves those out. Each is grown
+    from the first place that its opening item has on the right.
+    """
+    first_place = dict(zip(reversed(right), reversed(range(len(right)))))
+    i = 0
+    for aligned in [*common_blocks(left, right), None]:
+        end = aligned[0] if aligned else len(left)
+        while i < end:
+            j, length = first_place.get(left[i], len(right)), 0
+            while i + length < end and j + length < len(right) and left[i + length] == right[j + length]:
+                length += 1
+            if length:
+                yield i, j, length
+            i += max(length, 1)
+        if aligned:
+            yield aligned
+            i += aligned[2]
+
+
 def _matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """Match equal ends, then the longest chain of unique items, then the gaps in the same way."""
     matches = []
