@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hushroute.llm import jaccard, line_dedup, mixing, packing, quality
 from hushroute.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, VOCABULARY
+from hushroute.llm.spans import total_length
 from hushroute.llm.tokens import tokenizer_file
 from hushroute.session import scratch_folder
 from hushroute.sources import files
@@ -30,15 +31,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and correct ``n_chars``.
 
-    A document that this leaves without a word goes. Rows that lose nothing stay as they are.
+    A document that loses all its lines goes. Rows that lose nothing stay as they are.
     """
     is_cut = F.size("removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(is_cut, F.length("text")).otherwise(row["n_chars"]))
-    shortened = line_dedup.remove_shared_lines(_wrapped(docs))
-    # A generator drops the emptied rows; a filter would have Spark cut every text a second time.
-    return shortened.select(F.inline(F.when(~is_cut | F.col("text").rlike(r"\S"), F.array(row))))
+    has_lines_left = total_length(F.col("removed_lines")) < F.size(F.split("row.text", "\n"))
+    shortened = line_dedup.remove_shared_lines(_wrapped(docs)).where(~is_cut | has_lines_left)
+    return shortened.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
