@@ -40,6 +40,11 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(mask)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """Only the given rows."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

@@ -46,8 +46,7 @@ class TextBlock:
         if lower_ascii:
             padded |= is_between(padded, "A", "Z").view(np.uint8) * np.uint8(32)
         self.data = padded[:-8]
-        # The eight bytes from each position on, as one number.
-        self.octets = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        self.octets = octets_of(padded)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -73,14 +72,13 @@ class TextBlock:
     def hashes(self, parts: Parts) -> Ragged:
         """A hash of each part's bytes, which are read eight at a time."""
         starts, lengths = parts.starts, parts.ends - parts.starts
-        heads = self.octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        heads = low_bytes(self.octets[starts], lengths)
         hashes = mix(heads - lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         if len(longer):
             counts = (lengths[longer] - 1) // 8
             part, skipped = np.repeat(longer, counts), 8 * ranges(1, counts)
-            tails = self.octets[starts[part] + skipped]
-            tails &= _LOW_BYTES[np.minimum(lengths[part] - skipped, 8)]
+            tails = low_bytes(self.octets[starts[part] + skipped], lengths[part] - skipped)
             tails = mix(tails + skipped.astype(np.uint64) * GOLDEN)
             hashes[longer] += np.add.reduceat(tails, offsets_of(counts)[:-1])
         return Ragged(hashes, parts.offsets)
@@ -88,7 +86,7 @@ class TextBlock:
     def rolling_hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` bytes from each position that has so many left in the block."""
         covered = min(width, 8)
-        heads = self.octets[: max(len(self.data) - covered + 1, 0)] & _LOW_BYTES[covered]
+        heads = low_bytes(self.octets[: max(len(self.data) - covered + 1, 0)], covered)
         hashes = mix(heads + GOLDEN)
         while covered < width:
             step = min(covered, width - covered)
@@ -99,6 +97,16 @@ class TextBlock:
         return hashes
 
 
+def octets_of(padded: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each position on as one number, short of the last eight."""
+    return np.ndarray(len(padded) - 8, "<u8", padded, strides=(1,))
+
+
+def low_bytes(octets: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Keep the first ``counts`` bytes of each octet."""
+    return octets & _LOW_BYTES.take(counts, mode="clip")
+
+
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Mark the bytes within a range of characters."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

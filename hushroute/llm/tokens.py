@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` vocabulary, encoding each distinct word only once."""
+"""Token ids from a ``tokenizers`` vocabulary, without encoding common words again and again."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +16,24 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hushroute.llm.arrays import Ragged, bytes_of, offsets_of
+from hushroute.llm.arrays import GOLDEN, Ragged, bytes_of, offsets_of, ranges
 from hushroute.llm.corpus import broadcast_by_value
-from hushroute.llm.texts import block_slices, is_between
+from hushroute.llm.texts import block_slices, is_between, low_bytes, octets_of
 
 TOKEN = np.dtype("<i4")
 
-# About 100 MB for each Python worker.
-_MEMO_ENTRIES = 600_000
-_MEMO_CHUNK_BYTES = 32
-_BLOCK_BYTES = 1 << 22
-_CHUNKS_PER_CALL = 200
+# 64 bytes an entry, and so 128 MB for each Python worker.
+_CACHE_BITS, _CACHED_BYTES, _CACHED_IDS = 21, 24, 9
+_ENTRY = np.dtype(
+    [
+        ("key", np.uint64, _CACHED_BYTES // 8),
+        ("size", np.int16),
+        ("count", np.int16),
+        ("ids", TOKEN, _CACHED_IDS),
+    ]
+)
+_BLOCK_BYTES = 1 << 20
+_CHUNKS_PER_TEXT = 128
 
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
@@ -50,18 +58,19 @@ def shared_encoder(spark: SparkSession, vocabulary: str | Path, end_id: int) ->
 def encoded_batches(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast[Encoder]
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """A task's rows, a few megabytes at a time, with the ids of their ``text``."""
+    """A task's rows, a block at a time, with the ids of their ``text``."""
     for batch in batches:
         for rows in block_slices(batch["text"], _BLOCK_BYTES):
             yield batch[rows], encoder.value.encode(batch["text"][rows])
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     A byte-level tokenizer never merges across the start of a run of white space, nor between a
-    letter and a full stop or comma. Texts are cut into chunks there, and the ids of the chunks
-    met first, which are the commonest, are remembered. Other tokenizers get whole texts.
+    letter and a full stop or comma. Texts are cut into chunks there. A cache of fixed size holds
+    the bytes and ids of recent short chunks, and only the others go to the tokenizer. Other kinds
+    of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -70,13 +79,14 @@ class Encoder:
         self._is_chunkable = _is_chunkable(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
         self._token_sizes = np.empty(0, np.int64)
-        self._memo: dict[bytes, bytes] = {}
+        self._cache = np.empty(0, _ENTRY)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id. A null text counts as empty."""
         if self._tokenizer is None:
             self._load()
-        ids = self._by_chunks(texts) if self._is_chunkable else self._by_texts(texts)
+        content = bytes_of(_well_formed(texts))
+        ids = self._by_chunks(content) if self._is_chunkable else self._tokenise(content)
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
@@ -89,61 +99,84 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _by_texts(self, texts: pa.Array) -> Ragged:
-        whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return _unpack(pa.array([self._ids(text).tobytes() for text in whole], pa.large_binary()))
-
-    def _by_chunks(self, texts: pa.Array) -> Ragged:
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _ends_a_word(data)[:-1] & _is_separator(data[1:])
-        is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
-        is_cut[1:-1] |= is_between(data[:-1], "a", "z") & is_stop
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        chunks = Ragged(data, cuts).to_binary().dictionary_encode()
-        ids = _unpack(self._look_up(chunks.dictionary).take(chunks.indices))
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, offsets)])
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._memo.get, chunks)), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        data, offsets = bytes_of(distinct.take(missing))
-        joinable = _is_separator(data[offsets[:-1]]) & _ends_a_word(data)[offsets[1:] - 1]
-        found[missing[joinable]] = np.fromiter(self._in_one_text(chunks[missing[joinable]]), object)
-        for place in missing[~joinable]:
-            found[place] = self._ids(chunks[place]).tobytes()
-
-        short = missing[np.diff(offsets) <= _MEMO_CHUNK_BYTES]
-        self._memo.update(islice(zip(chunks[short], found[short]), _MEMO_ENTRIES - len(self._memo)))
-        return pa.array(found, pa.large_binary())
-
-    def _in_one_text(self, chunks: np.ndarray) -> Iterator[bytes]:
-        """Encode chunks end to end, and part their ids again by the bytes each token spans."""
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            group = chunks[start : start + _CHUNKS_PER_CALL].tolist()
-            ids = self._ids(b"".join(group))
-            token_edges = offsets_of(self._token_sizes[ids])
-            chunk_edges = offsets_of(list(map(len, group)))
-            if token_edges[-1] == chunk_edges[-1]:
-                edges = np.searchsorted(token_edges, chunk_edges) * TOKEN.itemsize
-                packed = ids.tobytes()
-                yield from [packed[a:b] for a, b in pairwise(edges.tolist())]
-            else:
-                # Malformed UTF-8 was replaced, which changed the lengths.
-                yield from (self._ids(chunk).tobytes() for chunk in group)
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        batch = [text.decode(errors="replace")]
-        return np.array(self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids, TOKEN)
-
-
-def _unpack(packed: pa.Array) -> Ragged:
-    content, offsets = bytes_of(packed)
-    return Ragged(content.view(TOKEN), offsets // TOKEN.itemsize)
+        self._cache = np.zeros(1 << _CACHE_BITS, _ENTRY)
+
+    def _by_chunks(self, content: Ragged) -> Ragged:
+        cuts = _cuts(content)
+        chunks = Ragged(content.values, cuts).to_binary().dictionary_encode()
+        distinct = self._look_up(bytes_of(chunks.dictionary)).to_binary()
+        ids, offsets = bytes_of(distinct.take(chunks.indices))
+        return Ragged(ids.view(TOKEN), offsets[np.searchsorted(cuts, content.offsets)] // TOKEN.itemsize)
+
+    def _look_up(self, chunks: Ragged) -> Ragged:
+        keys = _keys(chunks)
+        hashes = reduce(lambda hashed, key: (hashed + key) * GOLDEN, keys, np.uint64(0))
+        slots = (hashes >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        entries = self._cache.take(slots)
+        is_hit = entries["size"] == chunks.lengths
+        for stored, key in zip(entries["key"].T, keys):
+            is_hit &= stored == key
+
+        missed = np.flatnonzero(~is_hit)
+        fresh = self._tokenise_chunks(chunks.take(missed))
+        counts = (entries["count"] * is_hit).astype(np.int64)
+        cached = entries["ids"].ravel().take(ranges(np.arange(len(counts)) * _CACHED_IDS, counts))
+        ids = np.insert(cached, np.repeat(offsets_of(counts)[missed], fresh.lengths), fresh.values)
+        counts[missed] = fresh.lengths
+
+        self._remember(slots[missed], keys[:, missed], chunks.lengths[missed], fresh)
+        return Ragged(ids, offsets_of(counts))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: Ragged) -> None:
+        fits = (sizes <= _CACHED_BYTES) & (ids.lengths <= _CACHED_IDS)
+        entries = np.zeros(fits.sum(), _ENTRY)
+        entries["key"], entries["size"], entries["count"] = keys.T[fits], sizes[fits], ids.lengths[fits]
+        places = ids.offsets[:-1][fits, None] + np.arange(_CACHED_IDS)
+        entries["ids"] = ids.values.take(places, mode="clip")
+        self._cache[slots[fits]] = entries
+
+    def _tokenise_chunks(self, chunks: Ragged) -> Ragged:
+        """Encode chunks end to end wherever they would be cut again, which saves most calls."""
+        data, offsets = chunks
+        seams = offsets[1:-1]
+        is_break = ~(_ends_a_word(data)[seams - 1] & _is_separator(data[seams]))
+        is_break[::_CHUNKS_PER_TEXT] = True
+        ids = self._tokenise(Ragged(data, np.concatenate([[0], seams[is_break], [len(data)]]))).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
+
+    def _tokenise(self, content: Ragged) -> Ragged:
+        texts = content.to_binary().cast(pa.string()).to_pylist()
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([(text or b"").decode(errors="replace") for text in texts.to_pylist()])
+
+
+def _cuts(content: Ragged) -> np.ndarray:
+    data = content.values
+    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _ends_a_word(data)[:-1] & _is_separator(data[1:])
+    is_cut[1:-1] |= is_between(data[:-1], "a", "z") & is_stop
+    is_cut[content.offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _keys(chunks: Ragged) -> np.ndarray:
+    """The leading bytes of each chunk, with a row for every eight."""
+    octets = octets_of(np.append(chunks.values, np.zeros(_CACHED_BYTES, np.uint8)))
+    starts, sizes = chunks.offsets[:-1], chunks.lengths
+    keys = np.zeros((_CACHED_BYTES // 8, len(sizes)), np.uint64)
+    for key, skipped in zip(keys, range(0, _CACHED_BYTES, 8)):
+        longer = np.flatnonzero(sizes > skipped) if skipped else slice(None)
+        key[longer] = low_bytes(octets[starts[longer] + skipped], sizes[longer] - skipped)
+    return keys
 
 
 def _is_separator(data: np.ndarray) -> np.ndarray:
