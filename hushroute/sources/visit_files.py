@@ -4,30 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from hushroute.session import task_count
+from hushroute.bounded import MAX_BROADCAST_ROWS
+from hushroute.session import checkpointed, task_count
 
 # The first line of every file, and our names for its nine fields. The ninth is unnamed and unused.
 HEADER = "T_Link_ID,Day,Time,Weather,Dest,CntOn,CntOff,CntEmp,"
 FIELDS = "taxi_id day_no time_slot weather dest cnt_on cnt_off cnt_emp unused".split()
 
-RAW_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
-LINES_PER_PART = 4_000_000
-
-# One line with more fields than this fails the job, so it is set far above Spark's 20,480.
-_MAX_FIELDS = 1_000_000
+# A field and its comma: the inside of a quoted one, or else everything up to the comma.
+_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 
 
 def read_visits_csv(spark: SparkSession, path: str, with_file_name: bool = False) -> DataFrame:
     """One row per data line of the files at ``path``; a damaged line becomes a row with nulls.
 
-    Blank lines and each file's first line are skipped. Fields are positional and untrimmed, and
-    missing or empty ones are null. Day and slot are null unless they are plain 32-bit integers.
+    Lines of nothing but spaces are skipped, and then each file's first line. Fields are positional
+    and untrimmed, missing or empty ones are null, and any number of further ones are ignored. Day
+    and slot are null unless they are plain 32-bit integers.
+
+    The files are scanned as splittable text, because Spark's CSV reader also skips lines of tabs
+    or control characters and limits the number of fields.
     """
-    raw = spark.read.csv(path, schema=RAW_SCHEMA, header=True, escape='"', maxColumns=_MAX_FIELDS)
-    typed = raw.withColumns({name: _plain_integer(name) for name in ("day_no", "time_slot")})
-    return typed.select(*FIELDS[:-1], *([_file_name(raw)] if with_file_name else []))
+    line = F.col("value")
+    unquoted = F.regexp_replace(F.concat(line, F.lit(",")), _FIELD, "$1$2\n")
+    fields = F.when(~line.contains('"'), F.split(line, ",", len(FIELDS))).otherwise(
+        F.split(F.replace(unquoted, F.lit('""'), F.lit('"')), "\n", len(FIELDS))
+    )
+    named = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(FIELDS[:-1])]
+    return (
+        _data_lines(spark.read.text(path))
+        .withColumn("fields", fields)
+        .selectExpr(*named, *(["file_name"] if with_file_name else []))
+        .withColumns({name: _plain_integer(name) for name in ("day_no", "time_slot")})
+    )
 
 
 def visit_file_names(spark: SparkSession, path: str) -> DataFrame:
@@ -36,31 +46,55 @@ def visit_file_names(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(_file_name(listing)).distinct()
 
 
-def restore_visit_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_visit_files(lines: DataFrame, path: str) -> None:
     """Write archived lines ``(file_name, line_no, raw_line)`` back as one CSV file per name.
 
-    Each lies in a folder ``file_name=<name>``. A file of more than ``lines_per_part`` lines is
-    written in parts by several tasks. Later parts repeat the header, so they read the same.
+    Each lies in a folder ``file_name=<name>``.
     """
-    parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    repeated_headers = (
-        parts.where(F.trim("raw_line") != "")
-        .select("file_name", "part")
-        .distinct()
-        .withColumn("opening_part", F.min("part").over(Window.partitionBy("file_name")))
-        .where(F.col("part") > F.col("opening_part"))
-        .select("file_name", "part", F.lit(HEADER).alias("raw_line"))
-    )
     (
-        parts.unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition(task_count(lines.sparkSession), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-        .select("file_name", "part", "raw_line")
-        .write.partitionBy("file_name", "part")
+        lines.repartition(task_count(lines.sparkSession), "file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "raw_line")
+        .write.partitionBy("file_name")
         .text(path)
     )
 
 
+def _data_lines(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``value`` of all non-blank lines but each file's first, unshuffled.
+
+    A text scan has no line numbers. So a first pass, which parses nothing, notes how each file
+    opens. All lines that read the same are left out, and all but one of them are added back.
+    """
+    lines = scan.where(F.trim("value") != "").select(
+        _file_name(scan),
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.xxhash64("value").alias("hash"),
+    )
+    headers = checkpointed(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file", "file_name", "split")
+        .agg(F.min_by("hash", "place").alias("hash"), F.count_if(lines.value == HEADER).alias("usual"))
+        .groupBy("file", "file_name")
+        .agg(F.min_by("hash", "split").alias("hash"), F.sum("usual").alias("usual"))
+    )
+    is_usual = F.col("hash") == F.xxhash64(F.lit(HEADER))
+    count, usual_count = headers.agg(F.count("*"), F.count_if(is_usual)).first()
+    known = F.broadcast(headers) if count <= MAX_BROADCAST_ROWS else headers
+
+    later = F.explode(F.array_repeat(F.lit(HEADER), (F.col("usual") - 1).cast("int")))
+    data = lines.join(known, ["file", "hash"], "anti").select("file_name", "value")
+    data = data.union(headers.where(is_usual).select("file_name", later))
+    if usual_count == count:
+        return data
+    # The first pass could count only the usual header. Copies of another have to be looked for.
+    copy_no = F.row_number().over(Window.partitionBy("file").orderBy("split"))
+    copies = lines.join(known.where(~is_usual), ["file", "hash"], "semi").withColumn("no", copy_no)
+    return data.union(copies.where(F.col("no") > 1).select("file_name", "value"))
+
+
 def _plain_integer(column: str) -> Column:
     """Spark's own parsers would also accept padded numbers or the digits of other scripts."""
     text = F.col(column)
