@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,40 +13,78 @@ from hushroute.bounded import local_table
 from hushroute.sources import files
 
 _FINISHED = "_finished.json"
+_BEGUN = "_begun.json"
+
+# A filter on the sort column skips whole pages, so sorted tables are written in small ones.
+_SORTED_LAYOUT = {"parquet.page.row.count.limit": "1024"}
 
 
 class BatchLog:
-    """A table that grows by one folder ``batch=<n>`` per batch.
+    """A table that grows by one folder ``batch=<n>`` per batch, in ascending order.
 
     A batch counts once its marker file is there. Readers never see an unfinished one, and
     writing it again replaces what was left of it. A finished one is never written again.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, batch bigint"
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
+        self._written = files.OwnFolders(spark)
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
+        """The numbers of all finished batches, ascending. This lists the whole table."""
         markers = files.matching(self._spark, f"{self._path}/batch=*/{_FINISHED}")
         return sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
 
+    def last(self, before: int | None = None) -> int | None:
+        """The last finished batch, or the last before a given one, from a note of the last begun."""
+        begun = files.read_json(self._spark, f"{self._path}/{_BEGUN}")
+        if begun is None:
+            batch = next(filter(self.has, reversed(self.batches())), None)
+        else:
+            batch = begun["batch"] if self.has(begun["batch"]) else begun["previous"]
+        while None not in (batch, before) and batch >= before:
+            batch = self.note(batch)["previous"]
+        return batch
+
     def has(self, batch: int) -> bool:
         """Whether the batch is finished."""
-        return files.exists(self._spark, f"{self._folder(batch)}/{_FINISHED}")
+        return self.note(batch) is not None
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def note(self, batch: int) -> dict | None:
+        """What was noted with a finished batch, and the number of the ``previous`` one."""
+        return files.read_json(self._spark, f"{self.folder(batch)}/{_FINISHED}")
+
+    def append(self, batch: int, rows: DataFrame, **note: object) -> None:
         """Store the batch, unless that has been done."""
         if self.has(batch):
             return
-        writer = rows.select(*self._columns).write.partitionBy(self._partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch), "overwrite")
-        files.write_json(self._spark, f"{self._folder(batch)}/{_FINISHED}", {})
+        previous = self.last()
+        if previous is not None and batch < previous:
+            raise ValueError(f"batch {batch} cannot follow batch {previous}")
+        rows, options = rows.select(*self._columns), {"partitionOverwriteMode": "static"}
+        if self._sort_by:
+            rows, options = rows.sortWithinPartitions(self._sort_by), options | _SORTED_LAYOUT
+        folder, link = self.folder(batch), {"batch": batch, "previous": previous}
+        self._written.add_if_new(folder)
+        rows.write.partitionBy(self._partition_by).options(**options).parquet(folder, "overwrite")
+        files.write_json(self._spark, f"{self._path}/{_BEGUN}", link)
+        files.write_json(self._spark, f"{folder}/{_FINISHED}", link | note)
+
+    def expire(self, keep: Collection[int]) -> None:
+        """Remove the other batches that this object wrote. Those of earlier runs stay."""
+        self._written.remove(keep=set(map(self.folder, keep)))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their ``batch``."""
@@ -54,22 +92,26 @@ class BatchLog:
         if not batches:
             return local_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batches)).select(*self._columns, "batch")
+        return reader.parquet(*map(self.folder, batches)).select(*self._columns, "batch")
 
     def latest(self) -> DataFrame:
         """The rows of the last finished batch, for a log in which each batch is a whole table."""
-        return self.read(self.batches()[-1:]).drop("batch")
+        last = self.last()
+        return self.read([] if last is None else [last]).drop("batch")
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
         return f"{self._path}/batch={batch}"
 
 
 class UpsertTable:
-    """A table with one row per key, where a batch stores only its own rows.
+    """A table with one row per key, where a batch mostly stores only its own rows.
 
-    ``merge`` turns the rows of several batches into one row per key; see ``newest_per``. The
-    first batch in every ``snapshot_every`` stores the merged table, so reading touches a bounded
-    number of folders, and those before the last two snapshots may be expired.
+    ``merge`` turns the rows of several batches into one row per key; see ``newest_per``. Every
+    ``merge_every`` batches are merged into one part, as many of those into one again, and so on.
+    Reading thus touches few folders, and a small batch rarely rewrites a large part. Parts that
+    neither the table nor a replay of its last batch needs are removed by the run that wrote them,
+    so a read has to finish within one further batch.
     """
 
     def __init__(
@@ -78,41 +120,56 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 16,
+        merge_every: int = 16,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        self._log = BatchLog(spark, path, schema)
+        self._log = BatchLog(spark, path, schema, sort_by=sort_by)
         self._merge = merge
-        self._snapshot_every = snapshot_every
+        self._merge_every = max(merge_every, 2)
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches that have been taken in, ascending."""
-        return self._log.batches()
+    def last(self) -> int | None:
+        """The number of the last batch that was taken in."""
+        return self._log.last()
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Take in ``rows``, which are unique in the key; once per batch number."""
-        earlier = self._since_snapshot(before=batch)
-        if earlier and self._era(earlier[-1]) != self._era(batch):
-            stored = self._log.read(earlier)
+        if self._log.has(batch):
+            return
+        earlier = self._parts(before=batch)
+        tier = 0
+        while list(earlier.values()).count(tier) + 1 >= self._merge_every:
+            tier += 1
+        if absorbed := [part for part in earlier if earlier[part] < tier]:
+            stored = self._log.read(absorbed)
             numbered = rows.withColumn("batch", F.lit(batch)).select(*stored.columns)
             rows = self._merge(stored.unionByName(numbered))
-        self._log.append(batch, rows)
+        kept = [entry for entry in earlier.items() if entry[0] not in absorbed]
+        self._log.append(batch, rows, parts=[*kept, (batch, tier)])
+        self._log.expire(keep=[*earlier, batch])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from just before a batch, which is what a replay needs."""
-        batches = self._since_snapshot(before)
-        rows = self._log.read(batches)
-        return (self._merge(rows) if len(batches) > 1 else rows).drop("batch")
+        """The current rows, or those from just before the last batch, as its replay needs."""
+        parts = list(self._parts(before))
+        rows = self._log.read(parts)
+        return (self._merge(rows) if len(parts) > 1 else rows).drop("batch")
 
-    def unmerged(self, batch: int) -> DataFrame:
-        """The rows that ``batch`` stored and those they are merged with, each with its number."""
-        return self._log.read([*self._since_snapshot(before=batch), batch])
-
-    def _era(self, batch: int) -> int:
-        return batch // self._snapshot_every
+    def stored_by(self, batch: int) -> DataFrame:
+        """The rows that the last batch stored, with its number."""
+        return self._log.read([batch])
 
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self.batches() if before is None or batch < before]
-        return [batch for batch in batches if self._era(batch) == self._era(batches[-1])]
+    def unmerged(self, batch: int) -> DataFrame:
+        """The rows that the last batch stored and those from before it, each with its number."""
+        return self._log.read([*self._parts(before=batch), batch])
+
+    def superseded(self) -> list[str]:
+        """Folders that earlier runs left and nothing needs any more, for their owner to delete."""
+        needed = {*self._parts(), *self._parts(before=self.last())}
+        return [self._log.folder(batch) for batch in self._log.batches() if batch not in needed]
+
+    def _parts(self, before: int | None = None) -> dict[int, int]:
+        """The batches that make up the table, each with how many times it has been merged."""
+        last = self._log.last(before)
+        return {} if last is None else dict(self._log.note(last)["parts"])
 
 
 def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:

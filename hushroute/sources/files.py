@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move a finished folder to where readers look for it. An existing target is refused."""
     file_system, location = _locate(spark, target)
@@ -66,6 +72,37 @@ def claim_folder(spark: SparkSession, folder: str, parameters: dict) -> None:
         raise ValueError(f"{folder} was begun with other parameters: {recorded}")
 
 
+class OwnFolders:
+    """Folders that this run makes. They are the only ones that the library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def add_if_new(self, folder: str) -> None:
+        """Note a folder that is about to be written, unless it is there already."""
+        if not exists(self._spark, folder):
+            self._folders.add(folder)
+
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Delete the noted folders, except those to ``keep``."""
+        for folder in self._folders.difference(keep):
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._folders.remove(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder. It goes when the block ends, with all that is in it."""
+    folder, own = scratch_folder(spark, purpose), OwnFolders(spark)
+    own.add_if_new(folder)
+    try:
+        yield folder
+    finally:
+        own.remove()
+
+
 @contextmanager
 def spooled(table: DataFrame) -> Iterator[DataFrame]:
     """Hold a table that is costly to recompute as Parquet in a scratch folder of its own.
@@ -73,15 +110,11 @@ def spooled(table: DataFrame) -> Iterator[DataFrame]:
     The folder goes when the block ends, so every use of the table must finish inside it.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "spool")
-    table.write.mode("errorifexists").parquet(folder)
-    try:
+    with temporary_folder(spark, "spool") as folder:
+        table.write.mode("errorifexists").parquet(folder)
         yield spark.read.schema(table.schema).parquet(folder)
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hushroute.sources import files, schemas
@@ -13,7 +14,8 @@ from hushroute.sources import files, schemas
 STAGE_FORMATS = ("parquet", "orc", "json", "csv")
 
 # Written last, so it marks a stage as finished. Spark's readers skip names that start with "_".
-_SETTINGS_FILE = "_stage.json"
+_MARKER = "_stage.json"
+_PARTS = "part-*"
 
 _CSV_DIALECT = {
     "header": "true",
@@ -36,17 +38,31 @@ def write_stage(
 ) -> DataFrame:
     """Overwrite a stage, note the ``settings`` it was made with, and return the stored rows."""
     check_format(fmt)
-    options = _CSV_DIALECT if fmt == "csv" else {}
+    spark, options, observed = table.sparkSession, {}, Observation()
+    if fmt == "csv":
+        texts = F.concat_ws("", *(table[name] for name, kind in table.dtypes if kind == "string"))
+        has_break = texts.contains("\n") | texts.contains("\r")
+        table, options = table.observe(observed, F.count_if(has_break).alias("n")), _CSV_DIALECT
     table.write.mode("overwrite").format(fmt).options(**options).save(path)
-    files.write_json(table.sparkSession, f"{path}/{_SETTINGS_FILE}", settings or {})
-    return read_stage(table.sparkSession, path, table.schema, fmt)
+    marker = {"settings": settings or {}, "parts": files.count_matching(spark, f"{path}/{_PARTS}")}
+    if fmt == "csv":
+        # Read line by line, a table of one column would lose the values that look like blank lines.
+        marker["row_per_line"] = len(table.columns) > 1 and not observed.get["n"]
+    files.write_json(spark, f"{path}/{_MARKER}", marker)
+    return read_stage(spark, path, table.schema, fmt)
 
 
 def read_stage(
-    spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    fmt: str = "parquet",
+    external: bool = False,
 ) -> DataFrame:
-    """Read a stage, refusing one that is missing or half-written.
+    """Read a stage, refusing one that is missing, half written, or partly copied or deleted.
 
+    A finished stage has the marker of ``write_stage`` and all parts counted there, or else
+    Spark's ``_SUCCESS``. Only an ``external`` table, made by another tool, may have neither.
     The schema is never inferred, since that would turn the bits ``00100`` into the number 100.
     """
     check_format(fmt)
@@ -54,17 +70,24 @@ def read_stage(
         raise FileNotFoundError(f"the stage {path} does not exist")
     if files.exists(spark, f"{path}/_temporary"):
         raise ValueError(f"the stage {path} is only half written")
+    marker = files.read_json(spark, f"{path}/{_MARKER}") or {}
+    if not (marker or external or files.exists(spark, f"{path}/_SUCCESS")):
+        raise ValueError(f"the stage {path} is not marked as finished, nor declared external")
+    if marker and (found := files.count_matching(spark, f"{path}/{_PARTS}")) != marker["parts"]:
+        raise ValueError(f"the stage {path} has {found} of its {marker['parts']} parts")
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         # A null is written as nothing and an empty string as "". Spark reads both as null,
         # unless its marker for null is some other text; a random one matches no real value.
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+        reader = reader.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
+        # Files can be split between tasks only if no value spans lines.
+        reader = reader.option("multiLine", not marker.get("row_per_line"))
     return reader.load(path)
 
 
 def stage_settings(spark: SparkSession, path: str) -> dict | None:
     """The settings noted beside a stage; ``None`` unless ``write_stage`` finished it."""
-    return files.read_json(spark, f"{path}/{_SETTINGS_FILE}")
+    return (files.read_json(spark, f"{path}/{_MARKER}") or {}).get("settings")
 
 
 def overwrite_partitions(table: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
@@ -74,7 +97,7 @@ def overwrite_partitions(table: DataFrame, path: str, by: Sequence[str]) -> Data
     """
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*by).parquet(path)
-    return read_stage(table.sparkSession, path, table.schema).select(*table.columns)
+    return read_stage(table.sparkSession, path, table.schema, external=True).select(*table.columns)
 
 
 def export_result_csv(result: DataFrame, path: str, width: int) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cached_property
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 class DataFolder:
@@ -25,6 +27,8 @@ class DataFolder:
     @classmethod
     def given(cls, name: str) -> DataFolder:
         """A folder under TEST_DATA_DIR."""
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
         return cls(f"{os.environ['TEST_DATA_DIR']}/{name}")
 
     def rows(self, sql: str) -> list[tuple]:
@@ -38,6 +42,31 @@ class DataFolder:
         return [code for (code,) in self.rows("SELECT zone_code FROM zone_codes ORDER BY zone_pos")]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that is otherwise unset a value for the block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that an action starts read from their sources."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        jobs = sorted(tracker.getJobIdsForGroup())[-50:]
+        return {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+
+    before = max(stages(), default=-1)
+    action()
+    attempts = (context.statusStore().lastStageAttempt(n) for n in stages() if n > before)
+    return sum(attempt.inputRecords() for attempt in attempts)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """A table's rows, with timestamps as UTC wall-clock time."""
     columns = [[_in_utc(value) for value in column.to_pylist()] for column in table.toArrow()]

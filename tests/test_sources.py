@@ -6,7 +6,7 @@ from hushroute.bounded import local_table
 from hushroute.sources import files, schemas, stages
 from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.sources.visit_files import HEADER, read_visits_csv, restore_visit_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, setting
 
 AWKWARD_TEXT = [
     *(None, "", " ", " padded\t", "00100", "null", "\\N", "#", "택시", "\ufeffmark", "x" * 5000),
@@ -22,6 +22,30 @@ def test_every_format_returns_awkward_text_unchanged(spark, tmp_path, fmt):
     assert_same_rows(stages.write_stage(table.repartition(40, "first"), str(tmp_path), fmt), rows)
 
 
+def test_a_csv_stage_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    rows = [(text, text) for text in AWKWARD_TEXT if not {"\n", "\r"} & set(text or "")]
+    table = local_table(spark, rows, "first string, last string").coalesce(1)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        stored = stages.write_stage(table, str(tmp_path), "csv")
+        assert stored.rdd.getNumPartitions() > 1
+        assert_same_rows(stored, rows)
+
+
+def test_a_torn_stage_is_refused_and_an_external_table_has_to_be_declared(spark, tmp_path):
+    stages.write_stage(spark.range(1000, numPartitions=4), str(tmp_path))
+    first, *others = tmp_path.glob("part-*")
+    for part in others:
+        part.unlink()
+    with pytest.raises(ValueError, match="1 of its 4 parts"):
+        stages.read_stage(spark, str(tmp_path), "id bigint", external=True)
+    for marker in ("_stage.json", "_SUCCESS"):
+        (tmp_path / marker).unlink()
+    with pytest.raises(ValueError, match="not marked as finished"):
+        stages.read_stage(spark, str(tmp_path), "id bigint")
+    for path in (tmp_path, first):
+        assert stages.read_stage(spark, str(path), "id bigint", external=True).count() == 250
+
+
 def test_unknown_formats_and_missing_or_half_written_stages_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="format"):
         stages.write_stage(spark.range(1), str(tmp_path), "xml")
@@ -49,7 +73,11 @@ def test_damaged_lines_keep_their_other_fields(spark, tmp_path):
         " B, 3,3.0,, 7002": (" B", None, None, None, " 7002", *nothing),
         '"C","-1",４,"a, b","",c\\': ("C", -1, None, "a, b", None, "c\\", *nothing),
         "D,2147483647,2147483648,1,2,3,4,5,6,7": ("D", 2147483647, None, "1", "2", "3", "4", "5"),
-        "wide" + ",1" * 30_000: ("wide", 1, 1, "1", "1", "1", "1", "1"),
+        "wide" + ",1" * 1_100_000: ("wide", 1, 1, "1", "1", "1", "1", "1"),
+        '"q,"' + ',"2"' * 1_100_000: ("q,", 2, 2, "2", "2", "2", "2", "2"),
+        '"' + 'a""' * 50_000 + '",5': ('a"' * 50_000, 5, *nothing),
+        "\t": ("\t", *nothing),
+        " \x01\x1f ": (" \x01\x1f ", *nothing),
         "# E;1;2": ("# E;1;2", *nothing),
         ",": nothing,
         HEADER: ("T_Link_ID", None, None, "Weather", "Dest", "CntOn", "CntOff", "CntEmp"),
@@ -58,18 +86,27 @@ def test_damaged_lines_keep_their_other_fields(spark, tmp_path):
     assert_same_rows(read_visits_csv(spark, str(tmp_path)), [row[:8] for row in cases.values()])
 
 
-@pytest.mark.parametrize("lines_per_part, parts", [(100, 2), (2, 5)])
-def test_a_long_file_reads_the_same_in_parts(spark, tmp_path, lines_per_part, parts):
-    texts = ["", " ", "", HEADER, "A,1", "B,2", HEADER, "C,3"]
-    lines = [("a b.csv", number, text) for number, text in enumerate(texts, start=1)]
-    archive = local_table(spark, [*reversed(lines), ("empty.csv", 1, HEADER)], schemas.VISIT_LINES)
-    restore_visit_files(archive, str(tmp_path / "files"), lines_per_part)
-    visits = read_visits_csv(spark, str(tmp_path / "files"), with_file_name=True)
-    assert len(list(tmp_path.rglob("part-*"))) == parts
-    assert_same_rows(
-        visits.select("file_name", "taxi_id"),
-        [("a b.csv", taxi) for taxi in ("A", "B", "T_Link_ID", "C")],
-    )
+def test_a_file_is_restored_whole_and_read_in_splits(spark, tmp_path):
+    contents = {
+        "a b.csv": ["", " " * 200, "", HEADER, "A,1", HEADER, "\t", HEADER, "C,3"],
+        "tab first.csv": ["\t", HEADER, "\t", "D"],
+        "no header.csv": ["E"] * 100,
+        "empty.csv": [HEADER],
+    }
+    lines = [(name, *line) for name, texts in contents.items() for line in enumerate(texts, 1)]
+    restore_visit_files(local_table(spark, lines[::-1], schemas.VISIT_LINES), str(tmp_path / "raw"))
+    written = [path.read_text().splitlines() for path in tmp_path.rglob("part-*")]
+    assert sorted(written) == sorted(contents.values())
+
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64"):
+        visits = read_visits_csv(spark, str(tmp_path / "raw"), with_file_name=True)
+        assert visits.rdd.getNumPartitions() > 2 * len(contents)
+        assert_same_rows(
+            visits.select("file_name", "taxi_id"),
+            [("a b.csv", taxi) for taxi in ("A", "T_Link_ID", "\t", "T_Link_ID", "C")]
+            + [("tab first.csv", taxi) for taxi in ("T_Link_ID", "\t", "D")]
+            + [("no header.csv", "E")] * 99,
+        )
 
 
 def test_a_batch_log_ignores_unfinished_batches_and_keeps_finished_ones(spark, tmp_path):
@@ -83,9 +120,9 @@ def test_a_batch_log_ignores_unfinished_batches_and_keeps_finished_ones(spark, t
     assert_same_rows(log.read(), [(0, 0), (5, 1)])
 
 
-def test_upserts_keep_the_latest_row_per_key_across_snapshots(spark, tmp_path):
+def test_upserts_keep_the_latest_row_per_key_across_merges(spark, tmp_path):
     schema = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, newest_per("key"), snapshot_every=3)
+    table = UpsertTable(spark, str(tmp_path), schema, newest_per("key"), merge_every=2)
     expected = {}
     for batch, keys in [(0, "ab"), (1, "b"), (4, "ac"), (5, ""), (6, "c")]:
         before = list(expected.items())
@@ -95,6 +132,34 @@ def test_upserts_keep_the_latest_row_per_key_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read(before=batch), before)
 
 
+def test_a_run_expires_only_its_own_superseded_parts_and_lists_none(spark, tmp_path, monkeypatch):
+    def run(batches):
+        table = UpsertTable(spark, str(tmp_path), "id bigint", newest_per("id"), merge_every=2)
+        for batch in batches:
+            table.upsert(batch, spark.range(batch, batch + 2))
+        return table
+
+    run([0])
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "matching")
+        table = run(range(1, 9))
+        assert_same_rows(table.read(), [(n,) for n in range(10)])
+        assert table.read(before=8).count() == 9
+    assert {path.name for path in tmp_path.glob("batch=*")} == {"batch=0", "batch=7", "batch=8"}
+    assert table.superseded() == [str(tmp_path / "batch=0")]
+
+
+def test_the_last_batch_is_found_even_if_its_note_is_torn(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch in (2, 5):
+        log.append(batch, spark.range(1))
+    (tmp_path / "._begun.json.crc").unlink()
+    (tmp_path / "_begun.json").write_text('{"bat')
+    assert [log.last(before) for before in (None, 5, 2)] == [5, 2, None]
+    with pytest.raises(ValueError, match="cannot follow"):
+        log.append(3, spark.range(1))
+
+
 def test_a_spool_removes_its_own_folder(spark):
     with files.spooled(spark.range(3)) as table:
         stored = table.inputFiles()[0]
