@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hushroute.functions.draws import uniform
 from hushroute.operators.trips import TRIP_COLUMNS, TRIP_KEY, extract_trips, trips_per_taxi
+from hushroute.session import task_count
 from hushroute.zones import Zones
 
 
@@ -23,14 +24,22 @@ def is_sampled_taxi(rate: float, seed: int = 0) -> Column:
 def cap_trips_per_taxi(visits: DataFrame, zones: Zones, cap: int, seed: int = 0) -> DataFrame:
     """Keep ``cap`` trips of each taxi, or all if fewer, uniformly without replacement.
 
-    ``weight`` is the number of the taxi's trips that a kept one stands for. Spark applies the
-    rank filter within each task before the shuffle, so a busy taxi's trips never meet.
+    ``weight`` is the number of the taxi's trips that a kept one stands for. A busy taxi's trips
+    never meet: they are capped within parts first, and only what is left is capped as a whole.
     """
     if cap < 1:
         raise ValueError(f"the cap must be at least 1, not {cap}")
     drawn = extract_trips(visits, zones).withColumn("draw", F.xxhash64(*TRIP_KEY, F.lit(seed)))
-    place = F.row_number().over(Window.partitionBy("taxi_id").orderBy("draw"))
-    kept = drawn.withColumn("place", place).where(F.col("place") <= cap)
+
+    def capped(trips: DataFrame, *part: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("taxi_id", *part).orderBy("draw"))
+        return trips.withColumn("place", place).where(F.col("place") <= cap)
+
+    # Up to this cap Spark takes each task as such a part by itself, which saves a shuffle.
+    spark = visits.sparkSession
+    if cap > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        drawn = capped(drawn, F.pmod("draw", F.lit(task_count(spark))))
+    kept = capped(drawn)
     weight = F.col("trips") / F.least("trips", F.lit(cap))
     return kept.join(trips_per_taxi(visits, zones), "taxi_id").select(
         *TRIP_COLUMNS, weight.alias("weight")

@@ -15,7 +15,7 @@ from hushroute.operators.sampling import cap_trips_per_taxi, is_sampled_taxi
 from hushroute.operators.trips import extract_trips
 from hushroute.plans.release import release_anonymous_reports
 from hushroute.sources.stages import stage_settings
-from tests.support import assert_count_near, assert_same_rows, rows_of
+from tests.support import assert_count_near, assert_same_rows, rows_of, setting
 
 ZONES = Zones().first(4)
 
@@ -60,6 +60,25 @@ def test_noise_depends_on_the_secret_but_not_on_partitioning(spark):
     assert len(set(first) & set(noised(visits, SECRET + "!"))) < 100
 
 
+@pytest.mark.parametrize(
+    "end, zones, mechanism",
+    [
+        ("1117", ZONES, Mechanism()),
+        ("1114", ZONES, Mechanism(epsilon=1.1)),
+        ("1114", ZONES, Mechanism(p=0.6)),
+        ("1114", Zones(ZONES.codes[::-1]), Mechanism()),
+    ],
+)
+def test_a_reused_secret_shares_no_draw_once_anything_has_changed(spark, end, zones, mechanism):
+    def end_bits(end, zones, mechanism):
+        trips = spark.range(20_000).selectExpr("id", "'1111' start_zone", f"'{end}' end_zone")
+        noised = perturb_trips(trips, zones, mechanism, SECRET, key=["id"])
+        return [list(map(int, bits)) for (bits,) in rows_of(noised.select("noise_end"))]
+
+    first, second = end_bits("1114", ZONES, Mechanism()), end_bits(end, zones, mechanism)
+    assert np.abs(np.corrcoef(first, second, rowvar=False)[:4, 4:]).max() < 5 / 20_000**0.5
+
+
 def test_the_secret_is_not_in_the_plan_and_no_python_runs(spark, capsys):
     trips = extract_trips(visits_of(spark, 5, "'A'", "id", "'1111'"), ZONES)
     noised = perturb_trips(trips, ZONES, Mechanism(), SECRET)
@@ -106,6 +125,16 @@ def test_identical_trips_are_separate_candidates_for_the_cap(spark):
     assert_count_near(alike, [90 / 99] * total)
 
 
+def test_a_cap_beyond_sparks_own_limit_splits_the_taxi_and_keeps_the_same_trips(spark, capsys):
+    visits = visits_of(spark, 3000, "IF(id < 2000, 0, id % 50)", "id", "'1111'")
+    with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "10"):
+        in_parts = cap_trips_per_taxi(visits, ZONES, cap=30)
+        in_parts.explain()
+        kept = rows_of(in_parts)
+    assert "pmod(draw" in capsys.readouterr().out
+    assert_same_rows(cap_trips_per_taxi(visits, ZONES, cap=30), kept)
+
+
 def test_taxis_are_sampled_at_their_rate(spark):
     taxis = spark.range(100_000).selectExpr("concat('T_', id) AS taxi_id")
     assert_count_near(taxis.where(is_sampled_taxi(0.01)).count(), [0.01] * 100_000)
