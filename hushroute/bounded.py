@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_CAMPAIGNS = 10_000
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:

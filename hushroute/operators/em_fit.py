@@ -14,11 +14,15 @@ counted to have at most ``MAX_TASK_PAIRS`` distinct pairs is iterated within a t
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +53,20 @@ _MAX_VALUES_PER_PASS = 1_000_000
 # A pass returns the expected reports per route, followed by these totals.
 _TOTALS = ("reports", "scored", "score")
 
+States = Callable[[np.ndarray], np.ndarray]
+
+
+class Step(NamedTuple):
+    """A finished step of a fit that runs in passes. ``fit`` has its ``by`` values and widths."""
+
+    fit: dict
+    iteration: int
+    reports: int
+    delta: float
+    converged: bool
+    seconds: float
+    finished_at: datetime
+
 
 def fit_routes(
     histogram: DataFrame,
@@ -67,7 +85,8 @@ class RouteFitter:
     The histogram has ``noise_start``, ``noise_end``, ``reports``, ``p`` and ``q``. There is one
     fit per ``by`` group and width; its reports may differ in ``p`` and ``q``. ``scored`` names
     a count column whose log-likelihood is recorded at every step: ``reports`` itself to trace
-    the fit, or the counts of held-out reports.
+    the fit, or the counts of held-out reports. Where a start is more than one zone,
+    ``start_states`` turns the odds of its positions, a row each, into those of its states.
     """
 
     def __init__(
@@ -76,11 +95,13 @@ class RouteFitter:
         by: Sequence[str] = (),
         scored: str | None = None,
         task_pairs: int = MAX_TASK_PAIRS,
+        start_states: States = np.asarray,
     ) -> None:
         self._spark = histogram.sparkSession
         self._by = list(by)
         self._scoring = scored is not None
         self._task_pairs = task_pairs
+        self._states = start_states
         if scored is None:
             blocks = pack_histogram(histogram, by)
         else:
@@ -90,11 +111,17 @@ class RouteFitter:
         self._key_schema = blocks.select(*by, *WIDTHS).schema
         self._blocks = checkpointed(blocks.withColumn("fit", self._key()).drop(*by))
 
-    def fit(self, stop: StopRule, start: DataFrame | None = None) -> DataFrame:
+    def fit(
+        self,
+        stop: StopRule,
+        start: DataFrame | None = None,
+        on_step: Callable[[Step], None] | None = None,
+    ) -> DataFrame:
         """Iterate until ``stop``, and return one row per fit.
 
         ``start`` gives first weights in the form of the result, with ``by``, the widths and
         ``theta``; a route that starts at 0 stays there. Other fits start from equal weights.
+        A fit that runs in passes logs each step, and hands it to ``on_step``, before the next.
 
         The result has ``by``, ``start_width``, ``end_width``, ``reports``, ``iterations``,
         ``converged``, the weights ``theta`` in start-major order, and each step's largest change
@@ -106,7 +133,7 @@ class RouteFitter:
         )
         large, starts = sizes.where(F.col("pairs") > self._task_pairs), self._starts(start)
         waves = _waves(large.join(starts, "fit", "left").toLocalIterator())
-        results = [self._fit_in_passes(wave, stop) for wave in waves]
+        results = [self._fit_in_passes(wave, stop, on_step) for wave in waves]
 
         small = self._blocks
         if results:
@@ -128,7 +155,7 @@ class RouteFitter:
 
     def _fit_in_tasks(self, blocks: DataFrame, starts: DataFrame, stop: StopRule) -> DataFrame:
         """Run small fits side by side, each from start to end within a task."""
-        scoring = self._scoring
+        scoring, states = self._scoring, self._states
         schema = to_arrow_schema(StructType.fromDDL(_FIT_SCHEMA))
 
         def run(table: pa.Table) -> pa.Table:
@@ -137,9 +164,9 @@ class RouteFitter:
             if not own:
                 return schema.empty_table()
             start = next((row["start"] for row in rows if row["start"]), None)
-            fit = _Fit.begin(rows[0]["fit"], own[0].shape, start, stop)
+            fit = _Fit.begin(rows[0]["fit"], _shape(*own[0].shape, states), start, stop)
             while fit.needs_pass(scoring):
-                fit.advance(sum(_expectations(block, fit.theta) for block in own))
+                fit.advance(sum(_expectations(block, fit.theta, states) for block in own))
             return pa.table([[value] for value in fit.as_row(scoring)], schema=schema)
 
         # Spare partitions make it unlikely that two of a few long fits queue up in one task.
@@ -150,23 +177,34 @@ class RouteFitter:
             .applyInArrow(run, _FIT_SCHEMA)
         )
 
-    def _fit_in_passes(self, wave: list[Row], stop: StopRule) -> DataFrame:
+    def _fit_in_passes(
+        self, wave: list[Row], stop: StopRule, on_step: Callable[[Step], None] | None
+    ) -> DataFrame:
         """Step several large fits together, with one pass over their blocks per step."""
-        fits = [_Fit.begin(row.fit, _shape(row), row.start, stop) for row in wave]
-        partial_sums = sum(row.blocks * math.prod(_shape(row)) for row in wave)
+        shapes = [_shape(row.start_width, row.end_width, self._states) for row in wave]
+        fits = [_Fit.begin(row.fit, shape, row.start, stop) for row, shape in zip(wave, shapes)]
+        partial_sums = sum(row.blocks * math.prod(shape) for row, shape in zip(wave, shapes))
         reduce_first = partial_sums > _MAX_VALUES_PER_PASS
         own = self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))
         # Every pass waits for its slowest task, so the blocks are dealt out evenly once.
         with cached(own.repartitionByRange(task_count(self._spark), F.xxhash64("bits"))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:
-                for fit, sums in zip(active, _sum_expectations(blocks, active, reduce_first)):
+                began, stepping = time.monotonic(), [fit for fit in active if not fit.stopped]
+                totals = _sum_expectations(blocks, active, self._states, reduce_first)
+                for fit, sums in zip(active, totals):
                     fit.advance(sums)
-                log.info("pass %d over %d large fits done", len(active[0].scores), len(active))
+                seconds = time.monotonic() - began
+                for fit in stepping:
+                    step = fit.last_step(seconds)
+                    message = "fit %s, step %d: largest change %.6g in %.2f s"
+                    log.info(message, fit.key, step.iteration, step.delta, seconds)
+                    if on_step:
+                        on_step(step)
         return local_table(self._spark, [fit.as_row(self._scoring) for fit in fits], _FIT_SCHEMA)
 
 
-def _shape(fit: Row) -> tuple[int, int]:
-    return fit.start_width, fit.end_width
+def _shape(start_width: int, end_width: int, states: States) -> tuple[int, int]:
+    return len(states(np.ones((start_width, 1)))), end_width
 
 
 def _waves(fits: Iterable[Row]) -> Iterator[list[Row]]:
@@ -174,7 +212,7 @@ def _waves(fits: Iterable[Row]) -> Iterator[list[Row]]:
     wave, values = [], 0
     for fit in fits:
         wave.append(fit)
-        values += math.prod(_shape(fit))
+        values += fit.start_width * fit.end_width
         if values >= _MAX_VALUES_PER_PASS:
             yield wave
             wave, values = [], 0
@@ -218,6 +256,12 @@ class _Fit:
         self.theta = updated
         self.stopped = self.stop.stops(len(self.deltas), self.deltas[-1], updated.size)
 
+    def last_step(self, seconds: float) -> Step:
+        change, now = self.deltas[-1], datetime.now(timezone.utc)
+        converged = self.stop.converged(change, self.theta.size)
+        fit = json.loads(self.key)
+        return Step(fit, len(self.deltas), self.reports, change, converged, seconds, now)
+
     def as_row(self, scoring: bool) -> tuple:
         return (
             self.key,
@@ -231,13 +275,14 @@ class _Fit:
         )
 
 
-def _expectations(block: Block, theta: np.ndarray) -> np.ndarray:
+def _expectations(block: Block, theta: np.ndarray, states: States) -> np.ndarray:
     """A block's expected reports per route under ``theta``, followed by ``_TOTALS``."""
     p, q, positions = block.p, block.q, len(block.bits)
     odds_ratio = p * (1 - q) / (q * (1 - p))
     support, log_evidence = np.zeros_like(theta), 0.0
     scoring = len(block.counts) > 1
     for starts, ends, counts in block.slices(odds_ratio, 1):
+        starts = states(starts)
         evidence = np.einsum("zu,zu->u", theta.T @ starts, ends)
         support += starts @ (ends * (counts[0] / evidence)).T
         if scoring:
@@ -252,7 +297,9 @@ def _expectations(block: Block, theta: np.ndarray) -> np.ndarray:
     return np.append(theta * support, [block.counts[0].sum(), scored, score])
 
 
-def _sum_expectations(blocks: DataFrame, fits: list[_Fit], reduce_first: bool) -> list[np.ndarray]:
+def _sum_expectations(
+    blocks: DataFrame, fits: list[_Fit], states: States, reduce_first: bool
+) -> list[np.ndarray]:
     """One pass: add up ``_expectations`` over all blocks, for each of the fits.
 
     With ``reduce_first``, the tasks' sums are too many to collect and are added by a shuffle.
@@ -266,7 +313,7 @@ def _sum_expectations(blocks: DataFrame, fits: list[_Fit], reduce_first: bool) -
             for row in batch.to_pylist():
                 if row["fit"] in targets:
                     theta, cells = targets[row["fit"]]
-                    sums[cells] += _expectations(Block.from_row(row), theta)
+                    sums[cells] += _expectations(Block.from_row(row), theta, states)
         used = np.flatnonzero(sums)
         yield pa.record_batch({"cell": used, "value": sums[used]})
 

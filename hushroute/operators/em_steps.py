@@ -2,17 +2,18 @@
 
 These steps work with any stored likelihoods and expose the posteriors. They handle
 ``width ** 2`` rows per noisy pair, so prefer ``em_fit`` when only the final weights are wanted.
-Weight tables have ``origin_start``, ``origin_end`` and ``theta``, one row per route.
+Weight tables have ``origin_start``, ``origin_end`` and ``theta``, one row per route, so the zone
+list bounds them.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hushroute.bounded import broadcast_if_small
 from hushroute.functions.bits import one_hot
 from hushroute.operators.reports import PAIR
 from hushroute.operators.routes import MASKED_ROUTE, share_of_total
@@ -41,7 +42,7 @@ def uniform_prior(support: DataFrame, width: int) -> DataFrame:
 
 def em_posterior(likelihoods: DataFrame, weights: DataFrame) -> DataFrame:
     """Expectation: the ``posterior`` of each weighted route given each noisy pair."""
-    joint = likelihoods.join(broadcast_if_small(weights), list(MASKED_ROUTE))
+    joint = likelihoods.join(F.broadcast(weights), list(MASKED_ROUTE))
     evidence = F.col("theta") * F.col("prob")
     posterior = F.try_divide(evidence, F.sum(evidence).over(Window.partitionBy(*PAIR)))
     return joint.withColumn("posterior", posterior).drop("theta", "prob")
@@ -85,10 +86,12 @@ def iterate_steps(
         cached(likelihoods.repartition(partitions, *PAIR).sortWithinPartitions(*PAIR)) as table,
     ):
         for step in range(1, stop.max_steps + 1):
+            began = time.monotonic()
             updated = checkpointed(em_update(histogram, em_posterior(table, weights)))
             change = em_step_size(weights, updated).first().step_size
             weights = updated
-            log.info("step %d: largest change %.6g", step, change)
+            seconds = time.monotonic() - began
+            log.info("step %d: largest change %.6g in %.2f s", step, change, seconds)
             if stop.stops(step, change, width**2):
                 break
     return weights

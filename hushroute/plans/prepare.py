@@ -69,12 +69,14 @@ def store_likelihood_table(
     mechanism: Mechanism = Mechanism(),
     fmt: str = "parquet",
     width: int | None = None,
+    external: bool = False,
 ) -> DataFrame:
     """Turn a noise stage into the likelihood of each distinct noisy pair under each route.
 
-    The width is the commonest string length unless it is given.
+    The width is the commonest string length unless it is given. For ``external``, see
+    ``read_stage``.
     """
-    reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt, width)
+    reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt, width, external)
     table = likelihood_table(reports, profile.width, mechanism)
     settings = {"width": profile.width, "rejected_rows": profile.rejected, **mechanism.rates}
     return write_stage(table, likelihood_path, fmt, settings)
@@ -86,13 +88,14 @@ def read_usable_reports(
     mechanism: Mechanism | None,
     fmt: str = "parquet",
     width: int | None = None,
+    external: bool = False,
 ) -> tuple[DataFrame, ReportProfile]:
     """A noise stage's usable rows and its profile; the number of rejected rows is logged.
 
     A stage noted as made with other bit probabilities than ``mechanism`` has is refused, because
     its likelihoods would be silently wrong.
     """
-    reports = read_stage(spark, noise_path, schemas.NOISE_STAGE, fmt)
+    reports = read_stage(spark, noise_path, schemas.NOISE_STAGE, fmt, external)
     noted = stage_settings(spark, noise_path) or {}
     for name, rate in (mechanism.rates if mechanism else {}).items():
         if not math.isclose(noted.get(name, rate), rate):

@@ -7,18 +7,22 @@ routes without any truth, see ``hushroute.plans.resume`` or ``estimate_routes``.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from hushroute.bounded import collect_at_most
 from hushroute.functions.bits import one_hot_masks
-from hushroute.operators.em_fit import fit_routes
+from hushroute.operators.em_fit import MAX_TASK_PAIRS, RouteFitter, Step
 from hushroute.operators.em_steps import iterate_steps, normalize_estimate, uniform_prior
 from hushroute.operators.estimates import route_estimates, start_from
 from hushroute.operators.evaluation import compare_with_truth
 from hushroute.operators.reports import (
+    PAIR,
+    RATES,
     ReportProfile,
     profile_reports,
     report_histogram,
@@ -29,7 +33,7 @@ from hushroute.plans.prepare import read_usable_reports
 from hushroute.session import checkpointed
 from hushroute.settings import Mechanism, StopRule
 from hushroute.sources import schemas
-from hushroute.sources.stages import export_result_csv, read_stage
+from hushroute.sources.stages import export_result_csv, read_stage, stage_settings
 from hushroute.zones import MAX_ROUTES, Zones
 
 log = logging.getLogger(__name__)
@@ -43,14 +47,19 @@ def recover_routes(
     mechanism: Mechanism = Mechanism(),
     stop: StopRule = StopRule(),
     fmt: str = "parquet",
+    external: bool = False,
+    task_pairs: int = MAX_TASK_PAIRS,
 ) -> DataFrame:
     """Recover routes from the origin and noise stages, and export them to ``<result>/<width>``.
 
-    Likelihoods are computed on the fly, so this is the form of the job to use at scale.
+    Likelihoods are computed on the fly, so this is the form of the job to use at scale. A fit of
+    more than ``task_pairs`` distinct pairs takes a distributed pass per step, and logs each as it
+    ends; a smaller one takes seconds, and its steps are logged afterwards. For ``external``, see
+    ``read_stage``.
     """
     mechanism.require_signal()
-    origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt)
-    reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt)
+    origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt, external)
+    reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt, external=external)
     _require_reports(profile, noise_path)
     masks = one_hot_masks(profile.width)
     prior = np.zeros((profile.width, profile.width))
@@ -59,9 +68,11 @@ def recover_routes(
     _log_settings(profile.width, profile.usable, stop)
 
     histogram = with_mechanism(report_histogram(reports), mechanism)
-    fit = checkpointed(fit_routes(histogram, stop, start=start_from(spark, prior)))
+    fitter = RouteFitter(histogram, task_pairs=task_pairs)
+    watched: list[Step] = []
+    fit = checkpointed(fitter.fit(stop, start_from(spark, prior), on_step=watched.append))
     deltas, converged = fit.select("deltas", "converged").collect()[0]
-    for step, change in enumerate(deltas, start=1):
+    for step, change in enumerate([] if watched else deltas, start=1):
         log.info("step %d: largest change %.6g", step, change)
     log.info("%s after %d steps", "converged" if converged else "not converged", len(deltas))
 
@@ -78,11 +89,15 @@ def recover_routes_from_likelihoods(
     result_path: str,
     stop: StopRule = StopRule(),
     fmt: str = "parquet",
+    external: bool = False,
 ) -> DataFrame:
-    """As ``recover_routes``, but taking the noise model from a stored likelihood stage."""
-    origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt)
-    likelihoods = read_stage(spark, likelihood_path, schemas.LIKELIHOOD_STAGE, fmt)
-    reports, profile = read_usable_reports(spark, noise_path, None, fmt)
+    """As ``recover_routes``, but taking the noise model from a stored likelihood stage.
+
+    A stage that was made from other reports or under other bit probabilities is refused.
+    """
+    origin = read_stage(spark, origin_path, schemas.ORIGIN_STAGE, fmt, external)
+    likelihoods = read_stage(spark, likelihood_path, schemas.LIKELIHOOD_STAGE, fmt, external)
+    reports, profile = read_usable_reports(spark, noise_path, None, fmt, external=external)
     _require_reports(profile, noise_path)
     width = profile.width
     _checked_routes(origin, origin_path, one_hot_masks(width))
@@ -91,10 +106,16 @@ def recover_routes_from_likelihoods(
         raise ValueError(f"the stage {likelihood_path} does not have the reports' width {width}")
     if not stored.usable:
         raise ValueError(f"the stage {likelihood_path} is empty")
+    _require_same_rates(spark, noise_path, likelihood_path)
+    histogram = report_histogram(reports)
+    (unscored,) = histogram.join(likelihoods, list(PAIR), "anti").agg(F.sum("reports")).first()
+    if unscored:
+        raise ValueError(
+            f"the stage {likelihood_path} is stale: it lacks {unscored} of {profile.usable} reports"
+        )
     _log_settings(width, profile.usable, stop)
 
-    prior = uniform_prior(origin, width)
-    estimate = iterate_steps(report_histogram(reports), likelihoods, prior, width, stop)
+    estimate = iterate_steps(histogram, likelihoods, uniform_prior(origin, width), width, stop)
     return _export(estimate, origin, result_path, width)
 
 
@@ -103,6 +124,13 @@ def _require_reports(profile: ReportProfile, path: str) -> None:
         raise ValueError(f"the stage {path} has no usable reports")
 
 
+def _require_same_rates(spark: SparkSession, noise_path: str, likelihood_path: str) -> None:
+    noise, likelihood = (stage_settings(spark, path) or {} for path in (noise_path, likelihood_path))
+    for name in noise.keys() & likelihood.keys() & set(RATES):
+        if not math.isclose(noise[name], likelihood[name]):
+            raise ValueError(f"the stage {likelihood_path} is stale: its {name} is not the noise's")
+
+
 def _checked_routes(origin: DataFrame, path: str, masks: Sequence[str]) -> list[Row]:
     routes = collect_at_most(origin.select(*MASKED_ROUTE), MAX_ROUTES, "origin stage")
     if not routes:

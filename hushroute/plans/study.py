@@ -30,6 +30,9 @@ class Study:
 
     Running again keeps finished stages, so stored noise is never redrawn, and redoes any stage
     that was cut short. A folder begun with other inputs or noise settings is refused.
+
+    Recovery does not read the likelihood stage, which has a row per noisy pair and route. It is
+    made only ``with_likelihoods``, or by preparing the study through it.
     """
 
     visits_path: str
@@ -39,6 +42,7 @@ class Study:
     mechanism: Mechanism = Mechanism()
     stop: StopRule = StopRule()
     fmt: str = "parquet"
+    with_likelihoods: bool = False
 
     def __post_init__(self) -> None:
         self.zones.first(self.zone_count)
@@ -65,7 +69,7 @@ class Study:
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Finish the stages, then recover the routes, export them and return the export."""
-        self.prepare(spark)
+        self.prepare(spark, "likelihood" if self.with_likelihoods else "noise")
         paths = [self.path(name) for name in ("origin", "noise", "result")]
         return recover_routes(spark, *paths, self.mechanism, self.stop, self.fmt)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hushroute.operators.reports import accepted_reports, usable_reports, with_mechanism
 from hushroute.operators.routes import route_counts
 from hushroute.operators.trips import weighted_trips
-from hushroute.session import scratch_folder
 from hushroute.settings import Mechanism, StopRule
+from hushroute.sources.files import temporary_folder
 from hushroute.sources.tables import read_table, read_zones, table_path
 from hushroute.sources.visit_files import restore_visit_files
 from hushroute.zones import Zones
@@ -46,11 +48,12 @@ class Inputs:
         """The true trips per route over all zones."""
         return route_counts(weighted_trips(self.table("taxi_visits"), self.zones))
 
-    def visit_files(self) -> str:
-        """Restore the archived raw files to a new scratch folder, and return its path."""
-        path = scratch_folder(self.spark, "visit-files")
-        restore_visit_files(self.table("visit_lines"), path)
-        return path
+    @contextmanager
+    def visit_files(self) -> Iterator[str]:
+        """The path of the archived raw files, restored for the duration of the block."""
+        with temporary_folder(self.spark, "visit-files") as path:
+            restore_visit_files(self.table("visit_lines"), path)
+            yield path
 
     def noise_stage(self, width: int) -> str:
         """The path of the stored study of that width."""

@@ -30,20 +30,23 @@ from hushroute.sources import schemas, stages, visit_files
 
 def read_visits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the raw visit files as a row; damaged fields are null."""
-    return visit_files.read_visits_csv(spark, Inputs(spark, data_dir).visit_files())
+    with Inputs(spark, data_dir).visit_files() as raw:
+        return checkpointed(visit_files.read_visits_csv(spark, raw))
 
 
 def ingest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw files into a validated table, and count each file's rows by their fate."""
     inputs = Inputs(spark, data_dir)
     store = VisitStore(spark, scratch_folder(spark, "visit-store"))
-    store.load(inputs.visit_files(), inputs.zones)
+    with inputs.visit_files() as raw:
+        store.load(raw, inputs.zones)
     return store.accounts()
 
 
 def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-zone noise stage as the jobs see it, damaged rows included."""
-    return stages.read_stage(spark, Inputs(spark, data_dir).noise_stage(WIDE), schemas.NOISE_STAGE)
+    path = Inputs(spark, data_dir).noise_stage(WIDE)
+    return stages.read_stage(spark, path, schemas.NOISE_STAGE, external=True)
 
 
 def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,28 +76,30 @@ def true_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files to the stored true probabilities of routes among 15 zones."""
     inputs = Inputs(spark, data_dir)
     path = scratch_folder(spark, "origin")
-    return prepare.store_true_routes(spark, inputs.visit_files(), path, inputs.zones, WIDE)
+    with inputs.visit_files() as raw:
+        return prepare.store_true_routes(spark, raw, path, inputs.zones, WIDE)
 
 
 def private_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files to the stored trips among 15 zones, with freshly noised endpoints."""
     inputs = Inputs(spark, data_dir)
     path = scratch_folder(spark, "noise")
-    return prepare.store_private_reports(
-        spark, inputs.visit_files(), path, inputs.zones, WIDE, STUDY_MECHANISM
-    )
+    with inputs.visit_files() as raw:
+        return prepare.store_private_reports(spark, raw, path, inputs.zones, WIDE, STUDY_MECHANISM)
 
 
 def likelihood_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored likelihood of each noisy pair of the 5-zone study under each route."""
     source, path = Inputs(spark, data_dir).noise_stage(NARROW), scratch_folder(spark, "likelihood")
-    return prepare.store_likelihood_table(spark, source, path, STUDY_MECHANISM)
+    return prepare.store_likelihood_table(spark, source, path, STUDY_MECHANISM, external=True)
 
 
 def likelihood_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 15-zone likelihood table, 225 rows per noisy pair, and total it per route."""
     source, path = Inputs(spark, data_dir).noise_stage(WIDE), scratch_folder(spark, "likelihood")
-    stored = prepare.store_likelihood_table(spark, source, path, STUDY_MECHANISM, width=WIDE)
+    stored = prepare.store_likelihood_table(
+        spark, source, path, STUDY_MECHANISM, width=WIDE, external=True
+    )
     return summarize_likelihoods(stored)
 
 
@@ -116,11 +121,12 @@ def recover_routes_at_first_large_step(spark: SparkSession, data_dir: str) -> Da
 
 def route_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole 5-zone study from the raw files, in two sittings: up to the noise, then the rest."""
-    inputs = Inputs(spark, data_dir)
-    visits_path, folder = inputs.visit_files(), scratch_folder(spark, "study")
-    study = Study(visits_path, folder, inputs.zones, NARROW, STUDY_MECHANISM, HUNDRED_STEPS)
-    study.prepare(spark, through="noise")
-    return study.run(spark)
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "study")
+    settings = (inputs.zones, NARROW, STUDY_MECHANISM, HUNDRED_STEPS)
+    with inputs.visit_files() as raw:
+        study = Study(raw, folder, *settings, with_likelihoods=True)
+        study.prepare(spark, through="noise")
+        return study.run(spark)
 
 
 def recover_routes_resume(spark: SparkSession, data_dir: str) -> DataFrame:
