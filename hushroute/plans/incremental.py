@@ -4,18 +4,24 @@ A late visit replaces the trip between its two neighbours by two trips, so earli
 remembered. They are kept as one short array per taxi and day, which stops growing once the taxi
 has been everywhere at every time. A delivery changes the counts by the trips of the days it adds
 to, minus the trips those days had before, and likewise for the trips that link a taxi's days.
+
+The days are stored in the order of a bucket of their taxi, so that a delivery reads only the
+Parquet pages of the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from itertools import chain, islice, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushroute.bounded import MAX_BROADCAST_ROWS
 from hushroute.functions.clock import SLOTS_PER_DAY, has_time
 from hushroute.operators.routes import ROUTE, route_probabilities
-from hushroute.operators.timelines import Timelines, measure_skew
+from hushroute.operators.timelines import Skew, Timelines, measure_skew
 from hushroute.operators.trips import listed_visits
 from hushroute.sources.batch_tables import BatchLog, UpsertTable
 from hushroute.sources.files import claim_folder
@@ -25,9 +31,14 @@ log = logging.getLogger(__name__)
 
 # Slots out of range fall into further ``part``s of 48, which bounds an array whatever the input.
 _DAY = ("taxi_id", "day_no", "part")
-_DAYS = "taxi_id string, day_no int, part int, visits array<int>"
+_DAYS = "bucket int, taxi_id string, day_no int, part int, visits array<int>"
 _COUNTS = "start_zone string, end_zone string, trips bigint, trips_change bigint, prob double"
 
+_BUCKETS = 16_384
+_MAX_BUCKET_RANGES = 64
+_MIN_GAP = 32
+_DAYS_WHEN_BUSY = 1024
+
 
 class RouteLedger:
     """The distinct visits of each taxi's days, and the route table after each delivery."""
@@ -35,19 +46,19 @@ class RouteLedger:
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
         self._zones = zones.by_code()
         claim_folder(spark, folder, {"zones": list(self._zones.codes)})
-        self._days = UpsertTable(spark, f"{folder}/days", _DAYS, _merge_days)
+        self._days = UpsertTable(spark, f"{folder}/days", _DAYS, _merge_days, sort_by=["bucket"])
         self._counts = BatchLog(spark, f"{folder}/routes", _COUNTS)
 
     def apply(self, delivery: int, visits: DataFrame) -> None:
         """Take in one delivery of raw visits. Applying it again changes nothing."""
-        finished = self._counts.batches()
-        if delivery in finished:
+        if self._counts.has(delivery):
             log.info("delivery %d has been applied already", delivery)
             return
-        if finished and delivery < finished[-1]:
-            raise ValueError(f"delivery {delivery} cannot follow delivery {finished[-1]}")
-        if cut_short := set(self._days.batches()[-1:]) - {*finished, delivery}:
-            raise ValueError(f"delivery {cut_short.pop()} was cut short and must be applied first")
+        last = self._counts.last()
+        if last is not None and delivery < last:
+            raise ValueError(f"delivery {delivery} cannot follow delivery {last}")
+        if (begun := self._days.last()) not in (last, delivery):
+            raise ValueError(f"delivery {begun} was cut short and must be applied first")
 
         placed = (
             listed_visits(visits, self._zones)
@@ -55,17 +66,19 @@ class RouteLedger:
             .withColumn("zone", self._zones.position("start_zone") - 1)
         )
         self._days.upsert(delivery, _as_days(placed, len(self._zones)))
-        days = _touched_days(self._days.unmerged(delivery), delivery)
+        known_busy = [] if last is None else self._counts.note(last)["busy_buckets"]
+        reach = _Reach.of(self._days.stored_by(delivery), known_busy)
+        days = _touched_days(self._days.unmerged(delivery), delivery, reach)
         moves = _changed_moves(days, len(self._zones))
         counts = _updated_counts(self._counts.latest(), _trip_changes(placed, moves), self._zones)
-        self._counts.append(delivery, counts)
+        self._counts.append(delivery, counts, busy_buckets=sorted(reach.busy_buckets))
 
     def catch_up(self, visits: DataFrame, at_most: int | None = None) -> None:
-        """Apply the unfinished deliveries of a table by ascending ``batch_no``, one at a time."""
-        finished = set(self._counts.batches())
-        numbers = visits.select("batch_no").distinct().toLocalIterator()
-        pending = sorted(number for (number,) in numbers if number not in finished)
-        for delivery in pending[:at_most]:
+        """Apply a table's deliveries after the last finished one, by ascending ``batch_no``."""
+        last = self._counts.last()
+        pending = visits if last is None else visits.where(F.col("batch_no") > last)
+        numbers = pending.select("batch_no").distinct().orderBy("batch_no").toLocalIterator()
+        for (delivery,) in islice(numbers, at_most):
             self.apply(delivery, visits.where(F.col("batch_no") == delivery))
 
     def history(self) -> DataFrame:
@@ -85,35 +98,66 @@ def _as_days(visits: DataFrame, width: int) -> DataFrame:
     part = F.floor(F.col("time_slot") / SLOTS_PER_DAY).cast("int")
     slot = F.coalesce(F.pmod("time_slot", F.lit(SLOTS_PER_DAY)), F.lit(0))
     return visits.groupBy("taxi_id", "day_no", part.alias("part")).agg(
-        F.collect_set(slot * width + F.col("zone")).alias("visits")
+        F.pmod(F.xxhash64("taxi_id"), F.lit(_BUCKETS)).cast("int").alias("bucket"),
+        F.collect_set(slot * width + F.col("zone")).alias("visits"),
     )
 
 
 def _merge_days(days: DataFrame) -> DataFrame:
-    return days.groupBy(*_DAY).agg(_sorted_union(F.col("visits")).alias("visits"))
+    return days.groupBy("bucket", *_DAY).agg(_sorted_union(F.col("visits")).alias("visits"))
 
 
 def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
 
-def _touched_days(stored: DataFrame, delivery: int) -> Timelines:
+@dataclass(frozen=True)
+class _Reach:
+    """The taxis and buckets of a delivery, and all buckets known to hold a taxi of many days."""
+
+    taxis: DataFrame
+    buckets: set[int]
+    busy_buckets: set[int]
+
+    @classmethod
+    def of(cls, days: DataFrame, known_busy: list[int]) -> _Reach:
+        busy = F.when(F.col("count") > _DAYS_WHEN_BUSY, F.col("bucket"))
+        summary = F.sum("count"), F.collect_set("bucket"), F.collect_set(busy)
+        rows, buckets, busy = days.groupBy("bucket", "taxi_id").count().agg(*summary).collect()[0]
+        taxis = days.select("taxi_id")
+        is_small = (rows or 0) <= MAX_BROADCAST_ROWS
+        return cls(F.broadcast(taxis) if is_small else taxis.distinct(), {*buckets}, {*known_busy, *busy})
+
+
+def _in_buckets(buckets: set[int]) -> Column:
+    """A filter that Parquet can apply: a few ranges that leave out the widest gaps."""
+    if not buckets:
+        return F.lit(False)
+    gaps = sorted(pairwise(sorted(buckets)), key=lambda gap: gap[0] - gap[1])
+    gaps = [(a, b) for a, b in gaps[: _MAX_BUCKET_RANGES - 1] if b - a > _MIN_GAP]
+    bounds = sorted([min(buckets), *chain.from_iterable(gaps), max(buckets)])
+    return F.expr(" OR ".join(f"bucket BETWEEN {a} AND {b}" for a, b in zip(bounds[::2], bounds[1::2])))
+
+
+def _touched_days(stored: DataFrame, delivery: int, reach: _Reach) -> Timelines:
     """All days of the delivery's taxis, with their visits ``before`` and ``after`` it.
 
-    Busy taxis are taken without asking, since a join would bring all their days to one task.
+    Busy taxis are looked for only in the buckets known to have one. They are taken without
+    asking, since a join would bring all their days to one task.
     """
     taxi, *order = _DAY
-    skew = measure_skew(stored, taxi, order)
+    stored = stored.where(_in_buckets(reach.buckets))
+    if suspects := reach.buckets & reach.busy_buckets:
+        skew = measure_skew(stored.where(_in_buckets(suspects)), taxi, order)
+    else:
+        skew = Skew()
     is_new, is_busy = F.col("batch") == delivery, F.col(taxi).isin(*skew.busy)
-    others = stored.where(~is_busy)
-    days = (
-        others.join(others.where(is_new).select(taxi), taxi, "semi")
-        .unionByName(stored.where(is_busy))
-        .groupBy(*_DAY)
-        .agg(
-            _sorted_union(F.when(~is_new, F.col("visits"))).alias("before"),
-            _sorted_union(F.col("visits")).alias("after"),
-        )
+    touched = stored.where(~is_busy).join(reach.taxis, taxi, "semi")
+    # Without a busy taxi, one shuffle serves both the grouping by day and the look-ahead.
+    touched = touched.unionByName(stored.where(is_busy)) if skew.busy else touched.repartition(taxi)
+    days = touched.groupBy(*_DAY).agg(
+        _sorted_union(F.when(~is_new, F.col("visits"))).alias("before"),
+        _sorted_union(F.col("visits")).alias("after"),
     )
     return Timelines.of(days, taxi, order, skew)
 

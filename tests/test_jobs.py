@@ -9,7 +9,8 @@ import pytest
 from hushroute import Mechanism, StopRule, Zones
 from hushroute.bounded import local_table
 from hushroute.cli import main
-from hushroute.plans import prepare, recover
+from hushroute.operators.timelines import measure_skew
+from hushroute.plans import incremental, prepare, recover
 from hushroute.plans.incremental import RouteLedger
 from hushroute.plans.ingest import VisitStore
 from hushroute.plans.resume import resume_recovery
@@ -19,7 +20,7 @@ from hushroute.sources import schemas
 from hushroute.sources.batch_tables import BatchLog
 from hushroute.sources.stages import stage_settings, write_stage
 from hushroute.sources.visit_files import HEADER
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_scanned
 
 ZONES = Zones()
 A, B, C = ZONES.codes[:3]
@@ -134,16 +135,28 @@ def test_recovery_logs_its_steps_and_refuses_stages_that_do_not_fit(spark, tmp_p
             recover.recover_routes_from_likelihoods(spark, origin, noise, likelihoods, result)
 
 
+def test_likelihoods_of_earlier_noise_are_refused(spark, tmp_path, visits_path):
+    origin, noise, table, result = (str(tmp_path / name) for name in ("o", "n", "l", "r"))
+    prepare.store_true_routes(spark, visits_path, origin, ZONES, 8)
+    prepare.store_private_reports(spark, visits_path, noise, ZONES, 8)
+    prepare.store_likelihood_table(spark, noise, table)
+    for message, mechanism in [("lacks", Mechanism()), ("its q", Mechanism(epsilon=2.0))]:
+        prepare.store_private_reports(spark, visits_path, noise, ZONES, 8, mechanism)
+        with pytest.raises(ValueError, match=f"is stale.*{message}"):
+            recover.recover_routes_from_likelihoods(spark, origin, noise, table, result)
+
+
 def test_a_restarted_study_keeps_its_noise_and_redoes_a_torn_stage(spark, tmp_path, visits_path):
     folder = tmp_path / "study"
     study = Study(visits_path, str(folder), ZONES, zone_count=2, stop=StopRule.exactly(3))
-    study.prepare(spark, through="noise")
+    study.run(spark)
     finished = {stage: data_files(folder / stage) for stage in ("origin", "noise")}
     assert not (folder / "likelihood").exists()
     # A made-up leftover of a write that was cut short.
     (folder / "likelihood").mkdir()
     (folder / "likelihood" / "part-torn.parquet").write_text("not Parquet")
 
+    study = replace(study, with_likelihoods=True)
     assert sum(row.noise_prob for row in study.run(spark).collect()) == pytest.approx(1)
     assert {stage: data_files(folder / stage) for stage in finished} == finished
     assert spark.read.parquet(study.path("likelihood")).count() == 16 * 4
@@ -234,6 +247,36 @@ def test_a_late_visit_splits_a_trip_and_deliveries_count_once(spark, tmp_path):
         RouteLedger(spark, str(tmp_path), ZONES.first(3))
 
 
+def test_a_small_delivery_reads_a_small_part_of_the_state(spark, tmp_path):
+    def visits(count, day, zone):
+        columns = "string(id * 7 % 100000) AS taxi_id", f"int({day}) AS day_no", "5 AS time_slot"
+        return spark.range(count).selectExpr(*columns, f"'{zone}' AS dest")
+
+    ledger = RouteLedger(spark, str(tmp_path), ZONES)
+    ledger.apply(1, visits(400_000, "2 * (id DIV 100000)", A))
+    assert 0 < rows_scanned(spark, lambda: ledger.apply(2, visits(2, "3", B))) < 20_000
+    counts = ledger.current().drop("prob")
+    assert_same_rows(counts, [(A, A, 299_998), (A, B, 2), (B, A, 2)])
+
+
+def test_a_taxi_with_very_many_days_stays_known_as_busy(spark, tmp_path, monkeypatch):
+    def visits(first, end, step, zone):
+        columns = "'busy' AS taxi_id", "int(id) AS day_no", "5 AS time_slot", f"'{zone}' AS dest"
+        return spark.range(first, end, step).selectExpr(*columns)
+
+    def measure_finely(*arguments):
+        measured.append(measure_skew(*arguments, busy_rows=256, section_rows=256))
+        return measured[-1]
+
+    measured = []
+    monkeypatch.setattr(incremental, "measure_skew", measure_finely)
+    RouteLedger(spark, str(tmp_path), ZONES).apply(1, visits(0, 4000, 2, A))
+    ledger = RouteLedger(spark, str(tmp_path), ZONES)
+    ledger.apply(2, visits(1, 3900, 100, B))
+    assert [skew.cuts is not None for skew in measured] == [True, True]
+    assert_same_rows(ledger.current().drop("prob"), [(A, A, 1960), (A, B, 39), (B, A, 39)])
+
+
 def test_a_delivery_that_was_cut_short_cannot_be_skipped(spark, tmp_path):
     schema = "taxi_id string, day_no int, time_slot int, dest string"
     visits = local_table(spark, [("T", 1, 5, A), ("T", 1, 5, A), ("T", 3, 5, C)], schema)
