@@ -22,7 +22,7 @@ from hushroute.sources import schemas
 from hushroute.sources.stages import STAGE_FORMATS, read_stage, write_stage
 from hushroute.streaming.budget import BudgetAlerts
 from hushroute.streaming.estimates import LiveTopRoutes, OnlineRoutes
-from hushroute.streaming.job import StreamJob, read_inbox
+from hushroute.streaming.job import BATCH_BYTES, StreamJob, read_inbox
 from hushroute.streaming.reports import DailyDepartures, LiveHistogram, ReportIntake
 from hushroute.streaming.visits import LiveRoutes, PrivateVisits
 from hushroute.zones import SEOUL_DISTRICTS, Zones
@@ -49,6 +49,9 @@ _OPTIONS = {
     "threshold": {"type": float, "default": StopRule.threshold, "help": "size of a large step"},
     "until": {"choices": STOP_CONDITIONS, "default": StopRule.until, "help": "when to stop early"},
     "through": {"choices": STAGES, "help": "stop after this stage"},
+    "with-likelihoods": {"action": "store_true", "help": "also store the likelihood stage"},
+    "external": {"action": "store_true", "help": "accept input stages that have no marker"},
+    "batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "input per micro-batch"},
     "inbox": {"required": True, "help": "folder in which new Parquet files arrive"},
     "every": {"help": 'keep running, with a batch at this interval, such as "5 minutes"'},
     "campaigns": {"required": True, "help": "Parquet table of the campaigns' noise settings"},
@@ -61,7 +64,9 @@ _OPTIONS = {
 _ZONE_OPTIONS = ("zones", "dest-size")
 _NOISE_OPTIONS = ("epsilon", "p", "q-rule")
 _STOP_OPTIONS = ("max-steps", "threshold", "until")
-_STREAM_OPTIONS = ("inbox", "output", "every")
+_STAGE_OPTIONS = ("format", "external")
+_STUDY_OPTIONS = ("through", "with-likelihoods", "format")
+_STREAM_OPTIONS = ("inbox", "output", "every", "batch-bytes")
 _REPORT_OPTIONS = (*_STREAM_OPTIONS, "campaigns")
 
 
@@ -81,25 +86,26 @@ def _private_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _likelihood_table(spark: SparkSession, args: Namespace) -> None:
     """Store the likelihood of every noisy pair under every route."""
-    paths = (args.noise, args.likelihood)
-    prepare.store_likelihood_table(spark, *paths, _mechanism(args), args.format)
+    prepare.store_likelihood_table(
+        spark, args.noise, args.likelihood, _mechanism(args), args.format, external=args.external
+    )
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Recover the routes from the origin and noise stages, and export them."""
-    paths = (args.origin, args.noise, args.output)
-    recover.recover_routes(spark, *paths, _mechanism(args), _stop_rule(args), args.format)
+    paths, stop = (args.origin, args.noise, args.output), _stop_rule(args)
+    recover.recover_routes(spark, *paths, _mechanism(args), stop, args.format, args.external)
 
 
 def _recover_from_likelihoods(spark: SparkSession, args: Namespace) -> None:
     """Recover the routes from all three stages, and export them."""
-    paths = (args.origin, args.noise, args.likelihood, args.output)
-    recover.recover_routes_from_likelihoods(spark, *paths, _stop_rule(args), args.format)
+    paths, stop = (args.origin, args.noise, args.likelihood, args.output), _stop_rule(args)
+    recover.recover_routes_from_likelihoods(spark, *paths, stop, args.format, args.external)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Recover all routes without any truth, continuing from saved progress."""
-    reports = read_stage(spark, args.noise, schemas.NOISE_STAGE, args.format)
+    reports = read_stage(spark, args.noise, schemas.NOISE_STAGE, args.format, args.external)
     zones = Zones(args.zones).first(args.dest_size)
     resume_recovery(reports, args.state, args.output, zones, _mechanism(args), args.max_steps)
 
@@ -107,7 +113,7 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Run or restart a whole study, from raw visit files to the exported routes."""
     settings = (Zones(args.zones), args.dest_size, _mechanism(args), _stop_rule(args), args.format)
-    study = Study(args.visits, args.output, *settings)
+    study = Study(args.visits, args.output, *settings, args.with_likelihoods)
     if args.through:
         study.prepare(spark, args.through)
     else:
@@ -178,19 +184,25 @@ _JOBS = {
         _private_reports,
         ("visits", "noise", *_ZONE_OPTIONS, *_NOISE_OPTIONS, "format"),
     ),
-    "likelihood-table": (_likelihood_table, ("noise", "likelihood", *_NOISE_OPTIONS, "format")),
-    "recover": (_recover, ("origin", "noise", "output", *_NOISE_OPTIONS, *_STOP_OPTIONS, "format")),
+    "likelihood-table": (
+        _likelihood_table,
+        ("noise", "likelihood", *_NOISE_OPTIONS, *_STAGE_OPTIONS),
+    ),
+    "recover": (
+        _recover,
+        ("origin", "noise", "output", *_NOISE_OPTIONS, *_STOP_OPTIONS, *_STAGE_OPTIONS),
+    ),
     "recover-from-likelihoods": (
         _recover_from_likelihoods,
-        ("origin", "noise", "likelihood", "output", *_STOP_OPTIONS, "format"),
+        ("origin", "noise", "likelihood", "output", *_STOP_OPTIONS, *_STAGE_OPTIONS),
     ),
     "resume": (
         _resume,
-        ("noise", "state", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, "max-steps", "format"),
+        ("noise", "state", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, "max-steps", *_STAGE_OPTIONS),
     ),
     "study": (
         _study,
-        ("visits", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, *_STOP_OPTIONS, "through", "format"),
+        ("visits", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, *_STOP_OPTIONS, *_STUDY_OPTIONS),
     ),
     "ingest": (_ingest, ("visits", "store", "zones")),
     "release": (_release, ("store", "output", *_ZONE_OPTIONS, *_NOISE_OPTIONS, "format")),
@@ -226,11 +238,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _follow(job: StreamJob, args: Namespace, schema: str = schemas.DEVICE_REPORTS) -> None:
-    stream = read_inbox(job.spark, args.inbox, schema)
+    stream = read_inbox(job.spark, args.inbox, schema, args.batch_bytes)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
         job.catch_up(stream)
+        job.settle()
 
 
 def _campaigns(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hushroute.functions.draws import new_secret
 from hushroute.queries.inputs import HUNDRED_STEPS, STUDY_MECHANISM, Inputs
 from hushroute.session import scratch_folder
+from hushroute.sources.files import temporary_folder
 from hushroute.streaming.budget import BudgetAlerts
 from hushroute.streaming.estimates import LiveTopRoutes, OnlineRoutes
 from hushroute.streaming.job import StreamJob
@@ -84,10 +85,10 @@ def stream_private_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_reports(inputs: Inputs, job: StreamJob) -> None:
-    feed = scratch_folder(inputs.spark, "report-feed")
-    replay(inputs.table("device_reports"), F.unix_micros("received_at"), feed, job)
+    with temporary_folder(inputs.spark, "report-feed") as feed:
+        replay(inputs.table("device_reports"), F.unix_micros("received_at"), feed, job)
 
 
 def _replay_visits(inputs: Inputs, job: StreamJob) -> None:
-    feed = scratch_folder(inputs.spark, "visit-feed")
-    replay(inputs.table("taxi_visits"), F.col("batch_no"), feed, job)
+    with temporary_folder(inputs.spark, "visit-feed") as feed:
+        replay(inputs.table("taxi_visits"), F.col("batch_no"), feed, job)

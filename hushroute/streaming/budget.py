@@ -27,7 +27,7 @@ class BudgetAlerts(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, campaigns: DataFrame, allowance: float = 100.0
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, allowance=allowance)
         self._campaigns = campaigns
         self._allowance = allowance
         self._balances = UpsertTable(spark, f"{folder}/balances", _BALANCE, newest_per("taxi_id"))
@@ -40,9 +40,9 @@ class BudgetAlerts(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         known = with_campaign(stream.where(F.col("taxi_id").isNotNull()), self._campaigns)
         costs = known.select("taxi_id", *_RECEIPT_ORDER, report_cost().alias("spent"))
-        return first_deliveries(costs).writeStream.foreachBatch(self._settle)
+        return first_deliveries(costs).writeStream.foreachBatch(self._book)
 
-    def _settle(self, costs: DataFrame, batch: int) -> None:
+    def _book(self, costs: DataFrame, batch: int) -> None:
         with cached(costs):
             opening = self._balances.read(before=batch)
             with cached(advance_balances(opening, costs, self._allowance)) as changed:

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hushroute.bounded import MAX_CAMPAIGNS, broadcast_if_small, collect_at_most
 from hushroute.operators.blocks import WIDTHS
 from hushroute.operators.em_fit import fit_routes
-from hushroute.operators.estimates import estimate_routes, route_estimates
-from hushroute.operators.reports import (
-    PAIR,
-    RATES,
-    report_histogram,
-    usable_deliveries,
-    with_campaign,
-)
+from hushroute.operators.estimates import route_estimates
+from hushroute.operators.reports import PAIR, RATES, usable_deliveries, with_campaign
 from hushroute.operators.routes import ROUTE, top_routes
 from hushroute.session import cached
 from hushroute.settings import StopRule
@@ -28,12 +24,16 @@ from hushroute.zones import Zones
 
 _CAMPAIGN = ["campaign_id"]
 
+# A fit counts whole reports, so a report that has faded counts as a part of this many.
+_FULL_WEIGHT = 1 << 20
+
 
 class LiveTopRoutes(LiveHistogram):
-    """Rank each campaign's ``k`` busiest routes after every batch, from all reports so far.
+    """Keep each campaign's ``k`` busiest routes current, recovered from all its reports so far.
 
-    Each refit starts from equal weights, so the ranking does not depend on how the reports were
-    batched. It costs a whole fit; choose the trigger interval to suit, or use ``OnlineRoutes``.
+    A batch refits only the campaigns that it has reports for, by ``running_steps`` from their
+    previous weights; the others are carried forward. ``settle`` replaces those provisional weights
+    by a whole fit from equal ones, so that the final ranking does not depend on the batches.
     """
 
     def __init__(
@@ -44,11 +44,20 @@ class LiveTopRoutes(LiveHistogram):
         zones: Zones,
         stop: StopRule = StopRule.exactly(100),
         k: int = 10,
+        running_steps: int = 5,
     ) -> None:
-        super().__init__(spark, folder, campaigns)
+        super().__init__(spark, folder, campaigns, zones=list(zones.codes), stop=asdict(stop))
         self._zones = zones
         self._stop = stop
+        self._running_stop = StopRule.exactly(running_steps)
         self._k = k
+        # Both tables number the batch n as 2n, and a settling after it as 2n + 1.
+        self._fits = UpsertTable(
+            spark,
+            f"{folder}/fits",
+            "campaign_id bigint, start_width int, end_width int, theta array<double>, final boolean",
+            newest_per(*_CAMPAIGN),
+        )
         self._rankings = BatchLog(
             spark,
             f"{folder}/ranking",
@@ -59,19 +68,38 @@ class LiveTopRoutes(LiveHistogram):
         """The latest ranking. A new one replaces it only once it is complete."""
         return self._rankings.latest()
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        super()._store(changed, batch)
-        histogram = with_campaign(self.counts.read(), self._campaigns)
-        estimate = estimate_routes(histogram, self._zones, self._stop, _CAMPAIGN)
-        self._rankings.append(batch, top_routes(estimate, self._k, "theta", _CAMPAIGN))
+    def settle(self) -> None:
+        last = self._fits.last()
+        if last is not None:
+            version = last | 1
+            provisional = self._fits.read(before=version).where(~F.col("final"))
+            self._refit(version, provisional, final=True)
+
+    def _take_in(self, reports: DataFrame, batch: int) -> None:
+        super()._take_in(reports, batch)
+        self._refit(2 * batch, reports, final=False)
+
+    def _refit(self, version: int, changed: DataFrame, final: bool) -> None:
+        last = self._rankings.last()
+        if last is not None and last >= version:
+            return
+        found = collect_at_most(changed.select(_CAMPAIGN).distinct(), MAX_CAMPAIGNS, "campaign list")
+        counts = self.counts.read().where(F.col("campaign_id").isin([row[0] for row in found]))
+        stop, start = (self._stop, None) if final else (self._running_stop, self._fits.read(version))
+        fits = fit_routes(with_campaign(counts, self._campaigns), stop, _CAMPAIGN, start)
+        self._fits.upsert(version, fits.withColumn("final", F.lit(final)))
+
+        estimate = route_estimates(self._fits.read(), self._zones)
+        self._rankings.append(version, top_routes(estimate, self._k, "theta", _CAMPAIGN))
+        self._rankings.expire(keep=[last, version])
 
 
 class OnlineRoutes(StreamJob):
     """Track each campaign's drifting route distribution without revisiting old reports.
 
     A batch is fitted for ``steps`` steps, starting from the previous estimate. The new estimate
-    is the mean of that fit and the previous one, weighted by their reports. Earlier reports lose
-    half their weight every ``half_life`` of receipt time.
+    is the mean of that fit and the previous one, weighted by their reports. Reports lose half their
+    weight every ``half_life`` of receipt time, within a batch as well as between batches.
     """
 
     # Every route starts a batch with at least this part of an equal share. Steps only multiply
@@ -87,9 +115,10 @@ class OnlineRoutes(StreamJob):
         half_life: timedelta = timedelta(days=7),
         steps: int = 50,
     ) -> None:
-        super().__init__(spark, folder)
         if half_life <= timedelta(0):
             raise ValueError(f"the half-life must be positive, not {half_life}")
+        seconds = half_life.total_seconds()
+        super().__init__(spark, folder, zones=list(zones.codes), half_life=seconds, steps=steps)
         self._campaigns = campaigns
         self._zones = zones
         self._half_life = half_life
@@ -119,18 +148,31 @@ class OnlineRoutes(StreamJob):
         start = previous.withColumn(
             "theta", F.transform("theta", lambda weight: (1 - self._REVIVAL) * weight + floor)
         )
-        with cached(reports):
-            histogram = report_histogram(reports, [*_CAMPAIGN, *RATES])
-            latest = reports.groupBy(*_CAMPAIGN).agg(F.max("received_at").alias("as_of"))
-            fitted = fit_routes(histogram, self._stop, _CAMPAIGN, start).join(latest, _CAMPAIGN)
+        latest = F.max("received_at").alias("as_of")
+        with cached(reports), cached(reports.groupBy(*_CAMPAIGN).agg(latest, F.count("*"))) as totals:
+            weight = F.round(_FULL_WEIGHT * self._fading(F.col("received_at"), F.col("as_of")))
+            histogram = (
+                reports.join(broadcast_if_small(totals), _CAMPAIGN)
+                .groupBy(*_CAMPAIGN, *RATES, *PAIR)
+                .agg(F.sum(weight.cast("long")).alias("reports"))
+            )
+            fitted = (
+                fit_routes(histogram, self._stop, _CAMPAIGN, start)
+                .withColumn("effective_reports", F.col("reports") / _FULL_WEIGHT)
+                .drop("reports")
+                .join(totals.toDF(*_CAMPAIGN, "as_of", "reports"), _CAMPAIGN)
+            )
             self._state.upsert(batch, self._blend(fitted, previous))
 
+    def _fading(self, then: Column, now: Column) -> Column:
+        age = F.coalesce(F.unix_seconds(now) - F.unix_seconds(then), F.lit(0))
+        return F.pow(0.5, age / self._half_life.total_seconds())
+
     def _blend(self, fitted: DataFrame, previous: DataFrame) -> DataFrame:
         as_of = F.greatest("new.as_of", "old.as_of")
-        age = F.unix_seconds(as_of) - F.unix_seconds("old.as_of")
-        faded = F.col("old.effective_reports") * F.pow(0.5, age / self._half_life.total_seconds())
-        effective = F.coalesce(faded, F.lit(0.0)) + F.col("new.reports")
-        gain = F.col("new.reports") / effective
+        faded = F.col("old.effective_reports") * self._fading(F.col("old.as_of"), as_of)
+        effective = F.coalesce(faded, F.lit(0.0)) + F.col("new.effective_reports")
+        gain = F.col("new.effective_reports") / effective
         theta = F.zip_with("old.theta", "new.theta", lambda old, new: old + gain * (new - old))
         return (
             fitted.alias("new")

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hushroute.session import SHUFFLE_PARTITIONS_SETTING, task_count
+from hushroute.sources.files import claim_folder
+
+BATCH_BYTES = 4 << 30
 
 # Used where the session says nothing. No report is too late, so state is never dropped and has
 # to live on disk rather than on the heap.
@@ -22,15 +25,27 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_inbox(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The stream of Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def read_inbox(
+    spark: SparkSession, path: str, schema: str | StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere below a folder.
+
+    A micro-batch takes whole files of about ``batch_bytes`` in all. The rest of a backlog waits
+    for the following ones.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(path)
 
 
 class StreamJob(ABC):
-    """A job that can be stopped at any moment and restarted without losing or repeating rows."""
+    """A job that can be stopped at any moment and restarted without losing or repeating rows.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Its folder is bound to the kind of job and to the ``settings`` that its tables depend on. A
+    restart with others is refused.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
+        claim_folder(spark, folder, {"job": type(self).__name__, **settings})
         self.spark = spark
         self.folder = folder
 
@@ -45,6 +60,9 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def settle(self) -> None:
+        """While the job is stopped, make final any results that are provisional as it runs."""
+
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and its sink."""

@@ -31,3 +31,4 @@ def replay(
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.publish(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
             job.catch_up(read_inbox(spark, inbox, table.schema))
+    job.settle()

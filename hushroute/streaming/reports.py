@@ -73,27 +73,35 @@ class ReportIntake(StreamJob):
 
 
 class LiveHistogram(StreamJob):
-    """Keep each campaign's counts of noisy pairs current, so that a fit can start at any time."""
+    """Keep each campaign's counts of noisy pairs current, so that a fit can start at any time.
 
-    def __init__(self, spark: SparkSession, folder: str, campaigns: DataFrame) -> None:
-        super().__init__(spark, folder)
+    A batch stores only its own counts, which are added to the others when the table is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, campaigns: DataFrame, **settings: object
+    ) -> None:
+        super().__init__(spark, folder, **settings)
         self._campaigns = campaigns
         self.counts = UpsertTable(
             spark,
             f"{folder}/histogram",
             "campaign_id bigint, noise_start string, noise_end string, reports bigint",
-            newest_per("campaign_id", *PAIR),
+            lambda rows: rows.groupBy("campaign_id", *PAIR).agg(F.sum("reports").alias("reports")),
+            sort_by=["campaign_id"],
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = usable_deliveries(stream, self._campaigns)
         reports = first_deliveries(usable.select("report_id", "campaign_id", *PAIR))
-        changed = report_histogram(reports, ["campaign_id"]).writeStream.outputMode("update")
-        return changed.foreachBatch(self._store)
+        return reports.writeStream.foreachBatch(self._store)
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            self.counts.upsert(batch, changed)
+    def _store(self, reports: DataFrame, batch: int) -> None:
+        with cached(reports):
+            self._take_in(reports, batch)
+
+    def _take_in(self, reports: DataFrame, batch: int) -> None:
+        self.counts.upsert(batch, report_histogram(reports, ["campaign_id"]))
 
 
 class DailyDepartures(StreamJob):
@@ -114,7 +122,7 @@ class DailyDepartures(StreamJob):
         zones: Zones,
         max_hours: int = 24,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, zones=list(zones.codes), max_hours=max_hours)
         self._campaigns = campaigns
         self._zones = zones
         self._max_hours = max_hours

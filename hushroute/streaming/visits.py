@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hushroute.bounded import local_table
 from hushroute.functions.clock import has_time
-from hushroute.functions.draws import secret_seed
+from hushroute.functions.draws import check_value, secret_seed
 from hushroute.operators.perturb import warn_if_understated, with_noisy_zone
 from hushroute.operators.reports import with_mechanism
 from hushroute.plans.incremental import RouteLedger
@@ -28,7 +28,7 @@ class LiveRoutes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
         super().__init__(spark, folder)
-        self.ledger = RouteLedger(spark, folder, zones)
+        self.ledger = RouteLedger(spark, f"{folder}/ledger", zones)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select("taxi_id", "day_no", "time_slot", "dest")
@@ -41,6 +41,7 @@ class PrivateVisits(StreamJob):
     The noise follows from ``secret`` and the ``identity`` columns, which must be unique per
     visit and the same when a batch is read again. So a retry or a restart with the same secret
     repeats the noise, and even an abandoned output file holds no second noising of a visit.
+    A restart with another secret, zone list or mechanism is refused.
     """
 
     _SCHEMA = "taxi_id string, day_no int, time_slot int, batch_no int, noise_zone string"
@@ -54,11 +55,12 @@ class PrivateVisits(StreamJob):
         secret: str,
         identity: Sequence[str] = FILE_ROW,
     ) -> None:
-        super().__init__(spark, folder)
+        self._seed = secret_seed(spark, secret, *identity)
+        key = {"secret_check": check_value(secret), "identity": list(identity)}
+        super().__init__(spark, folder, zones=list(zones.codes), **mechanism.rates, **key)
         warn_if_understated(mechanism)
         self._zones = zones
         self._mechanism = mechanism
-        self._seed = secret_seed(spark, secret, *identity)
         self._output = f"{folder}/visits"
 
     def visits(self) -> DataFrame:

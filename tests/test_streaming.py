@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta, timezone
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from hushroute import Mechanism, Zones
 from hushroute.bounded import local_table
+from hushroute.operators.em_fit import fit_routes
 from hushroute.queries import streams_sql, trips_sql
 from hushroute.queries.inputs import Inputs
 from hushroute.sources import files, schemas
+from hushroute.streaming import estimates
 from hushroute.streaming.budget import BudgetAlerts
-from hushroute.streaming.estimates import OnlineRoutes
+from hushroute.streaming.estimates import LiveTopRoutes, OnlineRoutes
+from hushroute.streaming.job import read_inbox
 from hushroute.streaming.replay import replay
 from hushroute.streaming.reports import DailyDepartures, LiveHistogram, ReportIntake
 from hushroute.streaming.visits import LiveRoutes, PrivateVisits
+from tests.brute_force import iterate, likelihood_matrix
 from tests.support import assert_same_rows, rows_of
 
 REPORT_JOBS = {
@@ -37,9 +42,10 @@ def crash_after_first_table(job, stream, monkeypatch):
     """Let a batch finish one of the job's tables, and fail before the batch is committed."""
     write_json = files.write_json
 
-    def finish_then_fail(*arguments):
-        write_json(*arguments)
-        raise OSError("lost the cluster")
+    def finish_then_fail(spark, path, content):
+        write_json(spark, path, content)
+        if path.endswith("_finished.json"):
+            raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "write_json", finish_then_fail)
@@ -91,7 +97,70 @@ def test_a_visit_that_is_read_again_gets_the_same_noise(spark, tmp_path):
     assert "dest" not in spark.read.parquet(str(tmp_path / "job" / "visits")).columns
 
 
-def test_online_estimates_follow_a_change_of_route(spark, tmp_path):
+def test_a_restart_with_other_settings_or_another_secret_is_refused(spark, tmp_path):
+    campaigns, zones, fewer = local_table(spark, [], schemas.CAMPAIGNS), Zones(), Zones().first(5)
+    # The secrets are made up for the test.
+    for kind, settings, *changed in [
+        (
+            PrivateVisits,
+            (zones, Mechanism(), "first secret"),
+            (fewer, Mechanism(), "first secret"),
+            (zones, Mechanism(epsilon=2.0), "first secret"),
+            (zones, Mechanism(), "second secret"),
+        ),
+        (DailyDepartures, (campaigns, zones), (campaigns, fewer), (campaigns, zones, 12)),
+        (OnlineRoutes, (campaigns, zones), (campaigns, zones, timedelta(days=1))),
+        (BudgetAlerts, (campaigns,), (campaigns, 50.0)),
+    ]:
+        folder = tmp_path / kind.__name__
+        kind(spark, str(folder), *settings)
+        kind(spark, str(folder), *settings)
+        assert "first secret" not in (folder / "_parameters.json").read_text()
+        for others in changed:
+            with pytest.raises(ValueError, match="other parameters"):
+                kind(spark, str(folder), *others)
+
+
+def test_a_backlog_is_taken_in_several_batches_without_loss(spark, built_tables, tmp_path):
+    inputs, inbox = Inputs(spark, built_tables.path), str(tmp_path / "inbox")
+    inputs.table("device_reports").repartition(3).write.parquet(inbox)
+    job = LiveHistogram(spark, str(tmp_path / "job"), inputs.table("campaigns"))
+    job.catch_up(read_inbox(spark, inbox, schemas.DEVICE_REPORTS, batch_bytes=1))
+    assert job.counts.last() == 2
+    assert_same_rows(job.counts.read(), built_tables.rows(streams_sql.CAMPAIGN_HISTOGRAMS))
+
+
+def test_only_campaigns_with_new_reports_are_refitted(spark, tmp_path, monkeypatch):
+    def watched_fit(histogram, stop, by, start):
+        fitted.append(({row.campaign_id for row in histogram.collect()}, stop.max_steps))
+        return fit_routes(histogram, stop, by, start)
+
+    def arrive(*campaigns):
+        rows = [(next(numbers), n, "T", None, None, "10", "01") for n in campaigns]
+        job.catch_up(deliver(local_table(spark, rows, schemas.DEVICE_REPORTS), tmp_path / "inbox"))
+
+    def top_weights():
+        return dict(job.ranking().where("route_rank = 1").select("campaign_id", "theta").collect())
+
+    fitted, numbers = [], count()
+    monkeypatch.setattr(estimates, "fit_routes", watched_fit)
+    campaigns = local_table(spark, [(1, 2, 1.0, 0.5), (2, 2, 1.0, 0.5)], schemas.CAMPAIGNS)
+    job = LiveTopRoutes(spark, str(tmp_path / "job"), campaigns, Zones(("a", "b")), running_steps=2)
+    steps = [weights.max() for weights in iterate(likelihood_matrix([("10", "01")]))]
+
+    arrive(1, 2)
+    arrive(2)
+    assert top_weights() == pytest.approx({1: steps[2], 2: steps[4]})
+    job.settle()
+    arrive(1)
+    job.settle()
+    job.settle()
+    assert top_weights() == pytest.approx({1: steps[100], 2: steps[100]})
+    assert fitted == [({1, 2}, 2), ({2}, 2), ({1, 2}, 100), ({1}, 2), ({1}, 100)]
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_online_estimates_follow_a_change_of_route(spark, tmp_path, deliveries):
     monday = datetime(2025, 3, 3, tzinfo=timezone.utc)
     weeks = [("10", "01"), ("01", "10"), ("01", "10")]
     rows = [
@@ -102,9 +171,11 @@ def test_online_estimates_follow_a_change_of_route(spark, tmp_path):
     campaigns = local_table(spark, [(1, 2, math.log(100), 0.99)], schemas.CAMPAIGNS)
     job = OnlineRoutes(spark, str(tmp_path / "job"), campaigns, Zones(("a", "b")))
     reports = local_table(spark, rows, schemas.DEVICE_REPORTS)
-    replay(reports, F.unix_micros("received_at"), str(tmp_path / "feed"), job)
-
-    estimates = {(row.start_zone, row.end_zone): row for row in job.estimates().collect()}
-    assert estimates["a", "b"].effective_reports == pytest.approx(25 + 50 + 100)
-    assert estimates["a", "b"].theta == pytest.approx(25 / 175)
-    assert estimates["b", "a"].theta == pytest.approx(150 / 175)
+    replay(reports, F.unix_micros("received_at"), str(tmp_path / "feed"), job, deliveries)
+
+    found = {(row.start_zone, row.end_zone): row for row in job.estimates().collect()}
+    assert found["a", "b"].effective_reports == pytest.approx(25 + 50 + 100)
+    # Fitted together, the two routes each explain a trace of the other's reports.
+    slack = {"abs": 1e-6} if deliveries == 1 else {}
+    assert found["a", "b"].theta == pytest.approx(25 / 175, **slack)
+    assert found["b", "a"].theta == pytest.approx(150 / 175, **slack)
