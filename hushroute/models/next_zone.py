@@ -6,27 +6,59 @@ The more trips a taxi has made, the nearer its own part comes to ``own_weight``.
 
 from __future__ import annotations
 
+from itertools import product
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushroute.models.profiles import as_matrix, zone_tallies
+from hushroute.models.profiles import as_matrix, tally_or_zeros, zone_tallies
+from hushroute.models.selection import best_candidate
 from hushroute.operators.lookups import skewed_left_join
-from hushroute.operators.routes import route_counts, route_matrix, smoothed_transitions
+from hushroute.operators.routes import ROUTE, route_counts, route_matrix, smoothed_transitions
 from hushroute.sources.stages import read_stage, stage_settings, write_stage
 from hushroute.zones import Zones
 
 _SCHEMA = "taxi_id string, ranked array<int>"
 
 
+class Blend(NamedTuple):
+    """A taxi's own destinations get half of ``own_weight`` once it has made ``prior_trips``."""
+
+    own_weight: float = 0.5
+    prior_trips: float = 1.0
+
+    def ranking(self, arrivals: np.ndarray, fleet: np.ndarray) -> np.ndarray:
+        """Per row of a taxi's arrivals, the zones' places from the likeliest end on."""
+        own = self.own_weight * arrivals / (arrivals.sum(axis=1, keepdims=True) + self.prior_trips)
+        return np.argsort(-(own + (1 - own.sum(axis=1, keepdims=True)) * fleet), kind="stable")
+
+
+# The first goes by the fleet alone.
+_CANDIDATES = [Blend(0), *(Blend(*pair) for pair in product((0.1, 0.2, 0.4, 0.8), (1, 8, 64)))]
+
+
+def choose_blend(earlier: DataFrame, later: DataFrame, zones: Zones, guesses: int = 3) -> Blend:
+    """The ``Blend`` with which ``earlier`` weighted trips best predict ``later`` ones."""
+    zones = zones.by_code()
+    fleet = smoothed_transitions(route_matrix(route_counts(earlier), zones, "trips"))
+
+    def is_right(rows: pa.RecordBatch, blend: Blend) -> np.ndarray:
+        start, end = (rows[side].to_numpy() - 1 for side in ROUTE)
+        ranking = blend.ranking(as_matrix(rows["tally"], len(fleet)), fleet[start])
+        return (ranking[:, :guesses] == end[:, None]).any(axis=1)
+
+    taxis = zone_tallies(earlier, "end_zone", zones, F.col("trips"))
+    validation = skewed_left_join(later, taxis, "taxi_id").select(
+        tally_or_zeros(zones), *(zones.position(side).alias(side) for side in ROUTE), "trips"
+    )
+    return best_candidate(validation, _CANDIDATES, is_right)
+
+
 def train_next_zone_model(
-    trips: DataFrame,
-    path: str,
-    zones: Zones,
-    guesses: int = 3,
-    own_weight: float = 0.3,
-    prior_trips: float = 5.0,
+    trips: DataFrame, path: str, zones: Zones, guesses: int = 3, blend: Blend = Blend()
 ) -> None:
     """Learn from weighted trips, and store each taxi's likeliest ends for every start zone."""
     zones = zones.by_code()
@@ -37,9 +69,7 @@ def train_next_zone_model(
 
     def rank(arrivals: np.ndarray) -> np.ndarray:
         """Per taxi, the places of the likeliest ends from the first zone, the second, ..."""
-        own = own_weight * arrivals / (arrivals.sum(axis=1, keepdims=True) + prior_trips)
-        rest = 1 - own.sum(axis=1, keepdims=True)
-        best = [np.argsort(-(own + rest * row), kind="stable")[:, :guesses] for row in fleet]
+        best = [blend.ranking(arrivals, row)[:, :guesses] for row in fleet]
         return np.hstack(best).astype(np.int32) + 1
 
     @F.arrow_udf("array<int>")

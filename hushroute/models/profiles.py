@@ -21,6 +21,11 @@ def zone_tallies(rows: DataFrame, zone: str, zones: Zones, weight: Column) -> Da
     )
 
 
+def tally_or_zeros(zones: Zones) -> Column:
+    """The left-joined ``tally``, with zeros for an unknown taxi."""
+    return F.coalesce("tally", F.array_repeat(F.lit(0).cast("long"), len(zones))).alias("tally")
+
+
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of arrays of one length as a matrix, a row per array."""
     return arrays.flatten().to_numpy().reshape(len(arrays), width)

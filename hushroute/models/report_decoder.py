@@ -1,54 +1,119 @@
 """An attacker with labelled history: guess the true start zone of new reports.
 
-Three kinds of evidence are multiplied per zone: how often the sender has started there, whether
-the zone's start bit is set, and whether the set end bits are usual destinations from there.
+Four kinds of evidence are multiplied per zone: how often the sender has started there, whether
+the zone's start bit is set, whether the set end bits are usual destinations from there, and how
+much busier than usual the zone is at that time of day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import product
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushroute.models.profiles import as_matrix, zone_tallies
+from hushroute.functions.clock import SLOTS_PER_DAY, is_valid_slot
+from hushroute.models.profiles import as_matrix, tally_or_zeros, zone_tallies
+from hushroute.models.selection import best_candidate
 from hushroute.operators.blocks import bit_matrix
 from hushroute.operators.lookups import skewed_left_join
 from hushroute.operators.reports import PAIR
-from hushroute.operators.routes import labelled_route_counts, route_matrix, smoothed_transitions
+from hushroute.operators.routes import ROUTE, smoothed_transitions
+from hushroute.operators.trips import is_between_zones
 from hushroute.settings import Mechanism
 from hushroute.zones import Zones
 
+_PERIODS = 8
+
+
+class Trust(NamedTuple):
+    """The powers to which the evidence of the ``bits`` and of the ``time`` is raised.
+
+    A sender's habits are smoothed with ``prior_trips`` trips of the whole fleet, which is all that
+    an unknown sender gets. The defaults take all evidence at face value.
+    """
+
+    bits: float = 1.0
+    time: float = 1.0
+    prior_trips: float = 1.0
+
+
+# The first goes by the sender's commonest zone alone.
+_CANDIDATES = [Trust(*values) for values in product((0, 0.25, 0.5, 1), (0, 0.5, 1), (1, 4, 16))]
+
+
+def choose_trust(earlier: DataFrame, later: DataFrame, zones: Zones, mechanism: Mechanism) -> Trust:
+    """The ``Trust`` with which ``earlier`` labelled reports best decode ``later`` ones."""
+    decode = _decoder(earlier, zones, mechanism)
+
+    def is_right(rows: pa.RecordBatch, trust: Trust) -> np.ndarray:
+        return decode(rows["evidence"], trust) == rows["truth"].to_numpy()
+
+    validation = _with_habits(later.where(zones.contains("start_zone")), earlier, zones).select(
+        _evidence(zones).alias("evidence"),
+        zones.position("start_zone").alias("truth"),
+        F.lit(1).alias("trips"),
+    )
+    return best_candidate(validation, _CANDIDATES, is_right)
+
 
 def predict_start_zones(
     history: DataFrame,
     reports: DataFrame,
     zones: Zones,
     mechanism: Mechanism,
-    prior_trips: float = 4.0,
-    habit_power: float = 1.5,
+    trust: Trust = Trust(),
 ) -> DataFrame:
-    """Add ``predicted_zone`` to usable reports. Only ``history`` needs true zones.
+    """Add ``predicted_zone`` to usable reports. Only ``history`` needs true zones."""
+    decode = _decoder(history, zones, mechanism)
 
-    A sender's habits are smoothed with ``prior_trips`` trips of the whole fleet, which
-    is all that an unknown sender gets. A ``habit_power`` above 1 asks for clear evidence before
-    the bits overrule a habit.
-    """
+    @F.arrow_udf("int")
+    def likeliest(evidence: pa.Array) -> pa.Array:
+        return pa.array(decode(evidence, trust))
+
+    predicted = zones.code_at(likeliest(_evidence(zones))).alias("predicted_zone")
+    return _with_habits(reports, history, zones).select(*reports.columns, predicted)
+
+
+def _decoder(
+    history: DataFrame, zones: Zones, mechanism: Mechanism
+) -> Callable[[pa.StructArray, Trust], np.ndarray]:
+    """Learn what holds for the whole fleet, as a function from evidence to zone positions."""
     width, odds_ratio = len(zones), mechanism.odds_ratio
-    routes = route_matrix(labelled_route_counts(history, zones), zones, "trips")
-    fleet_starts = (routes.sum(axis=1) + 1) / (routes.sum() + width)
-    transitions = smoothed_transitions(routes)
+    trips = np.zeros((_PERIODS + 1, width, width))
+    cells = history.where(is_between_zones(zones)).groupBy(_period(), *map(zones.position, ROUTE))
+    for period, start, end, count in cells.count().collect():
+        trips[period, start - 1, end - 1] = count
+    transitions, departures = smoothed_transitions(trips.sum(axis=0)), trips.sum(axis=2)
+    fleet_starts = (departures.sum(axis=0) + 1) / (trips.sum() + width)
+    busier = departures / fleet_starts + width
     by_code = np.argsort(zones.codes).astype(np.int32)
 
-    @F.arrow_udf("int")
-    def likeliest(tally: pa.Array, noise_start: pa.Array, noise_end: pa.Array) -> pa.Array:
-        habit = (as_matrix(tally, width) + prior_trips * fleet_starts) ** habit_power
-        start_bits = np.where(bit_matrix(noise_start), odds_ratio, 1.0)
-        end_bits = np.where(bit_matrix(noise_end), odds_ratio, 1.0) @ transitions.T
-        return pa.array(by_code[(habit * start_bits * end_bits)[:, by_code].argmax(axis=1)] + 1)
+    def decode(evidence: pa.StructArray, trust: Trust) -> np.ndarray:
+        tally, period, *pair = evidence.flatten()
+        start_bits, end_bits = (np.where(bit_matrix(bits), odds_ratio, 1.0) for bits in pair)
+        scores = as_matrix(tally, width) + trust.prior_trips * fleet_starts
+        scores *= (start_bits * (end_bits @ transitions.T)) ** trust.bits
+        scores *= busier[period.to_numpy()] ** trust.time
+        return by_code[scores[:, by_code].argmax(axis=1)] + 1
+
+    return decode
 
+
+def _with_habits(reports: DataFrame, history: DataFrame, zones: Zones) -> DataFrame:
     habits = zone_tallies(history, "start_zone", zones, F.lit(1)).drop("total")
-    tally = F.coalesce("tally", F.array_repeat(F.lit(0).cast("long"), width))
-    return skewed_left_join(reports, habits, "taxi_id").select(
-        *reports.columns, zones.code_at(likeliest(tally, *PAIR)).alias("predicted_zone")
-    )
+    return skewed_left_join(reports, habits, "taxi_id")
+
+
+def _evidence(zones: Zones) -> Column:
+    return F.struct(tally_or_zeros(zones), _period().alias("period"), *PAIR)
+
+
+def _period() -> Column:
+    """The part of the day, with one more for reports without a valid slot."""
+    part = F.floor(F.col("time_slot") / (SLOTS_PER_DAY // _PERIODS))
+    return F.when(is_valid_slot(), part).otherwise(_PERIODS)

@@ -6,37 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushroute.models.clusters import cluster_taxis
-from hushroute.models.next_zone import predict_next_zones, train_next_zone_model
-from hushroute.models.report_decoder import predict_start_zones
+from hushroute.models.next_zone import choose_blend, predict_next_zones, train_next_zone_model
+from hushroute.models.report_decoder import choose_trust, predict_start_zones
 from hushroute.operators.reports import PAIR
 from hushroute.operators.timelines import unfold
 from hushroute.operators.trips import TRIP_COLUMNS, is_between_zones, weighted_trips
 from hushroute.queries.inputs import STUDY_MECHANISM, WIDE, Inputs
-from hushroute.session import scratch_folder
-from hushroute.sources.stages import write_stage
+from hushroute.session import checkpointed, scratch_folder
+from hushroute.sources.files import spooled
 
+# Models learn from the days up to Friday. Their constants are those with which the days before
+# Friday best predict it, so later days play no part.
 _FRIDAY = 5
 
 
 def next_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from trips up to Friday, and guess three destinations for each later trip."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "next-zone")
-    trips = weighted_trips(inputs.table("taxi_visits"), inputs.zones)
-    trips = write_stage(trips, f"{folder}/trips")
-    trains = F.col("day_no") <= _FRIDAY
-    train_next_zone_model(trips.where(trains), f"{folder}/model", inputs.zones, guesses=3)
-    guessed = predict_next_zones(trips.where(~trains), f"{folder}/model")
+    inputs, path, day = Inputs(spark, data_dir), scratch_folder(spark, "next-zone"), F.col("day_no")
+    zones = inputs.zones
+    with spooled(weighted_trips(inputs.table("taxi_visits"), zones)) as trips:
+        blend = choose_blend(trips.where(day < _FRIDAY), trips.where(day == _FRIDAY), zones, 3)
+        train_next_zone_model(trips.where(day <= _FRIDAY), path, zones, 3, blend)
+        guessed = checkpointed(predict_next_zones(trips.where(day > _FRIDAY), path))
     return unfold(guessed, "trips").select(*TRIP_COLUMNS, "guesses")
 
 
 def report_decoder_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from labelled reports up to Friday, and guess the true start of all other reports."""
-    inputs = Inputs(spark, data_dir)
+    inputs, day = Inputs(spark, data_dir), F.col("day_no")
     zones = inputs.zones.first(WIDE)
-    labelled = inputs.study_rows(WIDE).where(is_between_zones(zones))
-    trains = (F.col("day_no") <= _FRIDAY).eqNullSafe(True)
-    others = labelled.where(~trains).select("taxi_id", "day_no", "time_slot", *PAIR, "start_zone")
-    return predict_start_zones(labelled.where(trains), others, zones, STUDY_MECHANISM)
+    rows = inputs.study_rows(WIDE).where(is_between_zones(zones))
+    split = rows.where(day < _FRIDAY), rows.where(day == _FRIDAY)
+    trust = choose_trust(*split, zones, STUDY_MECHANISM)
+    trains = (day <= _FRIDAY).eqNullSafe(True)
+    others = rows.where(~trains).select("taxi_id", "day_no", "time_slot", *PAIR, "start_zone")
+    return predict_start_zones(rows.where(trains), others, zones, STUDY_MECHANISM, trust)
 
 
 def taxi_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

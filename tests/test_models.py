@@ -1,12 +1,13 @@
 """The models on small cases with a known answer."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hushroute import Mechanism, Zones
 from hushroute.bounded import local_table
 from hushroute.models.clusters import cluster_taxis
-from hushroute.models.next_zone import predict_next_zones, train_next_zone_model
-from hushroute.models.report_decoder import predict_start_zones
+from hushroute.models.next_zone import Blend, choose_blend, predict_next_zones, train_next_zone_model
+from hushroute.models.report_decoder import Trust, choose_trust, predict_start_zones
 from tests.support import assert_same_rows
 
 ZONES = Zones(("d", "c", "b", "a"))
@@ -42,6 +43,30 @@ def test_next_zone_follows_a_taxis_habit_and_falls_back_on_the_fleet(spark, tmp_
     )
 
 
+def test_habits_are_blended_in_only_if_they_hold_on_the_validation_days(spark):
+    def trips(ends, count):
+        return local_table(spark, [(f"T{n}", "a", end, count) for n, end in enumerate(ends)], TRIPS)
+
+    assert choose_blend(trips("abcd", 30), trips("abcd", 30), ZONES, guesses=1).own_weight > 0
+    assert choose_blend(trips("abcd", 30), trips("bcda", 30), ZONES, guesses=1) == Blend(0)
+    assert choose_blend(trips("abcd", 30), trips("abcd", 1), ZONES, guesses=1) == Blend(0)
+
+
+def test_the_decoder_learns_to_go_by_the_time_where_nothing_else_tells(spark):
+    reports = spark.range(200).selectExpr(
+        "'T' AS taxi_id",
+        "int(id % 2 * 40) AS time_slot",
+        "IF(id % 2 = 0, 'a', 'c') AS start_zone",
+        "'b' AS end_zone",
+        "'0000' AS noise_start",
+        "'0000' AS noise_end",
+    )
+    trust = choose_trust(reports, reports, ZONES, Mechanism())
+    assert trust == Trust(bits=0, time=0.5)
+    predicted = predict_start_zones(reports, reports, ZONES, Mechanism(), trust)
+    assert predicted.where("predicted_zone != start_zone").isEmpty()
+
+
 def test_next_zone_without_training_guesses_the_lowest_codes(spark, tmp_path):
     train_next_zone_model(local_table(spark, [], TRIPS), str(tmp_path), ZONES)
     guessed = predict_next_zones(local_table(spark, [("T", "d", "d", 1)], TRIPS), str(tmp_path))
@@ -56,5 +81,6 @@ def test_only_strong_bits_overrule_a_senders_habit(spark, epsilon, expected):
         [("T", "0010", "0000"), (None, "0010", "0000")],
         "taxi_id string, noise_start string, noise_end string",
     )
+    history, reports = (rows.withColumn("time_slot", F.lit(0)) for rows in (history, reports))
     predicted = predict_start_zones(history, reports, ZONES, Mechanism(epsilon))
     assert_same_rows(predicted.select("taxi_id", "predicted_zone"), [("T", expected), (None, "b")])
