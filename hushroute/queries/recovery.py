@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushroute.functions.clock import is_in_week
-from hushroute.operators import bootstrap, em_steps, estimates, evaluation, moments, screening
+from hushroute.operators import (
+    bootstrap,
+    em_steps,
+    estimates,
+    evaluation,
+    moments,
+    passages,
+    screening,
+)
 from hushroute.operators.reports import RATES, report_histogram
 from hushroute.operators.routes import ROUTE, top_routes
-from hushroute.plans import sweeps
+from hushroute.plans import sweeps, ways
 from hushroute.plans.breakdowns import store_campaign_routes
+from hushroute.plans.progress import watch_campaign_fits
 from hushroute.queries.inputs import (
     HUNDRED_STEPS,
     NARROW,
@@ -62,6 +71,13 @@ def em_fit_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_campaign_routes(deliveries, campaigns, path, inputs.zones, UNTIL_CONVERGED)
 
 
+def em_live_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that fitting every campaign writes as it runs: each step's change and seconds."""
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "watched-routes")
+    deliveries, campaigns = inputs.table("device_reports"), inputs.table("campaigns")
+    return watch_campaign_fits(deliveries, campaigns, path, inputs.zones, UNTIL_CONVERGED)
+
+
 def em_fit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fit per zone count over all its campaigns; each report keeps its own settings."""
     inputs = Inputs(spark, data_dir)
@@ -129,6 +145,28 @@ def compare_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compared(spark, data_dir, NARROW).select(*ROUTE, "origin_prob", "noise_prob")
 
 
+def top_recovered_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest two-leg paths among 15 zones, from each taxi's consecutive noisy trips."""
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "path-weights")
+    reports, zones = inputs.table("noisy_trips_wide"), inputs.zones.first(WIDE)
+    weights = ways.store_path_weights(reports, path, zones, STUDY_MECHANISM, HUNDRED_STEPS)
+    return passages.top_recovered_paths(weights, 10)
+
+
+def reconstruct_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest zone of each stop of each taxi, from its linked device reports."""
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "reconstructed-ways")
+    deliveries, campaigns = inputs.table("device_reports"), inputs.table("campaigns")
+    return ways.store_reconstructed_ways(deliveries, campaigns, path, inputs.zones, UNTIL_CONVERGED)
+
+
+def synthetic_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invented ways that follow the recovered 15-zone routes, to analyse in place of true ones."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "synthetic-ways")
+    reports, zones = inputs.table("noisy_trips_wide"), inputs.zones.first(WIDE)
+    return ways.release_synthetic_ways(reports, folder, zones, STUDY_MECHANISM, HUNDRED_STEPS)
+
+
 def top_recovered_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest of the 15-zone routes by noisy reports alone, beside their true shares."""
     ranked = top_routes(_compared(spark, data_dir, WIDE), 10, "noise_prob")

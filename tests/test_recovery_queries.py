@@ -1,12 +1,16 @@
 """The iterative queries agree with a brute-force fit on the explicit likelihood matrix."""
 
+import logging
 import math
+import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pytest
 
+from hushroute.plans import recover
 from hushroute.queries import inputs_sql, privacy_sql, recovery, stages, streams
 from tests import brute_force
 from tests.brute_force import all_routes, iterate, likelihood_matrix, total_variation
@@ -76,6 +80,12 @@ def true_shares(data, visits="taxi_visits"):
     return brute_force.shares(labels, data.codes[:5]), len(labels)
 
 
+def assert_near_and_better_than_equal_weights(found, ideal, trips):
+    """The allowed error means something only where there are enough trips for it to be missed."""
+    unfitted = total_variation(np.full(25, 1 / 25), ideal)
+    assert total_variation(found, ideal) <= 20 / math.sqrt(trips) < unfitted
+
+
 def exported(study, stops):
     """The result of a fit that is restricted to the travelled routes."""
     width = len(study.codes)
@@ -87,6 +97,15 @@ def test_recover_routes(spark, data, wide):
     assert_same_rows(stages.recover_routes(spark, data.path), exported(wide, is_settled(15)))
 
 
+def test_recover_routes_in_distributed_passes_logs_each_step(spark, data, wide, monkeypatch, caplog):
+    monkeypatch.setattr(recover, "recover_routes", partial(recover.recover_routes, task_pairs=0))
+    with caplog.at_level(logging.INFO, "hushroute"):
+        assert_same_rows(stages.recover_routes(spark, data.path), exported(wide, is_settled(15)))
+    steps = re.findall(r"step (\d+): largest change \S+ in [\d.]+ s", caplog.text)
+    assert steps == [str(step + 1) for step in range(len(steps))]
+    assert f"converged after {len(steps)} steps" in caplog.text
+
+
 def test_recover_routes_at_first_large_step(spark, data, narrow):
     expected = exported(narrow, lambda change: change >= 0.001)
     assert_same_rows(stages.recover_routes_at_first_large_step(spark, data.path), expected)
@@ -97,7 +116,8 @@ def test_resumed_recovery_equals_an_uninterrupted_one(spark, data, wide):
     assert_same_rows(stages.recover_routes_resume(spark, data.path), expected)
 
 
-def test_route_study_is_near_the_fit_on_expected_reports(spark, data):
+def test_route_study_is_near_the_fit_on_expected_reports(spark):
+    data = DataFolder.given("sf0.1")
     truth, trips = true_shares(data, "parsed_visits")
     result = {row[:2]: row[2:] for row in stages.route_study(spark, data.path).collect()}
     found = np.array([result.get(route, (0, 0)) for route in all_routes(brute_force.masks(5))])
@@ -105,7 +125,7 @@ def test_route_study_is_near_the_fit_on_expected_reports(spark, data):
     assert len(result) == np.count_nonzero(truth)
     assert found[:, 0] == pytest.approx(truth)
     assert found[:, 1].sum() == pytest.approx(1)
-    assert total_variation(found[:, 1], ideal) <= 20 / math.sqrt(trips)
+    assert_near_and_better_than_equal_weights(found[:, 1], ideal, trips)
 
 
 def test_fit_without_truth_and_its_export(spark, data, narrow):
@@ -287,6 +307,24 @@ def test_zone_shares(spark, data, campaigns):
     assert_same_rows(recovery.em_zone_shares(spark, data.path), expected)
 
 
+def test_the_live_log_has_every_step_of_every_campaign(spark, data, campaigns, caplog):
+    expected = []
+    for (campaign, width), reports in campaigns.items():
+        history = iterate(likelihood_matrix(reports), stops=is_settled(width))
+        for step in range(1, len(history)):
+            change = last_change(history[: step + 1])
+            expected.append((campaign, step, len(reports), change, is_settled(width)(change)))
+    with caplog.at_level(logging.INFO, "hushroute"):
+        logged = recovery.em_live_progress(spark, data.path).orderBy("iteration").collect()
+    assert_same_rows([row[:5] for row in logged], expected)
+
+    records = [record for record in caplog.records if record.name.startswith("hushroute")]
+    openings, steps = records[: len(campaigns)], records[len(campaigns) :]
+    assert all("at most 100 steps" in record.message for record in openings)
+    assert len(steps) == len(logged) and all(row.seconds > 0 for row in logged)
+    assert steps[0].created < logged[-1].finished_at.timestamp() - logged[-1].seconds
+
+
 def test_streamed_top_routes_equal_a_fit_on_all_reports(spark, data, campaigns):
     expected = []
     for (campaign, width), reports in campaigns.items():
@@ -306,7 +344,8 @@ def test_online_estimates_are_distributions_that_have_seen_every_report(spark, d
         assert all(0 < row.effective_reports <= row.reports == len(reports) for row in rows)
 
 
-def test_epsilon_sweep_is_near_the_fits_on_expected_reports(spark, data):
+def test_epsilon_sweep_is_near_the_fits_on_expected_reports(spark):
+    data = DataFolder.given("sf0.1")
     truth, trips = true_shares(data)
     result = {row[:3]: row[3:] for row in recovery.epsilon_sweep(spark, data.path).collect()}
     assert len(result) == 4 * 25
@@ -315,7 +354,7 @@ def test_epsilon_sweep_is_near_the_fits_on_expected_reports(spark, data):
         ideal = brute_force.fit_on_expected_reports(truth, 0.5, math.exp(-epsilon))
         assert found[:, 0] == pytest.approx(truth)
         assert found[:, 1].sum() == pytest.approx(1)
-        assert total_variation(found[:, 1], ideal) <= 20 / math.sqrt(trips)
+        assert_near_and_better_than_equal_weights(found[:, 1], ideal, trips)
 
 
 def test_zone_count_sweep_uses_every_trip_and_worsens_with_more_zones(spark, data):
