@@ -23,7 +23,8 @@ def link_passages(reports: DataFrame) -> DataFrame:
     """
     order = ("day_no", "time_slot", *PAIR)
     timed = reports.select("taxi_id", *order).dropna()
-    timelines = Timelines.of(timed.distinct(), "taxi_id", order, measure_skew(timed, "taxi_id", order))
+    skew = measure_skew(timed, "taxi_id", order)
+    timelines = Timelines.of(timed.distinct(), "taxi_id", order, skew)
     linked = timelines.with_column("pair", F.struct(*PAIR)).with_next("pair", "next").rows
     return linked.where(F.col("next").isNotNull()).select(
         F.concat(*PAIR, "next.noise_start").alias("noise_start"), "next.noise_end"

@@ -26,7 +26,7 @@ _TIE_BITS = 8
 def invent_ways(
     trips: DataFrame, weights: np.ndarray, zones: Zones, secret: str, leg_trips: int = 1024
 ) -> DataFrame:
-    """``way_id``, ``trip_no``, ``start_zone`` and ``end_zone``, with as many rows per taxi as given.
+    """``way_id``, ``trip_no``, ``start_zone`` and ``end_zone``, a row per trip of a taxi.
 
     A way opens in proportion to the weight of the routes from each zone, and goes on in proportion
     to the weights from its current one. Ways are numbered longest first; ties, like all draws, go
@@ -45,8 +45,10 @@ def invent_ways(
 
     @F.arrow_udf("array<int>")
     def possible_ends(seeds: pa.Array, passed: pa.Array, steps: pa.Array) -> pa.Array:
-        rows = zip(seeds.to_pylist(), passed.to_pylist(), steps.to_pylist())
-        ends = [[walk(s, z, n)[-1] for z in (range(width) if before else [width])] for s, before, n in rows]
+        ends = [
+            [walk(seed, zone, count)[-1] for zone in (range(width) if before else [width])]
+            for seed, before, count in zip(seeds.to_pylist(), passed.to_pylist(), steps.to_pylist())
+        ]
         return pa.array(ends, pa.list_(pa.int32()))
 
     def chain(legs: pa.Table) -> pa.Table:
@@ -71,10 +73,14 @@ def invent_ways(
     is_whole = F.col("steps") == F.col("trips")
     whole = legs.where(is_whole).withColumn("zone", F.lit(width))
     cut = legs.where(~is_whole).withColumn("ends", possible_ends("seed", "passed", "steps"))
-    started = whole.unionByName(cut.groupBy("way_id").applyInArrow(chain, whole.schema.toNullable()))
+    started = whole.unionByName(
+        cut.groupBy("way_id").applyInArrow(chain, whole.schema.toNullable())
+    )
 
     steps = F.col("steps").cast("int")
-    moves = F.arrays_zip(F.slice("visits", 1, steps).alias("a"), F.slice("visits", 2, steps).alias("b"))
+    moves = F.arrays_zip(
+        F.slice("visits", 1, steps).alias("a"), F.slice("visits", 2, steps).alias("b")
+    )
     return (
         started.withColumn("visits", visits("seed", "zone", "steps"))
         .select("way_id", "passed", F.posexplode(moves).alias("place", "move"))

@@ -136,7 +136,7 @@ def _beliefs_at_cuts(sections: DataFrame, movements: Mapping[int, Movement]) ->
 def _decode_sections(
     sections: pa.RecordBatch, movement: Movement, codes: tuple[str, ...]
 ) -> pa.RecordBatch:
-    """Step through many sections side by side. The longest come first, so the active are a prefix."""
+    """Step through sections side by side, the longest first so that the active are a prefix."""
     sections = sections.take(np.argsort(sections["pairs"].value_lengths())[::-1])
     sizes = sections["pairs"].value_lengths().to_numpy().astype(np.int64)
     starts, ends = movement.odds(sections["pairs"].flatten())
@@ -169,7 +169,8 @@ def _decode_sections(
         }
     )
     # The stop at a cut belongs to the section after it.
-    return stops.filter((stop < last_stop[section]) | np.asarray(sections["behind"].is_null())[section])
+    ends_its_way = np.asarray(sections["behind"].is_null())
+    return stops.filter((stop < last_stop[section]) | ends_its_way[section])
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

@@ -125,8 +125,8 @@ class _Reach:
         summary = F.sum("count"), F.collect_set("bucket"), F.collect_set(busy)
         rows, buckets, busy = days.groupBy("bucket", "taxi_id").count().agg(*summary).collect()[0]
         taxis = days.select("taxi_id")
-        is_small = (rows or 0) <= MAX_BROADCAST_ROWS
-        return cls(F.broadcast(taxis) if is_small else taxis.distinct(), {*buckets}, {*known_busy, *busy})
+        taxis = F.broadcast(taxis) if (rows or 0) <= MAX_BROADCAST_ROWS else taxis.distinct()
+        return cls(taxis, set(buckets), {*known_busy, *busy})
 
 
 def _in_buckets(buckets: set[int]) -> Column:
@@ -136,7 +136,9 @@ def _in_buckets(buckets: set[int]) -> Column:
     gaps = sorted(pairwise(sorted(buckets)), key=lambda gap: gap[0] - gap[1])
     gaps = [(a, b) for a, b in gaps[: _MAX_BUCKET_RANGES - 1] if b - a > _MIN_GAP]
     bounds = sorted([min(buckets), *chain.from_iterable(gaps), max(buckets)])
-    return F.expr(" OR ".join(f"bucket BETWEEN {a} AND {b}" for a, b in zip(bounds[::2], bounds[1::2])))
+    return F.expr(
+        " OR ".join(f"bucket BETWEEN {a} AND {b}" for a, b in zip(bounds[::2], bounds[1::2]))
+    )
 
 
 def _touched_days(stored: DataFrame, delivery: int, reach: _Reach) -> Timelines:

@@ -125,7 +125,9 @@ def _require_reports(profile: ReportProfile, path: str) -> None:
 
 
 def _require_same_rates(spark: SparkSession, noise_path: str, likelihood_path: str) -> None:
-    noise, likelihood = (stage_settings(spark, path) or {} for path in (noise_path, likelihood_path))
+    noise, likelihood = (
+        stage_settings(spark, path) or {} for path in (noise_path, likelihood_path)
+    )
     for name in noise.keys() & likelihood.keys() & set(RATES):
         if not math.isclose(noise[name], likelihood[name]):
             raise ValueError(f"the stage {likelihood_path} is stale: its {name} is not the noise's")

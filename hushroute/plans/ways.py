@@ -38,9 +38,10 @@ def store_reconstructed_ways(
     with spooled(accepted_reports(deliveries, campaigns, "taxi_id", "sent_at")) as reports:
         fits = fit_routes(report_histogram(reports, by), stop, ["campaign_id"])
         fits = with_campaign(fits, campaigns).select(*by, "dest_size", "theta")
+        fitted = collect_at_most(fits, MAX_CAMPAIGNS, "campaign list")
         movements = {
             campaign: Movement(np.reshape(theta, (width, width)), p * (1 - q) / (q * (1 - p)))
-            for campaign, p, q, width, theta in collect_at_most(fits, MAX_CAMPAIGNS, "campaign list")
+            for campaign, p, q, width, theta in fitted
         }
         return write_stage(reconstruct_ways(reports, movements, zones), path)
 

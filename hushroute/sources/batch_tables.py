@@ -48,7 +48,7 @@ class BatchLog:
         return sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
 
     def last(self, before: int | None = None) -> int | None:
-        """The last finished batch, or the last before a given one, from a note of the last begun."""
+        """The last finished batch, or the last before a given one, found without a listing."""
         begun = files.read_json(self._spark, f"{self._path}/{_BEGUN}")
         if begun is None:
             batch = next(filter(self.has, reversed(self.batches())), None)

@@ -31,7 +31,9 @@ def read_visits_csv(spark: SparkSession, path: str, with_file_name: bool = False
     fields = F.when(~line.contains('"'), F.split(line, ",", len(FIELDS))).otherwise(
         F.split(F.replace(unquoted, F.lit('""'), F.lit('"')), "\n", len(FIELDS))
     )
-    named = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(FIELDS[:-1])]
+    named = [
+        f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(FIELDS[:-1])
+    ]
     return (
         _data_lines(spark.read.text(path))
         .withColumn("fields", fields)
@@ -76,7 +78,10 @@ def _data_lines(scan: DataFrame) -> DataFrame:
     headers = checkpointed(
         lines.withColumn("place", F.monotonically_increasing_id())
         .groupBy("file", "file_name", "split")
-        .agg(F.min_by("hash", "place").alias("hash"), F.count_if(lines.value == HEADER).alias("usual"))
+        .agg(
+            F.min_by("hash", "place").alias("hash"),
+            F.count_if(lines.value == HEADER).alias("usual"),
+        )
         .groupBy("file", "file_name")
         .agg(F.min_by("hash", "split").alias("hash"), F.sum("usual").alias("usual"))
     )

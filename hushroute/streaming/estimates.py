@@ -55,7 +55,8 @@ class LiveTopRoutes(LiveHistogram):
         self._fits = UpsertTable(
             spark,
             f"{folder}/fits",
-            "campaign_id bigint, start_width int, end_width int, theta array<double>, final boolean",
+            "campaign_id bigint, start_width int, end_width int, "
+            "theta array<double>, final boolean",
             newest_per(*_CAMPAIGN),
         )
         self._rankings = BatchLog(
@@ -83,9 +84,12 @@ class LiveTopRoutes(LiveHistogram):
         last = self._rankings.last()
         if last is not None and last >= version:
             return
-        found = collect_at_most(changed.select(_CAMPAIGN).distinct(), MAX_CAMPAIGNS, "campaign list")
+        found = collect_at_most(
+            changed.select(_CAMPAIGN).distinct(), MAX_CAMPAIGNS, "campaign list"
+        )
         counts = self.counts.read().where(F.col("campaign_id").isin([row[0] for row in found]))
-        stop, start = (self._stop, None) if final else (self._running_stop, self._fits.read(version))
+        stop = self._stop if final else self._running_stop
+        start = None if final else self._fits.read(before=version)
         fits = fit_routes(with_campaign(counts, self._campaigns), stop, _CAMPAIGN, start)
         self._fits.upsert(version, fits.withColumn("final", F.lit(final)))
 
@@ -148,8 +152,8 @@ class OnlineRoutes(StreamJob):
         start = previous.withColumn(
             "theta", F.transform("theta", lambda weight: (1 - self._REVIVAL) * weight + floor)
         )
-        latest = F.max("received_at").alias("as_of")
-        with cached(reports), cached(reports.groupBy(*_CAMPAIGN).agg(latest, F.count("*"))) as totals:
+        totals = reports.groupBy(*_CAMPAIGN).agg(F.max("received_at").alias("as_of"), F.count("*"))
+        with cached(reports), cached(totals):
             weight = F.round(_FULL_WEIGHT * self._fading(F.col("received_at"), F.col("as_of")))
             histogram = (
                 reports.join(broadcast_if_small(totals), _CAMPAIGN)

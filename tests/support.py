@@ -28,7 +28,9 @@ class DataFolder:
     def given(cls, name: str) -> DataFolder:
         """A folder under TEST_DATA_DIR."""
         if "TEST_DATA_DIR" not in os.environ:
-            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+            pytest.fail(
+                "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False
+            )
         return cls(f"{os.environ['TEST_DATA_DIR']}/{name}")
 
     def rows(self, sql: str) -> list[tuple]:

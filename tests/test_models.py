@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from hushroute import Mechanism, Zones
 from hushroute.bounded import local_table
 from hushroute.models.clusters import cluster_taxis
-from hushroute.models.next_zone import Blend, choose_blend, predict_next_zones, train_next_zone_model
+from hushroute.models.next_zone import (
+    Blend,
+    choose_blend,
+    predict_next_zones,
+    train_next_zone_model,
+)
 from hushroute.models.report_decoder import Trust, choose_trust, predict_start_zones
 from tests.support import assert_same_rows
 

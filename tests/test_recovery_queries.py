@@ -97,7 +97,9 @@ def test_recover_routes(spark, data, wide):
     assert_same_rows(stages.recover_routes(spark, data.path), exported(wide, is_settled(15)))
 
 
-def test_recover_routes_in_distributed_passes_logs_each_step(spark, data, wide, monkeypatch, caplog):
+def test_recover_routes_in_distributed_passes_logs_each_step(
+    spark, data, wide, monkeypatch, caplog
+):
     monkeypatch.setattr(recover, "recover_routes", partial(recover.recover_routes, task_pairs=0))
     with caplog.at_level(logging.INFO, "hushroute"):
         assert_same_rows(stages.recover_routes(spark, data.path), exported(wide, is_settled(15)))

@@ -48,7 +48,9 @@ def assert_drawn_from(zones_drawn, weights, codes):
 
 def assert_ways_follow(rows, lengths, weights, codes):
     ways = [list(trips) for _, trips in groupby(sorted(rows), lambda row: row[0])]
-    assert [(way[0][0], len(way)) for way in ways] == list(enumerate(sorted(lengths)[::-1], start=1))
+    assert [(way[0][0], len(way)) for way in ways] == list(
+        enumerate(sorted(lengths)[::-1], start=1)
+    )
     after = defaultdict(list)
     for way in ways:
         assert [trip[1] for trip in way] == list(range(1, len(way) + 1))
@@ -112,7 +114,9 @@ def test_a_long_invented_way_is_one_chain_across_its_legs(spark):
 
 
 def test_released_ways_follow_the_recovered_routes(spark, data):
-    rows = data.rows(f"WITH {inputs_sql.study(15)} SELECT taxi_id, noise_start, noise_end FROM usable")
+    rows = data.rows(
+        f"WITH {inputs_sql.study(15)} SELECT taxi_id, noise_start, noise_end FROM usable"
+    )
     weights = iterate(likelihood_matrix(row[1:] for row in rows))[-1].reshape(15, 15)
     lengths = Counter(row[0] for row in rows if row[0] is not None).values()
     released = recovery.synthetic_ways(spark, data.path)
@@ -133,5 +137,7 @@ def test_top_recovered_paths_equal_a_fit_on_all_triples(spark, data):
             likelihoods.append(np.kron(np.kron(a, b * c), d))
     theta = iterate(np.array(likelihoods))[-1]
     ranked = sorted(zip(-theta.round(9), product(data.codes[:15], repeat=3), theta.tolist()))
-    expected = [(rank, *path, weight) for rank, (_, path, weight) in enumerate(ranked[:10], start=1)]
+    expected = [
+        (rank, *path, weight) for rank, (_, path, weight) in enumerate(ranked[:10], start=1)
+    ]
     assert_same_rows(recovery.top_recovered_paths(spark, data.path), expected)
