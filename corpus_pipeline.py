@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
-    """Write each stage as Parquet under ``folder``. Run again, it resumes after the last finished."""
+    """Write each stage as Parquet under ``folder``. A rerun keeps the finished ones."""
     files.claim_folder(spark, folder, {"input": sf_dir, "stages": [name for name, _ in STAGES]})
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
@@ -88,5 +88,5 @@ def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame, *also: str) -> DataFrame:
-    """What an operator reads, and the whole ``row`` where no added column can replace part of it."""
+    """What an operator reads, and the whole ``row`` where added columns cannot touch it."""
     return docs.select("doc_id", "text", *also, F.struct("*").alias("row"))
