@@ -78,7 +78,8 @@ def learn_rules(
         rule = _prune(grown, examples[held], is_target[held])
         hit = rule.holds(examples).to_numpy()
         is_precise = all(
-            is_target[part].sum() >= min_precision * part.sum() for part in (hit & held, hit & ~held)
+            is_target[part].sum() >= min_precision * part.sum()
+            for part in (hit & held, hit & ~held)
         )
         if is_precise and is_target[hit].sum() >= least:
             rules.append(rule)

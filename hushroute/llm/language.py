@@ -51,7 +51,9 @@ def fit_language_model(
     model knows no language.
     """
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    labelled = docs.where(is_usable).select(F.col("lang").cast("string"), _valid_text().alias("text"))
+    labelled = docs.where(is_usable).select(
+        F.col("lang").cast("string"), _valid_text().alias("text")
+    )
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(table: pa.Table) -> pa.Table:
@@ -83,7 +85,9 @@ def fit_language_model(
     )
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.6) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.6
+) -> DataFrame:
     """Classify every row by its whole text and nothing else, without a shuffle.
 
     Adds ``lang_pred``, the language of the nearest centroid; ``score``, the cosine to it; and
@@ -163,7 +167,8 @@ def _sample_each_language(labelled: DataFrame, size: int) -> DataFrame:
     """Thin each language by hash first, so that a dominant one is never ranked whole in a task."""
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
     sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    rates = [(lang, 2 * size / n) for lang, n in collect_at_most(sizes, MAX_LANGUAGES, "language list")]
+    counted = collect_at_most(sizes, MAX_LANGUAGES, "language list")
+    rates = [(lang, 2 * size / count) for lang, count in counted]
     cutoffs = local_table(labelled.sparkSession, rates, "lang string, cutoff double")
     thinned = drawn.join(F.broadcast(cutoffs), "lang").where(F.col("draw") < F.col("cutoff"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))

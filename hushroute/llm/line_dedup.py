@@ -16,7 +16,9 @@ from hushroute.llm.texts import TextBlock
 from hushroute.session import checkpointed
 
 
-def remove_shared_lines(docs: DataFrame, min_block_bytes: int = 40, rare_limit: int = 16) -> DataFrame:
+def remove_shared_lines(
+    docs: DataFrame, min_block_bytes: int = 40, rare_limit: int = 16
+) -> DataFrame:
     """Shorten ``text`` by the lines that align with an earlier document's.
 
     Lines end at line feeds and are compared exactly, as 64-bit hashes. A document is aligned by
@@ -59,7 +61,9 @@ def remove_shared_lines(docs: DataFrame, min_block_bytes: int = 40, rare_limit:
 
     spans = F.col("removed_lines")
     shortened = without_spans(F.col("text"), spans, TextBlock.lines).cast("string")
-    return attach(docs, removed).withColumns({"text": shortened, "removed_lines": or_no_spans(spans)})
+    return attach(docs, removed).withColumns(
+        {"text": shortened, "removed_lines": or_no_spans(spans)}
+    )
 
 
 def _outlines(texts: DataFrame) -> DataFrame:

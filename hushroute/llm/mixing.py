@@ -68,13 +68,14 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     law, count, first = (unused_name(docs, stem) for stem in ("law", "count", "first"))
     identity = [F.lit(seed), "doc_id", "source", "text"]
     drawn = _with_law(docs, checkpointed(_poisson_laws(rates)), law)
-    drawn = drawn.withColumn(count, _invert(F.col(law), _uniform(*identity))).where(F.col(count) > 0)
+    drawn = drawn.withColumn(count, _invert(F.col(law), _uniform(*identity)))
 
     # Two steps, so that a huge count never becomes one huge array.
     firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(_COPIES_PER_ARRAY))
     last = F.least(F.col(first) + _COPIES_PER_ARRAY, F.col(count)) - 1
     copies = (
-        drawn.withColumn(first, F.explode(firsts))
+        drawn.where(F.col(count) > 0)
+        .withColumn(first, F.explode(firsts))
         .drop(law, "copy")
         .withColumn("copy", F.explode(F.sequence(first, last)))
         .withColumn("shuffle_key", _uniform(*identity, "copy"))
@@ -116,14 +117,18 @@ def _poisson_laws(rates: DataFrame) -> DataFrame:
         .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(source)))
         .withColumn("below", F.sum("mass").over(so_far) / F.sum("mass").over(source))
         .groupBy("source")
-        .agg(F.min("count").alias("least"), F.sort_array(F.collect_list("below")).alias("cumulative"))
+        .agg(
+            F.min("count").alias("least"), F.sort_array(F.collect_list("below")).alias("cumulative")
+        )
     )
 
 
 def _invert(law: Column, draw: Column) -> Column:
     """The smallest count whose cumulative probability exceeds the draw."""
     # A one-element transform names the draw, so that the text is hashed once and not per count.
-    passed = F.transform(F.array(draw), lambda u: F.size(F.filter(law.cumulative, lambda p: p <= u)))
+    passed = F.transform(
+        F.array(draw), lambda u: F.size(F.filter(law.cumulative, lambda p: p <= u))
+    )
     return law.least + passed[0]
 
 

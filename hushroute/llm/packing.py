@@ -48,7 +48,9 @@ def cut_pieces(docs: DataFrame, vocabulary: str | Path, capacity: int, end_id: i
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    )
 
 
 def pack_pieces(
@@ -68,7 +70,9 @@ def pack_pieces(
     that the ``PLACEMENT`` columns replace their namesakes.
     """
     item = unused_name(pieces, "item")
-    numbered = checkpointed(pieces.drop(*PLACEMENT).withColumn(item, F.monotonically_increasing_id()))
+    numbered = checkpointed(
+        pieces.drop(*PLACEMENT).withColumn(item, F.monotonically_increasing_id())
+    )
     with scratch_tables(pieces.sparkSession) as store:
         items = store(numbered.select(F.col(item).alias("item"), F.col("length").cast("long")))
         partitions = max(1, -(-items.count() // partition_size))
@@ -129,7 +133,9 @@ def _repack(placed: DataFrame, capacity: int) -> DataFrame:
             sequences[loose], offsets[loose] = names[bins], places
         used = np.full(len(items), (offsets == 0).sum())
         bound = np.full(len(items), fewest_bins(lengths, capacity))
-        return pa.table([items, lengths, sequences, offsets, table["partition"], used, bound], _PACKED)
+        return pa.table(
+            [items, lengths, sequences, offsets, table["partition"], used, bound], _PACKED
+        )
 
     schema = ", ".join(f"{name} bigint" for name in _PACKED)
     return placed.select(_PACKED[:5]).groupBy("partition").applyInArrow(repack, schema)

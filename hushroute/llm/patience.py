@@ -32,7 +32,7 @@ def shared_blocks(left: Sequence[int], right: Sequence[int]) -> Iterator[Block]:
         end = aligned[0] if aligned else len(left)
         while i < end:
             j, length = first_place.get(left[i], len(right)), 0
-            while i + length < end and j + length < len(right) and left[i + length] == right[j + length]:
+            while length < min(end - i, len(right) - j) and left[i + length] == right[j + length]:
                 length += 1
             if length:
                 yield i, j, length

@@ -68,7 +68,7 @@ class _Tile:
         self._by_rank = self._ranks[self._index] * self._stride + self._sets[self._index]
 
     def partners(self, probe: int, limit: int) -> np.ndarray:
-        """The sets before ``limit`` that link to the probe by a first shingle that is owned here."""
+        """The sets before ``limit`` that link to the probe by a first shingle owned here."""
         others, here, there = self._first_common_shingles(probe, limit)
         size, sizes = self._sizes[probe], self._sizes[others]
         needed = -(-self._percent * (size + sizes) // (100 + self._percent))
@@ -78,7 +78,8 @@ class _Tile:
         alive = np.flatnonzero(fits_length & (remaining >= needed))
         for overlap in (self._suffix_bound, self._exact_overlap):
             if len(alive):
-                alive = alive[overlap(probe, others[alive], here[alive], there[alive]) >= needed[alive]]
+                reached = overlap(probe, others[alive], here[alive], there[alive])
+                alive = alive[reached >= needed[alive]]
         return others[alive]
 
     def _first_common_shingles(self, probe: int, limit: int) -> tuple[np.ndarray, ...]:

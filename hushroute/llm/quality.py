@@ -78,7 +78,9 @@ def fit_quality_rules(
         .orderBy(*draw)
         .limit(max_examples)
     )
-    measured = with_text_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    measured = with_text_statistics(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    )
     examples = (
         measured.withColumns(_ratios())
         .select("doc_id", "is_bad", *RATIOS)
@@ -103,9 +105,10 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     pass through, except that the added ones replace their namesakes.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    fails_base = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
     return (
         with_text_statistics(docs)
-        .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words))
+        .withColumn("base_failed", fails_base)
         .withColumn("rejected_by", first_match(rules, _ratios()))
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
     )
@@ -121,8 +124,8 @@ def _ratios() -> dict[str, Column]:
 def _measure(block: TextBlock) -> pa.StructArray:
     words, lines = block.words(), block.lines()
     word_hashes = block.hashes(words)
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
-    line_hashes = block.hashes(lines).where(has_word)
+    words_before, words_after = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    line_hashes = block.hashes(lines).where(words_before < words_after)
 
     windows, firsts = word_windows(word_hashes, REPEAT_WINDOW)
     repeated = firsts[is_repeated(_within_text(windows))]

@@ -90,7 +90,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a token store in the shared folder, and read back each document's place and checksum."""
+    """Store all token ids in the shared folder; read back each document's place and checksum."""
     path = scratch_folder(spark, "tokens")
     docs = _documents(spark, data_dir)
     token_store.write_token_store(docs, path, tokenizer_file(VOCABULARY), STORE_END_ID)

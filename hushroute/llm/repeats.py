@@ -59,7 +59,9 @@ class Sharding:
     max_holders: int = 64
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Remove each byte within a string of ``min_bytes`` that also starts anywhere else.
 
     Texts are taken as UTF-8, whole and as they came in. Every occurrence goes, also the first and
@@ -153,8 +155,10 @@ def _shared_stretches(
     )
 
 
-def _anchor_runs(texts: pa.RecordBatch, length: int, anchor_length: int, longest: int) -> pa.RecordBatch:
-    """Runs of at most ``longest`` window starts with one anchor, and whether it ``recurs`` there."""
+def _anchor_runs(
+    texts: pa.RecordBatch, length: int, anchor_length: int, longest: int
+) -> pa.RecordBatch:
+    """Runs of at most ``longest`` window starts with one anchor, and whether it ``recurs``."""
     block = TextBlock(texts["text"])
     hashes = block.rolling_hashes(anchor_length)
     anchors = sliding_min(hashes, length - anchor_length + 1)
@@ -182,7 +186,9 @@ def _anchor_runs(texts: pa.RecordBatch, length: int, anchor_length: int, longest
     )
 
 
-def _merge_buckets(stretches: DataFrame, length: int, buckets: int, sharding: Sharding) -> DataFrame:
+def _merge_buckets(
+    stretches: DataFrame, length: int, buckets: int, sharding: Sharding
+) -> DataFrame:
     return (
         stretches.select(
             *KEY,

@@ -54,8 +54,12 @@ def fingerprint(text: Column, k: int = 32, s: int = 5) -> Column:
 
     @F.arrow_udf("string")
     def syncmer_fingerprint(texts: pa.Array) -> pa.Array:
-        blocks = (_anchors(TextBlock(texts[rows]), k, s).to_binary() for rows in block_slices(texts))
-        return pa.array((b64encode(raw) for block in blocks for raw in block.to_pylist()), pa.string())
+        blocks = (
+            _anchors(TextBlock(texts[rows]), k, s).to_binary() for rows in block_slices(texts)
+        )
+        return pa.array(
+            (b64encode(raw) for block in blocks for raw in block.to_pylist()), pa.string()
+        )
 
     return syncmer_fingerprint(text.cast("binary"))
 

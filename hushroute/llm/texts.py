@@ -29,7 +29,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Parts(NamedTuple):
-    """Byte ranges within a block; text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Byte ranges in a block; text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray

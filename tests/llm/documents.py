@@ -24,7 +24,9 @@ CLASHING = [
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
-def prose(seed: object, words: int, per_line: int = 12, syllables: Sequence[str] = SYLLABLES) -> str:
+def prose(
+    seed: object, words: int, per_line: int = 12, syllables: Sequence[str] = SYLLABLES
+) -> str:
     """Random words in lines. Different seeds share no phrase."""
     draw = random.Random(str(seed))
     drawn = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]

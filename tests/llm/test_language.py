@@ -32,7 +32,9 @@ def model(spark):
 
 def test_new_texts_get_their_language_in_either_script(spark, model):
     assert set(model.languages) == {"one", "two"} and model.languages.count("two") > 1
-    for row in collected(identify_language(table_of(spark, samples(1000, 150), "lang string"), model)):
+    for row in collected(
+        identify_language(table_of(spark, samples(1000, 150), "lang string"), model)
+    ):
         assert row["lang_pred"] == row["lang"] and not row["rejected"]
         assert row["score"] > 0.85 or len(row["text"]) < 300
 
@@ -40,7 +42,9 @@ def test_new_texts_get_their_language_in_either_script(spark, model):
 def test_an_unlearned_language_is_rejected(spark, model):
     alphabets = ["qo wy xi jav od".split(), "日 本 語 の 文".split()]
     rows = [(n, prose(n, 5 + 10 * n, syllables=alphabets[n % 2])) for n in range(10)]
-    assert all(row["rejected"] for row in collected(identify_language(table_of(spark, rows), model)))
+    assert all(
+        row["rejected"] for row in collected(identify_language(table_of(spark, rows), model))
+    )
 
 
 def test_odd_rows_are_undetermined_only_without_a_letter(spark, model):

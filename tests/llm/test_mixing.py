@@ -88,4 +88,6 @@ def test_the_ready_made_job_is_one_epoch_without_python(spark, corpus, texts, ca
     assert len(rows) == pytest.approx(len(texts), rel=0.15)
     mixed.explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

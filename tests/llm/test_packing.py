@@ -28,7 +28,10 @@ def optimum(lengths, capacity, loads=()):
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    choices = {tuple(sorted([*loads[:i], sum(loads[i : i + 1]) + first, *loads[i + 1 :]])) for i in range(len(loads) + 1)}
+    choices = {
+        tuple(sorted([*loads[:i], load + first, *loads[i + 1 :]]))
+        for i, load in enumerate([*loads, 0])
+    }
     return min(optimum(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
 
 
@@ -42,7 +45,9 @@ def count_gapless_sequences(pieces, capacity):
 
 def pieces_of(ids, capacity):
     ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-    return [(n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)]
+    return [
+        (n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=300)

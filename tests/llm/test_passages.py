@@ -26,7 +26,9 @@ from tests.support import assert_same_rows
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=4), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=4), st.integers(1, 9)
+)
 def test_windows_give_each_subsequence_its_min_hashes_once(texts, length):
     hashes = mix(np.array([token for text in texts for token in text], np.uint64))
     tokens = Ragged(hashes, offsets_of([len(text) for text in texts]))
@@ -87,10 +89,8 @@ def test_verbatim_passages_go_exactly_and_other_text_stays(spark):
 
 def test_edited_passages_are_found_as_by_comparing_all_subsequences(spark):
     draw = random.Random(0)
-    texts = [
-        f"{prose(n, 20)} {edited(prose(n % 12 / 7, 160), n, draw.randint(0, 4))} {prose(-n - 1, 20)}"
-        for n in range(48)
-    ]
+    copies = [edited(prose(f"source {n % 12}", 160), n, draw.randint(0, 4)) for n in range(48)]
+    texts = [f"{prose(n, 20)} {copy} {prose(-n - 1, 20)}" for n, copy in enumerate(copies)]
     result = remove_repeated_passages(table_of(spark, enumerate(texts))).orderBy("doc_id")
     found = [{w for span in row.removed_passages for w in range(*span)} for row in result.collect()]
     expected = list(words_like_an_earlier_text(texts))

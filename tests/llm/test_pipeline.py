@@ -31,7 +31,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, encode, m
     docs = write_tables(spark, tmp_path, rows, [(n, int(n % 5 > 0)) for n in range(40)])
 
     packed = corpus_pipeline.run_in(spark, str(tmp_path), str(tmp_path / "stages"))
-    tables = [spark.read.parquet(str(tmp_path / "stages" / n)) for n, _ in corpus_pipeline.STAGES[:4]]
+    tables = [
+        spark.read.parquet(str(tmp_path / "stages" / n)) for n, _ in corpus_pipeline.STAGES[:4]
+    ]
     assert all(table.dtypes == docs.dtypes for table in tables)
     good, shortened, unique, mixed = ([tuple(r.values()) for r in collected(t)] for t in tables)
 

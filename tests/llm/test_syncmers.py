@@ -21,7 +21,9 @@ def closed_syncmers(text):
     hashes = [value % 2**32 for value in TextBlock(pa.array([content])).rolling_hashes(S).tolist()]
     inner = (hashes[start : start + K - S + 1] for start in range(len(content) - K + 1))
     starts = [start for start, row in enumerate(inner) if min(row) in (row[0], row[-1])]
-    return {start: content[start : start + K] for start in starts} or dict([(0, content)][: len(content)])
+    if content and not starts:
+        return {0: content}
+    return {start: content[start : start + K] for start in starts}
 
 
 def test_anchors_are_the_closed_syncmers_and_depend_on_nothing_else(spark):
