@@ -75,6 +75,7 @@ def write_token_store(
     )
     layout = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         # Rows are large, so the writer has to look at a stripe's size more often than it would.

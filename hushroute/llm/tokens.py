@@ -12,9 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hushroute.llm.arrays import GOLDEN, Ragged, bytes_of, offsets_of, ranges
 from hushroute.llm.corpus import broadcast_by_value
@@ -32,12 +34,22 @@ _ENTRY = np.dtype(
         ("ids", TOKEN, _CACHED_IDS),
     ]
 )
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 21
 _CHUNKS_PER_TEXT = 128
 
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
 
+# A space or line feed, and then Latin, Greek or Cyrillic letters.
+_PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+$"
+
+# A token that could reach across the edge of a plain word. In a byte-level vocabulary, Ġ stands
+# for a space, Ċ for a line feed and Âł for a no-break space.
+_CROSSING_TOKEN = re.compile("[^ĠĊ](?<!Âł)[ĠĊ]|Ċ[^ĠĊÂ]")
+
+# Options under which a merge depends on where a word begins or ends, or on chance.
+_EDGE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
@@ -68,7 +80,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     A byte-level tokenizer never merges across the start of a run of white space, nor between a
-    letter and a full stop or comma. Texts are cut into chunks there. A cache of fixed size holds
+    letter and most punctuation. Texts are cut into chunks there. A cache of fixed size holds
     the bytes and ids of recent short chunks, and only the others go to the tokenizer. Other kinds
     of tokenizer get whole texts.
     """
@@ -78,6 +90,7 @@ class Encoder:
         self._end_id = end_id
         self._is_chunkable = _is_chunkable(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
+        self._unsplit: Tokenizer | None = None
         self._token_sizes = np.empty(0, np.int64)
         self._cache = np.empty(0, _ENTRY)
 
@@ -86,7 +99,7 @@ class Encoder:
         if self._tokenizer is None:
             self._load()
         content = bytes_of(_well_formed(texts))
-        ids = self._by_chunks(content) if self._is_chunkable else self._tokenise(content)
+        ids = self._by_chunks(content) if self._is_chunkable else _tokenise(self._tokenizer, content)
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
@@ -96,6 +109,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
         self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -120,7 +135,7 @@ class Encoder:
         missed = np.flatnonzero(~is_hit)
         fresh = self._tokenise_chunks(chunks.take(missed))
         counts = (entries["count"] * is_hit).astype(np.int64)
-        cached = entries["ids"].ravel().take(ranges(np.arange(len(counts)) * _CACHED_IDS, counts))
+        cached = entries["ids"][np.arange(_CACHED_IDS) < counts[:, None]]
         ids = np.insert(cached, np.repeat(offsets_of(counts)[missed], fresh.lengths), fresh.values)
         counts[missed] = fresh.lengths
 
@@ -136,19 +151,32 @@ class Encoder:
         self._cache[slots[fits]] = entries
 
     def _tokenise_chunks(self, chunks: Ragged) -> Ragged:
-        """Encode chunks end to end wherever they would be cut again, which saves most calls."""
-        data, offsets = chunks
-        seams = offsets[1:-1]
-        is_break = ~(_ends_a_word(data)[seams - 1] & _is_separator(data[seams]))
-        is_break[::_CHUNKS_PER_TEXT] = True
-        ids = self._tokenise(Ragged(data, np.concatenate([[0], seams[is_break], [len(data)]]))).values
-        return Ragged(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
+        """Plain words skip the tokenizer's splitting, which has nothing to do for them."""
+        plain = pc.match_substring_regex(chunks.to_binary().view(pa.string()), _PLAIN_WORD)
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        kinds = {self._unsplit: np.flatnonzero(is_plain), self._tokenizer: np.flatnonzero(~is_plain)}
+        ids = np.concatenate(
+            [_tokenise(tokenizer, _joined(chunks.take(rows))).values for tokenizer, rows in kinds.items()]
+        )
+        # The ids are parted again by the bytes that each token spans.
+        order = np.concatenate(list(kinds.values()))
+        offsets = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(chunks.lengths[order]))
+        return Ragged(ids, offsets).take(np.argsort(order, kind="stable"))
+
+
+def _joined(chunks: Ragged) -> Ragged:
+    """Run chunks together wherever they would be cut again, which saves most calls."""
+    data, offsets = chunks
+    seams = offsets[1:-1]
+    is_break = ~(_ends_a_word(data)[seams - 1] & _is_separator(data[seams]))
+    is_break[::_CHUNKS_PER_TEXT] = True
+    return Ragged(data, np.concatenate([[0], seams[is_break], [len(data)]]))
+
 
-    def _tokenise(self, content: Ragged) -> Ragged:
-        texts = content.to_binary().cast(pa.string()).to_pylist()
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
+def _tokenise(tokenizer: Tokenizer, content: Ragged) -> Ragged:
+    texts = content.to_binary().view(pa.string()).to_pylist()
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
 
 
 def _well_formed(texts: pa.Array) -> pa.Array:
@@ -160,10 +188,11 @@ def _well_formed(texts: pa.Array) -> pa.Array:
 
 def _cuts(content: Ragged) -> np.ndarray:
     data = content.values
-    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+    is_letter = is_between(data[:-1] | np.uint8(32), "a", "z")
+    is_mark = is_between(data[1:], "!", "/") & (data[1:] != ord("'"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = _ends_a_word(data)[:-1] & _is_separator(data[1:])
-    is_cut[1:-1] |= is_between(data[:-1], "a", "z") & is_stop
+    is_cut[1:-1] |= is_letter & is_mark
     is_cut[content.offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -192,9 +221,12 @@ def _ends_a_word(data: np.ndarray) -> np.ndarray:
 
 
 def _is_chunkable(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
+        and model.get("type") == "BPE"
+        and not any(map(model.get, _EDGE_OPTIONS))
+        and not any(map(_CROSSING_TOKEN.search, model["vocab"]))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -202,7 +234,7 @@ def _is_chunkable(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or re.search(r"[^!-~]|[.,]", token["content"])
+            or re.search("[^0-~]", token["content"])
             for token in definition["added_tokens"]
         )
     )

@@ -19,7 +19,9 @@ from tests.support import assert_same_rows, rows_of
 FRAGMENTS = [
     *(" ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\x1c", "\x85", " ", " "),
     *("᠎", " ", " ", " ", "　", ".", ",", "...", "'", "'s", "'ll", "!"),
-    *("a", "the", "The", "é", "à", "ö", "日本", "\U0001f695", "42", "<|endoftext|>", "x" * 23),
+    *("a", "the", "The", " the", "\nÀ", " ώЀ", "***", "/", "-",
+    ),
+    *( "é", "à", "ö", "日本", "\U0001f695", "42", "<|endoftext|>", "x" * 23),
 ]
 TEXT = st.none() | st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
@@ -65,7 +67,9 @@ def test_odd_rows_come_back_as_one_gapless_stream(spark, tmp_path, vocabulary, e
 
 def test_files_have_stripes_run_lengths_indexes_and_bloom_filters(spark, tmp_path, vocabulary):
     docs = spark.range(6000).selectExpr("id * 2 AS doc_id", "sha2(string(id), 256) AS text")
-    write_token_store(docs, str(tmp_path), vocabulary, 0, 2, stripe_bytes=1 << 16, rows_per_index=1000)
+    write_token_store(
+        docs, str(tmp_path), vocabulary, 0, 2, stripe_bytes=1 << 16, rows_per_index=1000
+    )
     paths = sorted((tmp_path / "tokens").glob("*.orc"))
     ids = np.concatenate([orc.ORCFile(path).read(["doc_id"])[0] for path in paths])
     assert len(paths) == 2 and ids.tolist() == list(range(0, 12_000, 2))
