@@ -8,6 +8,7 @@ columns; its docstring says what becomes of them.
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from hushroute.llm import jaccard, line_dedup, mixing, packing, quality
 from hushroute.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, VOCABULARY
 from hushroute.llm.spans import total_length
 from hushroute.llm.tokens import tokenizer_file
-from hushroute.session import scratch_folder
+from hushroute.session import build_session, scratch_folder
 from hushroute.sources import files
 from hushroute.sources.tables import read_table
 
@@ -87,6 +88,19 @@ def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    args = parser.parse_args()
+    run_in(build_session("corpus pipeline"), args.data, args.output)
+
+
 def _wrapped(docs: DataFrame, *also: str) -> DataFrame:
     """What an operator reads, and the whole ``row`` where added columns cannot touch it."""
     return docs.select("doc_id", "text", *also, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
