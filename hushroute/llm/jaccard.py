@@ -101,36 +101,38 @@ def _link_documents(docs: DataFrame, width: int, percent: int, block_shingles: i
 
 
 def _sifted_sets(texts: DataFrame, width: int, percent: int, store: Store) -> DataFrame:
-    """Each row's set ``size``, and its ``shingles`` and their ``digest`` if it may have a link."""
+    """Each row's set ``size``, and if it may have a link its shared ``shingles`` and ``digest``."""
 
     @F.arrow_udf("size bigint, digest binary, shingles array<bigint>")
-    def linkable_set(contents: pa.Array, n_shared: pa.Array) -> pa.Array:
-        described = []
-        for rows in block_slices(contents):
-            sets = shingle_sets(contents[rows], width)
-            may_link = 100 * n_shared[rows].fill_null(0).to_numpy() >= percent * sets.lengths
-            kept = Ragged(sets.values.view(np.int64), sets.offsets).where(may_link[sets.owners()])
-            packed = kept.to_binary().to_pylist()
-            digests = [blake2b(row, digest_size=16).digest() if row else None for row in packed]
-            fields = [sets.lengths, pa.array(digests, pa.binary()), kept.to_arrow()]
-            described.append(pa.StructArray.from_arrays(fields, ["size", "digest", "shingles"]))
-        return pa.concat_arrays(described)
-
-    shared = (
-        sieve.shared_tags(texts, partial(shingle_sets, width=width), BYTES_PER_WORD)
-        .groupBy("owner")
-        .agg(F.sum(F.size("tags")).alias("n_shared"))
-    )
+    def linkable_set(contents: pa.Array, tags: pa.Array) -> pa.Array:
+        blocks = (
+            (shingle_sets(contents[rows], width), tags[rows]) for rows in block_slices(contents)
+        )
+        return pa.concat_arrays([_describe_sets(*block, percent) for block in blocks])
+
+    shared = store(sieve.shared_tags(texts, partial(shingle_sets, width=width), BYTES_PER_WORD))
     return (
         texts.withColumn("owner", sieve.owner())
-        .join(store(shared), "owner", "left")
-        .select(*KEY, linkable_set("text", "n_shared").alias("set"))
+        .join(shared, "owner", "left")
+        .select(*KEY, linkable_set("text", "tags").alias("set"))
         .select(*KEY, "set.*")
     )
 
 
+def _describe_sets(sets: Ragged, tags: pa.Array, percent: int) -> pa.StructArray:
+    shared = Ragged(sets.values.view(np.int64), sets.offsets).where(sieve.is_shared(sets, tags))
+    may_link = 100 * shared.lengths >= np.maximum(percent * sets.lengths, 1)
+    digests = [
+        blake2b(packed.as_buffer(), digest_size=16).digest() if wanted else None
+        for packed, wanted in zip(sets.to_binary(), may_link)
+    ]
+    shingles = shared.where(may_link[shared.owners()]).to_arrow()
+    fields = [sets.lengths, pa.array(digests, pa.binary()), shingles]
+    return pa.StructArray.from_arrays(fields, ["size", "digest", "shingles"])
+
+
 def _rare_first(nodes: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each node's shared ``shingles`` and their ``holders`` in order, and its prefix's ``cells``."""
+    """Each node's shared ``shingles`` and ``holders`` in order, and its prefix's ``cells``."""
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
     shared = store(
         postings.groupBy("shingle")

@@ -42,7 +42,7 @@ class PassageSearch:
     """What counts as a near-duplicate passage, and how hard it is looked for.
 
     Two runs of ``min_words`` words are alike if their sets of shingles, with A to Z lower-cased,
-    have ``percent`` similarity. They are compared if ``votes`` of their ``hashes`` min-hashes agree.
+    have ``percent`` similarity. They are compared if ``votes`` of ``hashes`` min-hashes agree.
     By default a verbatim copy always has the votes, and one at the threshold 999 times in 1,000.
     A signature with over ``group_size`` windows is split, and the window before is then the one
     before in the same group.
@@ -56,8 +56,11 @@ class PassageSearch:
     group_size: int = 1024
 
     def __post_init__(self) -> None:
-        limits = (self.shingle_words, self.min_words), (self.votes, self.hashes), (self.percent, 100)
-        if not all(1 <= value <= limit for value, limit in limits):
+        if not (
+            1 <= self.shingle_words <= self.min_words
+            and 1 <= self.votes <= self.hashes
+            and 1 <= self.percent <= 100
+        ):
             raise ValueError(f"impossible settings: {self}")
 
     @property
@@ -103,12 +106,15 @@ def _sketch(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, Windows]:
     return shingles, compact_windows(shingles, search.length, search.hashes)
 
 
+def _signatures(windows: Windows, texts: int) -> Ragged:
+    return Ragged(windows.signature, np.searchsorted(windows.text, range(texts + 1)))
+
+
 def _shared_sketches(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """The ``shingles`` and shared ``windows`` of documents where enough of those overlap."""
 
     def signatures(contents: pa.Array) -> Ragged:
-        _, windows = _sketch(contents, search)
-        return Ragged(windows.signature, np.searchsorted(windows.text, range(len(contents) + 1)))
+        return _signatures(_sketch(contents, search)[1], len(contents))
 
     def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,21 +122,15 @@ def _shared_sketches(texts: DataFrame, search: PassageSearch, store: Store) -> D
                 yield _shared_windows(batch[rows], search)
 
     bytes_per_window = BYTES_PER_WORD * (search.length + 1) / (2 * search.hashes)
-    shared = store(
-        sieve.shared_tags(texts, signatures, bytes_per_window)
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_set(F.sort_array(F.array_distinct("tags")))).alias("tags"))
-        .where(F.size("tags") >= search.votes)
-    )
+    tags = sieve.shared_tags(texts, signatures, bytes_per_window)
+    shared = store(tags.where(F.size("tags") >= search.votes))
     suspects = texts.withColumn("owner", sieve.owner()).join(shared, "owner")
     return suspects.mapInArrow(shared_windows, _SKETCHES).dropDuplicates(KEY)
 
 
 def _shared_windows(texts: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     shingles, windows = _sketch(texts["text"], search)
-    tags = Ragged.from_arrow(texts["tags"])
-    own_tags = windows.text << 32 | sieve.tags_of(windows.signature)
-    shared = np.flatnonzero(np.isin(own_tags, tags.owners() << 32 | tags.values, kind="sort"))
+    shared = np.flatnonzero(sieve.is_shared(_signatures(windows, len(texts)), texts["tags"]))
 
     bases = shingles.offsets[windows.text[shared]]
     starts, ends = bases + windows.start[shared], bases + windows.end[shared]
@@ -222,7 +222,9 @@ def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -
     )
 
 
-def _similar_passages(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+def _similar_passages(
+    candidates: pa.RecordBatch, search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
     ours, theirs = (
         Ragged(content.view(_SHINGLE), offsets // _SHINGLE.itemsize)
         for content, offsets in map(bytes_of, (candidates["ours"], candidates["theirs"]))

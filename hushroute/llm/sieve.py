@@ -2,25 +2,39 @@
 
 Most shingles occur once and can match nothing, and a Spark row for each would be several times
 larger than the corpus. Here they travel in packed parcels: the top of a key's hash chooses its
-bucket, and only 31 further bits, its tag, are sent. Now and then two keys of a bucket have the
-same tag, so the sieve lets a few lone keys through. It never holds back a shared one.
+bucket, and only 31 further bits, its tag, are sent. The shared ones travel on in the same way to
+their documents' buckets. Now and then two keys have the same tag, so the sieve lets a few lone
+keys through. It never holds back a shared one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hushroute.llm.arrays import Ragged, bytes_of, is_repeated, occurrence_numbers, run_offsets
+from hushroute.llm.arrays import (
+    Ragged,
+    bytes_of,
+    is_repeated,
+    occurrence_numbers,
+    run_offsets,
+    run_starts,
+)
 from hushroute.llm.corpus import KEY
 from hushroute.llm.texts import block_slices
 
-_KEYS_PER_BUCKET = 1 << 20
+KEYS_PER_BUCKET = 1 << 20
+MAX_FAN_OUT = 4096
+
 _PARCEL_TEXT_BYTES = 1 << 22
+_CONTENT = {"route": np.uint32, "owner": np.int64, "tag": np.int32}
+_PARCELS = "bucket bigint, route binary, owner binary, tag binary"
 
 
 def owner() -> Column:
@@ -28,25 +42,18 @@ def owner() -> Column:
     return F.xxhash64(*KEY)
 
 
-def tags_of(keys: np.ndarray) -> np.ndarray:
-    """The tag of each 64-bit key."""
-    return (keys & np.uint64(2**31 - 1)).astype(np.int32)
-
-
 def shared_tags(
     texts: DataFrame, keys_of: Callable[[pa.Array], Ragged], bytes_per_key: float
 ) -> DataFrame:
-    """Rows of ``owner`` and some ``tags``, which together hold each occurrence of a shared key.
+    """For each ``owner`` that has keys which occur again, their ``tags``; see ``is_shared``.
 
     ``keys_of`` gives the keys of some texts, about one for every ``bytes_per_key``. Only two
-    occurrences of a key go from a parcel to the key's bucket. The others are known to be shared
-    and are dealt over all buckets, so a very frequent key overloads none.
+    occurrences of a key go from a few megabytes of text to the key's bucket. The others are known
+    to be shared and are dealt over all buckets, so a very frequent key overloads none.
     """
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(
-        texts.sparkSession.sparkContext.defaultParallelism,
-        int(corpus_bytes / bytes_per_key / _KEYS_PER_BUCKET),
-    )
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    network = _Network.of(max(corpus_bytes / bytes_per_key / KEYS_PER_BUCKET, cores, 2))
 
     def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,39 +62,94 @@ def shared_tags(
                 found = [keys_of(contents[block]) for block in block_slices(contents)]
                 counts = np.concatenate([keys.lengths for keys in found])
                 keys = np.concatenate([keys.values for keys in found])
-                yield _parcels(keys, np.repeat(owners.to_numpy(), counts), buckets)
+                surplus = np.maximum(occurrence_numbers(keys) - 1, 0)
+                homes = (keys >> np.uint64(32)).view(np.int64) + surplus
+                # The complement of a tag says that its key is known to be shared.
+                tags = np.where(surplus > 0, ~_tags_of(keys), _tags_of(keys))
+                parcels = network.pack(owners[0].as_py(), homes, np.repeat(owners, counts), tags)
+                yield from parcels.to_batches()
+
+    def sift(parcels: pa.Table) -> pa.Table:
+        here, _, owners, tags = _unpack(parcels)
+        shared = (tags < 0) | is_repeated(tags)
+        owners, tags = owners[shared], np.maximum(tags, ~tags)[shared]
+        once = _first_of_each(owners, tags)
+        return network.pack(here, owners[once], owners[once], tags[once])
 
     # Sorted, a partition is cut into the same parcels when a lost task is run again.
-    return (
-        texts.select(owner().alias("owner"), "text")
-        .sortWithinPartitions("owner")
-        .mapInArrow(pack_keys, "bucket bigint, tags binary, owners binary")
-        .groupBy("bucket")
-        .applyInArrow(_sift, "owner bigint, tags array<int>")
-    )
+    ordered = texts.select(owner().alias("owner"), "text").sortWithinPartitions("owner")
+    by_key = network.deliver(ordered.mapInArrow(pack_keys, _PARCELS), distinct=False)
+    by_owner = network.deliver(by_key.applyInArrow(sift, _PARCELS), distinct=True)
+    return by_owner.applyInArrow(_tags_by_owner, "owner bigint, tags array<int>")
+
+
+def is_shared(keys: Ragged, tags: pa.Array) -> np.ndarray:
+    """Mark each document's keys that are among its shared ``tags``, which may be null."""
+    tags = Ragged.from_arrow(tags)
+    known = np.append(tags.owners() << 32 | tags.values, np.iinfo(np.int64).max)
+    asked = keys.owners() << 32 | _tags_of(keys.values)
+    return known[np.searchsorted(known, asked)] == asked
+
+
+@dataclass(frozen=True)
+class _Network:
+    """``fan_out ** hops`` buckets, reached by as many shuffles as there are hops.
+
+    Split over millions of buckets at once, parcels would shrink to single keys. So each hop splits
+    them by one digit of their routes, which it shifts into the number of their next bucket.
+    """
 
+    fan_out: int
+    hops: int
 
-def _parcels(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    surplus = np.maximum(occurrence_numbers(keys) - 1, 0)
-    bucket = ((keys >> np.uint64(32)).astype(np.int64) + surplus) % buckets
-    # The complement of a tag says that its key is known to be shared.
-    tags = np.where(surplus > 0, ~tags_of(keys), tags_of(keys))
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    offsets = run_offsets(bucket[order])
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[offsets[:-1]]],
-            "tags": Ragged(tags[order], offsets).to_binary(),
-            "owners": Ragged(owners[order], offsets).to_binary(),
-        }
+    @classmethod
+    def of(cls, buckets: float) -> _Network:
+        hops = math.ceil(math.log(buckets, MAX_FAN_OUT))
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    def pack(self, here: int, routes: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> pa.Table:
+        """The parcels for the next hop from the bucket ``here``."""
+        rest, digits = np.divmod(routes.astype(np.uint32), np.uint32(self.fan_out))
+        order = np.argsort(digits.astype(np.uint16), kind="stable")
+        offsets = run_offsets(digits[order])
+        first = here * self.fan_out % self.fan_out**self.hops
+        content = [Ragged(column[order], offsets).to_binary() for column in (rest, owners, tags)]
+        buckets = first + digits[order[offsets[:-1]]].astype(np.int64)
+        return pa.table([buckets, *content], ["bucket", *_CONTENT])
+
+    def deliver(self, parcels: DataFrame, distinct: bool) -> GroupedData:
+        """Group freshly packed parcels by their last bucket, if ``distinct`` merging on the way."""
+
+        def forward(arrived: pa.Table) -> pa.Table:
+            here, routes, owners, tags = _unpack(arrived)
+            kept = _first_of_each(owners, tags) if distinct else slice(None)
+            return self.pack(here, routes[kept], owners[kept], tags[kept])
+
+        for _ in range(self.hops - 1):
+            parcels = parcels.groupBy("bucket").applyInArrow(forward, _PARCELS)
+        return parcels.groupBy("bucket")
+
+
+def _tags_of(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(2**31 - 1)).astype(np.int32)
+
+
+def _unpack(parcels: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    content = (
+        bytes_of(parcels[name].combine_chunks()).values.view(kind) for name, kind in _CONTENT.items()
     )
+    return parcels["bucket"][0].as_py(), *content
+
+
+def _first_of_each(owners: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One place for each distinct pair, owner by owner and by ascending tag."""
+    pairs = pa.array(owners).dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | tags
+    order = np.argsort(pairs)
+    return order[run_starts(pairs[order])]
 
 
-def _sift(parcels: pa.Table) -> pa.Table:
-    tags = bytes_of(parcels["tags"].combine_chunks()).values.view(np.int32)
-    owners = bytes_of(parcels["owners"].combine_chunks()).values.view(np.int64)
-    shared = np.flatnonzero((tags < 0) | is_repeated(tags))
-    shared = shared[np.argsort(owners[shared])]
-    offsets = run_offsets(owners[shared])
-    found = Ragged(np.maximum(tags[shared], ~tags[shared]), offsets)
-    return pa.table({"owner": owners[shared[offsets[:-1]]], "tags": found.to_arrow()})
+def _tags_by_owner(parcels: pa.Table) -> pa.Table:
+    _, _, owners, tags = _unpack(parcels)
+    once = _first_of_each(owners, tags)
+    offsets = run_offsets(owners[once])
+    return pa.table([owners[once[offsets[:-1]]], Ragged(tags[once], offsets).to_arrow()], ["owner", "tags"])
