@@ -22,6 +22,7 @@ NO_ID = 2**63 - 1
 
 Store = Callable[[DataFrame], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,8 +48,8 @@ def attach(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFram
     if once:
         # Spark applies this limit before the shuffle too, so a much repeated row is no hot key.
         place = unused_name(keyed, "place")
-        numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        keyed = numbered.where(F.col(place) == 1).drop(place)
+        number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        keyed = keyed.withColumn(place, number).where(F.col(place) == 1).drop(place)
     joined = keyed.join(findings.toDF(*slots.values()), key, "left")
     found = {name: F.col(slot) for name, slot in slots.items() if name not in KEY}
     return joined.withColumns(found).drop(*slots.values())
@@ -71,6 +72,16 @@ def unused_name(table: DataFrame, stem: str) -> str:
     return name
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it hand Python a few megabytes of rows at a time.
+
+    Spark's default suits short rows. With whole documents, every worker would hold several copies
+    of 64 MB, and its executor as many again outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that writes a table to the shared folder and reads it back.
@@ -80,6 +91,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     join with it; Spark cannot do so against a fresh aggregate. The tables go when the block ends,
     so a result has to be checkpointed within it.
     """
+    bound_batches(spark)
     before = spark.conf.get(_FREE_SHUFFLES_SETTING)
     spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     with ExitStack() as tables:

@@ -29,10 +29,10 @@ from hushroute.llm.arrays import (
 from hushroute.llm.corpus import KEY
 from hushroute.llm.texts import block_slices
 
-KEYS_PER_BUCKET = 1 << 20
+KEYS_PER_BUCKET = 1 << 19
 MAX_FAN_OUT = 4096
 
-_PARCEL_TEXT_BYTES = 1 << 22
+_PARCEL_TEXT_BYTES = 1 << 23
 _CONTENT = {"route": np.uint32, "owner": np.int64, "tag": np.int32}
 _PARCELS = "bucket bigint, route binary, owner binary, tag binary"
 
@@ -109,10 +109,11 @@ class _Network:
 
     def pack(self, here: int, routes: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> pa.Table:
         """The parcels for the next hop from the bucket ``here``."""
-        rest, digits = np.divmod(routes.astype(np.uint32), np.uint32(self.fan_out))
+        total = self.fan_out**self.hops
+        rest, digits = np.divmod(routes.astype(np.uint32) % total, self.fan_out)
         order = np.argsort(digits.astype(np.uint16), kind="stable")
         offsets = run_offsets(digits[order])
-        first = here * self.fan_out % self.fan_out**self.hops
+        first = here * self.fan_out % total
         content = [Ragged(column[order], offsets).to_binary() for column in (rest, owners, tags)]
         buckets = first + digits[order[offsets[:-1]]].astype(np.int64)
         return pa.table([buckets, *content], ["bucket", *_CONTENT])
@@ -136,7 +137,8 @@ def _tags_of(keys: np.ndarray) -> np.ndarray:
 
 def _unpack(parcels: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     content = (
-        bytes_of(parcels[name].combine_chunks()).values.view(kind) for name, kind in _CONTENT.items()
+        bytes_of(parcels[name].combine_chunks()).values.view(kind)
+        for name, kind in _CONTENT.items()
     )
     return parcels["bucket"][0].as_py(), *content
 
@@ -152,4 +154,6 @@ def _tags_by_owner(parcels: pa.Table) -> pa.Table:
     _, _, owners, tags = _unpack(parcels)
     once = _first_of_each(owners, tags)
     offsets = run_offsets(owners[once])
-    return pa.table([owners[once[offsets[:-1]]], Ragged(tags[once], offsets).to_arrow()], ["owner", "tags"])
+    return pa.table(
+        [owners[once[offsets[:-1]]], Ragged(tags[once], offsets).to_arrow()], ["owner", "tags"]
+    )
