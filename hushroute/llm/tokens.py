@@ -18,22 +18,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hushroute.llm.arrays import GOLDEN, Ragged, bytes_of, offsets_of, ranges
-from hushroute.llm.corpus import broadcast_by_value
+from hushroute.llm.arrays import GOLDEN, Ragged, bytes_of, offsets_of
+from hushroute.llm.corpus import bound_batches, broadcast_by_value
 from hushroute.llm.texts import block_slices, is_between, low_bytes, octets_of
 
 TOKEN = np.dtype("<i4")
 
-# 64 bytes an entry, and so 128 MB for each Python worker.
-_CACHE_BITS, _CACHED_BYTES, _CACHED_IDS = 21, 24, 9
-_ENTRY = np.dtype(
-    [
-        ("key", np.uint64, _CACHED_BYTES // 8),
-        ("size", np.int16),
-        ("count", np.int16),
-        ("ids", TOKEN, _CACHED_IDS),
-    ]
-)
+# With 16-bit ids an entry takes 32 bytes, and the cache 64 MB in each Python worker.
+_CACHE_BITS, _CACHED_BYTES, _CACHED_IDS = 21, 16, 7
 _BLOCK_BYTES = 1 << 21
 _CHUNKS_PER_TEXT = 128
 
@@ -64,6 +56,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | Path, end_id: int) ->
 
     A Python worker keeps a broadcast from task to task, and with it the words it has encoded.
     """
+    bound_batches(spark)
     return broadcast_by_value(spark, Encoder(Path(vocabulary).read_text("utf-8"), end_id))
 
 
@@ -92,14 +85,17 @@ class Encoder:
         self._tokenizer: Tokenizer | None = None
         self._unsplit: Tokenizer | None = None
         self._token_sizes = np.empty(0, np.int64)
-        self._cache = np.empty(0, _ENTRY)
+        self._cache = np.empty(0)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id. A null text counts as empty."""
         if self._tokenizer is None:
             self._load()
         content = bytes_of(_well_formed(texts))
-        ids = self._by_chunks(content) if self._is_chunkable else _tokenise(self._tokenizer, content)
+        if self._is_chunkable:
+            ids = self._by_chunks(content)
+        else:
+            ids = _tokenise(self._tokenizer, content)
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
@@ -114,14 +110,22 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._cache = np.zeros(1 << _CACHE_BITS, _ENTRY)
+        entry = [
+            ("key", np.uint64, _CACHED_BYTES // 8),
+            ("size", np.uint8),
+            ("count", np.uint8),
+            ("ids", np.min_scalar_type(len(self._token_sizes) - 1), _CACHED_IDS),
+        ]
+        self._cache = np.zeros(1 << _CACHE_BITS, entry)
 
     def _by_chunks(self, content: Ragged) -> Ragged:
         cuts = _cuts(content)
         chunks = Ragged(content.values, cuts).to_binary().dictionary_encode()
         distinct = self._look_up(bytes_of(chunks.dictionary)).to_binary()
         ids, offsets = bytes_of(distinct.take(chunks.indices))
-        return Ragged(ids.view(TOKEN), offsets[np.searchsorted(cuts, content.offsets)] // TOKEN.itemsize)
+        return Ragged(
+            ids.view(TOKEN), offsets[np.searchsorted(cuts, content.offsets)] // TOKEN.itemsize
+        )
 
     def _look_up(self, chunks: Ragged) -> Ragged:
         keys = _keys(chunks)
@@ -135,32 +139,36 @@ class Encoder:
         missed = np.flatnonzero(~is_hit)
         fresh = self._tokenise_chunks(chunks.take(missed))
         counts = (entries["count"] * is_hit).astype(np.int64)
-        cached = entries["ids"][np.arange(_CACHED_IDS) < counts[:, None]]
+        cached = entries["ids"][np.arange(_CACHED_IDS) < counts[:, None]].astype(TOKEN)
         ids = np.insert(cached, np.repeat(offsets_of(counts)[missed], fresh.lengths), fresh.values)
         counts[missed] = fresh.lengths
 
         self._remember(slots[missed], keys[:, missed], chunks.lengths[missed], fresh)
         return Ragged(ids, offsets_of(counts))
 
-    def _remember(self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: Ragged) -> None:
+    def _remember(
+        self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: Ragged
+    ) -> None:
         fits = (sizes <= _CACHED_BYTES) & (ids.lengths <= _CACHED_IDS)
-        entries = np.zeros(fits.sum(), _ENTRY)
-        entries["key"], entries["size"], entries["count"] = keys.T[fits], sizes[fits], ids.lengths[fits]
+        entries = np.zeros(fits.sum(), self._cache.dtype)
+        entries["key"], entries["size"] = keys.T[fits], sizes[fits]
         places = ids.offsets[:-1][fits, None] + np.arange(_CACHED_IDS)
-        entries["ids"] = ids.values.take(places, mode="clip")
+        entries["ids"], entries["count"] = ids.values.take(places, mode="clip"), ids.lengths[fits]
         self._cache[slots[fits]] = entries
 
     def _tokenise_chunks(self, chunks: Ragged) -> Ragged:
         """Plain words skip the tokenizer's splitting, which has nothing to do for them."""
-        plain = pc.match_substring_regex(chunks.to_binary().view(pa.string()), _PLAIN_WORD)
-        is_plain = plain.to_numpy(zero_copy_only=False)
-        kinds = {self._unsplit: np.flatnonzero(is_plain), self._tokenizer: np.flatnonzero(~is_plain)}
-        ids = np.concatenate(
-            [_tokenise(tokenizer, _joined(chunks.take(rows))).values for tokenizer, rows in kinds.items()]
+        matches = pc.match_substring_regex(chunks.to_binary().view(pa.string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = np.append(
+            _tokenise(self._unsplit, _joined(chunks.take(plain))).values,
+            _tokenise(self._tokenizer, _joined(chunks.take(other))).values,
         )
         # The ids are parted again by the bytes that each token spans.
-        order = np.concatenate(list(kinds.values()))
-        offsets = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(chunks.lengths[order]))
+        order = np.append(plain, other)
+        token_edges = offsets_of(self._token_sizes[ids])
+        offsets = np.searchsorted(token_edges, offsets_of(chunks.lengths[order]))
         return Ragged(ids, offsets).take(np.argsort(order, kind="stable"))
 
 
