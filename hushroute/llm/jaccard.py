@@ -12,13 +12,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushroute.llm import sieve
@@ -30,31 +31,47 @@ from hushroute.llm.texts import BYTES_PER_WORD, TextBlock, block_slices, word_wi
 from hushroute.session import checkpointed
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two documents link.
+
+    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased,
+    as 64-bit hashes; a shorter text is a single shingle. Two sets link if their intersection is at
+    least ``percent`` of their union, ties included. ``block_shingles`` bounds a task's memory and
+    does not affect the result.
+    """
+
+    shingle_words: int = 5
+    percent: int = 80
+    block_shingles: int = 1 << 16
+
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.block_shingles) < 1 or not 0 < self.percent <= 100:
+            raise ValueError(f"impossible settings: {self}")
+
+
 def with_components(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 1 << 16
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
 ) -> DataFrame:
-    """Add each row's ``n_shingles``, ``component_id`` and ``n_links``.
+    """Add each row's ``n_shingles``, its ``component_id`` and, if asked to count, its ``n_links``.
 
-    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased,
-    as 64-bit hashes; a shorter text is a single shingle. Two rows link if their intersection is at
-    least ``percent`` of their union, ties included. ``component_id`` is the smallest id reachable
-    by links. ``block_shingles`` bounds a task's memory and does not affect the result.
+    ``component_id`` is the smallest id reachable by links. Counting them takes time quadratic in
+    a group of distinct near copies. Otherwise pairs already known to be connected are skipped.
 
     A null or wordless text links to nothing. Texts of any length are shingled whole. Repeated rows
     link to each other. A row without an id takes part like any other; a component without any id
     has a null one. An empty table stays empty. Other columns pass through, except that the added
     ones replace their namesakes.
     """
-    found = _link_documents(docs, shingle_words, percent, block_shingles)
+    found = _link_documents(docs, similarity, count_links)
     smallest_id = F.nullif(F.col("first.doc"), F.lit(NO_ID)).alias("component_id")
-    return attach(docs, found.select(*KEY, "n_shingles", smallest_id, "n_links"))
+    counted = ["n_links"] if count_links else []
+    return attach(docs, found.select(*KEY, "n_shingles", smallest_id, *counted))
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 1 << 16
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component of ``with_components``, once and unchanged."""
-    found = _link_documents(docs, shingle_words, percent, block_shingles)
+    found = _link_documents(docs, similarity, count_links=False)
     stays = unused_name(docs, "stays")
     verdicts = found.select(*KEY, (F.col("first") == F.struct(*KEY)).alias(stays))
     return attach(docs, verdicts, once=True).where(stays).drop(stays)
@@ -72,10 +89,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return shingles.where(run_starts(shingles.values, shingles.owners()))
 
 
-def _link_documents(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
+def _link_documents(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Per document: ``n_shingles``, ``n_links``, and the key of its component's ``first``."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
+    width, percent = similarity.shingle_words, similarity.percent
     with scratch_tables(docs.sparkSession) as store:
         sets = store(_sifted_sets(keyed_texts(docs), width, percent, store))
         linkable = sets.where(F.col("digest").isNotNull())
@@ -88,12 +104,8 @@ def _link_documents(docs: DataFrame, width: int, percent: int, block_shingles: i
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        tiles = _tiles(store(_rare_first(nodes, percent, store)), block_shingles, store)
-        links = store(
-            tiles.groupBy("cell", "low_block", "high_block").applyInArrow(
-                lambda tile: link_tile(tile, percent), LINKS
-            )
-        )
+        join = _CellJoin(store(_rare_first(nodes, percent, store)), similarity, store)
+        links = join.all_links() if count_links else join.spanning_links()
         columns = [*KEY, F.col("size").alias("n_shingles")]
         linked = linkable.join(store(_summarise_links(nodes, links, store)), "digest")
         alone = sets.where(F.col("digest").isNull()).select(*columns, F.struct(*KEY), F.lit(0))
@@ -162,30 +174,80 @@ def _rare_first(nodes: DataFrame, percent: int, store: Store) -> DataFrame:
     )
 
 
-def _tiles(ordered: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """A row for each node in each tile that its block is part of."""
-    cells = F.explode(F.array_distinct("cells")).alias("cell")
-    members = ordered.select("node", "size", cells)
-    blocks = F.least(F.ceil(F.sum("size") / block_shingles), F.count("*"))
-    layouts = store(
-        members.groupBy("cell")
-        .agg(F.count("*").alias("members"), blocks.alias("blocks"))
-        .where(F.col("members") > 1)
-    )
-    seats = (
-        members.join(layouts, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            "node",
-            "cell",
-            "block",
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
+class _CellJoin:
+    """Joins the members of each cell, tile by tile. Two ``settled`` members are never compared."""
+
+    def __init__(self, ordered: DataFrame, similarity: Similarity, store: Store) -> None:
+        self._ordered, self._similarity, self._store = ordered, similarity, store
+        cells = F.explode(F.array_distinct("cells")).alias("cell")
+        self._members = ordered.select("node", "size", cells, F.lit(False).alias("settled"))
+
+    def all_links(self) -> DataFrame:
+        """Links that count every linked pair once."""
+        return self._join(self._members, self._layouts(self._members))
+
+    def spanning_links(self) -> DataFrame:
+        """Links that give the same components, in linear time for a group of close copies.
+
+        A large cell is first compared with only one of its blocks. That connects most of it, and
+        only the members outside its largest component still have to meet all others.
+        """
+        layouts = self._layouts(self._members)
+        links = self._join(self._members, layouts.withColumn("indexed", F.lit(1)))
+        large = layouts.where(F.col("open") > 1).select("cell")
+        if large.isEmpty():
+            return links
+        roots = component_roots(links.select("node", "linked_to"), self._store)
+        members = self._store(
+            self._members.join(large, "cell")
+            .join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
+        sizes = members.groupBy("cell", "root").count()
+        cores = self._store(sizes.groupBy("cell").agg(F.max_by("root", "count").alias("core")))
+        members = members.join(cores, "cell").withColumn("settled", F.col("root") == F.col("core"))
+        return links.union(self._join(members, self._layouts(members)))
+
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """Per cell, the numbers of ``open`` blocks and of ``closed`` ones for settled members."""
+
+        def blocks(kind: Column) -> Column:
+            shingles = F.sum(F.when(kind, F.col("size")))
+            return F.least(F.ceil(shingles / self._similarity.block_shingles), F.count_if(kind))
+
+        settled = F.col("settled")
+        return self._store(
+            members.groupBy("cell")
+            .agg(blocks(~settled), blocks(settled), F.count("*"))
+            .toDF("cell", "open", "closed", "members")
+            .where((F.col("members") > 1) & (F.col("open") > 0))
+            .withColumn("indexed", F.col("open"))
+        )
+
+    def _join(self, members: DataFrame, layouts: DataFrame) -> DataFrame:
+        """Pair each of a cell's first ``indexed`` blocks with itself and with every later block."""
+        draw, percent = F.xxhash64("node"), self._similarity.percent
+        closed_block = F.col("open") + F.pmod(draw, F.col("closed"))
+        block = F.when(F.col("settled"), closed_block).otherwise(F.pmod(draw, F.col("open")))
+        all_blocks = F.col("open") + F.col("closed")
+        partners = F.when(block < F.col("indexed"), all_blocks).otherwise(F.col("indexed"))
+        seats = (
+            members.join(layouts, "cell")
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+            .select("node", "cell", "other", block.alias("block"))
+        )
+        tile = {
+            "low_block": F.least("block", "other"),
+            "high_block": F.greatest("block", "other"),
+            "owned": F.transform("cells", lambda cell: cell == F.col("cell")),
+        }
+        return self._store(
+            self._ordered.join(seats, "node")
+            .withColumns(tile)
+            .drop("cells", "other")
+            .groupBy("cell", "low_block", "high_block")
+            .applyInArrow(lambda rows: link_tile(rows, percent), LINKS)
         )
-    )
-    owned = F.transform("cells", lambda cell: cell == F.col("cell"))
-    return ordered.join(seats, "node").withColumn("owned", owned).drop("cells")
 
 
 def _summarise_links(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:

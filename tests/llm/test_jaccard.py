@@ -9,7 +9,7 @@ from hushroute.bounded import local_table
 from hushroute.llm import queries, queries_sql
 from hushroute.llm.components import component_roots
 from hushroute.llm.corpus import scratch_tables
-from hushroute.llm.jaccard import drop_near_duplicates, with_components
+from hushroute.llm.jaccard import Similarity, drop_near_duplicates, with_components
 from tests.llm.documents import ODD_ROWS, collected, edited, prose, shingles_of, table_of, words_of
 from tests.support import assert_same_rows
 
@@ -42,14 +42,21 @@ def near_copies():
     return [*enumerate(texts), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("width, percent, block_shingles", [(5, 80, 1500), (1, 55, 50)])
-def test_links_and_components_equal_those_of_all_pairs(spark, width, percent, block_shingles):
+@pytest.mark.parametrize(
+    "similarity, count_links",
+    [
+        (Similarity(block_shingles=1500), True),
+        (Similarity(shingle_words=1, percent=55, block_shingles=50), True),
+        (Similarity(block_shingles=300), False),
+    ],
+)
+def test_links_and_components_equal_those_of_all_pairs(spark, similarity, count_links):
     rows = near_copies()
-    linked = collected(with_components(table_of(spark, rows), width, percent, block_shingles))
-    columns = ("doc_id", "n_shingles", "component_id", "n_links")
+    linked = collected(with_components(table_of(spark, rows), similarity, count_links).drop("text"))
+    expected = compare_all_pairs(rows, similarity.shingle_words, similarity.percent)
     assert_same_rows(
-        [tuple(row[name] for name in columns) for row in linked],
-        compare_all_pairs(rows, width, percent),
+        [tuple(row.values()) for row in linked],
+        [row if count_links else row[:-1] for row in expected],
     )
 
 
