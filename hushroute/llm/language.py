@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hushroute.bounded import collect_at_most, local_table
 from hushroute.llm.arrays import GOLDEN, Ragged, owners_of, slices_of_weight
-from hushroute.llm.corpus import broadcast_by_value, with_fields
-from hushroute.llm.texts import BLOCK_BYTES, TextBlock, is_between
+from hushroute.llm.corpus import bound_batches, broadcast_by_value, with_fields
+from hushroute.llm.texts import BLOCK_BYTES, TextBlock, is_between, low_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -50,6 +50,7 @@ def fit_language_model(
     chosen by hash. More than ``MAX_LANGUAGES`` languages are refused. Without any such row the
     model knows no language.
     """
+    bound_batches(docs.sparkSession)
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(is_usable).select(
         F.col("lang").cast("string"), _valid_text().alias("text")
@@ -100,6 +101,7 @@ def identify_language(
     an empty table stays empty. Other columns pass through, except that the added ones replace
     their namesakes.
     """
+    bound_batches(docs.sparkSession)
     shared = broadcast_by_value(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
@@ -131,21 +133,26 @@ def _gram_counts(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         block = TextBlock(pc.binary_join_element_wise(" ", lowered, " " * max(GRAM_BYTES), ""))
         is_other = (block.data < 0x80) & ~is_between(block.data, "a", "z")
         block.data *= ~is_other
-        first_cell = owners_of(block.offsets) * _FEATURES
-        cells = np.empty((len(GRAM_BYTES), len(first_cell)), np.int64)
-        octets = block.octets.copy()
-        for cell, width in zip(cells, GRAM_BYTES):
-            grams = octets & np.uint64((1 << 8 * width) - 1)
-            grams *= GOLDEN + np.uint64(width << 58)
-            grams >>= np.uint64(64 - _FEATURE_BITS)
-            np.add(grams.view(np.int64), first_cell, out=cell)
-        counts = np.bincount(cells.ravel(), minlength=len(block) * _FEATURES)
+        counts = sum(_count_grams(block, start) for start in range(0, len(block.data), BLOCK_BYTES))
         counts = counts.astype(np.float32).reshape(-1, _FEATURES)
         # Grams of nothing but separators hash to zero.
         counts[:, 0] = 0
         yield rows, counts
 
 
+def _count_grams(block: TextBlock, start: int) -> np.ndarray:
+    """Count the grams that begin in one stretch, so that a very long text needs no more memory."""
+    octets = block.octets[start : start + BLOCK_BYTES].copy()
+    first_cell = owners_of(block.offsets.clip(start, start + len(octets))) * _FEATURES
+    cells = np.empty((len(GRAM_BYTES), len(octets)), np.int64)
+    for cell, width in zip(cells, GRAM_BYTES):
+        grams = low_bytes(octets, width)
+        grams *= GOLDEN + np.uint64(width << 58)
+        grams >>= np.uint64(64 - _FEATURE_BITS)
+        np.add(grams.view(np.int64), first_cell, out=cell)
+    return np.bincount(cells.ravel(), minlength=len(block) * _FEATURES)
+
+
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(_FEATURES, np.int64)

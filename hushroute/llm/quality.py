@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushroute.llm.arrays import GOLDEN, Ragged, count_by_row, is_repeated, occurrence_numbers
-from hushroute.llm.corpus import text_bytes, with_fields
+from hushroute.llm.corpus import bound_batches, text_bytes, with_fields
 from hushroute.llm.decision_list import Rule, first_match, learn_rules
 from hushroute.llm.texts import TextBlock, block_slices, is_between, word_windows
 
@@ -55,6 +55,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     def text_statistics(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measure(TextBlock(texts[rows])) for rows in block_slices(texts)])
 
+    bound_batches(docs.sparkSession)
     return with_fields(docs, text_statistics(text_bytes()))
 
 
