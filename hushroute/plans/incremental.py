@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ _DAYS = "bucket int, taxi_id string, day_no int, part int, visits array<int>"
 _COUNTS = "start_zone string, end_zone string, trips bigint, trips_change bigint, prob double"
 
 _BUCKETS = 16_384
-_MAX_BUCKET_RANGES = 64
+_MAX_GAPS = 64
 _MIN_GAP = 32
 _DAYS_WHEN_BUSY = 1024
 
@@ -130,15 +130,11 @@ class _Reach:
 
 
 def _in_buckets(buckets: set[int]) -> Column:
-    """A filter that Parquet can apply: a few ranges that leave out the widest gaps."""
-    if not buckets:
-        return F.lit(False)
-    gaps = sorted(pairwise(sorted(buckets)), key=lambda gap: gap[0] - gap[1])
-    gaps = [(a, b) for a, b in gaps[: _MAX_BUCKET_RANGES - 1] if b - a > _MIN_GAP]
-    bounds = sorted([min(buckets), *chain.from_iterable(gaps), max(buckets)])
-    return F.expr(
-        " OR ".join(f"bucket BETWEEN {a} AND {b}" for a, b in zip(bounds[::2], bounds[1::2]))
-    )
+    """A filter that Parquet can apply: it leaves out the widest gaps between the buckets."""
+    gaps = sorted(pairwise([-1, *sorted(buckets), _BUCKETS]), key=lambda gap: gap[0] - gap[1])
+    wide = [(low, high) for low, high in gaps[:_MAX_GAPS] if high - low > _MIN_GAP]
+    outside = [f"(bucket <= {low} OR bucket >= {high})" for low, high in wide]
+    return F.expr(" AND ".join(outside) or "true")
 
 
 def _touched_days(stored: DataFrame, delivery: int, reach: _Reach) -> Timelines:
@@ -212,4 +208,5 @@ def _updated_counts(counts: DataFrame, changes: DataFrame, zones: Zones) -> Data
         .agg(F.sum("trips").alias("trips"), F.sum("trips_change").alias("trips_change"))
         .where("trips != 0 OR trips_change != 0")
     )
-    return route_probabilities(updated)
+    # The zone list bounds the routes, so one task adds them up and no second shuffle is needed.
+    return route_probabilities(updated.coalesce(1))

@@ -18,6 +18,8 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Noting the Python line of every expression takes most of the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, a stream that refits after every batch would keep all its checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
