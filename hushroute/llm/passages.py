@@ -29,6 +29,7 @@ from hushroute.session import checkpointed
 
 # Two subsequences hold few shingles, so short hashes tell them apart.
 _SHINGLE = np.dtype("<u4")
+_VERIFIED_AT_A_TIME = 2048
 _EARLIER = [f"earlier_{name}" for name in KEY]
 _SKETCHES = (
     "doc bigint, version bigint, shingles binary, "
@@ -246,7 +247,7 @@ def _similar_passages(
         )
 
 
-def _alike_shingles(ours: Ragged, theirs: Ragged, search: PassageSearch) -> Iterator[np.ndarray]:
+def _alike_shingles(ours: Ragged, theirs: Ragged, search: PassageSearch) -> list[np.ndarray]:
     """For each side, mark the similar subsequences from their first common shingle to the last."""
     length = search.length
     starts = ranges(ours.offsets[:-1], ours.lengths - length + 1)
@@ -254,15 +255,17 @@ def _alike_shingles(ours: Ragged, theirs: Ragged, search: PassageSearch) -> Iter
     is_equal = changes[starts + length] == changes[starts]
     equal, edited = starts[is_equal], starts[~is_equal]
 
-    left, right = (sliding_window_view(side.values, length)[edited] for side in (ours, theirs))
-    union = _count_distinct(np.hstack([left, right]))
-    common = _count_distinct(left) + _count_distinct(right) - union
-    similar = 100 * common >= search.percent * union
-    meets = left[similar, :, None] == right[similar, None, :]
-    for is_common in (meets.any(axis=2), meets.any(axis=1)):
-        firsts = np.append(equal, edited[similar] + is_common.argmax(axis=1))
-        ends = np.append(equal, edited[similar] - is_common[:, ::-1].argmax(axis=1)) + length
-        yield _depths(firsts, ends, len(ours.values)) > 0
+    left, right = (sliding_window_view(side.values, length) for side in (ours, theirs))
+    extents = [np.array([[equal, equal + length]] * 2)]
+    for part in np.array_split(edited, 1 + len(edited) // _VERIFIED_AT_A_TIME):
+        union = _count_distinct(np.hstack([left[part], right[part]]))
+        common = _count_distinct(left[part]) + _count_distinct(right[part]) - union
+        similar = part[100 * common >= search.percent * union]
+        meets = left[similar, :, None] == right[similar, None, :]
+        is_common = np.array([meets.any(axis=2), meets.any(axis=1)])
+        firsts, ends = is_common.argmax(axis=2), length - is_common[..., ::-1].argmax(axis=2)
+        extents.append(similar + np.stack([firsts, ends], axis=1))
+    return [_depths(*side, len(ours.values)) > 0 for side in np.concatenate(extents, axis=2)]
 
 
 def _count_distinct(rows: np.ndarray) -> np.ndarray:
