@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hushroute.bounded import local_table
 from hushroute.llm.corpus import unused_name
 from hushroute.session import checkpointed, task_count
 
@@ -39,14 +38,9 @@ def repetition_rates(
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(
         F.coalesce(F.sum(size), F.lit(0)).alias("size")
     )
-    if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", exponent))
-    else:
-        rows = [(name, float(weight)) for name, weight in weights.items()]
-        given = local_table(docs.sparkSession, rows, "name string, weight double")
-        weighted = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left")
-    usable = F.coalesce(F.when(F.col("size") > 0, F.col("weight")), F.lit(0.0))
-    weighted = checkpointed(weighted.withColumn("weight", usable))
+    weight = F.pow("size", exponent) if weights is None else _given_weight(weights)
+    usable = F.coalesce(F.when(F.col("size") > 0, weight), F.lit(0.0))
+    weighted = checkpointed(sizes.withColumn("weight", usable))
 
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
@@ -87,6 +81,13 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return copies.repartitionById(parts, part).sortWithinPartitions("shuffle_key")
 
 
+def _given_weight(weights: Mapping[str | None, float]) -> Column:
+    named = {name: float(weight) for name, weight in weights.items() if name is not None}
+    table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+    by_name = F.try_element_at(table.cast("map<string, double>"), F.col("source"))
+    return F.when(F.col("source").isNull(), weights.get(None)).otherwise(by_name)
+
+
 def _with_law(docs: DataFrame, laws: DataFrame, slot: str) -> DataFrame:
     """Join by broadcast if the laws measure small, else by a shuffle that salts every source."""
     same_source = F.col("source").cast("string").eqNullSafe(F.col(slot).source)
