@@ -69,6 +69,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id",
         "text",
+        (F.size("shared_passages") > 0).alias("has_shared_passage"),
         total_length(F.col("shared_passages")).alias("n_shared_words"),
         total_length(F.col("removed_passages")).alias("n_removed_words"),
         "removed_passages",
