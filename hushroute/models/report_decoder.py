@@ -43,7 +43,7 @@ class Trust(NamedTuple):
 
 
 # The first goes by the sender's commonest zone alone.
-_CANDIDATES = [Trust(*values) for values in product((0, 0.25, 0.5, 1), (0, 0.5, 1), (1, 4, 16))]
+_CANDIDATES = [Trust(*values) for values in product((0, 0.25, 0.5, 1), (0, 0.5, 1), (0, 1, 4, 16))]
 
 
 def choose_trust(earlier: DataFrame, later: DataFrame, zones: Zones, mechanism: Mechanism) -> Trust:
@@ -96,7 +96,9 @@ def _decoder(
     def decode(evidence: pa.StructArray, trust: Trust) -> np.ndarray:
         tally, period, *pair = evidence.flatten()
         start_bits, end_bits = (np.where(bit_matrix(bits), odds_ratio, 1.0) for bits in pair)
-        scores = as_matrix(tally, width) + trust.prior_trips * fleet_starts
+        habits = as_matrix(tally, width)
+        prior_trips = np.where(habits.any(axis=1, keepdims=True), trust.prior_trips, 1)
+        scores = habits + prior_trips * fleet_starts
         scores *= (start_bits * (end_bits @ transitions.T)) ** trust.bits
         scores *= busier[period.to_numpy()] ** trust.time
         return by_code[scores[:, by_code].argmax(axis=1)] + 1

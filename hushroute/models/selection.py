@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from statistics import NormalDist
 from typing import TypeVar
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 
 Candidate = TypeVar("Candidate")
 
-_STANDARD_ERRORS = 2
+# The chance of preferring some candidate although none is better than the first.
+_FALSE_LEAD = 0.05
 
 
 def best_candidate(
@@ -36,5 +38,6 @@ def best_candidate(
 
     partial = validation.mapInArrow(compare, "no bigint, lead bigint, differences bigint")
     totals = sorted(partial.groupBy("no").sum("lead", "differences").collect())
-    leads = {no: lead for no, lead, differ in totals if lead > _STANDARD_ERRORS * math.sqrt(differ)}
+    errors = NormalDist().inv_cdf(1 - _FALSE_LEAD / len(candidates))
+    leads = {no: lead for no, lead, differ in totals if lead > errors * math.sqrt(differ)}
     return candidates[max(leads, key=leads.get, default=0)]

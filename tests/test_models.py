@@ -67,7 +67,7 @@ def test_the_decoder_learns_to_go_by_the_time_where_nothing_else_tells(spark):
         "'0000' AS noise_end",
     )
     trust = choose_trust(reports, reports, ZONES, Mechanism())
-    assert trust == Trust(bits=0, time=0.5)
+    assert trust == Trust(bits=0, time=0.5, prior_trips=0)
     predicted = predict_start_zones(reports, reports, ZONES, Mechanism(), trust)
     assert predicted.where("predicted_zone != start_zone").isEmpty()
 
