@@ -154,13 +154,12 @@ def _shared_windows(texts: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
 def _match_windows(windows: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """Each window beside an ``earlier`` one of the same signature in another document."""
     window = F.struct(*KEY, "centre", "start", "end")
-    frequent = store(windows.groupBy("signature").count().where(F.col("count") > search.group_size))
     # Powers of two, so that signatures of like frequency part the documents in the same way.
     groups = F.pow(2, F.ceil(F.log2(F.count("*") / search.group_size))).cast("long")
     splits = store(
-        windows.join(frequent, "signature", "left_semi")
-        .groupBy("signature")
+        windows.groupBy("signature")
         .agg(groups.alias("groups"), F.min(window).alias("earliest"))
+        .where(F.col("groups") > 1)
     )
     in_order = Window.partitionBy("signature", "group").orderBy(*KEY, "centre")
     earliest, before = F.col("earliest"), F.col("before")
