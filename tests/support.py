@@ -65,8 +65,9 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
 
     before = max(stages(), default=-1)
     action()
-    attempts = (context.statusStore().lastStageAttempt(n) for n in stages() if n > before)
-    return sum(attempt.inputRecords() for attempt in attempts)
+    # In a long session, Spark forgets skipped stages at once.
+    ran = [stage for stage in stages() if stage > before and tracker.getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
 def rows_of(table: DataFrame) -> list[tuple]:
