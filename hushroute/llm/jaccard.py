@@ -218,8 +218,11 @@ class _CellJoin:
         settled = F.col("settled")
         return self._store(
             members.groupBy("cell")
-            .agg(blocks(~settled), blocks(settled), F.count("*"))
-            .toDF("cell", "open", "closed", "members")
+            .agg(
+                blocks(~settled).alias("open"),
+                blocks(settled).alias("closed"),
+                F.count("*").alias("members"),
+            )
             .where((F.col("members") > 1) & (F.col("open") > 0))
             .withColumn("indexed", F.col("open"))
         )
