@@ -30,6 +30,7 @@ from hushroute.llm.arrays import (
     slices_of_weight,
     sliding_min,
 )
+from hushroute.llm.corpus import bound_batches
 from hushroute.llm.texts import BLOCK_BYTES, Parts, TextBlock, block_slices
 
 _ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
@@ -44,6 +45,7 @@ def with_fingerprints(docs: DataFrame, k: int = 32, s: int = 5) -> DataFrame:
     ids are treated like any other, and an empty table stays empty. Other columns pass through,
     except one named ``fingerprint``.
     """
+    bound_batches(docs.sparkSession)
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), k, s))
 
 
