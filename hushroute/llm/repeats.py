@@ -19,7 +19,7 @@ the minimum length is a repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ from hushroute.llm.spans import covered, merged_spans, or_no_spans, without_span
 from hushroute.llm.texts import TextBlock, block_slices
 from hushroute.session import checkpointed
 
+_CROWDED_REGION_BYTES = 96
 _SPAN_ROWS = "doc bigint, version bigint, start bigint, end bigint"
 _SHARD_ROWS = (
     "bucket bigint, last binary, sampled_rows array<int>, "
@@ -100,7 +101,9 @@ def _repeated_spans(
     found = _merge_buckets(distinct.where(~F.col("crowded")), length, buckets, sharding)
     if True in sizes:
         crowded = store(distinct.where("crowded").select(*KEY, "text", "copies"))
-        found = found.union(_repeated_spans(crowded, length, anchor_lengths[1:], sharding, store))
+        # A periodic text has one anchor throughout. Cut short, its stretches become copies.
+        finer = replace(sharding, region_bytes=min(sharding.region_bytes, _CROWDED_REGION_BYTES))
+        found = found.union(_repeated_spans(crowded, length, anchor_lengths[1:], finer, store))
 
     within = store(merged_spans(found).select(F.struct(*KEY).alias("content"), "spans"))
     placed = stretches.join(within, "content").select(*KEY, "offset", F.inline("spans"))
@@ -140,9 +143,10 @@ def _shared_stretches(
             F.when(crowded, F.col("anchor")).otherwise(F.col("region")).alias("route"),
         )
     )
+    # Neighbouring runs of one route travel together, but crowded ones stay short.
     joined_runs = (
         runs.join(routes, "anchor")
-        .groupBy(*KEY, "crowded", "route")
+        .groupBy(*KEY, "crowded", "route", F.when(F.col("crowded"), F.col("start")))
         .agg(covered(F.collect_set("start"), F.collect_set("end")).alias("runs"))
         .select(*KEY, "crowded", "route", F.inline("runs"))
     )

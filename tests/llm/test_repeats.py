@@ -56,6 +56,7 @@ def test_removed_bytes_equal_a_plain_count(spark, length, sharding):
         *[(200, f"1{exact}1"), (201, f"2{exact}2"), (202, f"1{short}1"), (203, f"2{short}2")],
         *[(300, letters[500:700]), (301, letters[700:900]), (302, letters[500:900])],
         (400, f"é{letters[450:860]}é|©{letters[450:860]}è"),
+        *[(600 + n, f"{n}" + "to and fro " * (40 + 7 * n)) for n in range(8)],
         (500, ("0123456" * 99)[: length + 7]),
     ]
     result = collected(remove_repeats(table_of(spark, rows), length, sharding))
