@@ -2,10 +2,9 @@
 
 1. Each text's shingles are summed up in compact windows, under several hash functions.
 2. Windows whose signature occurs nowhere else are sifted out.
-3. Each other window is matched with the earliest window of its signature and with the one before
-   it. That keeps the matches linear in the windows, however often a passage is copied.
-4. An interval join finds where enough hash functions agree on the same two subsequences.
-5. Those are verified by their exact Jaccard similarity.
+3. Windows of equal content are verbatim copies. Those of the earliest holder stand for them all.
+4. These originals meet all others of their signature, in tiles of bounded size.
+5. There every subsequence is compared with every other, by their exact Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -15,25 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushroute.llm import sieve
-from hushroute.llm.arrays import Ragged, bytes_of, offsets_of, ranges, run_offsets
+from hushroute.llm.arrays import Ragged, bytes_of, offsets_of, run_offsets, run_starts
 from hushroute.llm.compact_windows import Windows, compact_windows
 from hushroute.llm.corpus import KEY, Store, attach, keyed_texts, scratch_tables
+from hushroute.llm.similar_runs import alike_shingles, depths
 from hushroute.llm.spans import covered, merged_spans, or_no_spans, without_spans
 from hushroute.llm.texts import BYTES_PER_WORD, TextBlock, block_slices, word_windows
 from hushroute.session import checkpointed
 
 # Two subsequences hold few shingles, so short hashes tell them apart.
 _SHINGLE = np.dtype("<u4")
-_VERIFIED_AT_A_TIME = 2048
-_EARLIER = [f"earlier_{name}" for name in KEY]
 _SKETCHES = (
     "doc bigint, version bigint, shingles binary, "
-    "windows array<struct<signature: bigint, centre: int, start: int, end: int>>"
+    "windows array<struct<signature: bigint, content: bigint, start: int, end: int>>"
 )
 _PASSAGES = "doc bigint, version bigint, start bigint, end bigint, is_later boolean"
 
@@ -45,8 +42,8 @@ class PassageSearch:
     Two runs of ``min_words`` words are alike if their sets of shingles, with A to Z lower-cased,
     have ``percent`` similarity. They are compared if ``votes`` of ``hashes`` min-hashes agree.
     By default a verbatim copy always has the votes, and one at the threshold 999 times in 1,000.
-    A signature with over ``group_size`` windows is split, and the window before is then the one
-    before in the same group.
+    A signature's distinct windows are dealt into groups of about ``group_size``, and every two
+    groups meet. That bounds a task's memory and has no effect on the result.
     """
 
     min_words: int = 50
@@ -90,9 +87,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_shared_sketches(keyed_texts(docs), search, store))
-        matches = _match_windows(sketches.select(*KEY, F.inline("windows")), search, store)
-        candidates = store(_interval_join(matches, search.votes))
-        verified = store(_verify(candidates, sketches.select(*KEY, "shingles"), search))
+        holdings = store(_holdings(sketches.select(*KEY, F.inline("windows")), search, store))
+        tiles = _tiles(holdings, sketches.select(*KEY, "shingles"), search)
+        verified = store(_verify(tiles, search)).unionByName(_verbatim_passages(holdings))
         removed = long_spans(verified.where("is_later"), "removed_passages")
         found = checkpointed(long_spans(verified, "shared_passages").join(removed, KEY, "left"))
 
@@ -135,13 +132,16 @@ def _shared_windows(texts: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
 
     bases = shingles.offsets[windows.text[shared]]
     starts, ends = bases + windows.start[shared], bases + windows.end[shared]
-    voted = offsets_of(_depths(starts, ends, len(shingles.values)) >= search.votes)
+    voted = offsets_of(depths(starts, ends, len(shingles.values)) >= search.votes)
     kept = shared[voted[ends] > voted[starts]]
 
     offsets = np.searchsorted(windows.text[kept], range(len(texts) + 1))
-    places = [column[kept].astype(np.int32) for column in windows[2:]]
+    windows = Windows(*(column[kept] for column in windows))
+    hashes = windows.signature, _contents(windows, shingles, search.length)
     fields = pa.StructArray.from_arrays(
-        [windows.signature[kept].view(np.int64), *places], Windows._fields[1:]
+        [column.view(np.int64) for column in hashes]
+        + [column.astype(np.int32) for column in (windows.start, windows.end)],
+        ["signature", "content", "start", "end"],
     )
     sketches = {
         **{name: texts[name] for name in KEY},
@@ -151,128 +151,138 @@ def _shared_windows(texts: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
     return pa.record_batch(sketches).filter(np.diff(offsets) > 0)
 
 
-def _match_windows(windows: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """Each window beside an ``earlier`` one of the same signature in another document."""
-    window = F.struct(*KEY, "centre", "start", "end")
-    # Powers of two, so that signatures of like frequency part the documents in the same way.
-    groups = F.pow(2, F.ceil(F.log2(F.count("*") / search.group_size))).cast("long")
-    splits = store(
-        windows.groupBy("signature")
-        .agg(groups.alias("groups"), F.min(window).alias("earliest"))
-        .where(F.col("groups") > 1)
-    )
-    in_order = Window.partitionBy("signature", "group").orderBy(*KEY, "centre")
-    earliest, before = F.col("earliest"), F.col("before")
-    earlier = F.when(before == earliest, F.array(earliest)).otherwise(F.array(earliest, before))
-    return (
-        windows.join(splits, "signature", "left")
-        .withColumn("group", F.pmod(sieve.owner(), F.col("groups")))
-        .withColumns(
-            {
-                "earliest": F.coalesce(earliest, F.first(window).over(in_order)),
-                "before": F.lag(window).over(in_order),
-            }
+def _contents(windows: Windows, shingles: Ragged, length: int) -> np.ndarray:
+    """A hash of each window's signature and of all the subsequences that it holds."""
+    runs, _ = word_windows(shingles, length)
+    totals = np.append(np.uint64(0), np.cumsum(runs.values))
+    bases = runs.offsets[windows.text]
+    return windows.signature + totals[bases + windows.end] - totals[bases + windows.start]
+
+
+def _holdings(windows: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """Per document, the ``originals`` that have other windows to meet, and two lists of words.
+
+    Those ``repeated`` lie in a window that another document has too, those ``taken`` in one that
+    an earlier document has.
+    """
+    # The window of a repetitive passage can be of any length, and counts for as many as it fills.
+    weight = F.ceil((F.col("end") - F.col("start")) / search.length)
+    contents = store(
+        windows.groupBy("content").agg(
+            F.min("signature").alias("signature"),
+            F.min(F.struct(*KEY)).alias("earliest"),
+            (F.min(sieve.owner()) != F.max(sieve.owner())).alias("is_copied"),
+            F.max(weight).alias("weight"),
         )
-        .select(*KEY, "centre", "start", "end", F.explode(earlier).alias("earlier"))
-        .where(F.struct(*(F.col("earlier")[name].alias(name) for name in KEY)) < F.struct(*KEY))
-        .where(F.col("earlier").isNotNull())
     )
+    groups = F.least(F.ceil(F.sum("weight") / search.group_size), F.count("*"))
+    contested = store(
+        contents.groupBy("signature")
+        .agg(groups.alias("groups"), F.count("*").alias("contents"))
+        .where(F.col("contents") > 1)
+        .drop("contents")
+    )
+    is_copied, is_contested = F.col("is_copied"), F.col("groups").isNotNull()
+    needed = contents.join(contested, "signature", "left").where(is_copied | is_contested)
 
+    def words(where: Column) -> Column:
+        bounds = F.col("start"), F.col("end") + search.min_words - 1
+        return covered(*(F.collect_list(F.when(where, bound)) for bound in bounds))
 
-def _interval_join(matches: DataFrame, votes: int) -> DataFrame:
-    """Ranges of subsequence starts that ``votes`` matches move onto an earlier document alike."""
-    shift = F.col("earlier.centre") - F.col("centre")
+    is_original = F.col("earliest") == F.struct(*KEY)
+    original = F.struct("signature", "groups", "is_copied", "start", "end")
     return (
-        matches.select(
+        windows.drop("signature")
+        .join(needed, "content")
+        .select(
             *KEY,
-            *(F.col("earlier")[name].alias(alias) for name, alias in zip(KEY, _EARLIER)),
-            shift.alias("shift"),
-            F.greatest("start", F.col("earlier.start") - shift).alias("start"),
-            F.least("end", F.col("earlier.end") - shift).alias("end"),
+            "start",
+            "end",
+            "is_copied",
+            (~is_original).alias("is_later"),
+            F.when(is_original & is_contested, original).alias("original"),
         )
-        .where(F.col("start") < F.col("end"))
         .repartition(*KEY)
-        .groupBy(*KEY, *_EARLIER, "shift")
-        .agg(covered(F.collect_list("start"), F.collect_list("end"), votes).alias("voted"))
-        .select(*KEY, *_EARLIER, "shift", F.inline("voted"))
+        .groupBy(*KEY)
+        .agg(
+            F.collect_list("original").alias("originals"),
+            words(is_copied).alias("repeated"),
+            words(F.col("is_later")).alias("taken"),
+        )
     )
 
 
-def _verify(candidates: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages of both documents, as words, for the candidates that are similar enough."""
+def _verbatim_passages(holdings: DataFrame) -> DataFrame:
+    taken = holdings.select(*KEY, F.inline("taken"), F.lit(True).alias("is_later"))
+    return taken.union(holdings.select(*KEY, F.inline("repeated"), F.lit(False)))
 
-    def excerpt(start: Column) -> Column:
-        count = F.col("end") - F.col("start") + search.length - 1
-        return F.substring("shingles", start * _SHINGLE.itemsize + 1, count * _SHINGLE.itemsize)
 
-    def similar_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in block_slices(batch["ours"]):
-                yield from _similar_passages(batch[rows], search)
+def _tiles(holdings: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each original with its shingles, once for every ``tile`` in which its group meets another."""
 
-    # Only excerpts move on from each join, so a long document is not copied for every partner.
-    half = shingles.join(candidates, KEY).withColumn("ours", excerpt(F.col("start")))
+    def with_excerpt(window: Column) -> Column:
+        count, size = window.end - window.start + search.length - 1, _SHINGLE.itemsize
+        excerpt = F.substring("shingles", window.start * size + 1, count * size)
+        return window.withField("excerpt", excerpt)
+
+    groups = F.col("groups")
+    own = F.pmod(F.xxhash64(*KEY, "start"), groups)
+    other = (own + F.col("step")) % groups
+    tile = F.xxhash64("signature", F.least(own, other), F.greatest(own, other))
     return (
-        shingles.toDF(*_EARLIER, "shingles")
-        .join(half.drop("shingles"), _EARLIER)
-        .withColumn("earlier_start", F.col("start") + F.col("shift"))
-        .withColumn("theirs", excerpt(F.col("earlier_start")))
-        .drop("shingles")
-        .mapInArrow(similar_passages, _PASSAGES)
+        holdings.where(F.size("originals") > 0)
+        .join(shingles, KEY)
+        .select(*KEY, F.inline(F.transform("originals", with_excerpt)))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(groups - 1, F.lit(1)))))
+        .select(tile.alias("tile"), *KEY, "start", "is_copied", "excerpt")
     )
 
 
-def _similar_passages(
-    candidates: pa.RecordBatch, search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
-    ours, theirs = (
-        Ragged(content.view(_SHINGLE), offsets // _SHINGLE.itemsize)
-        for content, offsets in map(bytes_of, (candidates["ours"], candidates["theirs"]))
-    )
-    rows = ours.owners()
-    sides = (KEY, "start", True), (_EARLIER, "earlier_start", False)
-    for is_alike, (key, start, is_later) in zip(_alike_shingles(ours, theirs, search), sides):
+def _verify(tiles: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages, as words, that are similar enough to another document's in the same tile."""
+
+    def similar_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _whole_tiles(batches):
+            yield from _similar_passages(windows, search)
+
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", *KEY)
+    return in_order.mapInArrow(similar_passages, _PASSAGES)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows anew, into small batches that split no tile."""
+    held = []
+    for batch in batches:
+        for rows in block_slices(batch["excerpt"]):
+            block = batch[rows]
+            last = int(run_offsets(block["tile"].to_numpy())[-2])
+            if last or (held and held[0]["tile"][0] != block["tile"][0]):
+                yield pa.concat_batches([*held, block[:last]])
+                held = []
+            held.append(block[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _similar_passages(windows: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    content, offsets = bytes_of(windows["excerpt"])
+    excerpts = Ragged(content.view(_SHINGLE), offsets // _SHINGLE.itemsize)
+    tile, *key = (windows[name].to_numpy() for name in ("tile", *KEY))
+    tiles, ranks = np.cumsum(run_starts(tile)), np.cumsum(run_starts(tile, *key))
+    is_copied = windows["is_copied"].to_numpy(zero_copy_only=False)
+    marks = alike_shingles(excerpts, tiles, ranks, is_copied, search.length, search.percent)
+
+    rows = excerpts.owners()
+    for is_alike, is_later in zip(marks, (True, False)):
         edges = run_offsets(is_alike, rows)
         runs = np.flatnonzero(is_alike[edges[:-1]])
         row = rows[edges[runs]]
-        base = candidates[start].to_numpy()[row] - ours.offsets[row]
+        base = windows["start"].to_numpy()[row] - excerpts.offsets[row]
         yield pa.record_batch(
             {
-                **{name: candidates[column].take(row) for name, column in zip(KEY, key)},
+                **{name: windows[name].take(row) for name in KEY},
                 "start": base + edges[runs],
                 "end": base + edges[runs + 1] + search.shingle_words - 1,
                 "is_later": np.full(len(row), is_later),
             }
         )
-
-
-def _alike_shingles(ours: Ragged, theirs: Ragged, search: PassageSearch) -> list[np.ndarray]:
-    """For each side, mark the similar subsequences from their first common shingle to the last."""
-    length = search.length
-    starts = ranges(ours.offsets[:-1], ours.lengths - length + 1)
-    changes = offsets_of(ours.values != theirs.values)
-    is_equal = changes[starts + length] == changes[starts]
-    equal, edited = starts[is_equal], starts[~is_equal]
-
-    left, right = (sliding_window_view(side.values, length) for side in (ours, theirs))
-    extents = [np.array([[equal, equal + length]] * 2)]
-    for part in np.array_split(edited, 1 + len(edited) // _VERIFIED_AT_A_TIME):
-        union = _count_distinct(np.hstack([left[part], right[part]]))
-        common = _count_distinct(left[part]) + _count_distinct(right[part]) - union
-        similar = part[100 * common >= search.percent * union]
-        meets = left[similar, :, None] == right[similar, None, :]
-        is_common = np.array([meets.any(axis=2), meets.any(axis=1)])
-        firsts, ends = is_common.argmax(axis=2), length - is_common[..., ::-1].argmax(axis=2)
-        extents.append(similar + np.stack([firsts, ends], axis=1))
-    return [_depths(*side, len(ours.values)) > 0 for side in np.concatenate(extents, axis=2)]
-
-
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
-
-
-def _depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """How many of the ranges hold each of ``size`` places."""
-    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(opened[:size])

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hushroute.llm import queries
 from hushroute.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from hushroute.llm.compact_windows import compact_windows
 from hushroute.llm.passages import PassageSearch, remove_repeated_passages
+from hushroute.llm.similar_runs import alike_shingles
 from tests.llm.documents import (
     ODD_ROWS,
     collected,
@@ -99,6 +101,79 @@ def test_edited_passages_are_found_as_by_comparing_all_subsequences(spark):
     assert sum(map(len, found)) > 0.9 * sum(map(len, expected)) > 3000
 
 
+def passages_of(spark, texts, search=PassageSearch()):
+    result = remove_repeated_passages(table_of(spark, enumerate(texts)), search).orderBy("doc_id")
+    rows = collected(result)
+    return [[spans_of(row[f"{name}_passages"]) for row in rows] for name in ("removed", "shared")]
+
+
+@pytest.mark.parametrize("group_size", [2, 1024])
+def test_partial_quotes_before_and_between_do_not_hide_a_source(spark, group_size):
+    words = words_of(prose("quoted", 60))
+    changed = [*words[:30], "changed", *words[31:]]
+
+    def quotes(n):
+        parts = (" ".join([*words[i : i + 20], prose((n, i), 9)]) for i in range(0, 60, 15))
+        return " ".join(parts)
+
+    texts = [quotes(0), " ".join(words), quotes(1), " ".join(words), quotes(2), " ".join(changed)]
+    removed, shared = passages_of(spark, texts, PassageSearch(group_size=group_size))
+    assert removed == [[], [], [], [(0, 60)], [], [(0, 60)]]
+    assert shared == [[], [(0, 60)]] * 3
+
+
+@pytest.mark.parametrize("group_size", [4, 1024])
+def test_a_variant_that_is_like_only_a_middle_one_goes(spark, group_size):
+    def variant(changes):
+        return " ".join(changes.get(i, word) for i, word in enumerate(words_of(prose("form", 50))))
+
+    texts = [variant({10: f"a{n}", 25: f"b{n}"}) for n in range(30)]
+    texts.append(variant({10: "a15", 25: "b15", 40: "c"}))
+    removed, shared = passages_of(spark, texts, PassageSearch(group_size=group_size))
+    assert removed == [[]] * 30 + [[(0, 50)]]
+    assert [n for n, spans in enumerate(shared) if spans] == [15, 30]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 1),
+            st.integers(0, 3),
+            st.booleans(),
+            st.lists(st.integers(0, 6) | st.integers(0, 200), min_size=6, max_size=14),
+        ),
+        min_size=1,
+        max_size=8,
+    ).map(sorted),
+    st.integers(1, 6),
+    st.sampled_from([30, 50, 80, 100]),
+)
+def test_a_tile_is_marked_as_by_comparing_all_its_runs(windows, length, percent):
+    tiles, ranks, copied, texts = zip(*windows)
+    offsets = offsets_of([len(text) for text in texts])
+    runs = [
+        (n, offsets[n] + i, text[i : i + length])
+        for n, text in enumerate(texts)
+        for i in range(len(text) - length + 1)
+    ]
+    later, shared = set(), set()
+    for (n, start, ours), (m, _, theirs) in product(runs, runs):
+        common, union = set(ours) & set(theirs), set(ours) | set(theirs)
+        if tiles[n] == tiles[m] and 100 * len(common) >= percent * len(union):
+            places = [start + i for i, shingle in enumerate(ours) if shingle in common]
+            if ours[places[-1] - start] in theirs[theirs.index(ours[places[0] - start]) :]:
+                places = range(places[0], places[-1] + 1)
+            if ranks[m] < ranks[n]:
+                later.update(places)
+            if ranks[m] != ranks[n] or copied[m]:
+                shared.update(places)
+
+    shingles = Ragged(np.concatenate(texts).astype(np.uint32), offsets)
+    marks = alike_shingles(shingles, *map(np.array, (tiles, ranks, copied)), length, percent)
+    assert [set(np.flatnonzero(mark)) for mark in marks] == [later, shared]
+
+
 def test_an_empty_table_stays_empty_and_bad_settings_are_refused(spark):
     assert collected(remove_repeated_passages(table_of(spark, []))) == []
     with pytest.raises(ValueError):
