@@ -174,6 +174,14 @@ def test_a_tile_is_marked_as_by_comparing_all_its_runs(windows, length, percent)
     assert [set(np.flatnonzero(mark)) for mark in marks] == [later, shared]
 
 
+def test_periodic_passages_of_unequal_length_go_whole(spark):
+    line, verse = words_of(prose("line", 10)), words_of(prose("verse", 7))
+    texts = [line * 6, line * 100, verse * 90, verse[3:] + verse * 8, ["ha"] * 50, ["ha"] * 700]
+    removed, shared = passages_of(spark, map(" ".join, texts))
+    assert removed == [[], [(0, 1000)], [], [(0, 60)], [], [(0, 700)]]
+    assert shared == [[(0, len(text))] for text in texts]
+
+
 def test_an_empty_table_stays_empty_and_bad_settings_are_refused(spark):
     assert collected(remove_repeated_passages(table_of(spark, []))) == []
     with pytest.raises(ValueError):
