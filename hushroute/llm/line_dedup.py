@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushroute.llm.arrays import Ragged
+from hushroute.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from hushroute.llm.corpus import KEY, Store, attach, keyed_texts, scratch_tables
 from hushroute.llm.patience import shared_blocks
 from hushroute.llm.spans import SPANS, merged_spans, or_no_spans, without_spans
 from hushroute.llm.texts import TextBlock
 from hushroute.session import checkpointed
 
+_RUNS = "doc bigint, version bigint, run bigint, start bigint, end bigint"
+
 
 def remove_shared_lines(
     docs: DataFrame, min_block_bytes: int = 40, rare_limit: int = 16
@@ -29,6 +32,10 @@ def remove_shared_lines(
     of at least ``min_block_bytes``, not counting white space around lines, goes from the later
     document; shorter ones are taken for chance. All documents are judged as they came in.
 
+    Short lines may each stand first in some other document than their block does. So the shortest
+    runs of several lines that fill a block are looked up as well, and go if an earlier document
+    has them. In all, a line goes exactly if it lies in a block that any earlier document has.
+
     Adds ``removed_lines``, the deleted ranges of line numbers from 0. Every row is kept: a whole
     copy becomes empty, and null and empty texts stay as they are. Texts of any length are aligned
     whole. Null ids are latest, and ties between ids go by a hash of the text. Repeated rows are one
@@ -57,6 +64,7 @@ def remove_shared_lines(
             .join(partners, "earliest")
             .select(*KEY, F.inline(aligned_blocks("hash", "weight", "theirs")))
         )
+        blocks = blocks.unionByName(_repeated_runs(outlines, min_block_bytes, store))
         removed = checkpointed(merged_spans(blocks).withColumnRenamed("spans", "removed_lines"))
 
     spans = F.col("removed_lines")
@@ -102,6 +110,53 @@ def _overlapping_pairs(
     )
 
 
+def _repeated_runs(outlines: DataFrame, min_block_bytes: int, store: Store) -> DataFrame:
+    """The ``start`` and ``end`` of the ``_shortest_runs`` that an earlier document has."""
+
+    def shortest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_shortest_runs(batch, min_block_bytes) for batch in batches)
+
+    runs = outlines.mapInArrow(shortest_runs, _RUNS)
+    shared = store(
+        runs.groupBy("run")
+        .agg(F.count("*").alias("occurrences"), F.min(F.struct(*KEY)).alias("earliest"))
+        .where(F.col("occurrences") > 1)
+    )
+    later = runs.join(shared, "run").where(F.col("earliest") != F.struct(*KEY))
+    return later.select(*KEY, "start", "end")
+
+
+def _shortest_runs(outlines: pa.RecordBatch, min_block_bytes: int) -> pa.RecordBatch:
+    """The shortest runs that fill a block, from each line on and up to each line.
+
+    Any block is the union of such runs. Those of one line are left to the alignment, which always
+    finds them in the line's earliest holder.
+    """
+    hashes = Ragged.from_arrow(outlines["hash"])
+    totals = offsets_of(Ragged.from_arrow(outlines["weight"]).values)
+    lines = np.arange(len(hashes.values))
+    ahead = np.searchsorted(totals, totals[:-1] + min_block_bytes)
+    back = np.searchsorted(totals, totals[1:] - min_block_bytes, "right") - 1
+    others = lines[ahead.take(back, mode="clip") != lines + 1]
+
+    row = hashes.owners()[np.append(lines, others)]
+    start, end = np.append(lines, back[others]), np.append(ahead, others + 1)
+    kept = (start >= hashes.offsets[row]) & (end <= hashes.offsets[row + 1]) & (end - start > 1)
+    row, start, end = row[kept], start[kept], end[kept]
+    key = {name: outlines[name].take(row) for name in KEY}
+    run = _range_hashes(hashes.values.view(np.uint64), start, end).view(np.int64)
+    base = hashes.offsets[row]
+    return pa.record_batch({**key, "run": run, "start": start - base, "end": end - base})
+
+
+def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes from prefix sums, so that long stretches of blank lines cost no more."""
+    inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
+    powers, inverses = (np.cumprod(np.full(len(values), base)) for base in (GOLDEN, inverse))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers))
+    return mix((sums[ends] - sums[starts]) * inverses[starts]) + (ends - starts).astype(np.uint64)
+
+
 def _lists(column: pa.Array) -> Iterator[list[int]]:
     values, offsets = Ragged.from_arrow(column)
     return (values[start:end].tolist() for start, end in zip(offsets, offsets[1:]))

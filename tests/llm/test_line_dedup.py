@@ -1,12 +1,15 @@
 """Patience diff aligns as published, and only later documents lose their copied blocks."""
 
+import random
+from itertools import combinations
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hushroute.llm import queries
 from hushroute.llm.line_dedup import remove_shared_lines
 from hushroute.llm.patience import common_blocks, shared_blocks
-from tests.llm.documents import ODD_ROWS, collected, prose, spans_of, table_of
+from tests.llm.documents import ODD_ROWS, collected, prose, runs_of, spans_of, table_of
 from tests.support import assert_same_rows
 
 ITEMS = st.lists(st.integers(0, 9), max_size=20)
@@ -81,6 +84,37 @@ def test_copied_blocks_go_from_later_documents(spark):
     assert (removed[1], removed[2], removed[3]) == ([], [(0, 10)], [(1, 4)])
 
 
+def removed_lines_of(spark, documents):
+    result = remove_shared_lines(table_of(spark, enumerate(map("\n".join, documents))))
+    return [spans_of(row["removed_lines"]) for row in collected(result.orderBy("doc_id"))]
+
+
+def test_a_block_goes_although_each_of_its_lines_came_first_elsewhere(spark):
+    rare, frequent = ([f"{name} {n}".ljust(25, ".") for n in range(5)] for name in "ab")
+    firsts = [*([line] for line in rare + frequent), rare, frequent]
+    removed = removed_lines_of(spark, firsts + [rare] * 3 + [frequent] * 30)
+    assert removed == [[]] * 12 + [[(0, 5)]] * 33
+
+
+def test_blocks_go_as_by_comparing_all_pairs_of_documents(spark):
+    draw = random.Random(0)
+    pool = ["", "  ", *(letter * size for letter in "ab" for size in (3, 9, 15, 20, 25, 45))]
+    documents = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(120)]
+    seen = set()
+    for n, (lines, found) in enumerate(zip(documents, removed_lines_of(spark, documents))):
+        blocks = {
+            (start, end): tuple(lines[start:end])
+            for start, end in combinations(range(len(lines) + 1), 2)
+            if sum(len(line.strip()) for line in lines[start:end]) >= 40
+        }
+        expected = {i for span, block in blocks.items() if block in seen for i in range(*span)}
+        assert found == runs_of(expected)
+        for earlier in documents[:n]:
+            aligned = {(i, i + length) for i, _, length in shared_blocks(lines, earlier)}
+            assert all(expected.issuperset(range(*span)) for span in aligned & blocks.keys())
+        seen.update(blocks.values())
+
+
 def test_of_two_texts_with_one_id_exactly_one_keeps_the_block(spark):
     block = prose("block", 24)
     result = remove_shared_lines(table_of(spark, [(1, f"a\n{block}"), (1, f"b\n{block}")]))
