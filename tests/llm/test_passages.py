@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hushroute.llm import queries
+from hushroute.llm import queries, similar_runs
 from hushroute.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from hushroute.llm.compact_windows import compact_windows
 from hushroute.llm.passages import PassageSearch, remove_repeated_passages
@@ -174,6 +174,32 @@ def test_a_tile_is_marked_as_by_comparing_all_its_runs(windows, length, percent)
     assert [set(np.flatnonzero(mark)) for mark in marks] == [later, shared]
 
 
+def marks_of_one_tile(texts):
+    shingles = Ragged(np.concatenate(texts).astype(np.uint32), offsets_of(list(map(len, texts))))
+    ranks = np.arange(len(texts))
+    return alike_shingles(shingles, 0 * ranks, ranks, ranks < 0, 46, 80)
+
+
+def test_a_few_runs_settle_an_edited_copy(monkeypatch):
+    verify, pairs = similar_runs._Runs._verified, []
+
+    def counted(self, run, kind):
+        pairs.append(len(run))
+        return verify(self, run, kind)
+
+    monkeypatch.setattr(similar_runs._Runs, "_verified", counted)
+    source = np.arange(1000)
+    later, shared = marks_of_one_tile([source, np.delete(source, range(20, 1000, 40))])
+    assert later.tolist() == [False] * 1000 + [True] * 975
+    assert shared.all()
+    assert sum(pairs) < 400
+
+
+def test_runs_that_differ_in_the_length_of_a_stutter_are_compared_against_once():
+    stutters = Ragged(np.repeat(np.uint32([1, 2]), 60), offsets_of([120]))
+    assert len(similar_runs._Runs(stutters, np.zeros(1, int), 46, 80).example) == 3
+
+
 def test_periodic_passages_of_unequal_length_go_whole(spark):
     line, verse = words_of(prose("line", 10)), words_of(prose("verse", 7))
     texts = [line * 6, line * 100, verse * 90, verse[3:] + verse * 8, ["ha"] * 50, ["ha"] * 700]
