@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from itertools import product
 
 import numpy as np
@@ -9,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hushroute.llm import queries, similar_runs
+from hushroute.llm import passages, queries, similar_runs
 from hushroute.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from hushroute.llm.compact_windows import compact_windows
 from hushroute.llm.passages import PassageSearch, remove_repeated_passages
 from hushroute.llm.similar_runs import alike_shingles
+from hushroute.sources.files import spooled
 from tests.llm.documents import (
     ODD_ROWS,
     collected,
@@ -200,6 +202,26 @@ def test_runs_that_differ_in_the_length_of_a_stutter_are_compared_against_once()
     assert len(similar_runs._Runs(stutters, np.zeros(1, int), 46, 80).example) == 3
 
 
+def test_only_one_scratch_table_is_left_when_tiles_are_compared(spark, monkeypatch):
+    stored, left, verify = [], [], passages._verify
+
+    @contextmanager
+    def tracked(table):
+        with spooled(table) as rows:
+            stored.append(table.columns)
+            yield rows
+            stored.remove(table.columns)
+
+    def watched(tiles, search):
+        left.append(len(stored))
+        return verify(tiles, search)
+
+    monkeypatch.setattr("hushroute.llm.corpus.spooled", tracked)
+    monkeypatch.setattr(passages, "_verify", watched)
+    assert passages_of(spark, [prose("twice", 60)] * 2)[0] == [[], [(0, 60)]]
+    assert left == [1]
+
+
 def test_periodic_passages_of_unequal_length_go_whole(spark):
     line, verse = words_of(prose("line", 10)), words_of(prose("verse", 7))
     texts = [line * 6, line * 100, verse * 90, verse[3:] + verse * 8, ["ha"] * 50, ["ha"] * 700]
