@@ -47,7 +47,7 @@ _FIT_SCHEMA = """
 # A study of up to nine zones stays within it, however many reports it has.
 MAX_TASK_PAIRS = 262_144
 
-# The most numbers that one pass sends to the tasks or collects from them.
+# The most numbers that one pass sends to the tasks, or that one task adds up after it.
 _MAX_VALUES_PER_PASS = 1_000_000
 
 # A pass returns the expected reports per route, followed by these totals.
@@ -128,9 +128,7 @@ class RouteFitter:
         in ``deltas``. When scoring, ``scores`` holds the log-likelihood of the ``scored``
         reports at the start and after each step.
         """
-        sizes = self._blocks.groupBy("fit", *WIDTHS).agg(
-            F.sum("pairs").alias("pairs"), F.count("*").alias("blocks")
-        )
+        sizes = self._blocks.groupBy("fit", *WIDTHS).agg(F.sum("pairs").alias("pairs"))
         large, starts = sizes.where(F.col("pairs") > self._task_pairs), self._starts(start)
         waves = _waves(large.join(starts, "fit", "left").toLocalIterator())
         results = [self._fit_in_passes(wave, stop, on_step) for wave in waves]
@@ -183,14 +181,13 @@ class RouteFitter:
         """Step several large fits together, with one pass over their blocks per step."""
         shapes = [_shape(row.start_width, row.end_width, self._states) for row in wave]
         fits = [_Fit.begin(row.fit, shape, row.start, stop) for row, shape in zip(wave, shapes)]
-        partial_sums = sum(row.blocks * math.prod(shape) for row, shape in zip(wave, shapes))
-        reduce_first = partial_sums > _MAX_VALUES_PER_PASS
         own = self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))
+        tasks = task_count(self._spark)
         # Every pass waits for its slowest task, so the blocks are dealt out evenly once.
-        with cached(own.repartitionByRange(task_count(self._spark), F.xxhash64("bits"))) as blocks:
+        with cached(own.repartitionByRange(tasks, F.xxhash64("bits"))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:
                 began, stepping = time.monotonic(), [fit for fit in active if not fit.stopped]
-                totals = _sum_expectations(blocks, active, self._states, reduce_first)
+                totals = _sum_expectations(blocks, active, self._states, tasks)
                 for fit, sums in zip(active, totals):
                     fit.advance(sums)
                 seconds = time.monotonic() - began
@@ -298,11 +295,11 @@ def _expectations(block: Block, theta: np.ndarray, states: States) -> np.ndarray
 
 
 def _sum_expectations(
-    blocks: DataFrame, fits: list[_Fit], states: States, reduce_first: bool
+    blocks: DataFrame, fits: list[_Fit], states: States, tasks: int
 ) -> list[np.ndarray]:
     """One pass: add up ``_expectations`` over all blocks, for each of the fits.
 
-    With ``reduce_first``, the tasks' sums are too many to collect and are added by a shuffle.
+    A shuffle adds the sums of the ``tasks``, so the caller collects only one number per route.
     """
     bounds = np.cumsum([0, *(fit.theta.size + len(_TOTALS) for fit in fits)]).tolist()
     targets = {fit.key: (fit.theta, slice(*bounds[i : i + 2])) for i, fit in enumerate(fits)}
@@ -315,11 +312,10 @@ def _sum_expectations(
                     theta, cells = targets[row["fit"]]
                     sums[cells] += _expectations(Block.from_row(row), theta, states)
         used = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": used, "value": sums[used]})
+        yield pa.record_batch({"cell": used.astype(np.int32), "value": sums[used]})
 
-    partial = blocks.mapInArrow(add_up, "cell bigint, value double")
-    if reduce_first:
-        partial = partial.groupBy("cell").agg(F.sum("value").alias("value"))
-    collected = partial.toArrow()
+    adders = min(math.ceil(tasks * bounds[-1] / _MAX_VALUES_PER_PASS), tasks)
+    partial = blocks.mapInArrow(add_up, "cell int, value double").repartition(adders, "cell")
+    collected = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.bincount(collected["cell"].to_numpy(), collected["value"].to_numpy(), bounds[-1])
     return np.split(total, bounds[1:-1])

@@ -163,6 +163,20 @@ def test_a_large_fit_survives_the_loss_of_its_cached_blocks(spark, histogram, mo
     assert fit.theta == pytest.approx(SECOND_STEP)
 
 
+def test_a_pass_collects_one_sum_per_route_however_many_tasks_it_has(histogram, monkeypatch):
+    to_arrow, collected = type(histogram).toArrow, []
+
+    def counted(table):
+        collected.append(to_arrow(table))
+        return collected[-1]
+
+    fitter = RouteFitter(histogram.repartitionByRange(5, "noise_start", "noise_end"), task_pairs=0)
+    monkeypatch.setattr(type(histogram), "toArrow", counted)
+    (fit,) = fitter.fit(StopRule.exactly(2)).collect()
+    assert fit.theta == pytest.approx(SECOND_STEP)
+    assert [len(sums) for sums in collected] == [len(ROUTES) + 1] * 2
+
+
 def test_recovery_finds_a_skewed_distribution_again(spark):
     zones, mechanism = Zones().first(5), Mechanism(epsilon=2.0, p=0.75)
     trips = spark.range(200_000).select(
