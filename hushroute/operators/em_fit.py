@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from hushroute.bounded import broadcast_if_small, local_table
 from hushroute.operators.blocks import WIDTHS, Block, merge_blocks, pack_histogram
-from hushroute.session import cached, checkpointed, task_count
+from hushroute.session import cached, checkpointed, task_count, tasks_for
 from hushroute.settings import StopRule
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,10 @@ MAX_TASK_PAIRS = 262_144
 # The most numbers that one pass sends to the tasks, or that one task adds up after it.
 _MAX_VALUES_PER_PASS = 1_000_000
 
+# About 250 MB of blocks. Starting a task costs as much as a step over very many pairs, and it is
+# paid in every pass, so a core gets further tasks only beyond this size.
+_PASS_TASK_PAIRS = 1 << 24
+
 # A pass returns the expected reports per route, followed by these totals.
 _TOTALS = ("reports", "scored", "score")
 
@@ -182,7 +186,7 @@ class RouteFitter:
         shapes = [_shape(row.start_width, row.end_width, self._states) for row in wave]
         fits = [_Fit.begin(row.fit, shape, row.start, stop) for row, shape in zip(wave, shapes)]
         own = self._blocks.where(F.col("fit").isin([fit.key for fit in fits]))
-        tasks = task_count(self._spark)
+        tasks = tasks_for(self._spark, sum(row.pairs for row in wave), _PASS_TASK_PAIRS)
         # Every pass waits for its slowest task, so the blocks are dealt out evenly once.
         with cached(own.repartitionByRange(tasks, F.xxhash64("bits"))) as blocks:
             while active := [fit for fit in fits if fit.needs_pass(self._scoring)]:

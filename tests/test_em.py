@@ -177,6 +177,24 @@ def test_a_pass_collects_one_sum_per_route_however_many_tasks_it_has(histogram,
     assert [len(sums) for sums in collected] == [len(ROUTES) + 1] * 2
 
 
+def test_a_pass_starts_no_more_tasks_than_its_pairs_need(spark, monkeypatch):
+    take_pass, tasks, cores = em_fit._sum_expectations, [], spark.sparkContext.defaultParallelism
+
+    def counted(dealt, *arguments):
+        tasks.append(dealt.rdd.getNumPartitions())
+        return take_pass(dealt, *arguments)
+
+    monkeypatch.setattr(blocks, "BLOCK_PAIRS", 16)
+    monkeypatch.setattr(em_fit, "task_count", lambda spark: 3 * cores)
+    monkeypatch.setattr(em_fit, "_sum_expectations", counted)
+    bits = F.lpad(F.bin("id"), 16, "0")
+    pairs = spark.range(64 * cores).withColumns(
+        {"noise_start": bits, "noise_end": bits, "reports": F.lit(1)}
+    )
+    RouteFitter(with_mechanism(pairs, QUARTER), task_pairs=0).fit(StopRule.exactly(1))
+    assert tasks == [cores]
+
+
 def test_recovery_finds_a_skewed_distribution_again(spark):
     zones, mechanism = Zones().first(5), Mechanism(epsilon=2.0, p=0.75)
     trips = spark.range(200_000).select(
