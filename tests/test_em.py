@@ -195,6 +195,26 @@ def test_a_pass_starts_no_more_tasks_than_its_pairs_need(spark, monkeypatch):
     assert tasks == [cores]
 
 
+def test_a_fit_with_many_pairs_per_task_gets_the_same_weights_by_lookup(spark, monkeypatch):
+    monkeypatch.setattr(em_fit, "_MIN_TABLED_PAIRS", 0)
+    monkeypatch.setattr(em_fit, "_expectations", None)
+    rng = random.Random(7)
+
+    def report(width):
+        strings = ["".join(rng.choices("001", k=width)) for _ in range(2)]
+        return (*strings, *rng.choice([(0.5, 0.2), (0.3, 0.6)]))
+
+    groups = {w: [report(w) for _ in range(200)] + [report(w)] * 300 for w in (1, 15, 25, 31)}
+    rows = [(*pair, n) for own in groups.values() for pair, n in Counter(own).items()]
+    schema = "noise_start string, noise_end string, p double, q double, reports long"
+    fitter = RouteFitter(local_table(spark, rows, schema), task_pairs=0)
+    fits = fitter.fit(StopRule.exactly(3)).collect()
+    assert sorted((fit.start_width, fit.reports) for fit in fits) == [(w, 500) for w in groups]
+    for fit in fits:
+        history = iterate(likelihood_matrix(groups[fit.start_width]), 3)
+        assert fit.theta == pytest.approx(history[-1], rel=1e-10)
+
+
 def test_recovery_finds_a_skewed_distribution_again(spark):
     zones, mechanism = Zones().first(5), Mechanism(epsilon=2.0, p=0.75)
     trips = spark.range(200_000).select(
