@@ -56,6 +56,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs that an action starts read from their sources."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of the stages that an action runs."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def stages() -> set[int]:
@@ -67,7 +72,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     action()
     # In a long session, Spark forgets skipped stages at once.
     ran = [stage for stage in stages() if stage > before and tracker.getStageInfo(stage)]
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+    return [context.statusStore().lastStageAttempt(stage) for stage in ran]
 
 
 def rows_of(table: DataFrame) -> list[tuple]:

@@ -3,6 +3,7 @@
 import math
 from datetime import datetime, timedelta, timezone
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from hushroute.streaming.replay import replay
 from hushroute.streaming.reports import DailyDepartures, LiveHistogram, ReportIntake
 from hushroute.streaming.visits import LiveRoutes, PrivateVisits
 from tests.brute_force import iterate, likelihood_matrix
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stages_of
 
 REPORT_JOBS = {
     "intake": (ReportIntake, ReportIntake.daily_counts, streams_sql.DAILY_INTAKE),
@@ -179,3 +180,11 @@ def test_online_estimates_follow_a_change_of_route(spark, tmp_path, deliveries):
     slack = {"abs": 1e-6} if deliveries == 1 else {}
     assert found["a", "b"].theta == pytest.approx(25 / 175, **slack)
     assert found["b", "a"].theta == pytest.approx(150 / 175, **slack)
+
+
+def test_a_replay_deals_out_its_deliveries_without_holding_rows(spark, tmp_path):
+    job = SimpleNamespace(catch_up=lambda stream: None, settle=lambda: None)
+    stages = stages_of(spark, lambda: replay(spark.range(9), F.col("id"), str(tmp_path), job))
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+    parts = [rows_of(spark.read.parquet(f"{tmp_path}/inbox/delivery-{n}")) for n in range(3)]
+    assert [row for part in parts for row in sorted(part)] == [(n,) for n in range(9)]
