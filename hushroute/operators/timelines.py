@@ -9,7 +9,8 @@ stalls when one id owns a third of the table. ``Timelines`` gives the same answe
 * A busy entity that still has many distinct rows, as in a timestamped log, is cut into
   consecutive sections. Each section is told how the following ones begin.
 
-A sampling pass picks the tier. It affects the balance of work, never the result.
+A sampling pass picks the tier and the number of tasks. It affects the balance of work, never the
+result.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hushroute.session import checkpointed
+from hushroute.session import checkpointed, tasks_for
 
 # An entity left off the busy list is smaller than all those on it, so it holds at most about
 # 1/MAX_BUSY_ENTITIES of the rows.
 MAX_BUSY_ENTITIES = 4096
 MAX_CUTS = 32_768
 
+# Adaptive execution sizes tasks by compressed bytes, and such narrow rows take over ten times as
+# much in a sort. So the tasks of a large table are sized by their rows.
+TASK_ROWS = 1 << 19
+
 _SAMPLED_ROWS_WHEN_BUSY = 16
 _MIN_COPIES_PER_ROW = 1024
 _REPEAT_SECTIONS = 65_536
@@ -37,10 +42,12 @@ class Skew:
     """Which entities are busy, and where the longest timelines are cut.
 
     ``cuts`` has one row per cut entity, with the sorted order keys at which a new section starts.
+    ``rows`` estimates the size of the whole table, and is 0 for a small one.
     """
 
     busy: tuple = ()
     cuts: DataFrame | None = None
+    rows: int = 0
 
 
 def measure_skew(
@@ -57,7 +64,7 @@ def measure_skew(
     """
     stride = max(1, busy_rows // _SAMPLED_ROWS_WHEN_BUSY)
     row_hash = F.xxhash64(entity, *order)
-    busy = (
+    sizes = (
         rows.where(F.col(entity).isNotNull())
         .select(
             entity,
@@ -65,17 +72,18 @@ def measure_skew(
             F.when(row_hash % stride == 0, row_hash).alias("drawn_key"),
         )
         .where(F.col("drawn") | F.col("drawn_key").isNotNull())
-        .groupBy(entity)
+        .rollup(entity)
         .agg(
             (F.count_if("drawn") * stride).alias("all_rows"),
             (F.approx_count_distinct("drawn_key", rsd=0.2) * stride).alias("distinct_rows"),
         )
         .where(F.col("all_rows") >= busy_rows)
         .orderBy(F.desc("all_rows"))
-        .limit(MAX_BUSY_ENTITIES)
+        .limit(MAX_BUSY_ENTITIES + 1)
         .collect()
     )
-    skew = Skew(tuple(row[entity] for row in busy))
+    busy = [row for row in sizes if row[entity] is not None]
+    skew = Skew(tuple(row[entity] for row in busy), rows=sizes[0].all_rows if sizes else 0)
     long = [row for row in busy if row.distinct_rows > 2 * section_rows]
     if not long:
         return skew
@@ -131,6 +139,9 @@ class Timelines:
             folded = rows.where(is_busy).groupBy(*rows.columns).count()
             sectioned = _with_section(folded, entity, order, skew.cuts)
             arranged = arranged.unionByName(_set_repeats_apart(sectioned, order))
+        if skew.rows > TASK_ROWS:
+            tasks = tasks_for(rows.sparkSession, skew.rows, TASK_ROWS)
+            arranged = arranged.repartition(tasks, entity, "section")
 
         window = _section_window(entity, order)
         among_equals = F.row_number().over(window) - F.rank().over(window) + 1

@@ -142,3 +142,13 @@ def test_queries_do_not_change_when_timelines_are_cut(spark, built_tables, monke
     eager = partial(measure_skew, busy_rows=16, section_rows=4)
     monkeypatch.setattr(timelines, "measure_skew", eager)
     assert_same_rows(query(spark, built_tables.path), built_tables.rows(sql))
+
+
+def test_a_larger_table_is_sorted_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 5000, raising=False)
+    size = 20_000 * spark.sparkContext.defaultParallelism
+    log = spark.range(size).select(F.floor(F.col("id") / 10).alias("who"), "id")
+    rows = Timelines.of(log, "who", ["id"]).with_next("id", "next").rows
+    per_task = rows_of(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("next")))
+    assert max(held for _, held, _ in per_task) < 7500
+    assert sum(linked for *_, linked in per_task) == size * 9 // 10
