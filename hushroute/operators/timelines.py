@@ -140,8 +140,10 @@ class Timelines:
             sectioned = _with_section(folded, entity, order, skew.cuts)
             arranged = arranged.unionByName(_set_repeats_apart(sectioned, order))
         if skew.rows > TASK_ROWS:
+            # Spark drops a constant section from the window's keys, and would then shuffle again.
+            keys = [entity, "section"] if skew.busy else [entity]
             tasks = tasks_for(rows.sparkSession, skew.rows, TASK_ROWS)
-            arranged = arranged.repartition(tasks, entity, "section")
+            arranged = arranged.repartition(tasks, *keys)
 
         window = _section_window(entity, order)
         among_equals = F.row_number().over(window) - F.rank().over(window) + 1
