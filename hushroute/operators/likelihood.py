@@ -6,12 +6,14 @@ after the expansion. All inputs carry ``p`` and ``q``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushroute.functions.bits import is_set, one_hot
 from hushroute.functions.response import odds_ratio, unset_likelihood
-from hushroute.operators.reports import SIDES, distinct_reports, with_mechanism
+from hushroute.operators.reports import PAIR, SIDES, distinct_reports, with_mechanism
 from hushroute.session import spread
 from hushroute.settings import Mechanism
 
@@ -22,21 +24,14 @@ def endpoint_likelihoods(
     strings: DataFrame, bits: str = "bits", position: str = "zone_pos", name: str = "likelihood"
 ) -> DataFrame:
     """One row per string and zone ``position``, with the string's likelihood given that zone."""
-    return (
-        strings.withColumn("_if_unset", unset_likelihood(bits))
-        .withColumn(position, F.explode(F.sequence(F.lit(1), F.octet_length(bits))))
-        .withColumn(
-            name,
-            F.col("_if_unset") * F.when(is_set(bits, F.col(position)), odds_ratio()).otherwise(1),
-        )
-        .drop("_if_unset")
-    )
+    return _per_zone(_with_factors(strings, bits), bits, position, name)
 
 
 def expand_reports(pairs: DataFrame, width: int) -> DataFrame:
     """One row per noisy pair and candidate route, with a likelihood for each endpoint."""
+    pairs = _with_factors(pairs, *PAIR)
     for side in SIDES:
-        pairs = endpoint_likelihoods(pairs, f"noise_{side}", "_position", f"{side}_likelihood")
+        pairs = _per_zone(pairs, f"noise_{side}", "_position", f"{side}_likelihood")
         pairs = pairs.withColumn(f"origin_{side}", one_hot(F.col("_position"), width))
     return pairs.drop("_position")
 
@@ -49,7 +44,9 @@ def route_likelihoods(expanded: DataFrame) -> DataFrame:
 def likelihood_table(reports: DataFrame, width: int, mechanism: Mechanism) -> DataFrame:
     """The likelihood of every distinct pair among usable reports under every candidate route."""
     pairs = with_mechanism(spread(distinct_reports(reports)), mechanism)
-    return route_likelihoods(expand_reports(pairs, width)).select(*LIKELIHOOD_COLUMNS)
+    table = route_likelihoods(expand_reports(pairs, width)).select(*LIKELIHOOD_COLUMNS)
+    # No string is null. Once Spark knows that, it stores no null flag beside each of them.
+    return table.fillna("")
 
 
 def summarize_likelihoods(likelihoods: DataFrame) -> DataFrame:
@@ -59,3 +56,27 @@ def summarize_likelihoods(likelihoods: DataFrame) -> DataFrame:
         F.sum("prob").alias("prob_sum"),
         F.sum(F.ln("prob")).alias("log_prob_sum"),
     )
+
+
+def _positions(bits: str) -> Column:
+    return F.sequence(F.lit(1), F.octet_length(bits))
+
+
+def _with_factors(rows: DataFrame, *strings: str) -> DataFrame:
+    """Read each bit string once, so that the many rows made from it only look up and multiply."""
+    factors = {}
+    for bits in strings:
+        factors[f"_{bits}_if_unset"] = unset_likelihood(bits)
+        factors[f"_{bits}_set"] = F.transform(_positions(bits), partial(is_set, bits))
+    return rows.withColumns(factors)
+
+
+def _per_zone(rows: DataFrame, bits: str, position: str, name: str) -> DataFrame:
+    """Turn the factors of a string into a row per zone ``position``, with its likelihood."""
+    if_unset, set_bits = f"_{bits}_if_unset", f"_{bits}_set"
+    odds = F.when(F.get(set_bits, F.col(position) - 1), odds_ratio()).otherwise(1)
+    return (
+        rows.withColumn(position, F.explode(_positions(bits)))
+        .withColumn(name, F.col(if_unset) * odds)
+        .drop(if_unset, set_bits)
+    )

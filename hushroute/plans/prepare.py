@@ -79,7 +79,7 @@ def store_likelihood_table(
     reports, profile = read_usable_reports(spark, noise_path, mechanism, fmt, width, external)
     table = likelihood_table(reports, profile.width, mechanism)
     settings = {"width": profile.width, "rejected_rows": profile.rejected, **mechanism.rates}
-    return write_stage(table, likelihood_path, fmt, settings)
+    return write_stage(table, likelihood_path, fmt, settings, statistics=False)
 
 
 def read_usable_reports(

@@ -26,6 +26,11 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_NO_STATISTICS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def check_format(fmt: str) -> None:
     """Refuse a format that is not known to return what was written."""
@@ -34,11 +39,21 @@ def check_format(fmt: str) -> None:
 
 
 def write_stage(
-    table: DataFrame, path: str, fmt: str = "parquet", settings: dict | None = None
+    table: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    settings: dict | None = None,
+    statistics: bool = True,
 ) -> DataFrame:
-    """Overwrite a stage, note the ``settings`` it was made with, and return the stored rows."""
+    """Overwrite a stage, note the ``settings`` it was made with, and return the stored rows.
+
+    Parquet's ``statistics`` let a filter skip pages. They cost two comparisons per value, for
+    nothing in a table where every page spans nearly all values.
+    """
     check_format(fmt)
     spark, options, observed = table.sparkSession, {}, Observation()
+    if fmt == "parquet" and not statistics:
+        options = _NO_STATISTICS
     if fmt == "csv":
         texts = F.concat_ws("", *(table[name] for name, kind in table.dtypes if kind == "string"))
         has_break = texts.contains("\n") | texts.contains("\r")

@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hushroute import Mechanism, StopRule, Zones
 from hushroute.bounded import local_table
-from hushroute.operators import blocks, em_fit, em_steps
+from hushroute.operators import blocks, em_fit, em_steps, likelihood
 from hushroute.operators.bootstrap import resample_histogram
 from hushroute.operators.em_fit import RouteFitter, fit_routes
 from hushroute.operators.estimates import estimate_from_priors, start_from, trace_fit
@@ -18,6 +19,7 @@ from hushroute.operators.evaluation import estimate_error, recover_labelled
 from hushroute.operators.likelihood import endpoint_likelihoods, likelihood_table
 from hushroute.operators.perturb import perturb_trips
 from hushroute.operators.reports import with_mechanism
+from hushroute.plans.prepare import store_likelihood_table
 from hushroute.sources import schemas
 from tests.brute_force import iterate, likelihood_matrix
 from tests.support import assert_same_rows, rows_of
@@ -58,6 +60,29 @@ def test_likelihoods_of_all_strings_sum_to_one(spark):
     assert_same_rows(scored.groupBy("zone_pos").sum("likelihood"), [(z, 1.0) for z in range(1, 7)])
 
 
+def test_a_likelihood_table_reads_each_string_once(spark, histogram, monkeypatch):
+    reads, unset_likelihood = spark.sparkContext.accumulator(0), likelihood.unset_likelihood
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    monkeypatch.setattr(likelihood, "unset_likelihood", lambda s: counted(unset_likelihood(s)))
+    assert len(rows_of(likelihood_table(histogram, 2, QUARTER))) == len(PAIRS) * len(ROUTES)
+    assert reads.value == 2 * len(PAIRS)
+
+
+def test_stored_likelihoods_carry_no_statistics_or_null_flags(spark, histogram, tmp_path):
+    histogram.write.parquet(str(tmp_path / "noise"))
+    table = store_likelihood_table(spark, str(tmp_path / "noise"), str(tmp_path / "table"), QUARTER)
+    assert_same_rows(table, rows_of(likelihood_table(histogram, 2, QUARTER)))
+    footers = map(pq.read_metadata, (tmp_path / "table").glob("part-*"))
+    footer = max(footers, key=lambda found: found.num_rows)
+    assert [footer.row_group(0).column(n).is_stats_set for n in range(5)] == [False] * 5
+    assert [footer.schema.column(n).max_definition_level for n in range(4)] == [0] * 4
+
+
 def test_one_relational_step(spark, histogram):
     prior = em_steps.uniform_prior(em_steps.candidate_routes(spark, 2), 2)
     posteriors = em_steps.em_posterior(likelihood_table(histogram, 2, QUARTER), prior)
