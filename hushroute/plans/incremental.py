@@ -12,10 +12,10 @@ Parquet pages of the buckets that it touches.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushroute.bounded import MAX_BROADCAST_ROWS
@@ -23,6 +23,7 @@ from hushroute.functions.clock import SLOTS_PER_DAY, has_time
 from hushroute.operators.routes import ROUTE, route_probabilities
 from hushroute.operators.timelines import Skew, Timelines, measure_skew
 from hushroute.operators.trips import listed_visits
+from hushroute.session import tasks_for
 from hushroute.sources.batch_tables import BatchLog, UpsertTable
 from hushroute.sources.files import claim_folder
 from hushroute.zones import Zones
@@ -39,6 +40,10 @@ _MAX_GAPS = 64
 _MIN_GAP = 32
 _DAYS_WHEN_BUSY = 1024
 
+# Days compress so well that adaptive execution would merge them into one large sort per core.
+# So the tasks of a large delivery are sized by the stored days that they go through.
+_TASK_DAYS = 1 << 17
+
 
 class RouteLedger:
     """The distinct visits of each taxi's days, and the route table after each delivery."""
@@ -113,9 +118,12 @@ def _sorted_union(arrays: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Reach:
-    """The taxis and buckets of a delivery, and all buckets known to hold a taxi of many days."""
+    """The taxis and buckets of a delivery, and all buckets known to hold a taxi of many days.
+
+    ``taxis`` is ``None`` where they are too many to broadcast.
+    """
 
-    taxis: DataFrame
+    taxis: DataFrame | None
     buckets: set[int]
     busy_buckets: set[int]
 
@@ -124,8 +132,7 @@ class _Reach:
         busy = F.when(F.col("count") > _DAYS_WHEN_BUSY, F.col("bucket"))
         summary = F.sum("count"), F.collect_set("bucket"), F.collect_set(busy)
         rows, buckets, busy = days.groupBy("bucket", "taxi_id").count().agg(*summary).collect()[0]
-        taxis = days.select("taxi_id")
-        taxis = F.broadcast(taxis) if (rows or 0) <= MAX_BROADCAST_ROWS else taxis.distinct()
+        taxis = F.broadcast(days.select("taxi_id")) if (rows or 0) <= MAX_BROADCAST_ROWS else None
         return cls(taxis, set(buckets), {*known_busy, *busy})
 
 
@@ -150,9 +157,22 @@ def _touched_days(stored: DataFrame, delivery: int, reach: _Reach) -> Timelines:
     else:
         skew = Skew()
     is_new, is_busy = F.col("batch") == delivery, F.col(taxi).isin(*skew.busy)
-    touched = stored.where(~is_busy).join(reach.taxis, taxi, "semi")
+    if reach.taxis is None:
+        size = stored.count()
+        skew = replace(skew, rows=size) if skew.busy else Skew()
+        touched = (
+            stored.where(~is_busy)
+            .repartition(tasks_for(stored.sparkSession, size, _TASK_DAYS), taxi)
+            .withColumn("_touched", F.bool_or(is_new).over(Window.partitionBy(taxi)))
+            .where("_touched")
+            .drop("_touched")
+        )
+    else:
+        touched = stored.where(~is_busy).join(reach.taxis, taxi, "semi")
+        touched = touched if skew.busy else touched.repartition(taxi)
     # Without a busy taxi, one shuffle serves both the grouping by day and the look-ahead.
-    touched = touched.unionByName(stored.where(is_busy)) if skew.busy else touched.repartition(taxi)
+    if skew.busy:
+        touched = touched.unionByName(stored.where(is_busy))
     days = touched.groupBy(*_DAY).agg(
         _sorted_union(F.when(~is_new, F.col("visits"))).alias("before"),
         _sorted_union(F.col("visits")).alias("after"),

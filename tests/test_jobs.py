@@ -5,6 +5,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hushroute import Mechanism, StopRule, Zones
 from hushroute.bounded import local_table
@@ -259,6 +260,30 @@ def test_a_small_delivery_reads_a_small_part_of_the_state(spark, tmp_path):
     assert_same_rows(counts, [(A, A, 299_998), (A, B, 2), (B, A, 2)])
 
 
+def test_a_large_delivery_goes_through_the_stored_days_in_small_tasks(spark, tmp_path, monkeypatch):
+    def visits(days, slot, zone):
+        columns = f"string(id % {taxis}) AS taxi_id", f"int(id DIV {taxis}) AS day_no"
+        rows = spark.range(days * taxis)
+        return rows.selectExpr(*columns, f"{slot} AS time_slot", f"'{zone}' AS dest")
+
+    def measured(timelines, width):
+        tasks = timelines.rows.groupBy(F.spark_partition_id()).count()
+        largest.append(max(days for _, days in rows_of(tasks)))
+        return changed_moves(timelines, width)
+
+    taxis = 200 * spark.sparkContext.defaultParallelism
+    changed_moves, largest = incremental._changed_moves, []
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(incremental, "_TASK_DAYS", 200, raising=False)
+    monkeypatch.setattr(incremental, "_changed_moves", measured)
+    ledger = RouteLedger(spark, str(tmp_path), ZONES)
+    ledger.apply(1, visits(4, 5, A))
+    ledger.apply(2, visits(1, 6, B))
+    assert [days < 400 for days in largest] == [True, True]
+    counts = ledger.current().drop("prob")
+    assert_same_rows(counts, [(A, A, 2 * taxis), (A, B, taxis), (B, A, taxis)])
+
+
 def test_a_taxi_with_very_many_days_stays_known_as_busy(spark, tmp_path, monkeypatch):
     def visits(first, end, step, zone):
         columns = "'busy' AS taxi_id", "int(id) AS day_no", "5 AS time_slot", f"'{zone}' AS dest"
