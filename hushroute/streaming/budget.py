@@ -10,7 +10,7 @@ from hushroute.functions.response import report_cost
 from hushroute.operators.reports import with_campaign
 from hushroute.session import cached, task_count
 from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
-from hushroute.streaming.job import StreamJob
+from hushroute.streaming.job import StreamJob, for_each_stateful_batch
 from hushroute.streaming.reports import first_deliveries
 
 _BALANCE = "taxi_id string, report_id bigint, received_at timestamp, reports bigint, spent double"
@@ -40,14 +40,13 @@ class BudgetAlerts(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         known = with_campaign(stream.where(F.col("taxi_id").isNotNull()), self._campaigns)
         costs = known.select("taxi_id", *_RECEIPT_ORDER, report_cost().alias("spent"))
-        return first_deliveries(costs).writeStream.foreachBatch(self._book)
+        return for_each_stateful_batch(first_deliveries(costs), self._book)
 
     def _book(self, costs: DataFrame, batch: int) -> None:
-        with cached(costs):
-            opening = self._balances.read(before=batch)
-            with cached(advance_balances(opening, costs, self._allowance)) as changed:
-                self._alerts.append(batch, changed.where(F.col("spent") > self._allowance))
-                self._balances.upsert(batch, changed)
+        opening = self._balances.read(before=batch)
+        with cached(advance_balances(opening, costs, self._allowance)) as changed:
+            self._alerts.append(batch, changed.where(F.col("spent") > self._allowance))
+            self._balances.upsert(batch, changed)
 
 
 def advance_balances(opening: DataFrame, costs: DataFrame, allowance: float) -> DataFrame:

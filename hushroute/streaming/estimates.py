@@ -18,7 +18,7 @@ from hushroute.operators.routes import ROUTE, top_routes
 from hushroute.session import cached
 from hushroute.settings import StopRule
 from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
-from hushroute.streaming.job import StreamJob
+from hushroute.streaming.job import StreamJob, for_each_stateful_batch
 from hushroute.streaming.reports import LiveHistogram, first_deliveries
 from hushroute.zones import Zones
 
@@ -144,7 +144,7 @@ class OnlineRoutes(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select("report_id", "campaign_id", "received_at", *PAIR)
         reports = usable_deliveries(first_deliveries(needed), self._campaigns)
-        return reports.writeStream.foreachBatch(self._update)
+        return for_each_stateful_batch(reports, self._update)
 
     def _update(self, reports: DataFrame, batch: int) -> None:
         previous = self._state.read(before=batch)
@@ -153,7 +153,7 @@ class OnlineRoutes(StreamJob):
             "theta", F.transform("theta", lambda weight: (1 - self._REVIVAL) * weight + floor)
         )
         totals = reports.groupBy(*_CAMPAIGN).agg(F.max("received_at").alias("as_of"), F.count("*"))
-        with cached(reports), cached(totals):
+        with cached(totals):
             weight = F.round(_FULL_WEIGHT * self._fading(F.col("received_at"), F.col("as_of")))
             histogram = (
                 reports.join(broadcast_if_small(totals), _CAMPAIGN)

@@ -21,10 +21,9 @@ from hushroute.operators.reports import (
     usable_deliveries,
     with_campaign,
 )
-from hushroute.session import cached
 from hushroute.sources import schemas
 from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
-from hushroute.streaming.job import StreamJob
+from hushroute.streaming.job import StreamJob, for_each_stateful_batch
 from hushroute.zones import Zones
 
 
@@ -64,12 +63,11 @@ class ReportIntake(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         reports = with_campaign(first_deliveries(stream), self._campaigns, "left")
-        return reports.withColumn("status", report_status()).writeStream.foreachBatch(self._store)
+        return for_each_stateful_batch(reports.withColumn("status", report_status()), self._store)
 
     def _store(self, reports: DataFrame, batch: int) -> None:
-        with cached(reports):
-            self.accepted.append(batch, reports.where(F.col("status") == "accepted"))
-            self.quarantine.append(batch, reports.where(F.col("status") != "accepted"))
+        self.accepted.append(batch, reports.where(F.col("status") == "accepted"))
+        self.quarantine.append(batch, reports.where(F.col("status") != "accepted"))
 
 
 class LiveHistogram(StreamJob):
@@ -94,11 +92,7 @@ class LiveHistogram(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = usable_deliveries(stream, self._campaigns)
         reports = first_deliveries(usable.select("report_id", "campaign_id", *PAIR))
-        return reports.writeStream.foreachBatch(self._store)
-
-    def _store(self, reports: DataFrame, batch: int) -> None:
-        with cached(reports):
-            self._take_in(reports, batch)
+        return for_each_stateful_batch(reports, self._take_in)
 
     def _take_in(self, reports: DataFrame, batch: int) -> None:
         self.counts.upsert(batch, report_histogram(reports, ["campaign_id"]))
@@ -137,23 +131,22 @@ class DailyDepartures(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         reports = usable_deliveries(first_deliveries(stream), self._campaigns)
-        return reports.writeStream.foreachBatch(self._store)
+        return for_each_stateful_batch(reports, self._store)
 
     def _store(self, reports: DataFrame, batch: int) -> None:
         timely = within_hours("sent_at", "received_at", self._max_hours)
-        with cached(reports):
-            self.set_aside.append(batch, reports.where(~timely))
-            added = self._count_bits(reports.where(timely))
-            stored = self.estimates.read(before=batch)
-            reports_now = added["reports"] + F.coalesce(stored["reports"], F.lit(0))
-            ones_now = added["ones"] + F.coalesce(stored["ones"], F.lit(0))
-            updated = added.join(stored, list(self._KEY), "left").select(
-                *self._KEY,
-                reports_now.alias("reports"),
-                ones_now.alias("ones"),
-                debiased_count(ones_now, reports_now).alias("departures"),
-            )
-            self.estimates.upsert(batch, updated)
+        self.set_aside.append(batch, reports.where(~timely))
+        added = self._count_bits(reports.where(timely))
+        stored = self.estimates.read(before=batch)
+        reports_now = added["reports"] + F.coalesce(stored["reports"], F.lit(0))
+        ones_now = added["ones"] + F.coalesce(stored["ones"], F.lit(0))
+        updated = added.join(stored, list(self._KEY), "left").select(
+            *self._KEY,
+            reports_now.alias("reports"),
+            ones_now.alias("ones"),
+            debiased_count(ones_now, reports_now).alias("departures"),
+        )
+        self.estimates.upsert(batch, updated)
 
     def _count_bits(self, reports: DataFrame) -> DataFrame:
         ones = F.slice(ones_per_position("noise_start", len(self._zones)), 1, F.col("dest_size"))

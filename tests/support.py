@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 class DataFolder:
@@ -75,6 +76,15 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     return [context.statusStore().lastStageAttempt(stage) for stage in ran]
 
 
+def stages_of_stream(spark: SparkSession, query: StreamingQuery) -> list:
+    """The metrics of the stages that a streaming query has run since its start."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(query.runId)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [context.statusStore().lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """A table's rows, with timestamps as UTC wall-clock time."""
     columns = [[_in_utc(value) for value in column.to_pylist()] for column in table.toArrow()]

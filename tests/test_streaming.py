@@ -23,7 +23,7 @@ from hushroute.streaming.replay import replay
 from hushroute.streaming.reports import DailyDepartures, LiveHistogram, ReportIntake
 from hushroute.streaming.visits import LiveRoutes, PrivateVisits
 from tests.brute_force import iterate, likelihood_matrix
-from tests.support import assert_same_rows, rows_of, stages_of
+from tests.support import assert_same_rows, rows_of, stages_of, stages_of_stream
 
 REPORT_JOBS = {
     "intake": (ReportIntake, ReportIntake.daily_counts, streams_sql.DAILY_INTAKE),
@@ -70,6 +70,23 @@ def test_a_crash_and_late_copies_change_nothing(spark, built_tables, tmp_path, m
     assert_same_rows(stored(job), built_tables.rows(sql))
 
 
+@pytest.mark.parametrize("kind", [OnlineRoutes, *(kind for kind, *_ in REPORT_JOBS.values())])
+def test_only_one_stage_of_a_batch_runs_and_reports_on_its_state(spark, tmp_path, kind):
+    now = datetime(2025, 3, 3, tzinfo=timezone.utc)
+    rows = [(number, 1, "T", now, now, "10", "01") for number in range(40)]
+    campaigns = local_table(spark, [(1, 2, 1.0, 0.5)], schemas.CAMPAIGNS)
+    extra = [Zones(("a", "b"))] if kind in (OnlineRoutes, DailyDepartures) else []
+    job = kind(spark, str(tmp_path / "job"), campaigns, *extra)
+    stream = deliver(local_table(spark, rows, schemas.DEVICE_REPORTS), tmp_path / "inbox")
+    query = job.start(stream, availableNow=True)
+    query.awaitTermination()
+
+    # A task's result passes 10 kB only with the metrics of the state store in it.
+    stages = stages_of_stream(spark, query)
+    assert sum(stage.resultSize() > 10_000 * stage.numTasks() for stage in stages) == 1
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == len(rows)
+
+
 def test_routes_survive_a_week_that_arrives_backwards(spark, built_tables, tmp_path, monkeypatch):
     inputs = Inputs(spark, built_tables.path)
     job = LiveRoutes(spark, str(tmp_path / "job"), inputs.zones)
