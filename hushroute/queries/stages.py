@@ -23,7 +23,7 @@ from hushroute.queries.inputs import (
     WIDE,
     Inputs,
 )
-from hushroute.session import checkpointed, scratch_folder
+from hushroute.session import cached_on_disk, checkpointed, scratch_folder
 from hushroute.settings import StopRule
 from hushroute.sources import schemas, stages, visit_files
 
@@ -58,7 +58,10 @@ def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable 5-zone reports as read back from each stage format, which must change nothing."""
     rows, folder = Inputs(spark, data_dir).study_rows(NARROW), scratch_folder(spark, "formats")
-    stored = {fmt: stages.write_stage(rows, f"{folder}/{fmt}", fmt) for fmt in stages.STAGE_FORMATS}
+    with cached_on_disk(rows):
+        stored = {
+            fmt: stages.write_stage(rows, f"{folder}/{fmt}", fmt) for fmt in stages.STAGE_FORMATS
+        }
     labelled = [table.select(F.lit(fmt).alias("file_format"), "*") for fmt, table in stored.items()]
     return reduce(DataFrame.unionByName, labelled)
 

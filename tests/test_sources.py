@@ -1,12 +1,14 @@
 """Files come back as they were written. The damaged text here is made up for the tests."""
 
 import pytest
+from pyspark import StorageLevel
 
 from hushroute.bounded import local_table
+from hushroute.queries.stages import stage_round_trip
 from hushroute.sources import files, schemas, stages
 from hushroute.sources.batch_tables import BatchLog, UpsertTable, newest_per
 from hushroute.sources.visit_files import HEADER, read_visits_csv, restore_visit_files
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, rows_scanned, setting
 
 AWKWARD_TEXT = [
     *(None, "", " ", " padded\t", "00100", "null", "\\N", "#", "택시", "\ufeffmark", "x" * 5000),
@@ -22,6 +24,41 @@ def test_every_format_returns_awkward_text_unchanged(spark, tmp_path, fmt):
     assert_same_rows(stages.write_stage(table.repartition(40, "first"), str(tmp_path), fmt), rows)
 
 
+def store_trips(spark, folder, rows):
+    local_table(spark, rows, schemas.NOISE_STAGE).write.parquet(f"{folder}/noisy_trips.parquet")
+    return str(folder)
+
+
+def test_a_round_trip_scans_its_input_once(spark, tmp_path):
+    rows = [(f"T{n}", 1, 2, "A", "B", "00100", "00001") for n in range(1000)]
+    folder = store_trips(spark, tmp_path, rows)
+    assert len(rows) <= rows_scanned(spark, lambda: stage_round_trip(spark, folder)) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("texts", [AWKWARD_TEXT, []], ids=["awkward", "nothing_usable"])
+def test_a_round_trip_keeps_nulls_and_repeats_and_drops_damaged_rows(spark, tmp_path, texts):
+    usable = 2 * [(text, None, -n, text, text, "00100", "00000") for n, text in enumerate(texts)]
+    damaged = [("T", 1, 2, "A", "B", "00100", bits) for bits in (None, "", "100", "0010\n")]
+    assert_same_rows(
+        stage_round_trip(spark, store_trips(spark, tmp_path, usable + damaged)),
+        [(fmt, *row) for fmt in stages.STAGE_FORMATS for row in usable],
+    )
+
+
+def test_a_round_trip_caches_on_disk_only_and_lets_go_after_a_failure(spark, tmp_path, monkeypatch):
+    offered = []
+
+    def refuse(table, path, fmt):
+        offered.append((table, table.storageLevel))
+        raise OSError("no space left")
+
+    monkeypatch.setattr(stages, "write_stage", refuse)
+    with pytest.raises(OSError, match="no space left"):
+        stage_round_trip(spark, store_trips(spark, tmp_path, []))
+    ((table, level),) = offered
+    assert (level, table.storageLevel) == (StorageLevel.DISK_ONLY, StorageLevel.NONE)
+
+
 def test_a_csv_stage_without_line_breaks_is_split_between_tasks(spark, tmp_path):
     rows = [(text, text) for text in AWKWARD_TEXT if not {"\n", "\r"} & set(text or "")]
     table = local_table(spark, rows, "first string, last string").coalesce(1)
