report_summary: group usable pairs as numbers, not as text

Symptom: The summary shuffled twice the size of its input to return one row per campaign.
Evidence: For 1,025,000 deliveries in 28 MB, removing copies shuffled 33 MB and counting pairs 22 MB; both carried each pair as up to 50 characters of text.
Fix: A usable pair is read as one binary number with conv before it is grouped. The groups and the combining before each shuffle are the same; if a campaign has over 31 zones, the text stays the key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 205 -> 187 s, shuffle 0.54 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 564 -> 506 s, shuffle 3.20 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 470 -> 638 MB; with hot keys, at 1 GB of input CPU 201 -> 185 s, shuffle 0.54 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -23,6 +23,9 @@ RATES = ("p", "q")
 # Sketches of 2**14 registers have a standard error below 1%.
 _SKETCH_PRECISION = 14
 
+# A bigint holds 63 binary digits: a leading 1 and two strings of this width.
+_MAX_NUMERIC_WIDTH = 31
+
 
 def is_usable(width: int | Column) -> Column:
     """Whether both reported strings are exactly ``width`` characters 0 or 1."""
@@ -152,7 +155,7 @@ def report_summary(deliveries: DataFrame, campaigns: DataFrame) -> DataFrame:
         .select(
             "campaign_id",
             "report_id",
-            F.when(usable, F.concat(*PAIR)).alias("pair"),
+            F.when(usable, _pair_key(campaigns)).alias("pair"),
             F.lit(1).alias("deliveries"),
             F.least(*lengths).alias("min_width"),
             F.greatest(*lengths).alias("max_width"),
@@ -191,3 +194,14 @@ def likelihood_table_sizes(deliveries: DataFrame, campaigns: DataFrame) -> DataF
             "likelihood_rows", F.col("distinct_pairs") * F.col("dest_size") * F.col("dest_size")
         )
     )
+
+
+def _pair_key(campaigns: DataFrame) -> Column:
+    """A value that two usable reports share exactly if their pairs are equal.
+
+    Read as a binary number, a pair is far smaller to shuffle than as text; a leading 1 keeps its
+    leading zeros. The text is used only if some campaign is too wide for that.
+    """
+    if campaigns.where(F.col("dest_size") > _MAX_NUMERIC_WIDTH).isEmpty():
+        return F.conv(F.concat(F.lit("1"), *PAIR), 2, 10).cast("bigint")
+    return F.concat(*PAIR)
